@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from tests import awkward
+from tests.support import settings, write_tables
 from tourmart.operators.sizing import ROWS_PER_TASK_SETTING
 
 
@@ -35,6 +36,30 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small", "awkward"])
+def sample_tables(request):
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(params=["small", "awkward", "awkward-as-if-large", "empty"])
+def any_tables(request):
+    """Run a test on sample tables, on awkward ones by both kinds of path, and on empty ones."""
+    name, _, large = request.param.partition("-")
+    if large:
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{name}_tables")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths meant for huge inputs: salted joins and sliced scans."""

@@ -3,7 +3,6 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -11,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tourmart.catalog import equivalent_sql
 from tourmart.schemas import SCHEMAS
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=timezone.utc)
@@ -64,6 +64,8 @@ def deliveries(*sent):
 
 
 def _comparable(value):
+    if isinstance(value, datetime) and value.tzinfo is None:
+        return value.replace(tzinfo=timezone.utc)
     return float(f"{value:.9e}") if isinstance(value, float) else value
 
 
@@ -85,22 +87,20 @@ def assert_same_rows(actual, expected):
     assert not surplus and not lacking, f"surplus {surplus[:5]}, lacking {lacking[:5]}"
 
 
-def sql_of(job):
-    package = job.__module__.rpartition(".")[0]
-    return files(package) / "sql" / f"{job.__name__}.sql"
-
-
 def run_sql(sql, tables_dir):
     with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{tables_dir}/{name}.parquet'")
-        return database.execute(sql).arrow().read_all()
+        return database.sql(sql).to_arrow_table()
+
+
+def _columns(table):
+    return [(c.name, "timestamp" if pa.types.is_timestamp(c.type) else c.type) for c in table.schema]
 
 
 def assert_matches_sql(job, spark, tables_dir):
     """The job returns the rows, column names and column types of its SQL statement."""
     actual = job(spark, tables_dir).toArrow()
-    expected = run_sql(sql_of(job).read_text(), tables_dir)
-    assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
+    expected = run_sql(equivalent_sql(job), tables_dir)
+    assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pytest
 
@@ -8,7 +9,7 @@ from tourmart.operators.upsert import cyclic, ranked, upsert, upsert_mixed_keys
 
 COLUMNS = ["a", "b", "c", "note", "size"]
 TABLE = "a bigint, b bigint, c bigint, note string, size int"
-CHANGES = f"seq bigint, key_name string, {TABLE}"
+MIXED_KEYS = partial(upsert_mixed_keys, keys=["a", "b", "c"])
 
 # For each key column, the other key columns that its changes may supply.
 SINGLE = {"b": "ac"}
@@ -47,7 +48,7 @@ def random_worlds(seed, rewrites, worlds, most_changes, stretches=None):
     return rows, changes
 
 
-def check(spark, rows, changes, merge=upsert_mixed_keys, table=TABLE):
+def check(spark, rows, changes, merge=MIXED_KEYS, table=TABLE):
     expected = one_by_one.Table(COLUMNS, rows)
     outcomes = [(change["seq"], expected.apply(change, change["key_name"])) for change in changes]
     delivered = random.Random(0).sample(changes + changes[::7], len(changes) + len(changes[::7]))

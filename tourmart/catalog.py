@@ -11,6 +11,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     "tourmart.plans.ingest.jobs",
+    "tourmart.plans.steps.jobs",
     "tourmart.plans.reports.jobs",
     "tourmart.plans.changes.jobs",
     "tourmart.plans.quality.jobs",

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
-_STRING_LITERAL = r'(?s)\A[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
+_WHITE_SPACE = " \t\r\n"
+_STRING_LITERAL = rf'(?s)\A[{_WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{_WHITE_SPACE}]*+\z'
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_DECIMALS = "0." + "#" * 340  # Enough places for the smallest double.
 
@@ -25,34 +26,35 @@ _KINDS = {
 }
 
 
-def is_string_literal(text: Column) -> Column:
-    """Whether the text is one quoted string and nothing else."""
-    return text.rlike(_STRING_LITERAL)
+def is_quoted(text: Column) -> Column:
+    """Whether the text, if it is JSON at all, is a string."""
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith('"')
 
 
-def unquote(literal: Column) -> Column:
-    """The string that a JSON string literal stands for; null if it is badly escaped."""
-    return F.try_parse_json(literal).try_cast("string")
+def unquote(text: Column) -> Column:
+    """The string that the text stands for; null unless it is exactly one valid JSON string."""
+    return F.when(text.rlike(_STRING_LITERAL), F.try_parse_json(text).try_cast("string"))
 
 
-# Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
-# only item of an array, and again with a second item behind it, which the parser reaches only if
-# the text did not close the array by itself.
-def _is_single_item(text: Column) -> Column:
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    return F.array_size(items) == 1
+# Spark's parsers stop after the first value and ignore what follows. So the text is parsed once
+# inside an object and once inside an array: no trailing text can continue or close them both.
+def _is_valid_field(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+
+
+def _in_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def is_json(text: Column) -> Column:
-    """True if the text is exactly one valid JSON value with no name twice in an object."""
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return _is_single_item(text) & (followed == 2)
+    """Whether the text is exactly one valid JSON value, with no name twice in any object."""
+    return _is_valid_field(text) & F.json_array_length(_in_array(text)).isNotNull()
 
 
 def parse_object(text: Column) -> Column:
     """The fields in document order if ``is_json`` holds and the value is an object, else null."""
-    followed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,variant>>")
-    return F.when(_is_single_item(text), F.try_element_at(followed, F.lit(-2)))
+    items = F.from_json(_in_array(text), "array<map<string,variant>>")
+    return F.when(_is_valid_field(text), F.get(items, 0))
 
 
 def kind_of(value: Column) -> Column:
@@ -80,6 +82,11 @@ def as_exact_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def is_nested(value: Column) -> Column:
+    """Whether the value is an array or an object, the two kinds whose type names have brackets."""
+    return F.schema_of_variant(value).endswith(">")
+
+
 def coerce(value: Column, data_type: DataType) -> Column:
     """A scalar as a column of ``data_type`` stores it; null if it does not fit.
 

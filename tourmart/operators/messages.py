@@ -5,14 +5,15 @@ a reason; none can make a job fail.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions import json_values
 from tourmart.functions.documents import drop_null_fields
-from tourmart.operators.reshape import with_computed
+from tourmart.operators.reshape import computed_once
 from tourmart.operators.sizing import use_all_cores
 from tourmart.routes import ROUTES, Cleaner, Route
 
@@ -25,11 +26,14 @@ def on_queues(messages: DataFrame, *queues: str) -> DataFrame:
     return messages.where(F.col("queue").isin(*queues))
 
 
+def by_route(routes: Sequence[Route], value: Callable[[Route], Column]) -> Column:
+    """For each message, the ``value`` of its queue's route; null if it has none."""
+    return F.coalesce(*(F.when(F.col("queue") == route.queue, value(route)) for route in routes))
+
+
 def destination(routes: Sequence[Route] = ROUTES) -> Column:
     """The name of the table that a message's queue feeds; null if it feeds none."""
-    return _constant({route.queue: route.table for route in routes}, "map<string,string>")[
-        F.col("queue")
-    ]
+    return by_route(routes, lambda route: F.lit(route.table))
 
 
 def body_text() -> Column:
@@ -37,41 +41,44 @@ def body_text() -> Column:
     return F.try_validate_utf8(F.col("body").cast("string"))
 
 
+def unwrap(messages: DataFrame) -> DataFrame:
+    """Add the ``text`` left for the last parse, and ``layers``, the parses needed with that one.
+
+    ``text`` is null if the body is not UTF-8 or one of its string layers is broken.
+    """
+    text, layers = F.col("text"), F.col("layers")
+    is_quoted = json_values.is_quoted(text)
+    one_layer_less = {
+        "text": F.when(is_quoted, json_values.unquote(text)).otherwise(text),
+        "layers": layers + is_quoted.cast("int"),
+    }
+    rows = use_all_cores(messages, "seq").withColumns({"text": body_text(), "layers": F.lit(1)})
+    for _ in range(MAX_PARSES - 1):
+        rows = rows.withColumns(one_layer_less)
+    return computed_once(rows, "text", "layers")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``status``, and for a status of ``ok`` the ``document`` and its number of ``layers``.
 
     Other statuses are ``invalid_utf8``, ``invalid_json`` and ``not_object``. Top-level names that
     differ only in case make a body invalid, since they would claim the same column.
     """
-
-    def unwrap_once(state: Column, _: Column) -> Column:
-        inner = F.struct(
-            json_values.unquote(state["text"]).alias("text"), (state["layers"] + 1).alias("layers")
-        )
-        return F.when(json_values.is_string_literal(state["text"]), inner).otherwise(state)
-
-    outermost = F.struct(body_text().alias("text"), F.lit(1).alias("layers"))
-    innermost = F.aggregate(F.array_repeat(F.lit(0), MAX_PARSES - 1), outermost, unwrap_once)
-    text, parsed = F.col("_innermost.text"), F.col("_parsed")
-    names = F.array_distinct(F.transform(F.map_keys(parsed), lambda name: F.lower(name)))
+    text, document = F.col("text"), F.col("document")
     status = (
-        F.when(F.array_size(names) == F.size(parsed), "ok")
+        F.when(F.array_size(F.array_distinct(_lower_names())) == F.size(document), "ok")
         .when(body_text().isNull(), "invalid_utf8")
-        .when(parsed.isNull() & json_values.is_json(text), "not_object")
+        .when(document.isNull() & json_values.is_json(text), "not_object")
         .otherwise("invalid_json")
     )
-    is_ok = F.col("status") == "ok"
+    if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in ("layers", "document")}
     return (
-        use_all_cores(messages, "seq")
-        .transform(with_computed, _innermost=innermost)
-        .transform(with_computed, _parsed=json_values.parse_object(text))
-        .transform(with_computed, status=status)
-        .select(
-            *messages.columns,
-            "status",
-            F.when(is_ok, F.col("_innermost.layers")).alias("layers"),
-            F.when(is_ok, parsed).alias("document"),
-        )
+        unwrap(messages)
+        .withColumn("document", json_values.parse_object(text))
+        .withColumn("status", status)
+        .withColumns(if_ok)
+        .drop("text")
+        .transform(computed_once, "status", "layers", "document")
     )
 
 
@@ -79,88 +86,59 @@ def documents(messages: DataFrame, *cleaners: Cleaner) -> DataFrame:
     """The messages that decode, with ``cleaners`` applied in turn to their ``document``."""
     decoded = decode(messages).where(F.col("status") == "ok")
     for cleaner in cleaners:
-        decoded = with_computed(decoded, document=cleaner(F.col("document")))
-    return decoded
+        decoded = decoded.withColumn("document", cleaner(F.col("document")))
+    return computed_once(decoded, "document")
 
 
 def clean(decoded: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Apply each route's cleaners to the ``document`` of its messages, then drop null fields."""
     document = F.col("document")
-    for step in range(max(len(route.cleaners) for route in routes)):
-        queues_by_cleaner: dict[Cleaner, list[str]] = {}
-        for route in routes:
-            if step < len(route.cleaners):
-                queues_by_cleaner.setdefault(route.cleaners[step], []).append(route.queue)
-        cleaned = document
-        for cleaner, queues in queues_by_cleaner.items():
-            cleaned = F.when(F.col("queue").isin(queues), cleaner(document)).otherwise(cleaned)
-        decoded = with_computed(decoded, document=cleaned)
-    return decoded.withColumn("document", drop_null_fields(document))
+    queues_by_cleaners = defaultdict(list)
+    for route in routes:
+        queues_by_cleaners[route.cleaners].append(route.queue)
+    for cleaners, queues in queues_by_cleaners.items():
+        for cleaner in cleaners:
+            cleaned = F.when(F.col("queue").isin(queues), cleaner(document)).otherwise(document)
+            decoded = decoded.withColumn("document", cleaned)
+    return computed_once(decoded.withColumn("document", drop_null_fields(document)), "document")
 
 
 def validate(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
-    """Decode and clean messages, and check them against their table's schema.
+    """Decode and clean messages, and fit them to their table's schema.
 
-    Adds three columns:
+    Adds ``reason``, which is null for an accepted message. Otherwise it is the first that applies
+    of ``unknown_queue``, a failed status of ``decode``, ``non_scalar``, ``unknown_column`` and
+    ``bad_type``. For accepted messages, these columns are added as well:
 
-    - ``reason``: null for an accepted message. Else the first that applies of ``unknown_queue``,
-      a failed status of ``decode``, ``non_scalar``, ``unknown_column`` and ``bad_type``.
-    - ``cells``: the ``column`` and converted ``text`` of each field, which ``to_changes`` reads.
-    - ``key_name``: the first key column that the message supplies, in document order.
+    - one named after the message's table: a struct of its typed values;
+    - ``supplied``: the number of fields left after cleaning;
+    - ``key_name``: the first key column among them, in document order.
     """
-    columns = _constant(
-        {route.queue: _column_catalog(route) for route in routes},
-        "map<string, map<string, struct<name: string, type: string, is_key: boolean>>>",
-    )[F.col("queue")]
-    data_types = {f.dataType.simpleString(): f.dataType for route in routes for f in route.schema}
-
-    def place(field: Column) -> Column:
-        return F.struct(columns[F.lower(field["key"])].alias("to"), field["value"].alias("value"))
-
-    def convert(field: Column) -> Column:
-        target, value = field["to"], field["value"]
-        conversions = (
-            F.when(target["type"] == name, json_values.coerce(value, data_type).cast("string"))
-            for name, data_type in data_types.items()
-        )
-        return F.struct(
-            target["name"].alias("column"),
-            F.coalesce(*conversions).alias("text"),
-            target["is_key"].alias("is_key"),
-            (json_values.is_array(value) | json_values.is_object(value)).alias("is_nested"),
-        )
-
-    cells = F.transform(F.transform(F.map_entries("document"), place), convert)
+    typed_rows = {route.table: by_route([route], _typed_row) for route in routes}
     reason = (
-        F.when(columns.isNull(), "unknown_queue")
+        F.when(destination(routes).isNull(), "unknown_queue")
         .when(F.col("status") != "ok", F.col("status"))
-        .when(F.array_contains("cells.is_nested", True), "non_scalar")
-        .when(F.exists("cells", lambda cell: cell["column"].isNull()), "unknown_column")
-        .when(F.exists("cells", lambda cell: cell["text"].isNull()), "bad_type")
+        .when(F.col("_has_nested"), "non_scalar")
+        .when(by_route(routes, _filled_columns) < F.size("_names"), _misfit(routes))
     )
-    key_name = F.get(F.filter("cells", lambda cell: cell["is_key"]), 0)["column"]
+    verdict = {"reason": reason, "supplied": F.size("_names"), "key_name": by_route(routes, _first_key)}
+    # A lambda beside the typed rows keeps them out of whole-stage code generation, which would
+    # turn them into one method too long for the JVM to compile, at twice the cost per message.
+    has_nested = F.exists(F.map_values("document"), json_values.is_nested)
     return (
         clean(decode(messages), routes)
-        .transform(with_computed, cells=cells)
-        .transform(with_computed, reason=reason, key_name=key_name)
-        .select(*messages.columns, "reason", "cells", "key_name")
+        .withColumn("_names", _lower_names())
+        .withColumns(typed_rows | {"_has_nested": has_nested})
+        .withColumns(verdict)
+        .select(*messages.columns, *verdict, *typed_rows)
+        .transform(computed_once, *verdict, *typed_rows)
     )
 
 
-def cell_text(column: Column | str) -> Column:
-    """The text that a validated message supplies for a column, given by name; else null.
-
-    A hoisted id can meet a field of the same name in another case. The later one then counts.
-    """
-    matching = F.filter("cells", lambda cell: cell["column"] == column)
-    return F.try_element_at(matching, F.lit(-1))["text"]
-
-
 def to_changes(validated: DataFrame, route: Route) -> DataFrame:
     """A route's accepted messages as ``seq``, ``key_name`` and the typed columns of its table."""
     accepted = on_queues(validated, route.queue).where(F.col("reason").isNull())
-    typed = (cell_text(f.name).try_cast(f.dataType).alias(f.name) for f in route.schema)
-    return accepted.select("seq", "key_name", *typed)
+    return accepted.select("seq", "key_name", f"{route.table}.*")
 
 
 def to_rejects(validated: DataFrame) -> DataFrame:
@@ -168,16 +146,51 @@ def to_rejects(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("seq", "queue", "body", "reason")
 
 
-def _column_catalog(route: Route) -> dict[str, dict]:
-    return {
-        field.name.lower(): {
-            "name": field.name,
-            "type": field.dataType.simpleString(),
-            "is_key": field.name in route.key_columns,
-        }
-        for field in route.schema
-    }
+def _lower_names() -> Column:
+    return F.transform(F.map_keys("document"), lambda name: F.lower(name))
+
+
+def _typed_row(route: Route) -> Column:
+    """A hoisted id can meet a field of the same name in another case. The later one counts."""
+    names, values = F.reverse("_names"), F.map_values("document")
+
+    def value(column: str) -> Column:
+        return F.get(values, F.size(values) - F.array_position(names, column.lower()))
+
+    return F.struct(
+        *(json_values.coerce(value(c.name), c.dataType).alias(c.name) for c in route.schema)
+    )
 
 
-def _constant(value: dict, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _filled_columns(route: Route) -> Column:
+    return sum(F.col(route.table)[name].isNotNull().cast("int") for name in route.schema.names)
+
+
+def _first_key(route: Route) -> Column:
+    def placed(key: str) -> Column:
+        position = F.array_position("_names", key.lower())
+        return F.when(position > 0, F.struct(position.alias("position"), F.lit(key).alias("name")))
+
+    if not route.key_columns:
+        return F.lit(None).cast("string")
+    return F.array_min(F.array(*map(placed, route.key_columns)))["name"]
+
+
+def _misfit(routes: Sequence[Route]) -> Column:
+    """Why a field found no place. This is slow, and only evaluated for messages with such a field."""
+    catalog = {r.queue: {c.name.lower(): c.dataType.simpleString() for c in r.schema} for r in routes}
+    types = F.from_json(F.lit(json.dumps(catalog)), "map<string,map<string,string>>")[F.col("queue")]
+    data_types = {c.dataType.simpleString(): c.dataType for route in routes for c in route.schema}
+
+    def is_ill_typed(field: Column) -> Column:
+        wanted = types[F.lower(field["key"])]
+        return F.coalesce(
+            *(
+                F.when(wanted == name, json_values.coerce(field["value"], data_type).isNull())
+                for name, data_type in data_types.items()
+            )
+        )
+
+    has_unknown = F.exists("_names", lambda name: types[name].isNull())
+    has_ill_typed = F.exists(F.map_entries("document"), is_ill_typed)
+    return F.when(has_unknown, "unknown_column").when(has_ill_typed, "bad_type")

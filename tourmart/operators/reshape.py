@@ -19,15 +19,14 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later steps mention several times.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep costly ``columns`` from being evaluated again in the filters that follow.
 
-    The optimizer copies a projected expression into every filter that uses it. It does not look
-    through a generator, so each expression here is evaluated exactly once per row.
+    The optimizer moves a filter ahead of a projection by copying the projected expressions into
+    it. It cannot do that past a generator, so the columns are handed through one.
     """
     kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

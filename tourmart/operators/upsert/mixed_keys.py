@@ -3,12 +3,10 @@
 One change can now rewrite the value on which a later one is matched, so folding the log per key
 would be wrong. The log's shape decides which of three exact methods is the cheapest:
 
-- The key column switches a few times: one single-key pass per stretch.
+- The key column switches a few times: one single-key pass per stretch, in ``stretches``.
 - It switches often, and the key columns can be ranked so that a change only ever rewrites keys
   below its own: a fixed number of passes, in ``ranked``.
 - Key columns rewrite one another: passes are repeated until nothing moves, in ``cyclic``.
-
-Rows that no change can reach are set aside first and take no part in the passes.
 """
 
 from collections.abc import Sequence
@@ -17,23 +15,14 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tourmart.functions.stamps import last_supplied, stamped, supplies_any
-from tourmart.operators.joins import lookup_join
-from tourmart.operators.reshape import union_all
-from tourmart.operators.timeline import START, Timeline, before
-from tourmart.operators.upsert import cyclic, ranked
-from tourmart.operators.upsert.single_key import (
-    Upserted,
-    missing_keys,
-    once_each,
-    partial_update,
-    upsert,
-)
+from tourmart.operators.timeline import Timeline
+from tourmart.operators.upsert import cyclic, ranked, stretches
+from tourmart.operators.upsert.reach import split_by_reach
+from tourmart.operators.upsert.single_key import Upserted, keyless, once_each, upsert
 from tourmart.operators.upsert.stays import KeyedLog
-from tourmart.sources.scratch import materialize
 
 # Up to this many stretches, a pass for each is cheaper than tracing rows through the log.
-MAX_STRETCHES = 8
+MAX_STRETCHES = 12
 
 
 def first_supplied_key(keys: Sequence[str]) -> Column:
@@ -41,84 +30,44 @@ def first_supplied_key(keys: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.col(key).isNotNull(), F.lit(key)) for key in keys))
 
 
-def upsert_mixed_keys(
-    table: DataFrame, changes: DataFrame, max_stretches: int = MAX_STRETCHES
-) -> Upserted:
-    """Merge changes that have ``seq``, all columns of ``table``, and a nullable ``key_name``.
+def upsert_mixed_keys(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Upserted:
+    """Merge changes that have ``seq``, all columns of ``table``, and a ``key_name``.
 
-    ``max_stretches`` only selects the method; the result is the same for any value.
+    ``key_name`` is one of ``keys``, or null for a change without a key.
     """
-    is_keyed = F.col("key_name").isNotNull()
-    keyed = changes.where(is_keyed).select("seq", "key_name", *table.columns)
-    keyless = once_each(changes.where(~is_keyed)).select(*table.columns)
-    rewritten_by = _rewritten_by(keyed, table.columns)
-    if len(rewritten_by) <= 1:
-        merged, inserts = upsert(table, keyed, next(iter(rewritten_by), table.columns[0]))
-        return Upserted(merged.unionByName(keyless), inserts)
-
-    ranking = _rank(rewritten_by)
-    log = KeyedLog.of(once_each(keyed), ranking or sorted(rewritten_by))
-    tracked = _with_track(table, log)
-    is_reachable = supplies_any(*(f"track.{key}" for key in log.keys))
-    reachable = materialize(tracked.where(is_reachable), "reachable-rows")
-
-    stretches = _first_stretches(log, max_stretches + 1)
-    if len(stretches) <= max_stretches:
-        merged, inserts = _merge_by_stretch(reachable.drop("track"), log, stretches)
-    elif ranking and len(ranking) <= ranked.MAX_KEYS:
-        merged, inserts = ranked.merge(reachable, log)
-    else:
-        merged, inserts = cyclic.merge(reachable, log)
-    untouched = tracked.where(~is_reachable).select(*table.columns)
-    return Upserted(union_all([untouched, merged, keyless]), inserts)
-
-
-def _rewritten_by(keyed: DataFrame, columns: Sequence[str]) -> dict[str, set[str]]:
-    """For each key column in use, the other key columns whose changes supply it."""
-    supplied = (F.bool_or(F.col(name).isNotNull()).alias(name) for name in columns)
-    by_key = {row.key_name: row for row in keyed.groupBy("key_name").agg(*supplied).collect()}
-    return {key: {k for k, row in by_key.items() if k != key and row[key]} for key in by_key}
-
-
-def _rank(rewritten_by: dict[str, set[str]]) -> list[str] | None:
-    """The key columns, each ahead of those that it rewrites; none if they form a cycle."""
+    keyed = changes.where(F.col("key_name").isNotNull()).select("seq", "key_name", *table.columns)
+    merged, inserts = _merge_keyed(table, keyed, keys)
+    # A change without a key has no key value either, so nothing later can match its row.
+    appended = keyless(changes, "key_name").select(*table.columns)
+    return Upserted(merged.unionByName(appended), inserts)
+
+
+def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Upserted:
+    if len(keys) == 1:
+        return upsert(table, keyed, keys[0])
+    shape = F.struct("key_name", *(F.col(key).isNotNull().alias(key) for key in keys))
+    shapes, extent = keyed.agg(F.collect_set(shape), Timeline.extent()).first()
+    in_use = [key for key in keys if any(shape.key_name == key for shape in shapes)]
+    if len(in_use) <= 1:
+        return upsert(table, keyed, (in_use or keys)[0])
+
+    timeline = Timeline.sized(keyed.sparkSession, extent)
+    starts = stretches.first_starts(keyed, timeline, MAX_STRETCHES + 1)
+    if len(starts) <= MAX_STRETCHES:
+        return stretches.merge(table, keyed, starts)
+
+    ranking = _rank(in_use, shapes)
+    method = ranked if ranking and len(ranking) <= ranked.MAX_KEYS else cyclic
+    log = KeyedLog.of(once_each(keyed), ranking or in_use, timeline)
+    reachable, untouched = split_by_reach(table, log.changes, log.keys)
+    merged, inserts = method.merge(log.with_tracks(reachable), log)
+    return Upserted(untouched.unionByName(merged), inserts)
+
+
+def _rank(keys: Sequence[str], shapes: Sequence[Row]) -> list[str] | None:
+    """The key columns, each ahead of those that its changes supply; none if they form a cycle."""
+    rewritten_by = {key: {s.key_name for s in shapes if s[key]} - {key} for key in keys}
     try:
         return list(TopologicalSorter(rewritten_by).static_order())
     except CycleError:
         return None
-
-
-def _with_track(table: DataFrame, log: KeyedLog) -> DataFrame:
-    """Add each row's ``track``: those of its key values on which some change is keyed."""
-    flagged = table
-    for key in log.keys:
-        named = log.keyed_on(key).select(key, F.col(key).alias(f"_named_{key}")).distinct()
-        flagged = lookup_join(flagged, named, key, "left")
-    track = log.track(F.lit(START), {key: F.col(f"_named_{key}") for key in log.keys})
-    return flagged.select(*table.columns, track)
-
-
-def _first_stretches(log: KeyedLog, count: int) -> list[Row]:
-    """``seq`` and ``key_name`` at the start of the first ``count`` stretches of one key column."""
-    previous = {"previous": before(F.max, stamped("key_name"))}
-    followed = log.timeline.scan(log.changes.select("seq", "key_name"), [], previous)
-    starts = followed.where(~F.col("key_name").eqNullSafe(F.col("previous.value")))
-    return starts.select("seq", "key_name").orderBy("seq").take(count)
-
-
-def _merge_by_stretch(rows: DataFrame, log: KeyedLog, stretches: Sequence[Row]) -> Upserted:
-    stretch = F.greatest(*(F.when(F.col("seq") >= s.seq, F.lit(s.seq)) for s in stretches))
-    net = materialize(
-        log.changes.groupBy(stretch.alias("stretch"), "key_value").agg(
-            *(last_supplied(name).alias(name) for name in log.columns),
-            F.min("seq").alias("first_seq"),
-        ),
-        "net-changes",
-    )
-    rows = rows.withColumn("seq", F.lit(None).cast("bigint"))
-    for start, key in stretches:
-        current = net.where(F.col("stretch") == start)
-        added = missing_keys(rows, current, key).withColumnRenamed("first_seq", "seq")
-        updated = partial_update(rows, current, key)
-        rows = materialize(updated.unionByName(added.select(*rows.columns)), "merged-rows")
-    return Upserted(rows.drop("seq"), rows.select("seq").dropna())

@@ -23,8 +23,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: str) -> Upserted:
     """Merge ``changes`` into ``table`` on ``key``. For each column the last value supplied wins."""
     net = net_changes(changes, key, [name for name in table.columns if name in changes.columns])
     missing = missing_keys(table, net, key)
-    keyless = once_each(changes.where(F.col(key).isNull()))
-    merged = union_all([partial_update(table, net, key), missing, keyless])
+    merged = union_all([partial_update(table, net, key), missing, keyless(changes, key)])
     return Upserted(merged.select(*table.columns), missing.select(F.col("first_seq").alias("seq")))
 
 
@@ -64,6 +63,11 @@ def missing_keys(table: DataFrame, net: DataFrame, key: str) -> DataFrame:
     return net.join(stored_counts(table, net, key), key, "left_anti")
 
 
+def keyless(changes: DataFrame, key: str) -> DataFrame:
+    """The changes in which ``key`` is null, each once."""
+    return once_each(changes.where(F.col(key).isNull()))
+
+
 def once_each(changes: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Copies are equal in every column, so any of them may stay."""
     return changes.distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tourmart.functions.stamps import stamped
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
-from tourmart.operators.timeline import Timeline, before, up_to
+from tourmart.operators.timeline import START, Timeline, before, up_to
 from tourmart.sources.scratch import materialize
 
 KEY = ["key_name", "key_value"]
@@ -33,14 +33,14 @@ class KeyedLog:
     timeline: Timeline
 
     @classmethod
-    def of(cls, keyed: DataFrame, keys: Sequence[str]) -> "KeyedLog":
+    def of(cls, keyed: DataFrame, keys: Sequence[str], timeline: Timeline) -> "KeyedLog":
         """Store the changes, each with its ``key_value`` in a type that suits all key columns."""
         types = {keyed.schema[key].dataType for key in keys}
         common = types.pop() if len(types) == 1 else "string"
         value = F.coalesce(*(F.when(F.col("key_name") == k, F.col(k).cast(common)) for k in keys))
         changes = materialize(keyed.withColumn("key_value", value), "keyed-changes")
         columns = [name for name in keyed.columns if name not in ("seq", "key_name")]
-        return cls(changes, keys, columns, Timeline.of(changes))
+        return cls(changes, keys, columns, timeline)
 
     def keyed_on(self, key: str) -> DataFrame:
         return self.changes.where(F.col("key_name") == key)
@@ -56,6 +56,11 @@ class KeyedLog:
         keys = (values.get(k, F.lit(None)).cast(schema[k].dataType).alias(k) for k in self.keys)
         return F.struct(born.alias("born"), *keys).alias("track")
 
+    def with_tracks(self, reachable: DataFrame) -> DataFrame:
+        """Store rows with their ``track``, which omits the key values that no change is keyed on."""
+        track = self.track(F.lit(START), {key: F.col("named")[key] for key in self.keys})
+        return materialize(reachable.select(*self.columns, track), "reachable-rows")
+
     def inserted_track(self) -> Column:
         """The ``track`` of the row that a change inserts."""
         return self.track(F.col("seq"), {key: F.col(key) for key in self.keys})

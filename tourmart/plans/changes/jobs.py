@@ -1,11 +1,10 @@
 """Entry points that read the typed change logs of services and bookings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tourmart.operators.reshape import union_all
 from tourmart.operators.upsert import first_supplied_key, upsert, upsert_mixed_keys
-from tourmart.operators.upsert.single_key import once_each
+from tourmart.operators.upsert.single_key import keyless
 from tourmart.plans.changes import history, logs
 from tourmart.schemas import BOOKING_KEYS, BOOKING_VALUES, SERVICE_VALUES
 from tourmart.sources.outputs import OutputFolder
@@ -30,7 +29,7 @@ def mixed_key_upsert(
     output = OutputFolder(spark, output_dir)
     with scratch_scope(spark):
         keyed = patches.withColumn("key_name", first_supplied_key(BOOKING_KEYS))
-        output.publish({"bookings": upsert_mixed_keys(bookings, keyed).table})
+        output.publish({"bookings": upsert_mixed_keys(bookings, keyed, BOOKING_KEYS).table})
     return output.read("bookings")
 
 
@@ -47,7 +46,7 @@ def compact_patches(
     patches = read_table(spark, tables_dir, "booking_patches")
     parts = {
         "compacted": logs.compact(patches, "id", BOOKING_VALUES),
-        "without_id": once_each(patches.where(F.col("id").isNull())),
+        "without_id": keyless(patches, "id"),
     }
     return OutputFolder(spark, output_dir).publish(parts).read("compacted")
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tourmart import routes
-from tourmart.operators.messages import cell_text, clean, decode, destination, on_queues
-from tourmart.operators.reshape import stack, union_all
+from tourmart.operators.messages import clean, decode, destination, on_queues
+from tourmart.operators.reshape import union_all
 from tourmart.plans.ingest import inspection, preferences, quarantine
+from tourmart.plans.ingest.combined import as_one_table
 from tourmart.plans.ingest.merge import ingest, ingest_into
 from tourmart.routes import ROUTES, Route
 from tourmart.schemas import TABLES
@@ -17,18 +18,6 @@ from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import scratch_scope
 from tourmart.sources.tables import read_table, read_tables
 
-_ALL_COLUMNS = (
-    "table_name id idProveedor nombre_empresa usuarios_id serviceid serviceName idTurista "
-    "genero pais estadoCivil intereses _idServicio _idTurista estado"
-).split()
-
-
-def all_rows(output: OutputFolder) -> DataFrame:
-    """The six published tables as one frame. A service's state becomes text, like a booking's."""
-    tables = {name: output.read(name) for name in TABLES}
-    tables["services"] = tables["services"].withColumn("estado", F.col("estado").cast("string"))
-    return stack(tables, "table_name").select(*_ALL_COLUMNS)
-
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
@@ -46,7 +35,8 @@ def backfill_tables(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all six tables from the message log alone, and return their rows."""
-    return all_rows(ingest_into(OutputFolder(spark, output_dir), _messages(spark, tables_dir), {}))
+    output = ingest_into(OutputFolder(spark, output_dir), _messages(spark, tables_dir), {})
+    return as_one_table({name: output.read(name) for name in TABLES})
 
 
 def ingest_providers(
@@ -126,13 +116,12 @@ def replay_rejects(
     output = quarantine.quarantine(OutputFolder(spark, output_dir), _messages(spark, tables_dir))
     added = dict.fromkeys(new_columns, StringType())
     replayed = quarantine.replay(output, [route.with_columns(**added) for route in ROUTES])
-    return replayed.select(
-        "seq",
-        "queue",
-        "old_reason",
-        F.col("reason").alias("new_reason"),
-        *(F.when(F.col("reason").isNull(), cell_text(name)).alias(name) for name in new_columns),
+    is_recovered = F.col("reason").isNull()
+    values = (
+        F.when(is_recovered, F.coalesce(*(F.col(r.table)[name] for r in ROUTES))).alias(name)
+        for name in new_columns
     )
+    return replayed.select("seq", "queue", "old_reason", F.col("reason").alias("new_reason"), *values)
 
 
 def route_by_queue(

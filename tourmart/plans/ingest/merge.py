@@ -44,7 +44,8 @@ def ingest(
 
     def merge(route: Route) -> Upserted:
         table = current(route)
-        return upsert_mixed_keys(table, union_all([to_changes(checked, route), table.limit(0)]))
+        changes = union_all([to_changes(checked, route), table.limit(0)])
+        return upsert_mixed_keys(table, changes, route.key_columns)
 
     keyed = [route for route in routes if route.key_columns]
     merged = dict(zip((route.table for route in keyed), map_concurrently(spark, merge, keyed)))
@@ -73,18 +74,16 @@ def ingest_into(
 
 def _validate_once(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Parsing is the costly step, so its result is stored for all the tables that draw on it."""
-    is_accepted = F.col("reason").isNull()
-    checked = validate(messages.select("seq", "queue", "body"), routes).withColumns(
-        {"body": F.when(~is_accepted, F.col("body")), "cells": F.when(is_accepted, F.col("cells"))}
-    )
-    return materialize(checked, "validated")
+    checked = validate(messages.select("seq", "queue", "body"), routes)
+    faulty_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return materialize(checked.withColumn("body", faulty_body), "validated")
 
 
 def _audit(checked: DataFrame, inserts: DataFrame) -> DataFrame:
     accepted = outcome(
         has_key=F.col("key_name").isNotNull(),
         is_insert=F.col("is_insert"),
-        has_other_values=F.array_size("cells") > 1,
+        has_other_values=F.col("supplied") > 1,
     )
     label = F.when(F.col("reason").isNotNull(), "reject").otherwise(accepted)
     return (

@@ -1,6 +1,6 @@
 """Answers from mergeable sketches, for questions whose exact answer needs a large shuffle."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
@@ -34,14 +34,15 @@ def frequent_interests(searches: DataFrame, one_in: int = 200) -> DataFrame:
     The other strings, however many, are never shuffled.
     """
     strings = searches.select("intereses").dropna()
-    seen = Observation()
-    summary = strings.observe(seen, F.count("*").alias("rows")).freqItems(["intereses"], 0.5 / one_in)
-    candidates = summary.first()[0]
+    candidates = strings.freqItems(["intereses"], 0.5 / one_in).first()[0]
+    # All other strings share the null group, so the window sees a fixed number of rows.
+    candidate = F.when(F.col("intereses").isin(candidates), F.col("intereses")).alias("intereses")
     return (
-        strings.where(F.col("intereses").isin(candidates))
-        .groupBy("intereses")
+        strings.groupBy(candidate)
         .agg(F.count("*").alias("estimate"))
-        .where(F.col("estimate") * one_in >= seen.get["rows"])
+        .withColumn("searches", F.sum("estimate").over(Window.partitionBy()))
+        .where(F.col("intereses").isNotNull() & (F.col("estimate") * one_in >= F.col("searches")))
+        .drop("searches")
     )
 
 

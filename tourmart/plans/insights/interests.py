@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tourmart.functions.text import list_items
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.reshape import union_all, with_computed
+from tourmart.operators.reshape import computed_once, union_all
 from tourmart.sources.scratch import materialize
 
 MIN_SUPPORT = Fraction(1, 500)
@@ -36,7 +36,8 @@ def item_demand(searches: DataFrame, interests: DataFrame) -> DataFrame:
 def baskets(searches: DataFrame) -> DataFrame:
     """Each distinct ``intereses`` that has ``items``, with its ``total`` of searches."""
     counts = searches.groupBy("intereses").agg(F.count("*").alias("total"))
-    return with_computed(counts, items=list_items("intereses")).where(F.size("items") > 0)
+    itemized = computed_once(counts.withColumn("items", list_items("intereses")), "items")
+    return itemized.where(F.size("items") > 0)
 
 
 def association_rules(

@@ -140,6 +140,17 @@ def provider_bookings_by_marital_status(spark: SparkSession, tables_dir: str) ->
     return provider.ranked(_guests_by(spark, tables_dir, "estadoCivil"), "estadoCivil")
 
 
+def json_export(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    report: str = "bookings_with_service",
+) -> DataFrame:
+    """Publish one marketplace report as JSON, and return it as read back from the files."""
+    rows = marketplace.all_reports(read_tables(spark, tables_dir))[report]
+    return OutputFolder(spark, output_dir).publish({report: rows}, file_format="json").read(report)
+
+
 def export_reports_json(
     spark: SparkSession,
     tables_dir: str,
@@ -156,14 +167,18 @@ def export_reports_json(
 
 
 def export_provider_reports(
-    spark: SparkSession, tables_dir: str, provider_id: int | str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    provider_id: int | str,
+    output_dir: str | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Publish one provider's nine reports as JSON, and list the figures in the published files."""
     provider_id = require_provider_id(provider_id)
     output = OutputFolder(spark, output_dir)
     with scratch_scope(spark):
         tables = read_tables(spark, tables_dir, *_PROVIDER_TABLES)
-        reports = provider.reports_for(tables, provider_id)
+        reports = provider.reports_for(tables, provider_id, collation)
         output.publish(reports, file_format="json")
     return _figures({name: output.read(name) for name in reports}).select(
         "report",

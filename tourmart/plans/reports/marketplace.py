@@ -31,19 +31,20 @@ def state_counts() -> list[Column]:
 def count_by(rows: DataFrame, *labels: str, collation: str | None = None) -> DataFrame:
     """The ``total`` of rows per combination of text columns."""
     exact = rows.groupBy(*labels).agg(F.count("*").alias("total"))
-    return _merge_spellings(exact, collation)
+    return merge_spellings(exact, collation)
 
 
-def _merge_spellings(counts: DataFrame, collation: str | None) -> DataFrame:
+def merge_spellings(counts: DataFrame, collation: str | None) -> DataFrame:
     """Merge groups that a collation takes as equal, under their lowest spelling.
 
     Comparing under a collation is slow, so it is done on the counts and not on the rows.
     """
     if collation is None:
         return counts
-    labels = counts.columns[:-1]
+    labels = dict(counts.drop("total").dtypes)
+    keys = (F.collate(name, collation) if labels[name] == "string" else name for name in labels)
     return (
-        counts.groupBy(*(F.collate(label, collation) for label in labels))
+        counts.groupBy(*keys)
         .agg(F.min(F.struct(*labels)).alias("spelling"), F.sum("total").alias("total"))
         .select("spelling.*", "total")
     )
@@ -95,7 +96,7 @@ def top_active_providers(
         .agg(F.sum(F.col("offers") * F.col("registrations")).alias("total"))
     )
     order = largest_first("total", "nombre_empresa")
-    return _merge_spellings(counts, collation).orderBy(*order).limit(TOP_PROVIDERS)
+    return merge_spellings(counts, collation).orderBy(*order).limit(TOP_PROVIDERS)
 
 
 def bookings_with_service(bookings: DataFrame, services: DataFrame) -> DataFrame:

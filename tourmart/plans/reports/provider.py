@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tourmart.functions.provider_ids import is_provider_id, require_provider_id
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first, with_place
-from tourmart.plans.reports.marketplace import state_counts
+from tourmart.plans.reports.marketplace import merge_spellings, state_counts
 from tourmart.schemas import PROFILE_COLUMNS
 from tourmart.sources.scratch import materialize
 
@@ -118,9 +118,12 @@ def ranked(counts: DataFrame, label: str) -> DataFrame:
 
 
 def all_reports(
-    tables: Mapping[str, DataFrame], asked: DataFrame | None = None
+    tables: Mapping[str, DataFrame], collation: str | None = None, asked: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """All nine reports by name, unranked. They share two passes over the bookings."""
+    """All nine reports by name, unranked. They share two passes over the bookings.
+
+    The three reports with one row per provider cover the ids in ``asked``, or else all known ones.
+    """
     providers, services, bookings = tables["providers"], tables["services"], tables["bookings"]
     ids = known_ids(providers, services) if asked is None else asked
     booked = materialize(bookings_by(services, bookings, "serviceName", "estado"), "booked")
@@ -129,7 +132,8 @@ def all_reports(
     )
 
     def summed(counts: DataFrame, *labels: str, name: str = "total") -> DataFrame:
-        return counts.groupBy("idProveedor", *labels).agg(F.sum("total").alias(name))
+        exact = counts.groupBy("idProveedor", *labels).agg(F.sum("total").alias("total"))
+        return merge_spellings(exact, collation).withColumnRenamed("total", name)
 
     return {
         "provider_dashboard": dashboard(providers, services, asked),
@@ -151,7 +155,9 @@ RANKINGS = {
 }
 
 
-def reports_for(tables: Mapping[str, DataFrame], argument: int | str | None) -> dict[str, DataFrame]:
+def reports_for(
+    tables: Mapping[str, DataFrame], argument: int | str | None, collation: str | None = None
+) -> dict[str, DataFrame]:
     """One provider's nine reports, exactly as its dashboard receives them.
 
     Raises ``ValueError`` unless the argument is a provider id. An unknown one gets zeros.
@@ -167,7 +173,8 @@ def reports_for(tables: Mapping[str, DataFrame], argument: int | str | None) ->
         "tourists": tables["tourists"],
     }
     id_column = F.lit(provider_id).cast("bigint").alias("idProveedor")
-    reports = all_reports(own, asked=services.sparkSession.range(0, 1, 1, 1).select(id_column))
+    asked = services.sparkSession.range(1, numPartitions=1).select(id_column)
+    reports = all_reports(own, collation, asked)
     for name, columns in RANKINGS.items():
         reports[name] = reports[name].orderBy(*largest_first(*columns))
     return {name: report.drop("idProveedor") for name, report in reports.items()}

@@ -12,6 +12,7 @@ One job writes to a folder at a time.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ from tourmart.sources.scratch import scratch_path
 
 # Dashboards tell a null from a missing field, so JSON is written with explicit nulls.
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
+_PART_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
 
 
 class OutputFolder:
@@ -51,6 +53,18 @@ class OutputFolder:
         """Where the current files of a table are, for readers other than Spark."""
         return [f"{self.path}/{part}" for part in self._manifest()["tables"][name]["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and failed runs, for a retention policy to remove."""
+        version = self.version
+        return [
+            f"{self.path}/{name}/{part}"
+            for name, table in self._manifest(version)["tables"].items()
+            for part in ClusterPath(self.spark, f"{self.path}/{name}").children()
+            if (match := _PART_NAME.fullmatch(part))
+            and int(match["version"]) <= version
+            and f"{name}/{part}" not in table["folders"]
+        ]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it was at an earlier ``version``."""
         table = self._manifest(version)["tables"].get(name)

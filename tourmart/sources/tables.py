@@ -18,3 +18,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read the named tables, or all six stored tables, into a dictionary by name."""
     return {name: read_table(spark, tables_dir, name) for name in names or TABLES}
+
+
+def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The six stored tables without any rows."""
+    return {name: spark.createDataFrame([], schema).limit(0) for name, schema in TABLES.items()}

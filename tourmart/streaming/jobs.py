@@ -7,8 +7,10 @@ stream on live input, call its ``start_`` function with a ``Stream`` instead.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tourmart.plans.ingest.jobs import all_rows
+from tourmart.plans.ingest.combined import as_one_table
+from tourmart.schemas import TABLES
 from tourmart.sources.instalments import in_any_order, in_seq_order
 from tourmart.sources.tables import read_table, read_tables
 from tourmart.streaming import bookings, queues, recovery, services, visits
@@ -16,13 +18,23 @@ from tourmart.streaming.consumer import start_consumer
 from tourmart.streaming.stream import Stream, latest_rows
 
 
+def message_stream(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive the raw feed of all queues, each delivery exactly once, and list what arrived."""
+    messages = in_any_order(read_table(spark, tables_dir, "messages"), "seq")
+    archive = Stream.under(spark, output_dir).replay(messages, queues.start_archive).read("messages")
+    return archive.select("seq", "queue", F.length("body").cast("bigint").alias("body_bytes"))
+
+
 def streaming_ingest(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Consume the messages into the six tables, and return the rows of all of them."""
     messages = in_seq_order(read_table(spark, tables_dir, "messages"))
     start = partial(start_consumer, initial=read_tables(spark, tables_dir))
-    return all_rows(Stream.under(spark, output_dir).replay(messages, start))
+    output = Stream.under(spark, output_dir).replay(messages, start)
+    return as_one_table({name: output.read(name) for name in TABLES})
 
 
 def streaming_ingest_restart(

@@ -20,6 +20,11 @@ DELAY_LIMIT = timedelta(seconds=60)
 _COPY_KEY = ["received_on", "digest"]
 
 
+def start_archive(stream: Stream) -> StreamingQuery:
+    """Append every message unchanged to ``messages``, the log from which tables can be rebuilt."""
+    return stream.start(stream.read("messages"), lambda batch: Writes(append={"messages": batch}))
+
+
 def start_queue_health(stream: Stream) -> StreamingQuery:
     """Count traffic, rejects and delayed deliveries per queue and hour, as updates to ``hours``."""
     hour = period_start("received_at", timedelta(hours=1)).alias("hour_start")
