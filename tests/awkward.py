@@ -13,10 +13,10 @@ from tourmart import routes
 PROVIDER_IDS = [None, 0, -4, 1, 2, 3, 3, 3, 5, 8, 2**63 - 1]
 SERVICE_IDS = [None, -1, 0, 100, 100, 100, 100, *range(1, 12)]
 TOURIST_IDS = [None, 7, 7, 7, 7, *range(1, 20)]
-NAMES = [None, "", " ", "Sol", "sol ", "Sal", "So", "Sól", "Sól", "S", "s🌋", "￿", "🌋"]
+NAMES = [None, "", " ", "Sol", "sol ", "Sal", "So", "Sól", "So\u0301l", "S", "s🌋", "\uffff", "🌋"]
 NAMES += ['a "b",\nc\\', "Sin nombre", "null", "x" * 400, "x" * 200 + "y" + "x" * 199]
 GENDERS = [None, "", "F", "f", "M", "M "]
-COUNTRIES = [None, "", "Perú", "PERU", "Perú", "Perú ", "España", "Espana", "Ελλάς", "ΕΛΛΑΣ"]
+COUNTRIES = [None, "", "Perú", "PERU", "Peru\u0301", "Perú ", "España", "Espana", "Ελλάς", "ΕΛΛΑΣ"]
 MARITAL_STATUSES = [None, "", "soltero", "casado", "Casado"]
 SERVICE_STATES = [None, 0, 1, 1, 1, 2]
 BOOKING_STATES = [None, "", "pendiente", " Pendiente", "confirmada", "cancelada", "CANCELADA "]
@@ -114,18 +114,20 @@ def tables(seed=0):
         kept = {name: v for name, v in fields.items() if rng.random() < 0.8}
         return rng.choice([*queues * 4, "QUEUE_SERVICES"]), kept
 
+    def request(number):
+        requested_at = moment(timedelta(minutes=15), 60)
+        return number, requested_at, rng.choice(REQUEST_ROUTES), rng.choice(ARGUMENTS)
+
     sizes = {"providers": 25, "services": 30, "tourists": 40, "bookings": 250}
     stored = {r.table: [row(r) for _ in range(sizes.get(r.table, 120))] for r in routes.ROUTES}
     stored = {name: rows + rows[:3] + [{}] for name, rows in stored.items()}
-    stored["providers"] += [{"idProveedor": 60 + n // 2, "usuarios_id": 90 + (n + 1) // 2} for n in range(24)]
+    chain = [{"idProveedor": 60 + n // 2, "usuarios_id": 90 + (n + 1) // 2} for n in range(24)]
+    stored["providers"] += chain
     stored["services"] += [{"serviceid": 70 + n, "idProveedor": 44, "estado": 1} for n in range(3)]
     stored["bookings"] += [{"_idServicio": 70, "estado": " Cancelada"}, {"_idServicio": 71}]
     return stored | {
         "messages": rng.sample([message(seq) for seq in range(500)], 500),
         "service_patches": patches(routes.SERVICES, 120),
         "booking_patches": patches(routes.BOOKINGS, 250),
-        "report_requests": [
-            (n, moment(timedelta(minutes=15), 60), rng.choice(REQUEST_ROUTES), rng.choice(ARGUMENTS))
-            for n in range(300)
-        ],
+        "report_requests": [request(number) for number in range(300)],
     }

@@ -36,6 +36,7 @@ def expected_rejects(tables_dir, model):
 
 
 def as_one_table(tables, columns):
-    rows = [row | {"table_name": name} for name, table in tables.items() for row in table]
-    states = [{"estado": str(row["estado"])} if row.get("estado") is not None else {} for row in rows]
-    return [tuple(map((row | state).get, columns)) for row, state in zip(rows, states)]
+    for name, table in tables.items():
+        for row in table:
+            state = None if row.get("estado") is None else str(row["estado"])
+            yield tuple(map((row | {"table_name": name, "estado": state}).get, columns))

@@ -94,13 +94,17 @@ def run_sql(sql, tables_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def sql_result(job, tables_dir):
+    return run_sql(equivalent_sql(job), tables_dir)
+
+
 def _columns(table):
-    return [(c.name, "timestamp" if pa.types.is_timestamp(c.type) else c.type) for c in table.schema]
+    return [(c.name, "time" if pa.types.is_timestamp(c.type) else c.type) for c in table.schema]
 
 
 def assert_matches_sql(job, spark, tables_dir):
     """The job returns the rows, column names and column types of its SQL statement."""
     actual = job(spark, tables_dir).toArrow()
-    expected = run_sql(equivalent_sql(job), tables_dir)
+    expected = sql_result(job, tables_dir)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)

@@ -80,7 +80,8 @@ def test_a_second_run_replaces_the_output(spark, awkward_tables, tmp_path):
 
 def test_declared_key(spark, sample_tables):
     model = expected(sample_tables, route_list=(routes.TOURISTS.with_key("idTurista"),))
-    assert_same_rows(jobs.ingest_tourists_declared_key(spark, sample_tables), model.tables["tourists"])
+    result = jobs.ingest_tourists_declared_key(spark, sample_tables)
+    assert_same_rows(result, model.tables["tourists"])
 
 
 def test_audit(spark, sample_tables):
@@ -100,7 +101,8 @@ def test_replayed_rejects(spark, sample_tables, tmp_path):
     rows = []
     for seq, queue, _, reason in expected_rejects(sample_tables, old):
         _, values = new.changes.get(seq, (None, {}))
-        rows.append((seq, queue, reason, new.reasons.get(seq), *map(values.get, ["canal", "revision"])))
+        added = values.get("canal"), values.get("revision")
+        rows.append((seq, queue, reason, new.reasons.get(seq), *added))
     assert_same_rows(jobs.replay_rejects(spark, sample_tables, str(tmp_path)), rows)
 
     output = OutputFolder(spark, str(tmp_path))
@@ -113,8 +115,9 @@ def test_routing_keeps_every_message_unchanged(spark, awkward_tables, tmp_path):
     jobs.route_by_queue(spark, awkward_tables, str(tmp_path))
     (folder,) = OutputFolder(spark, str(tmp_path)).folders("routed")
     tables = {route.queue: route.table for route in ROUTES}
+    messages = load(awkward_tables, "messages")
     for name in [*TABLES, "unrouted"]:
-        sent = [m for m in load(awkward_tables, "messages") if tables.get(m["queue"], "unrouted") == name]
+        sent = [message for message in messages if tables.get(message["queue"], "unrouted") == name]
         assert_same_rows(spark.read.parquet(f"{folder}/destination={name}"), sent)
 
 
@@ -184,9 +187,14 @@ def tourist_links(tables_dir):
     return links(tables_dir, routes.TOURIST_PREFERENCE_QUEUE, *ids)
 
 
-def test_preference_links(spark, sample_tables):
-    assert_same_rows(jobs.flatten_service_preferences(spark, sample_tables), service_links(sample_tables))
-    assert_same_rows(jobs.flatten_tourist_preferences(spark, sample_tables), tourist_links(sample_tables))
+def test_service_preferences(spark, sample_tables):
+    result = jobs.flatten_service_preferences(spark, sample_tables)
+    assert_same_rows(result, service_links(sample_tables))
+
+
+def test_tourist_preferences(spark, sample_tables):
+    result = jobs.flatten_tourist_preferences(spark, sample_tables)
+    assert_same_rows(result, tourist_links(sample_tables))
 
 
 def test_preference_supply_and_demand(spark, any_tables):

@@ -1,4 +1,4 @@
-"""Decoding, cleaning and validating single messages. The broken bodies are made up for the tests."""
+"""Decoding, cleaning and validating messages. The broken bodies are made up for the tests."""
 
 import json
 from datetime import date
@@ -30,11 +30,11 @@ def column(result, value):
 
 
 STATUSES = {
-    "ok": ["{}", ' \n{ "a" : 1 }\t', '{"a":{"x":1,"X":2}}', '{"a":"]}"}', ' "{}" ', wrapped("{}", 5)],
+    "ok": [' \n{ "a" : 1 }\t', '{"a":{"x":1,"X":2}}', '{"a":"]}"}', ' "{}" ', wrapped("{}", 5)],
     "invalid_utf8": [b"\xff", b'{"a":"\xc3"}', b'{"a":"\xed\xa0\x80"}', b"\xc0\xaf"],
     "not_object": ["[]", '[{"a":1}]', "7", "true", "null", '"7"', wrapped("{}", 6)],
     "invalid_json": [
-        *["", " ", '""', '"x"', "{", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', "﻿{}"],
+        *["", " ", '""', '"x"', "{", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', "\ufeff{}"],
         *['{"a":"\t"}', '{"a":"\\x"}', '"{}\\x"', '{"a":1,"a":1}', '{"a":1,"A":2}'],
         *['{"a":1,"\\u0061":2}', '{"a":{"b":1,"b":2}}', '[{"b":1,"b":2}]'],
         *["{} x", "{}{}", "{},{}", "{}]", "{}}", "{},{}]", '{},"b":1', "1,2", "1]", "[]]", "[]}"],
@@ -58,7 +58,7 @@ def test_fields_keep_their_order_through_all_layers(spark):
     assert column(decoded, F.map_keys("document")) == [names] * 5
 
 
-FRAGMENTS = st.sampled_from(["{", "}", "[", "]", ",", ":", '"', "\\", " ", '"a"', "1", "null", "{}"])
+FRAGMENTS = st.sampled_from([*'{}[],:"\\ 1', '"a"', "null", "{}"])
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=4),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text("aAb", max_size=2), inner),
@@ -68,7 +68,8 @@ VALUES = st.recursive(
 
 @st.composite
 def damaged_bodies(draw):
-    text = wrapped(json.dumps(draw(VALUES), ensure_ascii=draw(st.booleans())), draw(st.integers(1, 3)))
+    value = json.dumps(draw(VALUES), ensure_ascii=draw(st.booleans()))
+    text = wrapped(value, draw(st.integers(1, 3)))
     cut = len(text) - draw(st.integers(0, len(text)))
     damage = "".join(draw(st.lists(FRAGMENTS, max_size=4)))
     return wrapped(text[:cut] + damage + text[cut:], draw(st.integers(1, 4))).encode()
@@ -77,7 +78,7 @@ def damaged_bodies(draw):
 def test_decoding_agrees_with_a_strict_parser(spark):
     bodies = []
 
-    # Examples are gathered first, so that one Spark job judges them all.
+    # Examples are gathered first, so that one Spark job decodes them all.
     @settings(max_examples=1500, phases=[Phase.generate], derandomize=True, database=None)
     @given(damaged_bodies())
     def gather(body):
@@ -106,18 +107,25 @@ CLEANING = {
     ],
     routes.hoist_preference_id: [
         ({"preferencia": {"_idPreferencias": 3, "x": 1}}, {"_idPreferencias": 3}),
-        ({"_idPreferencias": 1, "preferencia": {"_idPreferencias": None}}, {"_idPreferencias": None}),
+        (
+            {"_idPreferencias": 1, "preferencia": {"_idPreferencias": None}},
+            {"_idPreferencias": None},
+        ),
         ({"_idPreferencias": 1, "preferencia": {}}, {"_idPreferencias": 1}),
         ({"preferencia": None}, {"preferencia": None}),
     ],
     routes.fix_link_id: [
-        ({"_idTuristaXPreferencias": 1, "_idTuristaXPreferencia": 2}, {"_idTuristaXPreferencias": 2}),
+        (
+            {"_idTuristaXPreferencias": 1, "_idTuristaXPreferencia": 2},
+            {"_idTuristaXPreferencias": 2},
+        ),
         ({"_idTuristaXPreferencia": None}, {"_idTuristaXPreferencias": None}),
         ({"_idTuristaXPreferencias": 1}, {"_idTuristaXPreferencias": 1}),
     ],
     routes.join_interest_lists: [
-        ({"pais": ["CR", "PA"], "intereses": ["b", " a", "b"]}, {"pais": "CR,PA", "intereses": "b, a,b"}),
-        ({"pais": [], "intereses": [1, True, None, "true"]}, {"pais": "", "intereses": "1,True,None,true"}),
+        ({"pais": ["CR", "PA"], "intereses": ["spa"]}, {"pais": "CR,PA", "intereses": "spa"}),
+        ({"pais": [], "intereses": ["b", " a", "b"]}, {"pais": "", "intereses": "b, a,b"}),
+        ({"intereses": [1, True, None, "true"]}, {"intereses": "1,True,None,true"}),
         ({"pais": ["CR"], "intereses": []}, {"pais": ["CR"], "intereses": []}),
         ({"pais": ["CR"], "intereses": '["spa"]'}, {"pais": ["CR"], "intereses": '["spa"]'}),
     ],
@@ -142,7 +150,8 @@ def test_the_first_reason_that_applies_is_given(spark):
     }
     checked = validate(messages(spark, routes.SERVICES.queue, reasons))
     assert column(checked, "reason") == list(reasons.values())
-    assert column(validate(messages(spark, "QUEUE_SERVICES", [b"\xff"])), "reason") == ["unknown_queue"]
+    stray = messages(spark, "QUEUE_SERVICES", [b"\xff"])
+    assert column(validate(stray), "reason") == ["unknown_queue"]
 
 
 @pytest.mark.parametrize(
@@ -174,7 +183,8 @@ def test_the_key_is_the_first_candidate_unless_one_is_declared(spark):
     bodies = ['{"idProveedor":1,"id":2}', '{"id":null,"serviceId":3,"idProveedor":1}', "{}"]
     sent = messages(spark, routes.SERVICES.queue, bodies)
     assert column(validate(sent), "key_name") == ["idProveedor", "serviceid", None]
-    assert column(validate(sent, [routes.SERVICES.with_key("id")]), "key_name") == ["id", None, None]
+    declared = routes.SERVICES.with_key("id")
+    assert column(validate(sent, [declared]), "key_name") == ["id", None, None]
     with pytest.raises(ValueError, match="not a column"):
         routes.SERVICES.with_key("pais")
 

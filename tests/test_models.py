@@ -1,4 +1,4 @@
-"""The models are judged on bookings that they did not learn from."""
+"""The models are tested on bookings that they did not learn from."""
 
 from collections import Counter, defaultdict
 from itertools import islice

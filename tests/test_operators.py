@@ -1,4 +1,4 @@
-"""The skew-safe operators against their plain counterparts, on rows of which a third share a key."""
+"""The skew-safe operators against their plain counterparts, on skewed rows."""
 
 import random
 from collections import Counter
@@ -36,12 +36,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         joined = lookup_join(skewed, skewed.groupBy("key").count(), "key", "left")
-        tasks = Counter(row.key for row in joined.select("key", F.spark_partition_id()).distinct().collect())
+        placements = joined.select("key", F.spark_partition_id()).distinct().collect()
+    tasks = Counter(row.key for row in placements)
     assert tasks[7] > 2 and tasks[None] > 2
 
 
 def test_a_sliced_scan_equals_one_window(skewed, as_if_large):
-    rows = skewed.dropna().withColumns({"seq": F.floor(F.col("seq") / 4) - 70, "value": F.hash("seq")})
+    with_ties = F.floor(F.col("seq") / 4) - 70
+    rows = skewed.dropna().withColumns({"seq": with_ties, "value": F.hash("seq")})
     value = F.when(F.col("value") % 5 != 0, F.col("value"))
     frames = product((up_to, before, onward, after), (F.max, F.min, F.sum))
     totals = {f"total_{n}": side(aggregate, value) for n, (side, aggregate) in enumerate(frames)}

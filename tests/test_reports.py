@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, sql_result, write_tables
 from tourmart.catalog import equivalent_sql
 from tourmart.functions.provider_ids import require_provider_id
 from tourmart.plans.reports import jobs, marketplace, provider
@@ -61,7 +61,12 @@ def test_one_providers_reports(spark, folder):
     expected = {
         "provider_dashboard": [("Sol", 4, 2, 1)],
         "provider_service_count": [(4,)],
-        "provider_service_list": [(11, "Yoga", 1), (12, "Yoga", 0), (13, "Spa", None), (14, "Surf", 1)],
+        "provider_service_list": [
+            (11, "Yoga", 1),
+            (12, "Yoga", 0),
+            (13, "Spa", None),
+            (14, "Surf", 1),
+        ],
         "provider_booking_count": [(5,)],
         "provider_bookings_by_service": [("Yoga", 3), ("Spa", 2)],
         "provider_bookings_by_status": [("confirmada", 3), ("pendiente", 1), ("cancelada", 1)],
@@ -131,7 +136,7 @@ def test_a_providers_document(spark, folder, tmp_path):
 
 def test_long_lists_continue_on_pages(spark, awkward_tables, as_if_large, tmp_path):
     contents = jobs.export_provider_documents(spark, awkward_tables, str(tmp_path), page_entries=3)
-    assert_same_rows(contents, run_sql(equivalent_sql(jobs.export_provider_documents), awkward_tables))
+    assert_same_rows(contents, sql_result(jobs.export_provider_documents, awkward_tables))
     documents, pages = (published_json(spark, tmp_path, name) for name in ("documents", "pages"))
     assert sum(document["further_pages"] for document in documents) == len(pages) > 0
     for page in documents + pages:

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,8 @@ def test_versions_replace_and_append(spark, tmp_path):
     output.publish({"a": spark.range(1)}, {"b": spark.range(2)}, batch="first")
     output.publish({"a": output.read("a").union(spark.range(4))}, {"b": spark.range(3)})
     assert [output.read(name, v).count() for v in (1, 2) for name in "ab"] == [1, 2, 5, 5]
-    assert (output.version, output.last_batch, "a" in output, "c" in output) == (2, "first", True, False)
+    assert (output.version, output.last_batch) == (2, "first")
+    assert "a" in output and "c" not in output
     with pytest.raises(FileNotFoundError):
         output.read("c")
 
@@ -54,7 +56,7 @@ def test_a_scope_removes_only_its_own_scratch_data(spark, tmp_path):
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
             lasting = scratch.materialize(spark.range(3), "lasting")
             with scratch.scratch_scope(spark):
-                map_concurrently(spark, lambda name: scratch.materialize(lasting, name), ["passing"])
+                map_concurrently(spark, partial(scratch.materialize, lasting), ["passing"])
                 assert len(list(tmp_path.glob("*/passing-*"))) == 1
     assert not list(tmp_path.glob("*/passing-*"))
     assert Path(lasting.inputFiles()[0].removeprefix("file:")).is_relative_to(tmp_path)

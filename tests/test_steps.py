@@ -66,16 +66,17 @@ def test_preview_of_a_cleaning_step(spark, awkward_tables, name):
     for seq, _, document, _ in decoded(awkward_tables, *queues):
         row = shown.pop(seq)
         after = json.loads(row.after)
-        assert json.loads(row.before) == document
-        assert step(document) == (without_nulls(after) if name in ("hoist_user_id", "join_lists") else after)
+        if name in ("hoist_user_id", "join_lists"):  # Their model drops null fields as well.
+            after = without_nulls(after)
+        assert (json.loads(row.before), after) == (document, step(document))
     assert not shown
 
 
 def test_accepted_messages_become_typed_rows(spark, sample_tables):
     queues = {message["seq"]: message["queue"] for message in load(sample_tables, "messages")}
-    changes = expected(sample_tables).changes.items()
+    rows = [values | {"seq": seq} for seq, (_, values) in expected(sample_tables).changes.items()]
     tables = {
-        route.table: [values | {"seq": seq} for seq, (_, values) in changes if queues[seq] == route.queue]
+        route.table: [row for row in rows if queues[row["seq"]] == route.queue]
         for route in routes.ROUTES
     }
     result = jobs.conform_to_schema(spark, sample_tables)

@@ -9,9 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.expected import as_one_table, expected, expected_audit, expected_rejects
-from tests.support import NOON, assert_same_rows, deliveries, frame, load, run_sql
+from tests.support import NOON, assert_same_rows, deliveries, frame, load, sql_result
 from tourmart import routes
-from tourmart.catalog import equivalent_sql
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.tables import read_table
@@ -52,7 +51,8 @@ def test_a_crash_before_publishing_loses_and_doubles_nothing(spark, small_tables
         sent = {m["seq"] for m in load(small_tables, "messages") if m["queue"] == route.queue}
         nulls = [value for row in rows for value in row if value is None]
         stored, faulty = load(small_tables, route.table), sent & model.reasons.keys()
-        figures.append((route.table, *map(len, (stored, rows, set(rows), nulls, sent - faulty, faulty))))
+        counted = stored, rows, set(rows), nulls, sent - faulty, faulty
+        figures.append((route.table, *map(len, counted)))
     assert_same_rows(jobs.streaming_ingest_restart(spark, small_tables, str(tmp_path)), figures)
     attempts = list((tmp_path / "rejects").iterdir())
     assert (len(attempts), len(OutputFolder(spark, str(tmp_path)).folders("rejects"))) == (4, 3)
@@ -82,7 +82,7 @@ def test_state_survives_a_replay_and_newest_first_delivery(spark, awkward_tables
     stream.land(new, 0)
     crash_after_publishing(stream, start)
     merged = stream.replay([new, old, new], start).read("services")
-    assert_same_rows(merged, run_sql(equivalent_sql(jobs.stream_service_upsert), awkward_tables))
+    assert_same_rows(merged, sql_result(jobs.stream_service_upsert, awkward_tables))
 
 
 def test_the_provider_feed_drops_copies_across_batches(spark, awkward_tables, tmp_path):
@@ -90,7 +90,7 @@ def test_the_provider_feed_drops_copies_across_batches(spark, awkward_tables, tm
     stored = read_table(spark, awkward_tables, "services")
     start = partial(bookings.start_provider_feed, services=stored)
     feed = Stream.under(spark, str(tmp_path)).replay([patches, patches], start).read("feed")
-    assert_same_rows(feed, run_sql(equivalent_sql(jobs.stream_bookings_with_service), awkward_tables))
+    assert_same_rows(feed, sql_result(jobs.stream_bookings_with_service, awkward_tables))
 
 
 def test_top_requested(spark, any_tables):
@@ -113,8 +113,9 @@ def test_queue_health(spark, sample_tables):
 
 def test_only_first_messages_pass_the_resend_filter(spark, tmp_path):
     midnight, queue = NOON + timedelta(hours=12), routes.TOURISTS.queue
-    arrivals = [(b"a", NOON), (b"a", NOON), (b"a", midnight - timedelta.resolution), (b"a", midnight)]
-    sent = [(seq, queue, body, at, None) for seq, (body, at) in enumerate([*arrivals, (b"b", NOON)])]
+    arrivals = [NOON, NOON, midnight - timedelta.resolution, midnight]
+    sent = [(seq, queue, b"a", at, None) for seq, at in enumerate(arrivals)]
+    sent.append((4, queue, b"b", NOON, None))
     batches = [frame(spark, "messages", rows) for rows in (sent[:2], sent[2:])]
     output = Stream.under(spark, str(tmp_path)).replay(batches, queues.start_resend_filter)
     assert_same_rows(output.read("first_messages"), [sent[0], sent[3], sent[4]])

@@ -63,8 +63,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-files-per-batch", type=int)
 
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--result-dir", help="save the result here instead of showing its top")
         for parameter in _parameters(job):
             command.add_argument(
@@ -93,7 +93,8 @@ def _run_stream(spark: SparkSession, arguments: Namespace) -> None:
         arguments.interval,
         arguments.max_files_per_batch,
     )
-    tables = read_tables(spark, arguments.tables_dir) if arguments.tables_dir else empty_tables(spark)
+    tables_dir = arguments.tables_dir
+    tables = read_tables(spark, tables_dir) if tables_dir else empty_tables(spark)
     if arguments.name == "consumer":
         query = consumer.start_consumer(stream, tables)
     else:

@@ -99,7 +99,7 @@ def _block_count(block_size: int) -> Column:
 
 
 def _in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply; left to itself, Spark would size tasks by input."""
+    """Partition rows that are about to multiply, for which Spark would plan too few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
@@ -125,7 +125,7 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 def _pairs_across(blocks: DataFrame, block_size: int) -> DataFrame:
     visits = explode_range(blocks, "later", F.col("block") + 1, _block_count(block_size) - 1)
-    later = blocks.select("member", F.col("block").alias("later"), F.col("neighbours").alias("others"))
+    later = blocks.select("member", "block", "neighbours").toDF("member", "later", "others")
     return (
         _in_parallel(visits, "member", "later")
         .join(later, ["member", "later"])
@@ -138,14 +138,16 @@ def _pairs_across(blocks: DataFrame, block_size: int) -> DataFrame:
 def _add_set_aside(
     counts: DataFrame, aside: DataFrame, busy_links: DataFrame, at_least: int
 ) -> DataFrame:
+    flagged = counts
     for end in "ab":
-        counts = lookup_join(counts, aside.toDF(end, f"aside_{end}"), end, "left")
+        own = aside.toDF(end, f"aside_{end}")
+        flagged = lookup_join(flagged, own, end, "left", skewed_like=counts)
     unseen = F.array_union(*(F.coalesce(f"aside_{end}", F.array()) for end in "ab"))
-    possible = counts.where(F.col("shared") + F.size(unseen) >= at_least)
-    common = possible.select("a", "b", F.explode(unseen).alias("member"))
+    possible = materialize(flagged.where(F.col("shared") + F.size(unseen) >= at_least), "possible")
+    asked = common = possible.select("a", "b", F.explode(unseen).alias("member"))
     for end in "ab":
         linked = busy_links.select(F.col("item").alias(end), "member")
-        common = lookup_join(common, linked, [end, "member"], "left_semi")
+        common = lookup_join(common, linked, [end, "member"], "left_semi", skewed_like=asked)
     return (
         possible.select("a", "b", "shared")
         .unionByName(common.select("a", "b", F.lit(1).alias("shared")))

@@ -15,7 +15,11 @@ _SAMPLED_ROWS_PER_TASK = 100
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key.
 
@@ -23,6 +27,9 @@ def lookup_join(
     threshold is broadcast; beyond it, hot keys are salted. Adaptive execution cannot be left to
     do this, as it only splits a join whose two sides come straight from a shuffle, and most
     lookups here are aggregates.
+
+    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, give the table
+    that they derive from as ``skewed_like``. It affects the balance only, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -30,7 +37,8 @@ def lookup_join(
     if has_small_input(rows):
         return rows.join(lookup, keys, how)
 
-    hot_keys = materialize(_hot_keys(rows, keys), "hot-keys")
+    measured = rows if skewed_like is None else skewed_like
+    hot_keys = materialize(_hot_keys(measured, keys), "hot-keys")
     if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
 

@@ -4,15 +4,16 @@ Every step works row by row, without a shuffle, on a table or on a stream. A fau
 a reason; none can make a job fail.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions import json_values
 from tourmart.functions.documents import drop_null_fields
+from tourmart.operators.conform import conform
 from tourmart.operators.reshape import computed_once
 from tourmart.operators.sizing import use_all_cores
 from tourmart.routes import ROUTES, Cleaner, Route
@@ -46,15 +47,9 @@ def unwrap(messages: DataFrame) -> DataFrame:
 
     ``text`` is null if the body is not UTF-8 or one of its string layers is broken.
     """
-    text, layers = F.col("text"), F.col("layers")
-    is_quoted = json_values.is_quoted(text)
-    one_layer_less = {
-        "text": F.when(is_quoted, json_values.unquote(text)).otherwise(text),
-        "layers": layers + is_quoted.cast("int"),
-    }
-    rows = use_all_cores(messages, "seq").withColumns({"text": body_text(), "layers": F.lit(1)})
+    rows = use_all_cores(messages).withColumns({"text": body_text(), "layers": F.lit(1)})
     for _ in range(MAX_PARSES - 1):
-        rows = rows.withColumns(one_layer_less)
+        rows = rows.withColumns(_one_layer_less())
     return computed_once(rows, "text", "layers")
 
 
@@ -64,18 +59,11 @@ def decode(messages: DataFrame) -> DataFrame:
     Other statuses are ``invalid_utf8``, ``invalid_json`` and ``not_object``. Top-level names that
     differ only in case make a body invalid, since they would claim the same column.
     """
-    text, document = F.col("text"), F.col("document")
-    status = (
-        F.when(F.array_size(F.array_distinct(_lower_names())) == F.size(document), "ok")
-        .when(body_text().isNull(), "invalid_utf8")
-        .when(document.isNull() & json_values.is_json(text), "not_object")
-        .otherwise("invalid_json")
-    )
     if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in ("layers", "document")}
     return (
         unwrap(messages)
-        .withColumn("document", json_values.parse_object(text))
-        .withColumn("status", status)
+        .withColumn("document", json_values.parse_object(F.col("text")))
+        .withColumn("status", _status())
         .withColumns(if_ok)
         .drop("text")
         .transform(computed_once, "status", "layers", "document")
@@ -92,15 +80,9 @@ def documents(messages: DataFrame, *cleaners: Cleaner) -> DataFrame:
 
 def clean(decoded: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Apply each route's cleaners to the ``document`` of its messages, then drop null fields."""
-    document = F.col("document")
-    queues_by_cleaners = defaultdict(list)
-    for route in routes:
-        queues_by_cleaners[route.cleaners].append(route.queue)
-    for cleaners, queues in queues_by_cleaners.items():
-        for cleaner in cleaners:
-            cleaned = F.when(F.col("queue").isin(queues), cleaner(document)).otherwise(document)
-            decoded = decoded.withColumn("document", cleaned)
-    return computed_once(decoded.withColumn("document", drop_null_fields(document)), "document")
+    for cleaned in _cleaning_steps(tuple(routes)):
+        decoded = decoded.withColumn("document", cleaned)
+    return computed_once(decoded, "document")
 
 
 def validate(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
@@ -114,25 +96,14 @@ def validate(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame
     - ``supplied``: the number of fields left after cleaning;
     - ``key_name``: the first key column among them, in document order.
     """
-    typed_rows = {route.table: by_route([route], _typed_row) for route in routes}
     reason = (
         F.when(destination(routes).isNull(), "unknown_queue")
         .when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("_has_nested"), "non_scalar")
-        .when(by_route(routes, _filled_columns) < F.size("_names"), _misfit(routes))
-    )
-    verdict = {"reason": reason, "supplied": F.size("_names"), "key_name": by_route(routes, _first_key)}
-    # A lambda beside the typed rows keeps them out of whole-stage code generation, which would
-    # turn them into one method too long for the JVM to compile, at twice the cost per message.
-    has_nested = F.exists(F.map_values("document"), json_values.is_nested)
-    return (
-        clean(decode(messages), routes)
-        .withColumn("_names", _lower_names())
-        .withColumns(typed_rows | {"_has_nested": has_nested})
-        .withColumns(verdict)
-        .select(*messages.columns, *verdict, *typed_rows)
-        .transform(computed_once, *verdict, *typed_rows)
+        .otherwise(F.col("misfit"))
     )
+    added = ["reason", "supplied", "key_name", *(route.table for route in routes)]
+    fitted = conform(clean(decode(messages), routes), routes).withColumn("reason", reason)
+    return computed_once(fitted.select(*messages.columns, *added), *added)
 
 
 def to_changes(validated: DataFrame, route: Route) -> DataFrame:
@@ -146,51 +117,38 @@ def to_rejects(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("seq", "queue", "body", "reason")
 
 
-def _lower_names() -> Column:
-    return F.transform(F.map_keys("document"), lambda name: F.lower(name))
-
-
-def _typed_row(route: Route) -> Column:
-    """A hoisted id can meet a field of the same name in another case. The later one counts."""
-    names, values = F.reverse("_names"), F.map_values("document")
+# The expressions below take many JVM calls to build, and a stream needs them for every batch.
+@lru_cache
+def _one_layer_less() -> dict[str, Column]:
+    text = F.col("text")
+    is_quoted = json_values.is_quoted(text)
+    return {
+        "text": F.when(is_quoted, json_values.unquote(text)).otherwise(text),
+        "layers": F.col("layers") + is_quoted.cast("int"),
+    }
 
-    def value(column: str) -> Column:
-        return F.get(values, F.size(values) - F.array_position(names, column.lower()))
 
-    return F.struct(
-        *(json_values.coerce(value(c.name), c.dataType).alias(c.name) for c in route.schema)
+@lru_cache
+def _status() -> Column:
+    document = F.col("document")
+    names = F.array_distinct(F.transform(F.map_keys(document), lambda name: F.lower(name)))
+    return (
+        F.when(F.array_size(names) == F.size(document), "ok")
+        .when(body_text().isNull(), "invalid_utf8")
+        .when(document.isNull() & json_values.is_json(F.col("text")), "not_object")
+        .otherwise("invalid_json")
     )
 
 
-def _filled_columns(route: Route) -> Column:
-    return sum(F.col(route.table)[name].isNotNull().cast("int") for name in route.schema.names)
-
-
-def _first_key(route: Route) -> Column:
-    def placed(key: str) -> Column:
-        position = F.array_position("_names", key.lower())
-        return F.when(position > 0, F.struct(position.alias("position"), F.lit(key).alias("name")))
-
-    if not route.key_columns:
-        return F.lit(None).cast("string")
-    return F.array_min(F.array(*map(placed, route.key_columns)))["name"]
-
-
-def _misfit(routes: Sequence[Route]) -> Column:
-    """Why a field found no place. This is slow, and only evaluated for messages with such a field."""
-    catalog = {r.queue: {c.name.lower(): c.dataType.simpleString() for c in r.schema} for r in routes}
-    types = F.from_json(F.lit(json.dumps(catalog)), "map<string,map<string,string>>")[F.col("queue")]
-    data_types = {c.dataType.simpleString(): c.dataType for route in routes for c in route.schema}
-
-    def is_ill_typed(field: Column) -> Column:
-        wanted = types[F.lower(field["key"])]
-        return F.coalesce(
-            *(
-                F.when(wanted == name, json_values.coerce(field["value"], data_type).isNull())
-                for name, data_type in data_types.items()
-            )
-        )
-
-    has_unknown = F.exists("_names", lambda name: types[name].isNull())
-    has_ill_typed = F.exists(F.map_entries("document"), is_ill_typed)
-    return F.when(has_unknown, "unknown_column").when(has_ill_typed, "bad_type")
+@lru_cache
+def _cleaning_steps(routes: tuple[Route, ...]) -> list[Column]:
+    document = F.col("document")
+    queues_by_cleaners = defaultdict(list)
+    for route in routes:
+        queues_by_cleaners[route.cleaners].append(route.queue)
+    steps = [
+        F.when(F.col("queue").isin(queues), cleaner(document)).otherwise(document)
+        for cleaners, queues in queues_by_cleaners.items()
+        for cleaner in cleaners
+    ]
+    return [*steps, drop_null_fields(document)]

@@ -15,7 +15,7 @@ def largest_first(count: str, label: str) -> list[Column]:
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], places: int) -> DataFrame:
-    """Keep the first ``places`` rows and number them in ``place``. Only those are brought together."""
+    """Keep the first ``places`` rows, and number just those in ``place``."""
     top = rows.orderBy(*order).limit(places)
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 

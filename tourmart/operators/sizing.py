@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.tourmart.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 100_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 # Spark reads files in splits of at least this size, however costly each row is to process.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -39,7 +39,7 @@ def has_small_input(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
-def use_all_cores(rows: DataFrame, column: str) -> DataFrame:
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Repartition an input that is too small to fill the cluster, ahead of costly per-row work.
 
     Inputs that are large enough are left alone, so this never adds a large shuffle.
@@ -51,4 +51,4 @@ def use_all_cores(rows: DataFrame, column: str) -> DataFrame:
     tasks = min(cores, size // _COSTLY_TASK_BYTES)
     if tasks <= 1 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, column)
+    return rows.repartition(tasks)

@@ -7,7 +7,7 @@ from tourmart.sources.scratch import materialize
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` from a one-column frame that differ by one inserted or replaced character.
+    """Pairs ``a`` < ``b`` of texts, given as one column, one inserted or replaced character apart.
 
     Such a pair agrees on everything left and right of one spot. Each text is hashed once for each
     spot, and only texts with a hash in common meet. Barring a collision, which the final check
@@ -20,7 +20,8 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     candidates = (
         characters.join(characters.unionByName(gaps).withColumnRenamed("id", "other_id"), "spot")
         .where(F.col("id") != F.col("other_id"))
-        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
+        .select(F.least("id", "other_id"), F.greatest("id", "other_id"))
+        .toDF("id", "other_id")
         .distinct()
     )
     return (

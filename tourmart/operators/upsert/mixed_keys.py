@@ -9,17 +9,27 @@ would be wrong. The log's shape decides which of three exact methods is the chea
 - Key columns rewrite one another: passes are repeated until nothing moves, in ``cyclic``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tourmart.operators.reshape import union_all
 from tourmart.operators.timeline import Timeline
 from tourmart.operators.upsert import cyclic, ranked, stretches
-from tourmart.operators.upsert.reach import split_by_reach
-from tourmart.operators.upsert.single_key import Upserted, keyless, once_each, upsert
+from tourmart.operators.upsert.reach import split_by_entanglement, split_by_reach
+from tourmart.operators.upsert.single_key import (
+    Upserted,
+    keyless,
+    missing_keys,
+    net_changes,
+    once_each,
+    partial_update,
+    upsert,
+)
 from tourmart.operators.upsert.stays import KeyedLog
+from tourmart.sources.scratch import materialize
 
 # Up to this many stretches, a pass for each is cheaper than tracing rows through the log.
 MAX_STRETCHES = 12
@@ -46,10 +56,12 @@ def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Ups
     if len(keys) == 1:
         return upsert(table, keyed, keys[0])
     shape = F.struct("key_name", *(F.col(key).isNotNull().alias(key) for key in keys))
-    shapes, extent = keyed.agg(F.collect_set(shape), Timeline.extent()).first()
+    shapes, main, extent = keyed.agg(
+        F.collect_set(shape), F.mode("key_name"), Timeline.extent()
+    ).first()
     in_use = [key for key in keys if any(shape.key_name == key for shape in shapes)]
     if len(in_use) <= 1:
-        return upsert(table, keyed, (in_use or keys)[0])
+        return upsert(table, keyed, main or keys[0])
 
     timeline = Timeline.sized(keyed.sparkSession, extent)
     starts = stretches.first_starts(keyed, timeline, MAX_STRETCHES + 1)
@@ -57,11 +69,31 @@ def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Ups
         return stretches.merge(table, keyed, starts)
 
     ranking = _rank(in_use, shapes)
-    method = ranked if ranking and len(ranking) <= ranked.MAX_KEYS else cyclic
-    log = KeyedLog.of(once_each(keyed), ranking or in_use, timeline)
-    reachable, untouched = split_by_reach(table, log.changes, log.keys)
-    merged, inserts = method.merge(log.with_tracks(reachable), log)
-    return Upserted(untouched.unionByName(merged), inserts)
+    if ranking and len(ranking) <= ranked.MAX_KEYS:
+        return _merge_by_tracing(table, keyed, ranking, main, ranked.merge)
+    return _merge_by_tracing(table, keyed, in_use, main, cyclic.merge)
+
+
+def _merge_by_tracing(
+    table: DataFrame,
+    keyed: DataFrame,
+    keys: Sequence[str],
+    main: str,
+    trace: Callable[[DataFrame, KeyedLog], Upserted],
+) -> Upserted:
+    """Trace only the entangled changes and the rows they reach. The rest is a plain upsert."""
+    entangled, independent = split_by_entanglement(table, keyed, keys, main)
+    log = KeyedLog.of(once_each(entangled), keys)
+    reachable, remaining = split_by_reach(table, log.changes, keys)
+    traced = trace(log.with_tracks(reachable), log)
+
+    net = materialize(net_changes(independent, main, table.columns), "net-changes")
+    updated = partial_update(remaining, net, main, skewed_like=table)
+    added = missing_keys(table, net, main).withColumnRenamed("first_seq", "seq")
+    return Upserted(
+        union_all([traced.table, updated, added.drop("seq")]),
+        traced.inserts.unionByName(added.select("seq")),
+    )
 
 
 def _rank(keys: Sequence[str], shapes: Sequence[Row]) -> list[str] | None:

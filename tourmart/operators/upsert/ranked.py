@@ -33,7 +33,8 @@ def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
         return _merge_from_top(rows, log)
     middle, bottom = log.keys
     track = F.col("track")
-    legs = rows.select("track").distinct().select(
+    tracks = rows.select("track").distinct()
+    legs = tracks.select(
         "track",
         *log.as_key(middle, track[middle]),
         F.lit(START).alias("since"),
@@ -110,8 +111,9 @@ def _trace_lower_ranks(legs: DataFrame, log: KeyedLog) -> tuple[list[DataFrame],
 
     middle_inserts = _inserts(middle, legs, log)
     legs = union_all([legs, middle_inserts])
-    legs = log.timeline.as_of(legs, moves, KEY, {"first_move": onward(F.min, "seq")}, "since")
-    legs = log.timeline.as_of(legs, moves, KEY, {"last_move": up_to(F.max, stamped(bottom))}, "until")
+    first_move, last_move = onward(F.min, "seq"), up_to(F.max, stamped(bottom))
+    legs = log.timeline.as_of(legs, moves, KEY, {"first_move": first_move}, at="since")
+    legs = log.timeline.as_of(legs, moves, KEY, {"last_move": last_move}, at="until")
     is_moved = F.col("first_move") <= F.col("until")
     moved = {name: F.when(is_moved, F.col(name)) for name in ("first_move", "last_move")}
     legs = materialize(legs.withColumns(moved), "moved-legs")

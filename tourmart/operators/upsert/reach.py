@@ -1,4 +1,4 @@
-"""Setting aside the rows that a log cannot change, which in a large table are nearly all."""
+"""Setting aside the rows and changes that need no careful ordering, which are usually most."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tourmart.functions.stamps import supplies_any
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.reshape import union_all
+from tourmart.sources.scratch import materialize
 
 
 def split_by_reach(
@@ -18,11 +20,32 @@ def split_by_reach(
     """
     flagged = table
     for key in keys:
-        named = changes.where(F.col("key_name") == key).select(key).distinct()
-        flagged = lookup_join(flagged, named.withColumn(f"_named_{key}", F.col(key)), key, "left")
+        values = changes.where(F.col("key_name") == key).select(key).distinct()
+        named = values.withColumn(f"_named_{key}", F.col(key))
+        flagged = lookup_join(flagged, named, key, "left", skewed_like=table)
     is_reachable = supplies_any(*(f"_named_{key}" for key in keys))
     named_keys = F.struct(*(F.col(f"_named_{key}").alias(key) for key in keys)).alias("named")
     return (
         flagged.where(is_reachable).select(*table.columns, named_keys),
         flagged.where(~is_reachable).select(*table.columns),
     )
+
+
+def split_by_entanglement(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], main: str
+) -> tuple[DataFrame, DataFrame]:
+    """The changes that may interact with changes on another key column, and the independent ones.
+
+    A value of the key ``main`` is entangled if a row or a change has it beside a value on which
+    a change with another key column is keyed. Changes on all other values of ``main`` can be
+    merged as if it were the only key.
+    """
+    everything = union_all([table.select(*keys), changes.select(*keys)])
+    near, _ = split_by_reach(everything, changes, [key for key in keys if key != main])
+    entangled = materialize(near.select(main).distinct(), "entangled-keys")
+    on_main = changes.where(F.col("key_name") == main)
+    on_others = changes.where(F.col("key_name") != main)
+    return (
+        on_others.unionByName(lookup_join(on_main, entangled, main, "left_semi")),
+        lookup_join(on_main, entangled, main, "left_anti"),
+    )

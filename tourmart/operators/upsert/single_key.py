@@ -37,12 +37,15 @@ def net_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     return keyed.groupBy(key).agg(*values, F.min("seq").alias("first_seq"))
 
 
-def partial_update(table: DataFrame, net: DataFrame, key: str) -> DataFrame:
+def partial_update(
+    table: DataFrame, net: DataFrame, key: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Give all rows the values that their key's net change supplies. Adds no rows."""
     updated = [name for name in table.columns if name in net.columns and name != key]
     if not updated:
         return table
-    joined = lookup_join(table, net.select(key, F.struct(*updated).alias("_new")), key, "left")
+    new = net.select(key, F.struct(*updated).alias("_new"))
+    joined = lookup_join(table, new, key, "left", skewed_like)
     values = {name: F.coalesce(F.col("_new")[name], name) for name in updated}
     return joined.withColumns(values).select(*table.columns)
 

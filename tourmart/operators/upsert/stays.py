@@ -33,14 +33,14 @@ class KeyedLog:
     timeline: Timeline
 
     @classmethod
-    def of(cls, keyed: DataFrame, keys: Sequence[str], timeline: Timeline) -> "KeyedLog":
+    def of(cls, keyed: DataFrame, keys: Sequence[str]) -> "KeyedLog":
         """Store the changes, each with its ``key_value`` in a type that suits all key columns."""
         types = {keyed.schema[key].dataType for key in keys}
         common = types.pop() if len(types) == 1 else "string"
         value = F.coalesce(*(F.when(F.col("key_name") == k, F.col(k).cast(common)) for k in keys))
         changes = materialize(keyed.withColumn("key_value", value), "keyed-changes")
         columns = [name for name in keyed.columns if name not in ("seq", "key_name")]
-        return cls(changes, keys, columns, timeline)
+        return cls(changes, keys, columns, Timeline.of(changes))
 
     def keyed_on(self, key: str) -> DataFrame:
         return self.changes.where(F.col("key_name") == key)
@@ -57,7 +57,7 @@ class KeyedLog:
         return F.struct(born.alias("born"), *keys).alias("track")
 
     def with_tracks(self, reachable: DataFrame) -> DataFrame:
-        """Store rows with their ``track``, which omits the key values that no change is keyed on."""
+        """Store rows with their ``track``, which omits key values that no change names."""
         track = self.track(F.lit(START), {key: F.col("named")[key] for key in self.keys})
         return materialize(reachable.select(*self.columns, track), "reachable-rows")
 
@@ -85,17 +85,15 @@ class KeyedLog:
     def apply(self, rows: DataFrame, stamps: Sequence[DataFrame], *tracks: str) -> DataFrame:
         """Give each row the latest of the ``stamps`` on the tracks in its columns ``tracks``."""
         latest = F.struct(*(F.max(name).alias(name) for name in self.columns))
-        by_track = materialize(
-            union_all(stamps).dropna("all", subset=self.columns).groupBy("track").agg(
-                latest.alias("latest")
-            ),
-            "track-values",
-        )
+        supplied = union_all(stamps).dropna("all", subset=self.columns)
+        by_track = materialize(supplied.groupBy("track").agg(latest.alias("latest")), "stamps")
+        joined = rows
         for track in tracks:
-            rows = lookup_join(rows, by_track.toDF(track, f"{track}_latest"), track, "left")
+            values = by_track.toDF(track, f"{track}_latest")
+            joined = lookup_join(joined, values, track, "left", skewed_like=rows)
 
         def final(name: str) -> Column:
             stamp = F.array_max(F.array(*(F.col(f"{track}_latest")[name] for track in tracks)))
             return F.coalesce(stamp["value"], name).alias(name)
 
-        return rows.select(*map(final, self.columns))
+        return joined.select(*map(final, self.columns))

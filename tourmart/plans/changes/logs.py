@@ -36,7 +36,7 @@ def outcomes(table: DataFrame, changes: DataFrame, key: str, values: Sequence[st
     distinct = once_each(changes.select("seq", key, supplies_any(*values).alias("has_values")))
     found = F.coalesce("stored_rows", (F.col("seq") > F.col("first_seq")).cast("bigint"), F.lit(0))
     label = outcome(F.col(key).isNotNull(), found == 0, F.col("has_values"))
-    return lookup_join(distinct, keys, key, "left").select(
+    return lookup_join(distinct, keys, key, "left", skewed_like=changes).select(
         "seq", key, label.alias("outcome"), found.alias("rows_matched")
     )
 

@@ -121,7 +121,8 @@ def replay_rejects(
         F.when(is_recovered, F.coalesce(*(F.col(r.table)[name] for r in ROUTES))).alias(name)
         for name in new_columns
     )
-    return replayed.select("seq", "queue", "old_reason", F.col("reason").alias("new_reason"), *values)
+    new_reason = F.col("reason").alias("new_reason")
+    return replayed.select("seq", "queue", "old_reason", new_reason, *values)
 
 
 def route_by_queue(

@@ -18,7 +18,7 @@ def quarantine(
 
 
 def replay(output: OutputFolder, routes: Sequence[Route]) -> DataFrame:
-    """Judge the published ``rejects`` again under new routes, and return them as validated.
+    """Validate the published ``rejects`` again under new routes, and return the result.
 
     Those that now fit leave the quarantine and are added to ``recovered_<table>`` as typed
     changes, ready for the upsert. The rest stay, with their new reason.

@@ -49,7 +49,8 @@ def similar_audiences(
     needed = min_overlap / (1 + min_overlap)
     pairs = shared_members(eligible, max(1, ceil(needed * 2 * min_guests)))
     for end in "ab":
-        pairs = lookup_join(pairs, sizes.toDF(end, f"size_{end}"), end)
+        own = sizes.toDF(end, f"size_{end}")
+        pairs = lookup_join(pairs, own, end, skewed_like=links.withColumnRenamed("item", end))
     shared, both_sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
     return pairs.where(shared * needed.denominator >= both_sizes * needed.numerator).select(
         F.col("a").alias("service_a"),

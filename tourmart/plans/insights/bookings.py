@@ -7,7 +7,7 @@ from tourmart.functions.text import normalized
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first, top_per_group
 from tourmart.operators.reshape import union_all
-from tourmart.plans.reports.provider import owners
+from tourmart.plans.reports.provider import owners, visits
 from tourmart.schemas import ACTIVE, CANCELLED, PROFILE_COLUMNS
 from tourmart.sources.scratch import materialize
 
@@ -19,6 +19,11 @@ def is_cancelled() -> Column:
     return normalized("estado").eqNullSafe(CANCELLED)
 
 
+def _per_service(bookings: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("booked"), F.count_if(is_cancelled()).alias("cancelled")
+    return bookings.groupBy("_idServicio").agg(*counts)
+
+
 def demographics_cube(bookings: DataFrame, tourists: DataFrame) -> DataFrame:
     """Bookings by every subset of state and tourist columns; ``rolled_up`` is the grouping id.
 
@@ -44,9 +49,9 @@ def top_services_per_country(
     countries = tourists.select(F.col("idTurista").alias("_idTurista"), "pais").dropna().distinct()
     names = services.groupBy("serviceid").agg(F.min("serviceName").alias("serviceName"))
     counts = (
-        lookup_join(bookings.select("_idServicio", "_idTurista"), countries, "_idTurista")
+        lookup_join(visits(bookings), countries, "_idTurista", skewed_like=bookings)
         .groupBy("pais", F.col("_idServicio").alias("serviceid"))
-        .agg(F.count("*").alias("total"))
+        .agg(F.sum("visits").alias("total"))
         .join(names, "serviceid")
     )
     top = top_per_group(counts, ["pais"], largest_first("total", "serviceid"), places)
@@ -60,9 +65,7 @@ def idle_services(services: DataFrame, bookings: DataFrame) -> DataFrame:
         .groupBy("serviceid")
         .agg(*(F.min(name).alias(name) for name in ("idProveedor", "serviceName")))
     )
-    booked = bookings.groupBy(F.col("_idServicio").alias("serviceid")).agg(
-        F.count("*").alias("booked"), F.count_if(is_cancelled()).alias("cancelled")
-    )
+    booked = _per_service(bookings).withColumnRenamed("_idServicio", "serviceid")
     return (
         active.join(booked, "serviceid", "left")
         .fillna(0, ["booked", "cancelled"])
@@ -75,9 +78,7 @@ def scorecard(services: DataFrame, bookings: DataFrame) -> DataFrame:
     """Volume, cancellations, guests and concentration per provider. Listings do not multiply."""
     owned = owners(services).drop("listings")
     volumes = materialize(
-        bookings.groupBy("_idServicio")
-        .agg(F.count("*").alias("booked"), F.count_if(is_cancelled()).alias("cancelled"))
-        .join(owned, "_idServicio")
+        lookup_join(owned, _per_service(bookings), "_idServicio")
         .groupBy("idProveedor")
         .agg(
             F.sum("booked").alias("reservas"),
@@ -122,12 +123,12 @@ def preference_supply_demand(
     offers = materialize(
         service_links.select(preference, "_idServicio").dropna().distinct(), "offers"
     )
-    active = services.where(F.col("estado") == ACTIVE).select(F.col("serviceid").alias("_idServicio"))
+    active = services.where(F.col("estado") == ACTIVE).select("serviceid").toDF("_idServicio")
     wanting = wants.select("_idTurista").distinct()
     booked = (
         bookings.select("_idServicio", "_idTurista")
         .transform(lookup_join, wanting, "_idTurista", "left_semi")
-        .transform(lookup_join, offers, "_idServicio")
+        .transform(lookup_join, offers, "_idServicio", skewed_like=bookings)
         .select(*wants.columns)
         .distinct()
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.reshape import union_all
 from tourmart.plans.reports.provider import owners
 
 # 2**14 registers give a standard error of 0.8% in at most 8 KiB.
@@ -15,16 +16,16 @@ _LAG_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
 
 def provider_guests(services: DataFrame, bookings: DataFrame) -> DataFrame:
     """Estimated distinct ``guests`` per provider, and under a null id of all providers together."""
-    guests = bookings.select("_idServicio", "_idTurista").dropna()
-    sketches = (
-        lookup_join(guests, owners(services).drop("listings"), "_idServicio")
-        .groupBy("idProveedor")
+    per_service = (
+        bookings.dropna(subset=["_idServicio", "_idTurista"])
+        .groupBy("_idServicio")
         .agg(F.hll_sketch_agg("_idTurista", _HLL_LOG_REGISTERS).alias("sketch"))
     )
-    overall = sketches.agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    return sketches.unionByName(overall, allowMissingColumns=True).select(
-        "idProveedor", F.hll_sketch_estimate("sketch").alias("guests")
-    )
+    merged = F.hll_union_agg("sketch", allowDifferentLgConfigK=True).alias("sketch")
+    owned = lookup_join(owners(services), per_service, "_idServicio")
+    per_provider = owned.groupBy("idProveedor").agg(merged)
+    sketches = union_all([per_provider, per_provider.agg(merged)])
+    return sketches.select("idProveedor", F.hll_sketch_estimate("sketch").alias("guests"))
 
 
 def frequent_interests(searches: DataFrame, one_in: int = 200) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH items AS MATERIALIZED (
     SELECT DISTINCT basket, lower(trim(part, ' ')) AS item
-    FROM (SELECT row_number() OVER () AS basket, unnest(split(intereses, ',')) AS part FROM searches)
+    FROM (
+        SELECT row_number() OVER () AS basket, unnest(split(intereses, ',')) AS part FROM searches
+    )
     WHERE trim(part, ' ') <> ''
 ),
 antecedents AS (

@@ -25,6 +25,8 @@ FEATURES = ("_idServicio", "idProveedor", "_idTurista", *PROFILE_COLUMNS)
 
 # A value's rate is blended with this many bookings at the overall rate.
 PRIOR_BOOKINGS = 20
+# The regression treats examples as alike if all their lifts fall in the same steps of this size.
+LIFT_RESOLUTION = 0.25
 
 
 class CancellationModel(NamedTuple):
@@ -50,8 +52,8 @@ def examples(bookings: DataFrame, services: DataFrame, tourists: DataFrame) -> D
     profiles = tourists.groupBy(F.col("idTurista").alias("_idTurista")).agg(
         *(F.max(normalized(name)).alias(name) for name in PROFILE_COLUMNS)
     )
-    with_owner = lookup_join(labelled, owners, "_idServicio", "left")
-    return lookup_join(with_owner, profiles, "_idTurista", "left")
+    with_owner = lookup_join(labelled, owners, "_idServicio", "left", skewed_like=bookings)
+    return lookup_join(with_owner, profiles, "_idTurista", "left", skewed_like=bookings)
 
 
 def train(training: DataFrame) -> CancellationModel:
@@ -62,10 +64,8 @@ def train(training: DataFrame) -> CancellationModel:
 
     intercept, coefficients = _log_odds(overall_rate), [0.0] * len(FEATURES)
     if 0 < cancelled < count:
-        vectors = _with_lifts(training, lifts).select(
-            "label", array_to_vector(F.array(*FEATURES)).alias("features")
-        )
-        fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(vectors)
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
+        fitted = regression.fit(materialize(_points(_with_lifts(training, lifts)), "points"))
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
     weights = {"intercept": intercept} | dict(zip(FEATURES, coefficients))
     row = training.sparkSession.range(1, numPartitions=1)
@@ -84,6 +84,14 @@ def _log_odds(rate: float) -> float:
     return math.log(rate / (1 - rate))
 
 
+def _points(lifted: DataFrame) -> DataFrame:
+    """Examples with nearly equal lifts as one weighted point, so that iterating stays cheap."""
+    cell = (F.floor(F.col(name) / LIFT_RESOLUTION) for name in FEATURES)
+    centre = array_to_vector(F.array(*map(F.avg, FEATURES))).alias("features")
+    points = lifted.groupBy("label", *cell).agg(centre, F.count("*").alias("count"))
+    return points.select("label", "features", "count")
+
+
 def _lifts(training: DataFrame, overall_rate: float) -> DataFrame:
     """Per feature and hashed value, its lift as learned without each fold in turn."""
 
@@ -94,7 +102,7 @@ def _lifts(training: DataFrame, overall_rate: float) -> DataFrame:
         return F.log(cancelled / kept) - _log_odds(overall_rate)
 
     return (
-        training.withColumns({name: F.xxhash64(name) for name in FEATURES})
+        _hashed(training)
         .unpivot([fold().alias("fold"), "label"], list(FEATURES), "feature", "value")
         .groupBy("feature", "value")
         .agg(F.array(*map(without, range(FOLDS))).alias("by_fold"))
@@ -103,9 +111,15 @@ def _lifts(training: DataFrame, overall_rate: float) -> DataFrame:
 
 def _with_lifts(rows: DataFrame, lifts: DataFrame) -> DataFrame:
     """Replace each feature's value by its lift, which is 0 for a value not met in training."""
+    hashed = found = _hashed(rows)
     for name in FEATURES:
-        known = lifts.where(F.col("feature") == name).drop("feature")
-        found = lookup_join(rows.withColumn("value", F.xxhash64(name)), known, "value", "left")
+        known = lifts.where(F.col("feature") == name).select(F.col("value").alias(name), "by_fold")
+        found = lookup_join(found, known, name, "left", skewed_like=hashed)
         lift = F.coalesce(F.col("by_fold")[fold()], F.lit(0.0))
-        rows = found.withColumn(name, lift).drop("value", "by_fold")
-    return rows
+        found = found.withColumn(name, lift).drop("by_fold")
+    return found
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Give all features one type, in which null is a value like any other."""
+    return rows.withColumns({name: F.xxhash64(name) for name in FEATURES})

@@ -1,4 +1,4 @@
-"""The split of bookings into those that models learn from and those that they are judged on."""
+"""The split of bookings into those that models learn from and those that they are tested on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

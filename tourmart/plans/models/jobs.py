@@ -1,4 +1,4 @@
-"""Entry points that learn a model. A fifth of the bookings is held out, to judge the result on."""
+"""Entry points that learn a model. A fifth of the bookings is held out, to test the result on."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -14,7 +14,7 @@ from tourmart.sources.scratch import materialize
 
 RECOMMENDATIONS = 10
 # The k of the nearest-neighbour model, and the evidence that a neighbour needs.
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 MIN_SHARED_GUESTS = 3
 # Added to a service's guests, so that shares among very few guests count for less.
 PRIOR_GUESTS = 10
@@ -39,11 +39,16 @@ def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDA
         "audiences",
     )
     booked = links.select("member", F.col("item").alias("serviceid"), F.lit(True).alias("booked"))
+    candidates = [_by_neighbours(links, audiences), _by_popularity(links, audiences, places)]
     scores = (
-        union_all([_by_neighbours(links, audiences), _by_popularity(links, audiences, places), booked])
+        union_all([*candidates, booked])
         .groupBy(F.col("member").alias("idTurista"), "serviceid")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.count("booked").alias("n"))
-        .where(F.col("n") == 0)
+        .agg(
+            F.sum("score").alias("score"),
+            F.min("rank").alias("rank"),
+            F.count("booked").alias("booked"),
+        )
+        .where(F.col("booked") == 0)
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), F.asc("serviceid")]
     top = top_per_group(scores, ["idTurista"], order, places)
@@ -52,7 +57,13 @@ def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDA
 
 def _by_neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
     active = audiences.where("is_active").select(F.col("item").alias("other_serviceid"))
-    offered = lookup_join(partners(links, MIN_SHARED_GUESTS), active, "other_serviceid", "left_semi")
+    offered = lookup_join(
+        partners(links, MIN_SHARED_GUESTS),
+        active,
+        "other_serviceid",
+        "left_semi",
+        skewed_like=links.withColumnRenamed("item", "other_serviceid"),
+    )
     order = largest_first("shared_guests", "other_serviceid")
     # Whole millionths add up to the same score in any order, which floating point would not.
     share = F.floor(1e6 * F.col("shared_guests") / (F.col("degree") + PRIOR_GUESTS))
@@ -62,7 +73,7 @@ def _by_neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
         .select("item", F.col("other_serviceid").alias("serviceid"), share.alias("score")),
         "neighbours",
     )
-    return lookup_join(use_all_cores(links, "member"), nearest, "item").drop("item")
+    return lookup_join(use_all_cores(links), nearest, "item").drop("item")
 
 
 def _by_popularity(links: DataFrame, audiences: DataFrame, places: int) -> DataFrame:

@@ -55,11 +55,13 @@ def booking_fanout(services: DataFrame, bookings: DataFrame, tourists: DataFrame
         "extra": F.greatest(matches - 1, F.lit(0)),
         "guest_rows": matches,
     }
-    return (
+    per_service = (
         lookup_join(bookings.select("_idServicio", "_idTurista"), profiles, "_idTurista", "left")
         .groupBy("_idServicio")
         .agg(*(F.sum(amount).alias(name) for name, amount in per_booking.items()))
-        .join(owners(services), "_idServicio")
+    )
+    return (
+        lookup_join(owners(services), per_service, "_idServicio")
         .groupBy("idProveedor")
         .agg(*(F.sum(F.col(name) * F.col("listings")).alias(name) for name in per_booking))
     )

@@ -37,11 +37,13 @@ class ProviderDocuments(NamedTuple):
     pages: DataFrame
 
 
-def assemble(reports: Mapping[str, DataFrame], page_entries: int = PAGE_ENTRIES) -> ProviderDocuments:
+def assemble(
+    reports: Mapping[str, DataFrame], page_entries: int = PAGE_ENTRIES
+) -> ProviderDocuments:
     """Nest the nine provider reports into documents and their continuation pages."""
     pages = materialize(_pages(reports, page_entries), "document-pages")
     last_page = pages.groupBy("idProveedor").agg(F.max("page").alias("further_pages"))
-    parts = [reports[name].select("idProveedor", _entry(reports, name)) for name in _ONE_ROW_REPORTS]
+    parts = [reports[n].select("idProveedor", _entry(reports, n)) for n in _ONE_ROW_REPORTS]
     parts += [pages.where(F.col("page") == 0), last_page]
     documents = reduce(lambda left, right: left.join(right, "idProveedor", "left"), parts).select(
         "idProveedor",

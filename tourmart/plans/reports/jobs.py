@@ -163,7 +163,8 @@ def export_reports_json(
     published = {name: output.read(name) for name in reports}
     listing = "bookings_with_service"
     published[listing] = published[listing].agg(F.count("*").alias("rows"))
-    return _figures(published).select("report", "label_1", "label_2", "label_3", "measure", "amount")
+    labels = ["label_1", "label_2", "label_3"]
+    return _figures(published).select("report", *labels, "measure", "amount")
 
 
 def export_provider_reports(

@@ -36,6 +36,16 @@ def owners(services: DataFrame, *labels: str) -> DataFrame:
     )
 
 
+def visits(bookings: DataFrame) -> DataFrame:
+    """The number of bookings, ``visits``, per service and tourist.
+
+    Joining profiles to these rather than to bookings keeps a tourist id that is common in both
+    tables, such as a guest account, from multiplying its many bookings by its many profiles.
+    """
+    ends = bookings.select("_idServicio", "_idTurista").dropna()
+    return ends.groupBy(*ends.columns).agg(F.count("*").alias("visits"))
+
+
 def service_states(services: DataFrame) -> DataFrame:
     """The counts of all, active and inactive services of each provider that owns any."""
     return services.where(is_provider_id()).groupBy("idProveedor").agg(*state_counts())
@@ -89,9 +99,9 @@ def guests_by(
         F.count("*").alias("profiles")
     )
     counts = (
-        lookup_join(bookings.select("_idServicio", "_idTurista"), profiles, "_idTurista")
+        lookup_join(visits(bookings), profiles, "_idTurista", skewed_like=bookings)
         .groupBy("_idServicio", *labels)
-        .agg(F.sum("profiles").alias("total"))
+        .agg(F.sum(F.col("visits") * F.col("profiles")).alias("total"))
     )
     return credit_owners(counts, owners(services), *labels)
 
@@ -99,7 +109,7 @@ def guests_by(
 def credit_owners(counts: DataFrame, owned: DataFrame, *labels: str) -> DataFrame:
     """Turn a ``total`` per service into one per provider, given the result of ``owners``."""
     return (
-        counts.join(owned, "_idServicio")
+        lookup_join(owned, counts, "_idServicio")
         .groupBy("idProveedor", *labels)
         .agg(F.sum(F.col("total") * F.col("listings")).alias("total"))
     )
@@ -127,14 +137,17 @@ def all_reports(
     providers, services, bookings = tables["providers"], tables["services"], tables["bookings"]
     ids = known_ids(providers, services) if asked is None else asked
     booked = materialize(bookings_by(services, bookings, "serviceName", "estado"), "booked")
-    guests = materialize(
-        guests_by(services, bookings, tables["tourists"], *PROFILE_COLUMNS), "guests"
-    )
+    traits = tables["tourists"].unpivot("idTurista", list(PROFILE_COLUMNS), "trait", "value")
+    guests = materialize(guests_by(services, bookings, traits, "trait", "value"), "guests")
 
     def summed(counts: DataFrame, *labels: str, name: str = "total") -> DataFrame:
         exact = counts.groupBy("idProveedor", *labels).agg(F.sum("total").alias("total"))
         return merge_spellings(exact, collation).withColumnRenamed("total", name)
 
+    def by_trait(trait: str) -> DataFrame:
+        counts = guests.where(F.col("trait") == trait)
+        return summed(counts.withColumnRenamed("value", trait), trait)
+
     return {
         "provider_dashboard": dashboard(providers, services, asked),
         "provider_service_count": service_count(ids, services),
@@ -142,9 +155,9 @@ def all_reports(
         "provider_booking_count": with_total(ids, summed(booked), "total_reservas"),
         "provider_bookings_by_service": summed(booked, "serviceName", name="total_reservas"),
         "provider_bookings_by_status": summed(booked, "estado"),
-        "provider_bookings_by_gender": summed(guests, "genero"),
-        "provider_bookings_by_nationality": summed(guests, "pais"),
-        "provider_bookings_by_marital_status": summed(guests, "estadoCivil"),
+        "provider_bookings_by_gender": by_trait("genero"),
+        "provider_bookings_by_nationality": by_trait("pais"),
+        "provider_bookings_by_marital_status": by_trait("estadoCivil"),
     }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tourmart.functions.stamps import stamped
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
+from tourmart.operators.upsert.single_key import missing_keys
 from tourmart.plans.reports import provider
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import materialize, scratch_scope
@@ -35,42 +36,36 @@ class StatusReport:
     def apply(self, patches: DataFrame) -> None:
         """Move the bookings that ``patches`` name by id from their old counts to their new ones."""
         with scratch_scope(self._output.spark):
-            incoming = materialize(_stamps(patches), "instalment")
-            moves = provider.credit_owners(
-                self._moves(incoming), provider.owners(self._services), "estado"
-            )
+            versions = materialize(self._with_earlier(_stamps(patches)), "instalment")
+            owners = provider.owners(self._services)
+            moves = provider.credit_owners(self._moves(versions), owners, "estado")
             report = (
                 union_all([self.read(), moves])
                 .groupBy("idProveedor", "estado")
                 .agg(F.sum("total").alias("total"))
                 .where(F.col("total") != 0)
             )
-            self._output.publish(replace={"report": report}, append={"ledger": incoming})
+            ledger = versions.select("id", *_COUNTED)
+            self._output.publish(replace={"report": report}, append={"ledger": ledger})
+
+    def _with_earlier(self, incoming: DataFrame) -> DataFrame:
+        earlier = (F.max(name).alias(f"earlier_{name}") for name in _COUNTED)
+        entries = lookup_join(self._output.read("ledger"), incoming.select("id"), "id", "left_semi")
+        return incoming.join(entries.groupBy("id").agg(*earlier), "id", "left")
 
-    def _moves(self, incoming: DataFrame) -> DataFrame:
+    def _moves(self, versions: DataFrame) -> DataFrame:
         """The signed change of the ``total`` per service and state."""
-        ids = incoming.select("id")
-        earlier = (
-            lookup_join(self._output.read("ledger"), ids, "id", "left_semi")
-            .groupBy("id")
-            .agg(*(F.max(name).alias(f"earlier_{name}") for name in _COUNTED))
-        )
-        stored = (
-            lookup_join(self._bookings, ids, "id", "left_semi")
-            .groupBy("id", *(F.col(name).alias(f"stored_{name}") for name in _COUNTED))
-            .agg(F.count("*").alias("copies"))
-        )
+        stored = self._bookings.select("id", F.struct(*_COUNTED).alias("stored"))
 
         # A booking that did not exist yet has no service before, and so counts for no provider.
         def booking(sign: int, stamps: dict[str, Column]) -> Column:
-            values = (F.coalesce(stamps[n]["value"], f"stored_{n}").alias(n) for n in _COUNTED)
-            return F.struct(*values, (sign * F.coalesce("copies", F.lit(1))).alias("total"))
+            values = (F.coalesce(stamps[n]["value"], f"stored.{n}").alias(n) for n in _COUNTED)
+            return F.struct(*values, F.lit(sign).alias("total"))
 
         old = booking(-1, {name: F.col(f"earlier_{name}") for name in _COUNTED})
         new = booking(+1, {name: F.greatest(f"earlier_{name}", name) for name in _COUNTED})
         return (
-            incoming.join(earlier, "id", "left")
-            .join(stored, "id", "left")
+            union_all([lookup_join(stored, versions, "id"), missing_keys(stored, versions, "id")])
             .select(F.inline(F.array(old, new)))
             .groupBy(*_COUNTED)
             .agg(F.sum("total").alias("total"))

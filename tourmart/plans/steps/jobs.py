@@ -1,4 +1,4 @@
-"""Entry points that run one step of ingest over a whole log, with the operators that ingest uses."""
+"""Entry points that run one step of ingest over a whole log, with the same operators."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ def decode_utf8(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unwrap_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give the text inside the layers of JSON strings that senders wrap around a body."""
-    return messages.unwrap(read_table(spark, tables_dir, "messages")).select("seq", "layers", "text")
+    log = read_table(spark, tables_dir, "messages")
+    return messages.unwrap(log).select("seq", "layers", "text")
 
 
 def require_object(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ def start_decisions(stream: Stream, deadline: timedelta = DECISION_DEADLINE) ->
     """Track whether each booking request was decided in time, as updates to ``outcomes``.
 
     A late request can make any earlier decision the one that counts, so no fixed-size state per
-    booking would do. Requests and decisions go to a table, ``events``, and each batch judges
-    anew only the bookings that it names or whose deadline it carries the ``clock`` past.
+    booking would do. Requests and decisions go to a table, ``events``, and each batch looks
+    again at only the bookings that it names or whose deadline it carries the ``clock`` past.
     """
     patches = stream.read("booking_patches").dropna(subset=["id", "sent_at"])
 
@@ -51,7 +51,7 @@ def start_decisions(stream: Stream, deadline: timedelta = DECISION_DEADLINE) ->
         due = earlier.where((F.col("state") == PENDING) & is_due)
         ids = materialize(arrived.unionByName(due).select("id").distinct(), "booking-ids")
         events = lookup_join(earlier, ids, "id", "left_semi").unionByName(arrived)
-        outcomes = _judge(materialize(events, "booking-events"), now, deadline)
+        outcomes = _outcomes(materialize(events, "booking-events"), now, deadline)
         return Writes({"clock": clock}, {"events": arrived, "outcomes": stream.versioned(outcomes)})
 
     return stream.start(patches, on_batch)
@@ -63,7 +63,7 @@ def _instant(clock: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(reading.micros if reading else None).cast("bigint"))
 
 
-def _judge(events: DataFrame, now: Column, deadline: timedelta) -> DataFrame:
+def _outcomes(events: DataFrame, now: Column, deadline: timedelta) -> DataFrame:
     is_request = F.col("state") == PENDING
     requests = events.where(is_request).groupBy("id").agg(F.min("sent_at").alias("asked_at"))
     expiry = shifted("asked_at", deadline)

@@ -23,8 +23,9 @@ def message_stream(
 ) -> DataFrame:
     """Archive the raw feed of all queues, each delivery exactly once, and list what arrived."""
     messages = in_any_order(read_table(spark, tables_dir, "messages"), "seq")
-    archive = Stream.under(spark, output_dir).replay(messages, queues.start_archive).read("messages")
-    return archive.select("seq", "queue", F.length("body").cast("bigint").alias("body_bytes"))
+    output = Stream.under(spark, output_dir).replay(messages, queues.start_archive)
+    body_bytes = F.length("body").cast("bigint").alias("body_bytes")
+    return output.read("messages").select("seq", "queue", body_bytes)
 
 
 def streaming_ingest(

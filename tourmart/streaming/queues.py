@@ -91,8 +91,9 @@ def start_resend_filter(stream: Stream, queue: str = routes.TOURISTS.queue) -> S
             "sightings",
         )
         days = sightings.agg(F.min("received_on"), F.max("received_on")).first()
-        seen = stream.published("sightings", sightings.limit(0))
-        new = sightings.join(seen.where(F.col("received_on").between(*days)), _COPY_KEY, "left_anti")
+        earlier = stream.published("sightings", sightings.limit(0))
+        same_days = earlier.where(F.col("received_on").between(*days))
+        new = sightings.join(same_days, _COPY_KEY, "left_anti")
         firsts = batch.join(new, "seq", "left_semi")
         return Writes(append={"sightings": sightings, "first_messages": firsts})
 

@@ -27,7 +27,7 @@ class _StopsBeforeRecording(OutputFolder):
 def run_drill(
     stream: Stream, instalments: Sequence[DataFrame], initial: Mapping[str, DataFrame]
 ) -> None:
-    """Consume the instalments with a crash in the middle one, then start once more with no input."""
+    """Consume the instalments with a crash in the middle one, then restart with no input."""
     output = stream.output
     crashing = replace(stream, output=_StopsBeforeRecording(output.spark, output.path))
     for number, messages in enumerate(instalments):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tourmart.operators.sizing import use_all_cores
 from tourmart.schemas import FEEDS
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import materialize, scratch_path, scratch_scope
@@ -98,7 +99,7 @@ class Stream:
 
     def land(self, rows: DataFrame, number: int) -> None:
         """Write an instalment to the input folder, unless that has been done."""
-        rows.write.mode("ignore").parquet(f"{self.input_dir}/instalment-{number:05d}")
+        use_all_cores(rows).write.parquet(f"{self.input_dir}/instalment-{number:05d}", "ignore")
 
 
 def latest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
