@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType
 
 from tests import one_by_one
-from tests.support import assert_same_rows, deliveries, frame
+from tests.support import assert_same_rows, deliveries, frame, write_tables
 from tourmart import routes
 from tourmart.operators.messages import decode, documents, to_changes, validate
+from tourmart.plans.ingest import jobs
 
 
 def wrapped(body, layers):
@@ -196,3 +197,32 @@ def test_schemas_can_be_extended_with_other_types(spark):
     assert column(checked, "reason") == [None, "bad_type"]
     changes = to_changes(checked, route).select("price", "paid", "day")
     assert_same_rows(changes, [(9.5, True, date(2025, 3, 3))])
+
+
+# Made up to trip the parser: broken surrogates in names, deep nesting and extreme numbers.
+HOSTILE_VALUES = [
+    '{"\\ud800":1,"a":2,"id":3}',
+    '[{"\\ud800":1,"\\ud801":2}]',
+    '"\\ud800\\u0000"',
+    *("[" * depth + "]" * depth for depth in (990, 998, 999, 1000, 50_000)),
+    '{"id":' * 990 + "1" + "}" * 990,
+    *["1e999999999", "-1e-999999999", "9" * 39, "9" * 5000, "0." + "0" * 37 + "1"],
+    '"' + "\\n" * 200_000 + '"',
+]
+
+
+def test_no_body_can_fail_a_job(spark, tmp_path):
+    fields = [
+        (routes.PROVIDERS.queue, "usuarios"),
+        (routes.PROVIDERS.queue, "id"),
+        (routes.SEARCHES.queue, "intereses"),
+        (routes.SERVICE_PREFERENCE_QUEUE, "_idServicio"),
+        (routes.SERVICE_PREFERENCE_QUEUE, "preferencia"),
+    ]
+    sent = [(q, wrapped(f'{{"{name}":{v}}}', 2)) for q, name in fields for v in HOSTILE_VALUES]
+    folder = write_tables(tmp_path, messages=deliveries(*sent))
+    accepted, rejected = jobs.detect_key(spark, folder), jobs.rejected_messages(spark, folder)
+    assert len(accepted.collect()) + len(rejected.collect()) == len(sent)
+    assert jobs.clean_message_fields(spark, folder).collect()
+    assert jobs.schema_drift_report(spark, folder).collect()
+    assert jobs.flatten_service_preferences(spark, folder).collect()

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, sql_result, write_tables
+from tests.support import assert_same_rows, load, rows_of, run_sql, sql_result, write_tables
 from tourmart.catalog import equivalent_sql
 from tourmart.functions.provider_ids import require_provider_id
 from tourmart.plans.reports import jobs, marketplace, provider
 from tourmart.plans.reports.refresh import StatusReport
+from tourmart.plans.reports.requests import REPORT_BY_ROUTE
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.tables import read_table, read_tables
@@ -102,6 +103,18 @@ def test_provider_ids_may_be_signed_and_padded():
     assert [require_provider_id(a) for a in (3, "+003", " 3\n", -1)] == [3, 3, 3, -1]
 
 
+def test_reports_are_found_by_route(spark, folder, medium_tables):
+    tables = read_tables(spark, folder)
+    names = [*marketplace.all_reports(tables), *provider.all_reports(tables)]
+    assert sorted(REPORT_BY_ROUTE.values()) == sorted(names)
+    assert REPORT_BY_ROUTE.keys() == {r["route"] for r in load(medium_tables, "report_requests")}
+    assert rows_of(jobs.answer_request(spark, folder, "/api/turistas", "ignored")) == [(4,)]
+    assert rows_of(jobs.answer_request(spark, folder, "/api/proveedor/total-reservas", 1)) == [(5,)]
+    for route in ("/api/dashboard-proveedor", "/api/nada"):
+        with pytest.raises(ValueError):
+            jobs.answer_request(spark, folder, route)
+
+
 def test_a_collation_merges_spellings(spark, folder):
     reports = marketplace.all_reports(read_tables(spark, folder), "UNICODE_CI_AI")
     assert rows_of(reports["tourists_by_nationality"]) == [("PERU", 4)]

@@ -2,6 +2,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings
@@ -26,6 +27,13 @@ def test_versions_replace_and_append(spark, tmp_path):
         output.read("c")
 
 
+def test_appended_rows_may_have_other_columns(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for extra in ("old", "new"):
+        output.publish(append={"a": spark.range(1).withColumn(extra, F.lit(extra))})
+    assert_same_rows(output.read("a"), [(0, "old", None), (0, None, "new")])
+
+
 def test_a_failed_publication_changes_no_table(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path)).publish({"a": spark.range(1)})
     with pytest.raises(Exception, match="made-up failure"):
@@ -82,3 +90,18 @@ def test_rows_survive_a_database(spark, awkward_tables, name):
         assert returned.dtypes == table.dtypes
         assert_same_rows(returned, table)
         assert returned.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_doubled_by_a_retried_task_are_written_anew(spark, monkeypatch):
+    write, writes = DataFrameWriter.jdbc, []
+
+    def twice_at_first(writer, url, name, mode, options):
+        write(writer, url, name, mode, options)
+        if not writes:
+            write(writer, url, name, "append", options)
+        writes.append(name)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
+    with embedded_database(spark) as database:
+        database.publish("numbers", spark.range(5))
+        assert (len(writes), database.count(spark, "numbers")) == (2, 5)

@@ -1,6 +1,6 @@
-from tests.support import load, write_tables
+from tests.support import assert_same_rows, frame, load, write_tables
 from tourmart.plans.quality.jobs import harmonize_categories
-from tourmart.plans.quality.spellings import CATEGORY_COLUMNS
+from tourmart.plans.quality.spellings import CATEGORY_COLUMNS, relabel
 
 COMMON_COUNTRIES = ["México", "Costa Rica", "Colombia", "Colonia", "Irán", "Corea, República de"]
 RARE_COUNTRIES = {
@@ -45,6 +45,14 @@ def test_each_rule(spark, tmp_path):
     }
 
 
+def test_labels_replace_the_spellings_in_a_table(spark, tmp_path):
+    stored = [(1, "f", "Perú"), (2, "", "Perú"), (3, None, "PERU ")]
+    known = harmonize_categories(spark, write_tables(tmp_path, tourists=stored))
+    tourists = frame(spark, "tourists", [*stored, (4, "f", "Chile")]).drop("estadoCivil")
+    rows = [(1, "Femenino", "Perú"), (2, None, "Perú"), (3, None, "Perú"), (4, "Femenino", "Chile")]
+    assert_same_rows(relabel(tourists, known, "genero", "pais"), rows)
+
+
 def test_every_stored_value_is_accounted_for(spark, any_tables):
     stored = [
         (column, row[column])

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tourmart.catalog import Job, all_jobs
+from tourmart.schemas import TABLES
 from tourmart.session import build_session
 from tourmart.sources.database import Database
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import scratch_scope
-from tourmart.sources.tables import empty_tables, read_tables
+from tourmart.sources.tables import empty_table, read_tables
 from tourmart.streaming import bookings, consumer, queues, services, visits
 from tourmart.streaming.stream import Stream
 
@@ -93,8 +94,10 @@ def _run_stream(spark: SparkSession, arguments: Namespace) -> None:
         arguments.interval,
         arguments.max_files_per_batch,
     )
-    tables_dir = arguments.tables_dir
-    tables = read_tables(spark, tables_dir) if tables_dir else empty_tables(spark)
+    if arguments.tables_dir:
+        tables = read_tables(spark, arguments.tables_dir)
+    else:
+        tables = {name: empty_table(spark, schema) for name, schema in TABLES.items()}
     if arguments.name == "consumer":
         query = consumer.start_consumer(stream, tables)
     else:

@@ -6,7 +6,7 @@ Field names match case-sensitively here. A field that a step sets moves to the e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tourmart.functions.json_values import as_text, is_array, is_object
+from tourmart.functions.json_values import as_array, as_object, kind_of
 
 
 def _without(document: Column, *names: str) -> Column:
@@ -24,13 +24,13 @@ def hoist_field(
 
     A null child overwrites ``target`` only with ``keep_null``; an absent one never does.
     """
-    value = document[parent].try_cast("map<string,variant>")
+    value = as_object(document[parent])
     inner = F.coalesce(value[child], F.parse_json(F.lit("null")))
     is_supplied = F.map_contains_key(value, child) if keep_null else ~F.is_variant_null(inner)
     flattened = F.when(is_supplied, _replace(document, parent, target, inner)).otherwise(
         _without(document, parent)
     )
-    return F.when(is_object(document[parent]), flattened).otherwise(document)
+    return F.when(value.isNotNull(), flattened).otherwise(document)
 
 
 def rename_field(document: Column, *, old: str, new: str) -> Column:
@@ -47,14 +47,15 @@ def join_lists(document: Column, *, trigger: str) -> Column:
     """
 
     def spell(item: Column) -> Column:
-        text = as_text(item)
-        return F.when(F.schema_of_variant(item) == "BOOLEAN", F.initcap(text)).otherwise(text)
+        text = item.try_cast("string")
+        is_boolean = text.isin("true", "false") & (kind_of(item) == "boolean")
+        return F.when(is_boolean, F.initcap(text)).otherwise(text)
 
     def join(_: Column, value: Column) -> Column:
-        text = F.array_join(F.transform(value.try_cast("array<variant>"), spell), ",", "None")
-        return F.when(is_array(value), text.cast("variant")).otherwise(value)
+        text = F.array_join(F.transform(as_array(value), spell), ",", "None")
+        return F.coalesce(text.cast("variant"), value)
 
-    has_items = F.array_size(document[trigger].try_cast("array<variant>")) > 0
+    has_items = F.array_size(as_array(document[trigger])) > 0
     return F.when(has_items, F.transform_values(document, join)).otherwise(document)
 
 

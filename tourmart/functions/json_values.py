@@ -13,18 +13,6 @@ _STRING_LITERAL = rf'(?s)\A[{_WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{_WHITE_SPACE}
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_DECIMALS = "0." + "#" * 340  # Enough places for the smallest double.
 
-# The JSON kind behind each type that schema_of_variant reports.
-_KINDS = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-
 
 def is_quoted(text: Column) -> Column:
     """Whether the text, if it is JSON at all, is a string."""
@@ -57,46 +45,68 @@ def parse_object(text: Column) -> Column:
     return F.when(_is_valid_field(text), F.get(items, 0))
 
 
-def kind_of(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))[type_name]
+def as_array(value: Column) -> Column:
+    """The items of an array; null for any other value."""
+    return value.try_cast("array<variant>")
 
 
-def is_array(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("ARRAY")
+def as_object(value: Column) -> Column:
+    """The fields of an object, in no particular order; null for any other value."""
+    return value.try_cast("map<string,variant>")
 
 
-def is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
+def is_nested(value: Column) -> Column:
+    return _is_array(value) | _is_object(value)
 
 
-def as_text(value: Column) -> Column:
-    """A string itself, a number in plain decimals, anything else as JSON; null for JSON null."""
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DECIMALS))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.try_cast("string"))
+def kind_of(value: Column) -> Column:
+    """``array``, ``object``, ``null``, ``string``, ``boolean`` or ``number``."""
+    return (
+        F.when(_is_array(value), "array")
+        .when(_is_object(value), "object")
+        .when(F.is_variant_null(value), "null")
+        .when(_has_type(value, "STRING"), "string")
+        .when(_has_type(value, "BOOLEAN"), "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
-def as_exact_integer(value: Column) -> Column:
-    """The value if it is written as an integer and fits 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def as_text(scalar: Column) -> Column:
+    """A string itself, ``true``, ``false`` or a number in plain decimals; null for JSON null."""
+    plain = F.call_function("format_number", scalar.try_cast("double"), F.lit(_PLAIN_DECIMALS))
+    return F.when(_has_type(scalar, "DOUBLE"), plain).otherwise(scalar.try_cast("string"))
 
 
-def is_nested(value: Column) -> Column:
-    """Whether the value is an array or an object, the two kinds whose type names have brackets."""
-    return F.schema_of_variant(value).endswith(">")
+def as_exact_integer(value: Column) -> Column:
+    """The value if it is written as an integer and fits 64 bits, else null."""
+    number = value.try_cast("bigint")
+    return F.when(number.isNull(), None).when(_has_type(value, "BIGINT"), number)
 
 
-def coerce(value: Column, data_type: DataType) -> Column:
+def coerce(scalar: Column, data_type: DataType) -> Column:
     """A scalar as a column of ``data_type`` stores it; null if it does not fit.
 
     Integer columns take numbers, whose fraction is cut off, booleans and strings of digits.
     Text columns take any scalar. Other types follow Spark's casts.
     """
     if isinstance(data_type, StringType):
-        return as_text(value)
-    converted = value.try_cast(data_type.simpleString())
+        return as_text(scalar)
+    converted = scalar.try_cast(data_type.simpleString())
     if isinstance(data_type, IntegralType):
-        is_string = F.schema_of_variant(value) == "STRING"
-        return F.when(~is_string | value.try_cast("string").rlike(_INTEGER_TEXT), converted)
+        is_digits = scalar.try_cast("string").rlike(_INTEGER_TEXT)
+        return F.when(~_has_type(scalar, "STRING") | is_digits, converted)
     return converted
+
+
+# Items that are no booleans just become null, so these casts succeed whatever the value holds.
+def _is_array(value: Column) -> Column:
+    return value.try_cast("array<boolean>").isNotNull()
+
+
+def _is_object(value: Column) -> Column:
+    return value.try_cast("map<string,boolean>").isNotNull()
+
+
+def _has_type(scalar: Column, type_name: str) -> Column:
+    """For scalars only: an object whose names hold broken surrogates would fail the job here."""
+    return F.schema_of_variant(scalar) == type_name

@@ -1,9 +1,4 @@
-"""Fitting the fields of cleaned messages to the columns of their tables.
-
-The columns of all routes are numbered in one list. A field is looked up there once, by queue and
-name, and converted once, to its column's type. So neither the work per message nor the size of the
-plan multiplies with the number of tables.
-"""
+"""Fitting the fields of cleaned messages to the columns of their tables."""
 
 import json
 from collections.abc import Sequence
@@ -28,56 +23,74 @@ def conform(cleaned: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """
     for columns in _projections(tuple(routes)):
         cleaned = cleaned.withColumns(columns)
-    return cleaned.drop("_numbers", "_values")
+    return cleaned.drop("_numbers", "_cells")
 
 
 # A stream validates every batch with the same routes, and building these takes many JVM calls.
 @lru_cache
 def _projections(routes: tuple[Route, ...]) -> list[dict[str, Column]]:
-    columns = [(route, column) for route in routes for column in route.schema]
-    data_types = list(dict.fromkeys(column.dataType for _, column in columns))
-    numbers_by_queue = {route.queue: {} for route in routes}
-    for number, (route, column) in enumerate(columns):
-        numbers_by_queue[route.queue][column.name.lower()] = number
-    number_of = _constant(numbers_by_queue, "map<string, map<string, int>>")[F.col("queue")]
-    type_of = _constant([data_types.index(column.dataType) for _, column in columns], "array<int>")
-    key_names = [c.name if c.name in route.key_columns else None for route, c in columns]
-    key_name_of = _constant(key_names, "array<string>")
-    numbers, values = F.col("_numbers"), F.col("_values")
-
-    def convert(number: Column, value: Column) -> Column:
-        """One field per data type, of which at most that of the column is filled."""
-        coerced = enumerate(json_values.coerce(value, data_type) for data_type in data_types)
-        return F.struct(*(F.when(type_of[number] == n, c).alias(f"as_{n}") for n, c in coerced))
-
-    def is_empty(converted: Column) -> Column:
-        filled = (converted[f"as_{index}"].isNotNull() for index in range(len(data_types)))
-        return ~F.array_max(F.array(*filled))
-
-    def typed_value(number: int) -> Column:
-        """A hoisted id can meet a field of the same name in another case. The later one counts."""
-        _, column = columns[number]
-        position = F.size(numbers) - F.array_position(F.reverse(numbers), number)
-        return F.get(values, position)[f"as_{data_types.index(column.dataType)}"].alias(column.name)
-
-    def typed_row(route: Route) -> Column:
-        own = (number for number, (owner, _) in enumerate(columns) if owner is route)
-        return F.when(F.col("queue") == route.queue, F.struct(*map(typed_value, own)))
-
-    first_key = F.get(F.filter(numbers, lambda number: key_name_of[number].isNotNull()), 0)
-    verdict = {
-        "misfit": F.when(F.exists(F.map_values("document"), json_values.is_nested), "non_scalar")
+    catalog = _ColumnCatalog(routes)
+    names, values = F.map_keys("document"), F.map_values("document")
+    numbers, cells = F.col("_numbers"), F.col("_cells")
+    all_scalar = ~F.exists(values, json_values.is_nested)
+    misfit = (
+        F.when(cells.isNull(), "non_scalar")
         .when(F.exists(numbers, lambda number: number.isNull()), "unknown_column")
-        .when(F.exists(values, is_empty), "bad_type"),
-        "supplied": F.size(numbers),
-        "key_name": key_name_of[first_key],
-    }
+        .when(F.exists(cells, catalog.is_empty), "bad_type")
+    )
+    typed_rows = {route.table: catalog.typed_row(route, numbers, cells) for route in routes}
     return [
-        {"_numbers": F.transform(F.map_keys("document"), lambda name: number_of[F.lower(name)])},
-        {"_values": F.zip_with(numbers, F.map_values("document"), convert)},
-        verdict | {route.table: typed_row(route) for route in routes},
+        {"_numbers": F.transform(names, catalog.number_of), "supplied": F.size(names)},
+        {"_cells": F.when(all_scalar, F.zip_with(numbers, values, catalog.cell))},
+        {"misfit": misfit, "key_name": catalog.first_key(numbers)} | typed_rows,
     ]
 
 
+class _ColumnCatalog:
+    """The columns of all routes, numbered in one list.
+
+    A field is looked up here once and converted once, so neither the work per message nor the
+    size of the plan multiplies with the number of tables.
+    """
+
+    def __init__(self, routes: Sequence[Route]) -> None:
+        self._columns = [(route, column) for route in routes for column in route.schema]
+        self._types = list(dict.fromkeys(column.dataType for _, column in self._columns))
+        self._type_indexes = [self._types.index(column.dataType) for _, column in self._columns]
+
+    def number_of(self, name: Column) -> Column:
+        """The column that a field name means on the message's queue; null if there is none."""
+        by_queue: dict[str, dict[str, int]] = {}
+        for number, (route, column) in enumerate(self._columns):
+            by_queue.setdefault(route.queue, {})[column.name.lower()] = number
+        return _constant(by_queue, "map<string, map<string, int>>")[F.col("queue")][F.lower(name)]
+
+    def cell(self, number: Column, scalar: Column) -> Column:
+        """A struct with a field per data type. That of the column is filled if the value fits."""
+        wanted = _constant(self._type_indexes, "array<int>")[number]
+        coerced = enumerate(json_values.coerce(scalar, data_type) for data_type in self._types)
+        return F.struct(*(F.when(wanted == i, value).alias(f"as_{i}") for i, value in coerced))
+
+    def is_empty(self, cell: Column) -> Column:
+        empty = F.lit(True)
+        for index in range(len(self._types)):
+            empty &= cell[f"as_{index}"].isNull()
+        return empty
+
+    def first_key(self, numbers: Column) -> Column:
+        names = [c.name if c.name in route.key_columns else None for route, c in self._columns]
+        key_name = _constant(names, "array<string>")
+        return key_name[F.get(F.filter(numbers, lambda number: key_name[number].isNotNull()), 0)]
+
+    def typed_row(self, route: Route, numbers: Column, cells: Column) -> Column:
+        """A hoisted id can meet a field of the same name in another case. The later one counts."""
+        values = []
+        for number, (owner, column) in enumerate(self._columns):
+            if owner is route:
+                last = F.get(cells, F.size(numbers) - F.array_position(F.reverse(numbers), number))
+                values.append(last[f"as_{self._type_indexes[number]}"].alias(column.name))
+        return F.when(F.col("queue") == route.queue, F.struct(*values))
+
+
 def _constant(value: dict | list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,11 +9,11 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.sizing import rows_per_task
+from tourmart.operators.sizing import has_small_input, rows_per_task
 from tourmart.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
@@ -69,19 +69,15 @@ class Timeline:
 
     @classmethod
     def of(cls, log: DataFrame) -> "Timeline":
-        """Measure a log and cut it."""
-        return cls.sized(log.sparkSession, log.agg(cls.extent()).first()[0])
+        """Measure a log and cut it so that neither the slices nor their number grow large.
 
-    @staticmethod
-    def extent() -> Column:
-        """The aggregate that ``sized`` needs. A stray ``seq`` cannot distort the quartiles."""
-        return F.struct(F.count("*"), F.percentile_approx("seq", [0.25, 0.75], 100))
-
-    @classmethod
-    def sized(cls, spark: SparkSession, extent: Row) -> "Timeline":
-        """Cut a log so that neither the slices nor their number grow large."""
-        rows, quartiles = extent
-        slice_rows = max(rows_per_task(spark), math.isqrt(rows))
+        The density is taken between the quartiles, which a stray ``seq`` cannot distort.
+        """
+        if has_small_input(log):
+            return cls(None)
+        middle_half = F.percentile_approx("seq", [0.25, 0.75], 100)
+        rows, quartiles = log.agg(F.count("*"), middle_half).first()
+        slice_rows = max(rows_per_task(log.sparkSession), math.isqrt(rows))
         if rows <= slice_rows:
             return cls(None)
         return cls(max(1, min(END, 2 * (quartiles[1] - quartiles[0]) * slice_rows // rows)))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tourmart.operators.reshape import union_all
-from tourmart.operators.timeline import Timeline
 from tourmart.operators.upsert import cyclic, ranked, stretches
 from tourmart.operators.upsert.reach import split_by_entanglement, split_by_reach
 from tourmart.operators.upsert.single_key import (
@@ -53,21 +52,20 @@ def upsert_mixed_keys(table: DataFrame, changes: DataFrame, keys: Sequence[str])
 
 
 def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Upserted:
+    if not keys:
+        return Upserted(table, keyed.select("seq").limit(0))
     if len(keys) == 1:
         return upsert(table, keyed, keys[0])
-    shape = F.struct("key_name", *(F.col(key).isNotNull().alias(key) for key in keys))
-    shapes, main, extent = keyed.agg(
-        F.collect_set(shape), F.mode("key_name"), Timeline.extent()
-    ).first()
-    in_use = [key for key in keys if any(shape.key_name == key for shape in shapes)]
-    if len(in_use) <= 1:
-        return upsert(table, keyed, main or keys[0])
 
-    timeline = Timeline.sized(keyed.sparkSession, extent)
-    starts = stretches.first_starts(keyed, timeline, MAX_STRETCHES + 1)
+    starts = stretches.first_starts(keyed, MAX_STRETCHES + 1)
+    if len(starts) <= 1:
+        return upsert(table, keyed, starts[0].key_name if starts else keys[0])
     if len(starts) <= MAX_STRETCHES:
         return stretches.merge(table, keyed, starts)
 
+    shape = F.struct("key_name", *(F.col(key).isNotNull().alias(key) for key in keys))
+    shapes, main = keyed.agg(F.collect_set(shape), F.mode("key_name")).first()
+    in_use = [key for key in keys if any(shape.key_name == key for shape in shapes)]
     ranking = _rank(in_use, shapes)
     if ranking and len(ranking) <= ranked.MAX_KEYS:
         return _merge_by_tracing(table, keyed, ranking, main, ranked.merge)

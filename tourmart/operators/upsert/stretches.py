@@ -13,10 +13,10 @@ from tourmart.operators.upsert.single_key import Upserted, missing_keys, partial
 from tourmart.sources.scratch import materialize
 
 
-def first_starts(keyed: DataFrame, timeline: Timeline, count: int) -> list[Row]:
+def first_starts(keyed: DataFrame, count: int) -> list[Row]:
     """``seq`` and ``key_name`` at the start of the first ``count`` stretches."""
     previous = {"previous": before(F.max, stamped("key_name"))}
-    followed = timeline.scan(keyed.select("seq", "key_name"), [], previous)
+    followed = Timeline.of(keyed).scan(keyed.select("seq", "key_name"), [], previous)
     starts = followed.where(~F.col("key_name").eqNullSafe(F.col("previous.value")))
     return starts.select("seq", "key_name").distinct().orderBy("seq").take(count)
 

@@ -13,6 +13,7 @@ from tourmart.routes import ROUTES, Route
 from tourmart.session import map_concurrently
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import materialize, scratch_scope
+from tourmart.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -38,26 +39,24 @@ def ingest(
         raise ValueError("Each table can be fed by one route only")
     checked = _validate_once(messages, routes)
 
-    def current(route: Route) -> DataFrame:
-        empty = to_changes(checked, route).select(*route.schema.names).limit(0)
-        return union_all([empty, stored.get(route.table, empty)])
-
     def merge(route: Route) -> Upserted:
-        table = current(route)
-        changes = union_all([to_changes(checked, route), table.limit(0)])
+        # Either side may have columns that the other lacks; both get all of them.
+        declared = empty_table(spark, route.schema)
+        table = union_all([declared, stored.get(route.table, declared)])
+        changes = union_all([to_changes(checked, route), empty_table(spark, table.schema)])
         return upsert_mixed_keys(table, changes, route.key_columns)
 
-    keyed = [route for route in routes if route.key_columns]
-    merged = dict(zip((route.table for route in keyed), map_concurrently(spark, merge, keyed)))
-    tables, additions = {}, {}
-    for route in routes:
-        if route.key_columns:
-            tables[route.table] = merged[route.table].table
-        else:
-            additions[route.table] = to_changes(checked, route).select(*route.schema.names)
-            tables[route.table] = union_all([current(route), additions[route.table]])
-    inserts = union_all([checked.select("seq").limit(0), *(m.inserts for m in merged.values())])
-    return Ingested(tables, additions, to_rejects(checked), _audit(checked, inserts))
+    merged = map_concurrently(spark, merge, routes)
+    return Ingested(
+        tables={route.table: result.table for route, result in zip(routes, merged)},
+        additions={
+            route.table: to_changes(checked, route).select(*route.schema.names)
+            for route in routes
+            if not route.key_columns
+        },
+        rejects=to_rejects(checked),
+        audit=_audit(checked, union_all(result.inserts for result in merged)),
+    )
 
 
 def ingest_into(

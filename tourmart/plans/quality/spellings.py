@@ -111,6 +111,19 @@ def category_labels(
     )
 
 
+def relabel(table: DataFrame, labels: DataFrame, *categories: str) -> DataFrame:
+    """Replace the spellings in some columns by their ``category_labels``. New ones stay."""
+    rows = table
+    for category in categories:
+        own = labels.where(F.col("category") == category).select(
+            F.col("spelling").alias(category), F.struct("label").alias("_found")
+        )
+        rows = lookup_join(rows, own, category, "left", skewed_like=table)
+        label = F.when(F.col("_found").isNull(), F.col(category)).otherwise(F.col("_found.label"))
+        rows = rows.withColumn(category, label).select(*table.columns)
+    return rows
+
+
 def _word(text: str) -> Column:
     return F.trim(F.regexp_replace(F.translate(folded(text), ".", ""), r"(?U)[\s\p{P}]+", " "))
 

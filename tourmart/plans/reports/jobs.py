@@ -16,7 +16,6 @@ from tourmart.plans.reports import documents, marketplace, provider, requests
 from tourmart.plans.reports.refresh import StatusReport
 from tourmart.routes import ROUTES
 from tourmart.schemas import TABLES
-from tourmart.session import map_concurrently
 from tourmart.sources.database import Database, embedded_database
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
@@ -84,6 +83,13 @@ def provider_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("request_id", "status", "reason", "provider_id")
 
 
+def answer_request(
+    spark: SparkSession, tables_dir: str, route: str, provider_id: int | str | None = None
+) -> DataFrame:
+    """Give the report that a dashboard asks for by its path, such as ``/api/turistas``."""
+    return requests.answer(read_tables(spark, tables_dir), route, provider_id)
+
+
 def answer_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer all logged provider dashboard requests, with an error for each bad provider id."""
     return requests.answer_dashboards(
@@ -261,8 +267,8 @@ def database_round_trip(
     """
     tables = read_tables(spark, tables_dir)
     with nullcontext(database) if database else embedded_database(spark) as target:
-        for _ in range(2):
-            map_concurrently(spark, lambda name: target.publish(name, tables[name]), tables)
+        for name in 2 * list(tables):
+            target.publish(name, tables[name])
         returned = {name: target.read(spark, name, TABLES[name]) for name in tables}
         profile = profile_columns(returned).select(
             "table_name", "column_name", "total_rows", "null_rows", "distinct_values", "text_bytes"

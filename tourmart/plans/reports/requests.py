@@ -1,15 +1,51 @@
-"""Checking and answering a log of report requests in bulk."""
+"""Checking and answering requests for reports, one at a time or a whole log at once."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions.provider_ids import PROVIDER_ID_ERROR, integer_argument
-from tourmart.plans.reports import provider
+from tourmart.plans.reports import marketplace, provider
 
 DASHBOARD_ROUTE = "/api/dashboard-proveedor"
 PROVIDER_ROUTES = "/api/proveedor/"
 OK, BAD_REQUEST = 200, 400
 
+# The paths by which dashboards ask for each report.
+REPORT_BY_ROUTE = {
+    DASHBOARD_ROUTE: "provider_dashboard",
+    "/api/dashboard-admin": "admin_dashboard",
+    "/api/preferencias-usuario": "preferences_by_profile",
+    "/api/intereses-usuario": "interests_by_country",
+    "/api/proveedores": "providers_by_company",
+    "/api/turistas": "tourist_count",
+    "/api/turistas-genero": "tourists_by_gender",
+    "/api/servicios-mas-solicitados": "top_requested_services",
+    "/api/top-proveedores-activos": "top_active_providers",
+    "/api/turistas-nacionalidad": "tourists_by_nationality",
+    "/api/reservas": "bookings_with_service",
+    "/api/proveedor/total-servicios": "provider_service_count",
+    "/api/proveedor/lista-servicios": "provider_service_list",
+    "/api/proveedor/total-reservas": "provider_booking_count",
+    "/api/proveedor/reservas-por-servicio": "provider_bookings_by_service",
+    "/api/proveedor/reservas-por-estado": "provider_bookings_by_status",
+    "/api/proveedor/reservas-por-genero": "provider_bookings_by_gender",
+    "/api/proveedor/reservas-por-nacionalidad": "provider_bookings_by_nationality",
+    "/api/proveedor/reservas-por-estado-civil": "provider_bookings_by_marital_status",
+}
+
+
+def answer(
+    tables: Mapping[str, DataFrame], route: str, provider_id: int | str | None = None
+) -> DataFrame:
+    """The report behind a route. Raises ``ValueError`` if it is unknown or lacks a provider id."""
+    if route not in REPORT_BY_ROUTE:
+        raise ValueError(f"Unknown route {route!r}")
+    if route == DASHBOARD_ROUTE or route.startswith(PROVIDER_ROUTES):
+        return provider.reports_for(tables, provider_id)[REPORT_BY_ROUTE[route]]
+    return marketplace.all_reports(tables)[REPORT_BY_ROUTE[route]]
+
 
 def guard(requests: DataFrame) -> DataFrame:
     """The requests that need a provider id, with ``status``, ``reason`` and ``provider_id``."""

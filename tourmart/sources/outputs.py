@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tourmart.session import map_concurrently
 from tourmart.sources.files import ClusterPath
@@ -73,7 +73,7 @@ class OutputFolder:
         return self.spark.read.load(
             [f"{self.path}/{part}" for part in table["folders"]],
             format=table["format"],
-            schema=StructType.fromJson(table["schema"]),
+            schema=StructType([StructField.fromJson(c) for c in table["columns"].values()]),
             **_FORMAT_OPTIONS.get(table["format"], {}),
         )
 
@@ -88,6 +88,7 @@ class OutputFolder:
     ) -> "OutputFolder":
         """Replace some tables and add rows to others, as one new version.
 
+        Added rows may bring new columns or lack old ones, which then read as null.
         ``batch`` is recorded with the version, so that a stream can tell a replayed batch.
         """
         replace, append = dict(replace or {}), dict(append or {})
@@ -103,12 +104,15 @@ class OutputFolder:
         map_concurrently(self.spark, write, frames)
         tables = manifest["tables"]
         for name, frame in frames.items():
-            kept = tables[name]["folders"] if name in append and name in tables else []
-            tables[name] = {
+            written = {
                 "format": file_format,
-                "schema": frame.schema.jsonValue(),
-                "folders": [*kept, f"{name}/{part}"],
+                "columns": {column.name: column.jsonValue() for column in frame.schema},
+                "folders": [f"{name}/{part}"],
             }
+            if name in append and name in tables:
+                written["columns"] = tables[name]["columns"] | written["columns"]
+                written["folders"] = tables[name]["folders"] + written["folders"]
+            tables[name] = written
         self._record(version, {"batch": batch or manifest["batch"], "tables": tables})
         return self
 

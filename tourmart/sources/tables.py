@@ -1,6 +1,8 @@
 """Reading input tables with their declared schemas, which are never inferred."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tourmart.schemas import SCHEMAS, TABLES
 from tourmart.sources.files import ClusterPath
@@ -20,6 +22,6 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str,
     return {name: read_table(spark, tables_dir, name) for name in names or TABLES}
 
 
-def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    """The six stored tables without any rows."""
-    return {name: spark.createDataFrame([], schema).limit(0) for name, schema in TABLES.items()}
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. Unlike one made from an empty list, it is known to be small."""
+    return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))

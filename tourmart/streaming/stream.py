@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tourmart.operators.sizing import use_all_cores
 from tourmart.schemas import FEEDS
+from tourmart.sources.files import ClusterPath
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -98,8 +99,10 @@ class Stream:
         return self.output
 
     def land(self, rows: DataFrame, number: int) -> None:
-        """Write an instalment to the input folder, unless that has been done."""
-        use_all_cores(rows).write.parquet(f"{self.input_dir}/instalment-{number:05d}", "ignore")
+        """Write an instalment to the input folder, once. A half-written one is an error."""
+        folder = f"{self.input_dir}/instalment-{number:05d}"
+        if not ClusterPath(self.output.spark, f"{folder}/_SUCCESS").exists():
+            use_all_cores(rows).write.parquet(folder)
 
 
 def latest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
