@@ -113,7 +113,7 @@ def test_replayed_rejects(spark, sample_tables, tmp_path):
 
 def test_routing_keeps_every_message_unchanged(spark, awkward_tables, tmp_path):
     jobs.route_by_queue(spark, awkward_tables, str(tmp_path))
-    (folder,) = OutputFolder(spark, str(tmp_path)).folders("routed")
+    (folder,) = OutputFolder(spark, str(tmp_path)).paths("routed")
     tables = {route.queue: route.table for route in ROUTES}
     messages = load(awkward_tables, "messages")
     for name in [*TABLES, "unrouted"]:

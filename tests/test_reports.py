@@ -46,7 +46,7 @@ def folder(tmp_path_factory):
 
 
 def published_json(spark, output_dir, name):
-    (files,) = OutputFolder(spark, str(output_dir)).folders(name)
+    (files,) = OutputFolder(spark, str(output_dir)).paths(name)
     parts = sorted(Path(files).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 

@@ -12,7 +12,7 @@ from tourmart.sources import scratch
 from tourmart.sources.database import embedded_database
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.instalments import in_any_order, in_seq_order
-from tourmart.sources.outputs import OutputFolder
+from tourmart.sources.outputs import OutputFolder, source_file
 from tourmart.sources.tables import read_table
 
 
@@ -42,15 +42,25 @@ def test_a_failed_publication_changes_no_table(spark, tmp_path):
     assert (output.version, output.read("a").count(), "b" in output) == (1, 1, False)
 
 
-def test_unused_folders_are_listed_but_kept(spark, tmp_path):
+def test_unused_paths_are_listed_but_kept(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     output.publish({"a": spark.range(1)}, {"b": spark.range(1)})
-    superseded = output.folders("a")
+    superseded = output.paths("a")
     output.publish({"a": spark.range(1)}, {"b": spark.range(1)})
-    assert output.unused_folders() == superseded
+    assert output.unused_paths() == superseded
     assert output.read("a", version=1).count() == 1
 
 
+def test_added_rows_can_supersede_single_files(spark, tmp_path):
+    output = OutputFolder(spark, f"{tmp_path}/año 1").publish({"a": spark.range(0, 6, 1, 3)})
+    files = [output.read("a").where("id = 0").select(source_file()).first()[0]]
+    moved = output.read("a", files=files).withColumn("id", F.col("id") + 10)
+    output.publish(append={"a": moved}, retire=files)
+    assert_same_rows(output.read("a"), [(2,), (3,), (4,), (5,), (10,), (11,)])
+    assert output.unused_paths() == [f"{output.path}/{files[0]}"]
+    assert output.read("a", files=[]).isEmpty()
+
+
 def test_a_file_is_never_created_twice(spark, tmp_path):
     path = ClusterPath(spark, str(tmp_path / "note"))
     path.create_text("año")

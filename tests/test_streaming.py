@@ -55,7 +55,7 @@ def test_a_crash_before_publishing_loses_and_doubles_nothing(spark, small_tables
         figures.append((route.table, *map(len, counted)))
     assert_same_rows(jobs.streaming_ingest_restart(spark, small_tables, str(tmp_path)), figures)
     attempts = list((tmp_path / "rejects").iterdir())
-    assert (len(attempts), len(OutputFolder(spark, str(tmp_path)).folders("rejects"))) == (4, 3)
+    assert (len(attempts), len(OutputFolder(spark, str(tmp_path)).paths("rejects"))) == (4, 3)
 
 
 def test_a_batch_replayed_after_publishing_is_skipped(spark, tmp_path):
@@ -68,10 +68,25 @@ def test_a_batch_replayed_after_publishing_is_skipped(spark, tmp_path):
     assert (stream.output.version, stream.output.read("tourists").count()) == (1, 1)
 
     # A new checkpoint makes a new stream, whose first batch is no replay.
-    untouched = stream.output.folders("services")
     start(replace(stream, checkpoint_dir=str(tmp_path / "other"))).awaitTermination()
     assert stream.output.read("tourists").count() == 2
-    assert stream.output.folders("services") == untouched
+    assert len(stream.output.paths("services")) == 1
+
+
+def test_a_batch_rewrites_only_the_files_that_it_reaches(spark, either_size, tmp_path):
+    stream = Stream.under(spark, str(tmp_path))
+    for n in range(4):
+        booking = frame(spark, "bookings", [(n, 10 + n, 20 + n, "pendiente")])
+        stream.output.publish(append={"bookings": booking})
+    first, _, third, _ = stream.output.paths("bookings")
+
+    bodies = ['{"id":1,"_idServicio":13}', '{"_idServicio":13,"estado":"cancelada"}', '{"id":9}']
+    sent = frame(spark, "messages", deliveries(*((routes.BOOKINGS.queue, b) for b in bodies)))
+    output = stream.replay([sent], partial(start_consumer, initial={}, routes=[routes.BOOKINGS]))
+    assert output.paths("bookings")[:-1] == [first, third]
+    kept = [(0, 10, 20, "pendiente"), (2, 12, 22, "pendiente")]
+    written = [(1, 13, 21, "cancelada"), (3, 13, 23, "cancelada"), (9, None, None, None)]
+    assert_same_rows(output.read("bookings"), kept + written)
 
 
 def test_state_survives_a_replay_and_newest_first_delivery(spark, awkward_tables, tmp_path):

@@ -11,7 +11,7 @@ from tourmart.operators.messages import clean, decode, destination, on_queues
 from tourmart.operators.reshape import union_all
 from tourmart.plans.ingest import inspection, preferences, quarantine
 from tourmart.plans.ingest.combined import as_one_table
-from tourmart.plans.ingest.merge import ingest, ingest_into
+from tourmart.plans.ingest.merge import ingest, ingest_and_publish
 from tourmart.routes import ROUTES, Route
 from tourmart.schemas import TABLES
 from tourmart.sources.outputs import OutputFolder
@@ -28,14 +28,15 @@ def _ingest_route(
 ) -> DataFrame:
     messages = on_queues(_messages(spark, tables_dir), route.queue)
     stored = read_tables(spark, tables_dir, route.table)
-    return ingest_into(OutputFolder(spark, output_dir), messages, stored, [route]).read(route.table)
+    output = ingest_and_publish(OutputFolder(spark, output_dir), messages, stored, [route])
+    return output.read(route.table)
 
 
 def backfill_tables(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all six tables from the message log alone, and return their rows."""
-    output = ingest_into(OutputFolder(spark, output_dir), _messages(spark, tables_dir), {})
+    output = ingest_and_publish(OutputFolder(spark, output_dir), _messages(spark, tables_dir), {})
     return as_one_table({name: output.read(name) for name in TABLES})
 
 

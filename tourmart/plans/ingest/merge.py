@@ -1,6 +1,6 @@
 """Applying a batch of raw messages to the stored tables. Batch jobs and the stream share this."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,9 @@ from tourmart.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class Ingested:
-    """What a batch of messages amounts to.
-
-    ``tables`` are the whole new tables. For those that have no key, ``additions`` holds just the
-    new rows as well. ``audit`` counts the messages by ``queue`` and ``outcome``.
-    """
+    """The new ``tables``, the faulty messages, and all messages counted by queue and outcome."""
 
     tables: dict[str, DataFrame]
-    additions: dict[str, DataFrame]
     rejects: DataFrame
     audit: DataFrame
 
@@ -34,32 +29,41 @@ def ingest(
     messages: DataFrame, stored: Mapping[str, DataFrame], routes: Sequence[Route] = ROUTES
 ) -> Ingested:
     """Apply messages in ``seq`` order to ``stored``, in which an absent table counts as empty."""
+    return ingest_onto(messages, lambda route, _: stored.get(route.table), routes)
+
+
+def ingest_onto(
+    messages: DataFrame,
+    rows_for: Callable[[Route, DataFrame], DataFrame | None],
+    routes: Sequence[Route] = ROUTES,
+) -> Ingested:
+    """Like ``ingest``, with the stored rows chosen by a function of a route and its changes.
+
+    It may leave out any rows that the changes cannot reach.
+    """
     spark = messages.sparkSession
     if len({route.table for route in routes}) < len(routes):
         raise ValueError("Each table can be fed by one route only")
     checked = _validate_once(messages, routes)
 
     def merge(route: Route) -> Upserted:
-        # Either side may have columns that the other lacks; both get all of them.
-        declared = empty_table(spark, route.schema)
-        table = union_all([declared, stored.get(route.table, declared)])
-        changes = union_all([to_changes(checked, route), empty_table(spark, table.schema)])
+        changes = to_changes(checked, route)
+        table, stored = empty_table(spark, route.schema), rows_for(route, changes)
+        if stored is not None:
+            # Either side may have columns that the other lacks; both get all of them.
+            table = union_all([table, stored])
+            changes = union_all([changes, empty_table(spark, table.schema)])
         return upsert_mixed_keys(table, changes, route.key_columns)
 
     merged = map_concurrently(spark, merge, routes)
     return Ingested(
         tables={route.table: result.table for route, result in zip(routes, merged)},
-        additions={
-            route.table: to_changes(checked, route).select(*route.schema.names)
-            for route in routes
-            if not route.key_columns
-        },
         rejects=to_rejects(checked),
         audit=_audit(checked, union_all(result.inserts for result in merged)),
     )
 
 
-def ingest_into(
+def ingest_and_publish(
     output: OutputFolder,
     messages: DataFrame,
     stored: Mapping[str, DataFrame],

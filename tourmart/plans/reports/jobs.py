@@ -10,7 +10,7 @@ from tourmart.functions.provider_ids import is_provider_id, require_provider_id
 from tourmart.operators.messages import on_queues
 from tourmart.operators.ranking import largest_first
 from tourmart.operators.reshape import stack, union_all
-from tourmart.plans.ingest.merge import ingest_into
+from tourmart.plans.ingest.merge import ingest_and_publish
 from tourmart.plans.quality.profile import profile_columns
 from tourmart.plans.reports import documents, marketplace, provider, requests
 from tourmart.plans.reports.refresh import StatusReport
@@ -229,7 +229,7 @@ def ingest_then_report(
     routes = [route for route in ROUTES if route.table in _PROVIDER_TABLES]
     messages = on_queues(read_table(spark, tables_dir, "messages"), *(r.queue for r in routes))
     stored = read_tables(spark, tables_dir, *_PROVIDER_TABLES)
-    output = ingest_into(OutputFolder(spark, output_dir), messages, stored, routes)
+    output = ingest_and_publish(OutputFolder(spark, output_dir), messages, stored, routes)
     headlines = (
         provider_dashboard(spark, output.path)
         .transform(provider.with_total, _bookings_by(spark, output.path), "total_reservas")

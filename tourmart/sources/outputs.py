@@ -1,7 +1,7 @@
 """Output folders in which several tables change together or not at all.
 
 Spark writes each table to a new subfolder, and a small manifest, written last, names the current
-ones. So readers never meet a half-written table, a failed run changes nothing, a job may read
+paths. So readers never meet a half-written table, a failed run changes nothing, a job may read
 the table that it is replacing, and earlier versions stay readable::
 
     output/_manifests/00000002.json
@@ -13,10 +13,12 @@ One job writes to a folder at a time.
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from posixpath import dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tourmart.session import map_concurrently
@@ -25,7 +27,12 @@ from tourmart.sources.scratch import scratch_path
 
 # Dashboards tell a null from a missing field, so JSON is written with explicit nulls.
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
-_PART_NAME = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
+_SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
+
+
+def source_file() -> Column:
+    """The file from which a row of a published table was read, relative to the output folder."""
+    return F.substring_index("_metadata.file_path", "/", -3)
 
 
 class OutputFolder:
@@ -38,7 +45,7 @@ class OutputFolder:
     @property
     def version(self) -> int:
         """How many times something was published here."""
-        names = ClusterPath(self.spark, f"{self.path}/_manifests").children()
+        names = self._children("_manifests")
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
     @property
@@ -49,29 +56,15 @@ class OutputFolder:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest()["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """Where the current files of a table are, for readers other than Spark."""
-        return [f"{self.path}/{part}" for part in self._manifest()["tables"][name]["folders"]]
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed runs, for a retention policy to remove."""
-        version = self.version
-        return [
-            f"{self.path}/{name}/{part}"
-            for name, table in self._manifest(version)["tables"].items()
-            for part in ClusterPath(self.spark, f"{self.path}/{name}").children()
-            if (match := _PART_NAME.fullmatch(part))
-            and int(match["version"]) <= version
-            and f"{name}/{part}" not in table["folders"]
-        ]
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A table as it is now, or as it was at an earlier ``version``."""
+    def read(
+        self, name: str, version: int | None = None, files: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A table as it is now or was at ``version``, or just some of its ``source_file``s."""
         table = self._manifest(version)["tables"].get(name)
         if table is None:
             raise FileNotFoundError(f"No table {name!r} in {self.path}")
         return self.spark.read.load(
-            [f"{self.path}/{part}" for part in table["folders"]],
+            [f"{self.path}/{path}" for path in (table["paths"] if files is None else files)],
             format=table["format"],
             schema=StructType([StructField.fromJson(c) for c in table["columns"].values()]),
             **_FORMAT_OPTIONS.get(table["format"], {}),
@@ -82,40 +75,65 @@ class OutputFolder:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         *,
+        retire: Collection[str] = (),
         file_format: str = "parquet",
         partition_by: str | None = None,
         batch: str | None = None,
     ) -> "OutputFolder":
         """Replace some tables and add rows to others, as one new version.
 
-        Added rows may bring new columns or lack old ones, which then read as null.
-        ``batch`` is recorded with the version, so that a stream can tell a replayed batch.
+        Added rows may bring new columns or lack old ones, which then read as null. They take the
+        place of the files in ``retire``. ``batch`` is recorded with the version, so that a stream
+        can tell a replayed batch.
         """
-        replace, append = dict(replace or {}), dict(append or {})
-        frames = replace | append
+        append = dict(append or {})
+        frames = dict(replace or {}) | append
         version = self.version + 1
         manifest = self._manifest(version - 1)
-        part = f"{version:08d}-{uuid4().hex[:8]}"
+        subfolder = f"{version:08d}-{uuid4().hex[:8]}"
 
         def write(name: str) -> None:
             writer = frames[name].write.options(**_FORMAT_OPTIONS.get(file_format, {}))
-            writer.save(f"{self.path}/{name}/{part}", file_format, partitionBy=partition_by)
+            writer.save(f"{self.path}/{name}/{subfolder}", file_format, partitionBy=partition_by)
 
         map_concurrently(self.spark, write, frames)
         tables = manifest["tables"]
         for name, frame in frames.items():
-            written = {
-                "format": file_format,
-                "columns": {column.name: column.jsonValue() for column in frame.schema},
-                "folders": [f"{name}/{part}"],
-            }
+            columns = {column.name: column.jsonValue() for column in frame.schema}
+            paths = [f"{name}/{subfolder}"]
             if name in append and name in tables:
-                written["columns"] = tables[name]["columns"] | written["columns"]
-                written["folders"] = tables[name]["folders"] + written["folders"]
-            tables[name] = written
+                columns = tables[name]["columns"] | columns
+                paths = [*self._without(tables[name]["paths"], set(retire)), *paths]
+            tables[name] = {"format": file_format, "columns": columns, "paths": paths}
         self._record(version, {"batch": batch or manifest["batch"], "tables": tables})
         return self
 
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that now make up a table, for readers other than Spark."""
+        return [f"{self.path}/{path}" for path in self._manifest()["tables"][name]["paths"]]
+
+    def unused_paths(self) -> list[str]:
+        """What replaced versions and failed runs left behind, for a retention policy to remove."""
+        version, unused = self.version, []
+        for name, table in self._manifest(version)["tables"].items():
+            found = filter(None, map(_SUBFOLDER.fullmatch, self._children(name)))
+            finished = [f"{name}/{match[0]}" for match in found if int(match["version"]) <= version]
+            unused += self._without(finished, set(table["paths"]))
+        return [f"{self.path}/{path}" for path in unused]
+
+    def _without(self, paths: Sequence[str], excluded: set[str]) -> Iterator[str]:
+        """Leave out some paths. A folder that loses a file gives way to its other files."""
+        broken_up = set(map(dirname, excluded))
+        for path in paths:
+            if path in broken_up:
+                yield from self._without([f"{path}/{n}" for n in self._children(path)], excluded)
+            elif path not in excluded:
+                yield path
+
+    def _children(self, folder: str) -> list[str]:
+        names = ClusterPath(self.spark, f"{self.path}/{folder}").children()
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def _manifest_file(self, version: int) -> ClusterPath:
         return ClusterPath(self.spark, f"{self.path}/_manifests/{version:08d}.json")
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tourmart.operators.messages import destination
-from tourmart.plans.ingest.merge import ingest
+from tourmart.plans.ingest.merge import ingest_onto
 from tourmart.routes import ROUTES, Route
 from tourmart.streaming.stream import Stream, Writes
 
@@ -17,26 +16,29 @@ def start_consumer(
 ) -> StreamingQuery:
     """Keep the routes' tables current, starting from the ``initial`` ones.
 
-    Each batch publishes its tables, its ``rejects`` and its ``audit`` counts as one version. Only
-    keyed tables that received messages are rewritten; the others are appended to or left alone.
+    Each batch publishes its tables, its ``rejects`` and its ``audit`` counts as one version. It
+    rewrites only the files that hold a row it can match, so none for a table without a key.
     Within a batch ``seq`` decides the order, and between batches the later one wins.
     """
 
     def on_batch(messages: DataFrame) -> Writes:
-        output = stream.output
-        published = {r.table: output.read(r.table) for r in routes if r.table in output}
-        addressed = messages.agg(F.collect_set(destination(routes))).first()[0]
-        result = ingest(messages, {**initial, **published}, routes)
-
-        audit = result.audit.withColumn("batch", F.lit(output.version))
-        replace, append = {}, {"rejects": result.rejects, "audit": audit}
-        for name, table in result.tables.items():
-            if name in published and name not in addressed:
-                continue
-            if name in published and name in result.additions:
-                append[name] = result.additions[name]
-            else:
-                replace[name] = table
-        return Writes(replace, append)
+        rewritten_files: list[str] = []
+        idle_tables: set[str] = set()
+
+        def rows_for(route: Route, changes: DataFrame) -> DataFrame | None:
+            if route.table not in stream.output:
+                return initial.get(route.table)
+            if changes.isEmpty():
+                idle_tables.add(route.table)
+                return None
+            files = stream.files_in_reach(route.table, changes, route.key_columns)
+            rewritten_files.extend(files)
+            return stream.output.read(route.table, files=files) if files else None
+
+        result = ingest_onto(messages, rows_for, routes)
+        audit = result.audit.withColumn("batch", F.lit(stream.output.version))
+        added = {name: rows for name, rows in result.tables.items() if name not in idle_tables}
+        added |= {"rejects": result.rejects, "audit": audit}
+        return Writes(append=added, retire=rewritten_files)
 
     return stream.start(stream.read("messages"), on_batch)

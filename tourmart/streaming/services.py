@@ -16,7 +16,8 @@ def start_service_upsert(stream: Stream, services: DataFrame) -> StreamingQuery:
     """Publish ``services``, with all patches so far merged in, after each batch."""
 
     def on_batch(changes: DataFrame) -> Writes:
-        return Writes(replace={"services": _merged(stream, services, changes)})
+        files, old = _affected(stream, services, changes)
+        return Writes(append={"services": upsert(old, changes, "serviceid").table}, retire=files)
 
     return stream.start(_net_patches(stream, services), on_batch, stateful=True)
 
@@ -26,8 +27,12 @@ def start_provider_dashboard(stream: Stream, services: DataFrame) -> StreamingQu
     ownership = services.select("serviceid", "idProveedor", "estado")
 
     def on_batch(changes: DataFrame) -> Writes:
-        merged = materialize(_merged(stream, ownership, changes), "ownership")
-        return Writes(replace={"services": merged, "dashboard": service_states(merged)})
+        files, old = _affected(stream, ownership, changes)
+        new = materialize(upsert(old, changes, "serviceid").table, "ownership")
+        dashboard = service_states(new)
+        if "dashboard" in stream.output:
+            dashboard = _adjusted(stream.output.read("dashboard"), service_states(old), dashboard)
+        return Writes(replace={"dashboard": dashboard}, append={"services": new}, retire=files)
 
     return stream.start(_net_patches(stream, ownership), on_batch, stateful=True)
 
@@ -44,5 +49,22 @@ def _net_patches(stream: Stream, services: DataFrame) -> DataFrame:
     return union_all([keyed, patches.where(F.col("serviceid").isNull()).dropDuplicates(["seq"])])
 
 
-def _merged(stream: Stream, initial: DataFrame, changes: DataFrame) -> DataFrame:
-    return upsert(stream.published("services", initial), changes, "serviceid").table
+def _affected(
+    stream: Stream, initial: DataFrame, changes: DataFrame
+) -> tuple[list[str], DataFrame]:
+    """The published files that the changes touch and their rows; at first, all initial rows."""
+    if "services" not in stream.output:
+        return [], initial
+    keyed = changes.withColumn("key_name", F.lit("serviceid"))
+    files = stream.files_in_reach("services", keyed, ["serviceid"])
+    return files, stream.output.read("services", files=files)
+
+
+def _adjusted(dashboard: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    counts = dashboard.drop("idProveedor").columns
+    return (
+        union_all([dashboard, added, removed.withColumns({n: -F.col(n) for n in counts})])
+        .groupBy("idProveedor")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where(F.col("total_servicios") > 0)
+    )

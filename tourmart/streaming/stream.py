@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourmart.operators.sizing import use_all_cores
+from tourmart.operators.upsert.reach import split_by_reach
 from tourmart.schemas import FEEDS
 from tourmart.sources.files import ClusterPath
-from tourmart.sources.outputs import OutputFolder
+from tourmart.sources.outputs import OutputFolder, source_file
 from tourmart.sources.scratch import materialize, scratch_path, scratch_scope
 
 # Spark sets this while a batch runs. The id lasts as long as the checkpoint does.
@@ -19,10 +20,11 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 @dataclass(frozen=True)
 class Writes:
-    """The tables that one batch replaces, and those to which it adds rows."""
+    """The tables that one batch replaces, the rows that it adds, and the files they supersede."""
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    retire: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,17 @@ class Stream:
         """A table as the last batch left it, or ``initial`` if none has written it yet."""
         return self.output.read(name) if name in self.output else initial
 
+    def files_in_reach(self, name: str, changes: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The files of a published table with a row that a change can match on its ``key_name``.
+
+        Only the key columns are read to find them.
+        """
+        if not keys:
+            return []
+        rows = self.output.read(name).select(*keys, source_file().alias("file"))
+        reachable, _ = split_by_reach(rows, changes, keys)
+        return reachable.agg(F.collect_set("file")).first()[0]
+
     def start(
         self, rows: DataFrame, on_batch: Callable[[DataFrame], Writes], stateful: bool = False
     ) -> StreamingQuery:
@@ -73,8 +86,7 @@ class Stream:
                     # State is saved as the batch is read: read it whole and once, even in a replay.
                     batch = materialize(batch, "batch", spark)
                 if label != self.output.last_batch:
-                    writes = on_batch(batch)
-                    self.output.publish(writes.replace, writes.append, batch=label)
+                    self.output.publish(**vars(on_batch(batch)), batch=label)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
