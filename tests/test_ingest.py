@@ -1,6 +1,8 @@
 """The jobs that read the message log, against applying the messages one by one."""
 
 from collections import Counter, defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql.types import StringType
@@ -155,6 +157,17 @@ def test_detect_key(spark, sample_tables):
     assert_same_rows(jobs.detect_key(spark, sample_tables), keys)
 
 
+def test_key_stretches(spark, any_tables):
+    queues = {message["seq"]: message["queue"] for message in load(any_tables, "messages")}
+    changes = expected(any_tables).changes
+    keyed = sorted((queues[seq], seq, key.lower()) for seq, (key, _) in changes.items() if key)
+    rows = []
+    for (queue, key), stretch in groupby(keyed, key=itemgetter(0, 2)):
+        seqs = [seq for _, seq, _ in stretch]
+        rows.append((queue, key, len(seqs), seqs[0], seqs[-1]))
+    assert_same_rows(jobs.message_key_stretches(spark, any_tables), rows)
+
+
 def test_schema_drift(spark, sample_tables):
     columns = {(route.queue, name.lower()) for route in ROUTES for name in route.schema.names}
     seen = defaultdict(list)

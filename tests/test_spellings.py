@@ -1,6 +1,7 @@
 from tests.support import assert_same_rows, frame, load, write_tables
-from tourmart.plans.quality.jobs import harmonize_categories
+from tourmart.plans.quality.jobs import harmonize_categories, harmonize_tables
 from tourmart.plans.quality.spellings import CATEGORY_COLUMNS, relabel
+from tourmart.plans.reports.jobs import tourists_by_gender
 
 COMMON_COUNTRIES = ["México", "Costa Rica", "Colombia", "Colonia", "Irán", "Corea, República de"]
 RARE_COUNTRIES = {
@@ -53,6 +54,15 @@ def test_labels_replace_the_spellings_in_a_table(spark, tmp_path):
     assert_same_rows(relabel(tourists, known, "genero", "pais"), rows)
 
 
+def test_reports_run_on_the_harmonized_tables(spark, awkward_tables, tmp_path):
+    known = harmonize_categories(spark, awkward_tables).dropna()
+    counts = harmonize_tables(spark, awkward_tables, str(tmp_path))
+    assert_same_rows(counts, known.groupBy("category", "label").sum("total"))
+    genders = dict(tourists_by_gender(spark, str(tmp_path)).collect())
+    assert genders.keys() == {"Femenino", "Masculino", None}
+    assert sum(genders.values()) == len(load(awkward_tables, "tourists"))
+
+
 def test_every_stored_value_is_accounted_for(spark, any_tables):
     stored = [
         (column, row[column])

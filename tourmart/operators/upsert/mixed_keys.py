@@ -52,8 +52,6 @@ def upsert_mixed_keys(table: DataFrame, changes: DataFrame, keys: Sequence[str])
 
 
 def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Upserted:
-    if not keys:
-        return Upserted(table, keyed.select("seq").limit(0))
     if len(keys) == 1:
         return upsert(table, keyed, keys[0])
 

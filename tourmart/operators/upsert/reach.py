@@ -1,34 +1,35 @@
-"""Setting aside the rows and changes that need no careful ordering, which are usually most."""
+"""Setting aside the rows and changes that need no careful ordering, which are usually most.
+
+A key value is *named* if some change is keyed on it. Only a row with a named value is within the
+log's reach, since the first change to match a row must do so on one of its stored values.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions.stamps import supplies_any
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
+from tourmart.operators.sizing import fits_broadcast
 from tourmart.sources.scratch import materialize
 
 
+def rows_in_reach(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a named value, and in a struct ``named`` those values and null for the rest."""
+    return _with_named(table, changes, keys).where(_any_named(keys))
+
+
 def split_by_reach(
     table: DataFrame, changes: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with a key value on which some change is keyed, and all the others.
-
-    The former get a struct ``named``, with those of their key values and null for the rest.
-    """
-    flagged = table
-    for key in keys:
-        values = changes.where(F.col("key_name") == key).select(key).distinct()
-        named = values.withColumn(f"_named_{key}", F.col(key))
-        flagged = lookup_join(flagged, named, key, "left", skewed_like=table)
-    is_reachable = supplies_any(*(f"_named_{key}" for key in keys))
-    named_keys = F.struct(*(F.col(f"_named_{key}").alias(key) for key in keys)).alias("named")
-    return (
-        flagged.where(is_reachable).select(*table.columns, named_keys),
-        flagged.where(~is_reachable).select(*table.columns),
-    )
+    """The ``rows_in_reach``, and all the others."""
+    flagged = _with_named(table, changes, keys)
+    # Each half repeats the joins, which costs less than a write only if they need no shuffle.
+    if not all(fits_broadcast(changes.select(key)) for key in keys):
+        flagged = materialize(flagged, "flagged-rows")
+    return flagged.where(_any_named(keys)), flagged.where(~_any_named(keys)).drop("named")
 
 
 def split_by_entanglement(
@@ -36,12 +37,11 @@ def split_by_entanglement(
 ) -> tuple[DataFrame, DataFrame]:
     """The changes that may interact with changes on another key column, and the independent ones.
 
-    A value of the key ``main`` is entangled if a row or a change has it beside a value on which
-    a change with another key column is keyed. Changes on all other values of ``main`` can be
-    merged as if it were the only key.
+    A value of the key ``main`` is entangled if a row or a change has it beside a named value of
+    another key. Changes on all other values of ``main`` can be merged as if it were the only key.
     """
     everything = union_all([table.select(*keys), changes.select(*keys)])
-    near, _ = split_by_reach(everything, changes, [key for key in keys if key != main])
+    near = rows_in_reach(everything, changes, [key for key in keys if key != main])
     entangled = materialize(near.select(main).distinct(), "entangled-keys")
     on_main = changes.where(F.col("key_name") == main)
     on_others = changes.where(F.col("key_name") != main)
@@ -49,3 +49,17 @@ def split_by_entanglement(
         on_others.unionByName(lookup_join(on_main, entangled, main, "left_semi")),
         lookup_join(on_main, entangled, main, "left_anti"),
     )
+
+
+def _with_named(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    flagged = table
+    for key in keys:
+        values = changes.where(F.col("key_name") == key).select(key).distinct()
+        marked = values.withColumn(f"_named_{key}", F.lit(True))
+        flagged = lookup_join(flagged, marked, key, "left", skewed_like=table)
+    named = (F.when(F.col(f"_named_{key}"), F.col(key)).alias(key) for key in keys)
+    return flagged.select(*table.columns, F.struct(*named).alias("named"))
+
+
+def _any_named(keys: Sequence[str]) -> Column:
+    return supplies_any(*(f"named.{key}" for key in keys))

@@ -169,6 +169,11 @@ def detect_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inspection.message_keys(_messages(spark, tables_dir))
 
 
+def message_key_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show where in each queue senders put another id first, and so changed what is overwritten."""
+    return inspection.key_stretches(_messages(spark, tables_dir))
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which fields and JSON kinds each queue really carries, and which the tables lack."""
     return inspection.schema_drift(_messages(spark, tables_dir))

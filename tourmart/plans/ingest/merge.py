@@ -53,7 +53,10 @@ def ingest_onto(
             # Either side may have columns that the other lacks; both get all of them.
             table = union_all([table, stored])
             changes = union_all([changes, empty_table(spark, table.schema)])
-        return upsert_mixed_keys(table, changes, route.key_columns)
+        if route.key_columns:
+            return upsert_mixed_keys(table, changes, route.key_columns)
+        appended = table.unionByName(changes.select(*table.columns))
+        return Upserted(appended, inserts=changes.select("seq").limit(0))
 
     merged = map_concurrently(spark, merge, routes)
     return Ingested(

@@ -65,3 +65,18 @@ def harmonize_categories(
     """Publish a label for each spelling of gender, country, marital status and booking state."""
     labels = spellings.category_labels(read_tables(spark, tables_dir, *spellings.CATEGORY_COLUMNS))
     return OutputFolder(spark, output_dir).publish({"labels": labels}).read("labels")
+
+
+def harmonize_tables(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the six tables with one label per category, and count the rows with each label.
+
+    Any report can then be run on the output folder.
+    """
+    output, tables = OutputFolder(spark, output_dir), read_tables(spark, tables_dir)
+    labels = harmonize_categories(spark, tables_dir, output.path)
+    for name, categories in spellings.CATEGORY_COLUMNS.items():
+        tables[name] = spellings.relabel(tables[name], labels, *categories)
+    output.publish(tables)
+    return spellings.spelling_counts({name: output.read(name) for name in tables})

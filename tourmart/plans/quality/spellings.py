@@ -69,6 +69,15 @@ def countries_ignoring_accents(tourists: DataFrame) -> DataFrame:
     )
 
 
+def spelling_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``total`` of rows, across the tables, with each non-null spelling of each category."""
+    counts = union_all(
+        tables[name].groupBy(*columns).count().unpivot("count", columns, "category", "spelling")
+        for name, columns in CATEGORY_COLUMNS.items()
+    )
+    return counts.dropna().groupBy("category", "spelling").agg(F.sum("count").alias("total"))
+
+
 def category_labels(
     tables: Mapping[str, DataFrame], vocabulary: Mapping[str, Mapping[str, list[str]]] = VOCABULARY
 ) -> DataFrame:
@@ -79,15 +88,9 @@ def category_labels(
     abbreviates or mistypes, if there is just one such label. The rest keep their commonest
     spelling. A list is labelled item by item, and blank text gets no label.
     """
-    stored = union_all(
-        tables[name].groupBy(*columns).count().unpivot("count", columns, "category", "spelling")
-        for name, columns in CATEGORY_COLUMNS.items()
-    )
     # Lists are joined by bare commas. A comma followed by a space is part of a name.
     items = materialize(
-        stored.dropna()
-        .groupBy("category", "spelling")
-        .agg(F.sum("count").alias("total"))
+        spelling_counts(tables)
         .withColumn("item", F.explode(F.split("spelling", ",(?! )")))
         .withColumn("word", _word("item")),
         "spellings",

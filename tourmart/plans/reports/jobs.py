@@ -98,6 +98,11 @@ def answer_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def report_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each day's requests per report, to see what is used and which clients send bad ids."""
+    return requests.usage(read_table(spark, tables_dir, "report_requests"))
+
+
 def provider_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each provider's company name and its counts of all, active and inactive services."""
     return provider.dashboard(**read_tables(spark, tables_dir, "providers", "services"))

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions.provider_ids import PROVIDER_ID_ERROR, integer_argument
+from tourmart.functions.times import utc_date
 from tourmart.plans.reports import marketplace, provider
 
 DASHBOARD_ROUTE = "/api/dashboard-proveedor"
@@ -49,7 +50,7 @@ def answer(
 
 def guard(requests: DataFrame) -> DataFrame:
     """The requests that need a provider id, with ``status``, ``reason`` and ``provider_id``."""
-    route, number = F.col("route"), integer_argument("idProveedor")
+    number = integer_argument("idProveedor")
     reason = (
         F.when(F.col("idProveedor").isNull(), "missing")
         .when(number.isNull(), "not_integer")
@@ -57,7 +58,7 @@ def guard(requests: DataFrame) -> DataFrame:
     )
     is_valid = F.col("reason").isNull()
     return (
-        requests.where((route == DASHBOARD_ROUTE) | route.startswith(PROVIDER_ROUTES))
+        requests.where(_needs_provider_id())
         .withColumn("reason", reason)
         .withColumn("status", F.when(is_valid, OK).otherwise(BAD_REQUEST))
         .withColumn("provider_id", F.when(is_valid, number))
@@ -76,3 +77,17 @@ def answer_dashboards(requests: DataFrame, providers: DataFrame, services: DataF
         F.when(~is_ok, PROVIDER_ID_ERROR).alias("error"),
         *(F.when(is_ok, F.col(name)).alias(name) for name in provider.DASHBOARD_COLUMNS),
     )
+
+
+def usage(requests: DataFrame) -> DataFrame:
+    """Per route and UTC day: its ``requests``, those ``refused``, and the ``providers`` served."""
+    number = F.nullif(integer_argument("idProveedor"), F.lit(0))
+    return requests.groupBy("route", utc_date("requested_at").alias("day")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(_needs_provider_id() & number.isNull()).alias("refused"),
+        F.count_distinct(F.when(_needs_provider_id(), number)).alias("providers"),
+    )
+
+
+def _needs_provider_id() -> Column:
+    return (F.col("route") == DASHBOARD_ROUTE) | F.col("route").startswith(PROVIDER_ROUTES)

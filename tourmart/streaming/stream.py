@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourmart.operators.sizing import use_all_cores
-from tourmart.operators.upsert.reach import split_by_reach
+from tourmart.operators.upsert.reach import rows_in_reach
 from tourmart.schemas import FEEDS
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.outputs import OutputFolder, source_file
@@ -66,8 +66,7 @@ class Stream:
         if not keys:
             return []
         rows = self.output.read(name).select(*keys, source_file().alias("file"))
-        reachable, _ = split_by_reach(rows, changes, keys)
-        return reachable.agg(F.collect_set("file")).first()[0]
+        return rows_in_reach(rows, changes, keys).agg(F.collect_set("file")).first()[0]
 
     def start(
         self, rows: DataFrame, on_batch: Callable[[DataFrame], Writes], stateful: bool = False
