@@ -100,6 +100,10 @@ def test_all_texts_one_edit_apart_are_found(spark):
 
     texts = ["".join(word) for length in range(5) for word in product("aé🌋", repeat=length)]
     texts += ["x" * 3000, "y" + "x" * 3000, "x" * 2999 + "y", "x" * 2998]
+    varied = "".join(random.Random(3).choices("abcé🌋", k=513))
+    for spot, new in product((0, 254, 255, 256, 257, 511, 512), ("", "z")):
+        texts.append(varied[:spot] + new + varied[spot + 1 :])
+    texts = list({*texts, varied})
     pairs = [pair for pair in combinations(sorted(texts), 2) if one_apart(*pair)]
     rows = [(text,) for text in [*texts, *texts, None]]
     assert_same_rows(one_edit_pairs(frame(spark, "text string", rows)), pairs)

@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.expected import as_one_table, expected, expected_audit, expected_rejects
 from tests.support import NOON, assert_same_rows, deliveries, frame, load, sql_result
@@ -163,6 +164,20 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert_same_rows(visits.sessions(output.read("activity")), [joined])
 
 
+def test_any_streaming_frame_can_be_the_source(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "sent.txt").write_text('{"pais":"CR"}\n')
+    source = spark.readStream.text(str(tmp_path / "lines")).select(
+        F.xxhash64("value").alias("seq"),
+        F.lit(routes.INTERESTS.queue).alias("queue"),
+        F.col("value").cast("binary").alias("body"),
+        *(F.lit(NOON).alias(name) for name in ("received_at", "sent_at")),
+    )
+    stream = replace(Stream.under(spark, str(tmp_path)), source=source)
+    start_consumer(stream, {}, [routes.INTERESTS]).awaitTermination()
+    assert_same_rows(stream.output.read("interests"), [("CR", None)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     stream = replace(Stream.under(spark, str(tmp_path)), interval="100 milliseconds")
     sent = frame(spark, "messages", deliveries(("any", "{}")))

@@ -24,7 +24,7 @@ def list_items(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """Without letter case, accents or other combining marks, whether composed or decomposed."""
     marked, bare = _bare_letters()
-    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), marked, bare)
+    return F.translate(F.regexp_replace(F.lower(F.upper(text)), r"\p{M}", ""), marked, bare)
 
 
 @cache

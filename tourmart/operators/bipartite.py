@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import top_per_group
 from tourmart.operators.reshape import explode_range
+from tourmart.operators.sizing import has_small_input, shuffle_partitions
 from tourmart.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -100,7 +101,9 @@ def _block_count(block_size: int) -> Column:
 
 def _in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, for which Spark would plan too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores if has_small_input(rows) else shuffle_partitions(spark), *keys)
 
 
 def _blocks(links: DataFrame, side: str, busy: DataFrame | None, block_size: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.sizing import fits_broadcast, has_small_input, rows_per_task
+from tourmart.operators import sizing
 from tourmart.sources.scratch import materialize
 
 # The list of hot keys is broadcast, so its length is bounded. A key that misses the list holds
@@ -32,9 +32,9 @@ def lookup_join(
     that they derive from as ``skewed_like``. It affects the balance only, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if sizing.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if has_small_input(rows):
+    if sizing.has_small_input(rows):
         return rows.join(lookup, keys, how)
 
     measured = rows if skewed_like is None else skewed_like
@@ -57,9 +57,9 @@ def lookup_join(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys, null included, that need several tasks, and how many. The sample only picks salts."""
-    task_rows = rows_per_task(rows.sparkSession)
+    task_rows = sizing.rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-    most_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = sizing.shuffle_partitions(rows.sparkSession)
     return (
         rows.select(F.struct(*keys).alias("_hot_key"))
         .sample(fraction, seed=0)

@@ -1,10 +1,12 @@
 """Finding all texts that are one typing error apart, without comparing each with each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.sources.scratch import materialize
 
+_SPOTS_PER_BLOCK = 256
+
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of texts, given as one column, one inserted or replaced character apart.
@@ -33,11 +35,26 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 
 
 def _spots(numbered: DataFrame, width: int) -> DataFrame:
-    """A hash of what surrounds each run of ``width`` characters."""
-    text, offset = F.col("text"), F.col("offset")
-    around = F.xxhash64(F.left(text, offset), F.substr(text, offset + width + 1))
+    """A hash of all that surrounds each run of ``width`` characters.
+
+    What surrounds a block of spots is hashed once for all of them, which keeps long texts cheap.
+    """
+
+    def around(text: str, start: str, length: int) -> list[Column]:
+        return [F.left(text, start), F.substr(text, F.col(start) + length + 1)]
+
+    def starts(text: str, step: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(step)))
+
+    block_length = _SPOTS_PER_BLOCK - 1 + width
     return (
-        numbered.where(F.length(text) >= width)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select("id", around.alias("spot"))
+        numbered.where(F.length("text") >= width)
+        .withColumn("start", starts("text", _SPOTS_PER_BLOCK))
+        .select(
+            "id",
+            F.xxhash64(*around("text", "start", block_length)).alias("outside"),
+            F.substr("text", F.col("start") + 1, F.lit(block_length)).alias("block"),
+        )
+        .withColumn("offset", starts("block", 1))
+        .select("id", F.xxhash64("outside", *around("block", "offset", width)).alias("spot"))
     )

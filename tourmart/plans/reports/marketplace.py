@@ -51,34 +51,42 @@ def merge_spellings(counts: DataFrame, collation: str | None) -> DataFrame:
 
 
 def admin_dashboard(services: DataFrame) -> DataFrame:
+    """One row, laid out like a provider's dashboard, with the counts of all services."""
     return services.agg(F.lit(ALL_PROVIDERS).alias("nombre_empresa"), *state_counts())
 
 
 def preferences_by_profile(searches: DataFrame, collation: str | None = None) -> DataFrame:
+    """The ``total`` of searches per gender, marital status and interests."""
     return count_by(searches, "genero", "estadoCivil", "intereses", collation=collation)
 
 
 def interests_by_country(interests: DataFrame, collation: str | None = None) -> DataFrame:
+    """The ``total`` of declarations per country and interests."""
     return count_by(interests, "pais", "intereses", collation=collation)
 
 
 def providers_by_company(providers: DataFrame, collation: str | None = None) -> DataFrame:
+    """The ``total`` of registrations per company name, whatever their ids."""
     return count_by(providers, "nombre_empresa", collation=collation)
 
 
 def tourist_count(tourists: DataFrame) -> DataFrame:
+    """One row with the ``total`` of profiles, which can exceed the number of people."""
     return count_by(tourists)
 
 
 def tourists_by_gender(tourists: DataFrame, collation: str | None = None) -> DataFrame:
+    """The ``total`` of profiles per gender."""
     return count_by(tourists, "genero", collation=collation)
 
 
 def tourists_by_nationality(tourists: DataFrame, collation: str | None = None) -> DataFrame:
+    """Each country as ``name``, with its number of profiles as ``value``."""
     return count_by(tourists, "pais", collation=collation).toDF("name", "value")
 
 
 def top_requested_services(searches: DataFrame, collation: str | None = None) -> DataFrame:
+    """The most searched interest strings with their ``total``, largest first."""
     counts = count_by(searches, "intereses", collation=collation)
     return counts.orderBy(*largest_first("total", "intereses")).limit(TOP_SEARCHES)
 
@@ -86,7 +94,10 @@ def top_requested_services(searches: DataFrame, collation: str | None = None) ->
 def top_active_providers(
     providers: DataFrame, services: DataFrame, collation: str | None = None
 ) -> DataFrame:
-    """Unlike the provider dashboards, this finds a service's owner by the row id of providers."""
+    """The company names with the highest ``total`` of active services, largest first.
+
+    Unlike the provider dashboards, this finds a service's owner by the row id of providers.
+    """
     active = services.where(F.col("estado") == ACTIVE)
     offers = active.groupBy(F.col("idProveedor").alias("id")).agg(F.count("*").alias("offers"))
     names = providers.groupBy("id", "nombre_empresa").agg(F.count("*").alias("registrations"))
@@ -100,6 +111,7 @@ def top_active_providers(
 
 
 def bookings_with_service(bookings: DataFrame, services: DataFrame) -> DataFrame:
+    """Every booking, once for each services row that it matches, or once if there is none."""
     names = services.select(F.col("serviceid").alias("_idServicio"), "serviceName")
     named = lookup_join(bookings, names, "_idServicio", "left")
     return named.select(*bookings.columns, "serviceName")

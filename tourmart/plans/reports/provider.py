@@ -20,6 +20,12 @@ from tourmart.sources.scratch import materialize
 UNNAMED_PROVIDER = "Sin nombre"
 DASHBOARD_COLUMNS = ("nombre_empresa", "total_servicios", "activos", "inactivos")
 
+# The count and the label of the two reports that dashboards show as a ranking.
+RANKINGS = {
+    "provider_bookings_by_service": ("total_reservas", "serviceName"),
+    "provider_bookings_by_marital_status": ("total", "estadoCivil"),
+}
+
 
 def known_ids(providers: DataFrame, services: DataFrame) -> DataFrame:
     """Every provider id that is registered or owns a service."""
@@ -75,11 +81,13 @@ def dashboard(
 
 
 def service_count(ids: DataFrame, services: DataFrame) -> DataFrame:
+    """The number of services, in any state, of each provider in ``ids``."""
     counts = services.groupBy("idProveedor").agg(F.count("*").alias("total"))
     return with_total(ids, counts, "total_servicios")
 
 
 def service_list(services: DataFrame) -> DataFrame:
+    """Every service that has a provider. ``id`` is its row id, not the id that bookings use."""
     return services.where(is_provider_id()).select("idProveedor", "id", "serviceName", "estado")
 
 
@@ -161,13 +169,6 @@ def all_reports(
     }
 
 
-# The order of the two reports that dashboards show as a ranking.
-RANKINGS = {
-    "provider_bookings_by_service": ("total_reservas", "serviceName"),
-    "provider_bookings_by_marital_status": ("total", "estadoCivil"),
-}
-
-
 def reports_for(
     tables: Mapping[str, DataFrame], argument: int | str | None, collation: str | None = None
 ) -> dict[str, DataFrame]:
@@ -185,7 +186,8 @@ def reports_for(
         "bookings": lookup_join(tables["bookings"], owners(services), "_idServicio", "left_semi"),
         "tourists": tables["tourists"],
     }
-    id_column = F.lit(provider_id).cast("bigint").alias("idProveedor")
+    # A constant would be folded into the joins' conditions, which would then be no equi-joins.
+    id_column = (F.col("id") + provider_id).alias("idProveedor")
     asked = services.sparkSession.range(1, numPartitions=1).select(id_column)
     reports = all_reports(own, collation, asked)
     for name, columns in RANKINGS.items():

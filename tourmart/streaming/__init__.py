@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over files that land in a folder.
+"""Structured Streaming jobs.
 
 None of them uses a watermark, because none may drop a late row. Each publishes its results after
 every batch, exactly once, and resumes from its checkpoint. ``jobs.py`` runs them over archived

@@ -31,11 +31,12 @@ class Writes:
 class Stream:
     """Where a stream reads, publishes and records its progress.
 
-    With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one, it works off
-    the files that have landed and ends.
+    The ``source`` is a folder in which Parquet files land, or any streaming DataFrame with the
+    columns of the feed, such as one read from a broker. With an ``interval`` such as
+    ``"1 minute"`` the stream runs until stopped. Without one, it catches up and ends.
     """
 
-    input_dir: str
+    source: str | DataFrame
     output: OutputFolder
     checkpoint_dir: str
     interval: str | None = None
@@ -48,11 +49,13 @@ class Stream:
         return cls(f"{folder}/landing", OutputFolder(spark, folder), f"{folder}/checkpoint")
 
     def read(self, feed: str) -> DataFrame:
-        """The Parquet files that land anywhere below ``input_dir``, with the feed's schema."""
+        """The source as a stream with the feed's declared columns."""
+        if isinstance(self.source, DataFrame):
+            return self.source.select(*FEEDS[feed].names)
         reader = self.output.spark.readStream.schema(FEEDS[feed])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.input_dir, recursiveFileLookup=True)
+        return reader.parquet(self.source, recursiveFileLookup=True)
 
     def published(self, name: str, initial: DataFrame) -> DataFrame:
         """A table as the last batch left it, or ``initial`` if none has written it yet."""
@@ -110,8 +113,8 @@ class Stream:
         return self.output
 
     def land(self, rows: DataFrame, number: int) -> None:
-        """Write an instalment to the input folder, once. A half-written one is an error."""
-        folder = f"{self.input_dir}/instalment-{number:05d}"
+        """Write an instalment to the source folder, once. A half-written one is an error."""
+        folder = f"{self.source}/instalment-{number:05d}"
         if not ClusterPath(self.output.spark, f"{folder}/_SUCCESS").exists():
             use_all_cores(rows).write.parquet(folder)
 

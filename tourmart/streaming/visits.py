@@ -8,11 +8,12 @@ stitched together from those counts exactly.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tourmart.functions.times import period_start, shifted
+from tourmart.operators.timeline import Timeline, before, up_to
 from tourmart.plans.reports.requests import OK, guard
 from tourmart.streaming.stream import Stream, Writes, latest_rows
 
@@ -42,13 +43,13 @@ def start_activity(stream: Stream) -> StreamingQuery:
 
 
 def sessions(activity: DataFrame) -> DataFrame:
-    """One row per visit. A provider's rows here grow with time and routes, not with requests."""
-    in_order = Window.partitionBy("provider_id").orderBy("first_at", "route")
-    last_seen = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """One row per visit, from the published ``activity``."""
+    periods = latest_rows(activity, _ACTIVITY_KEY).withColumn("seq", F.unix_micros("first_at"))
+    timeline, provider = Timeline.of(periods), ["provider_id"]
+    followed = timeline.scan(periods, provider, {"last_seen": before(F.max, "last_at")})
+    end_of_pause = F.when(F.col("first_at") > shifted("last_seen", SESSION_GAP), F.col("seq"))
     return (
-        latest_rows(activity, _ACTIVITY_KEY)
-        .withColumn("after_pause", F.col("first_at") > shifted(last_seen, SESSION_GAP))
-        .withColumn("session", F.count_if("after_pause").over(in_order))
+        timeline.scan(followed, provider, {"session": up_to(F.max, end_of_pause)})
         .groupBy("provider_id", "session")
         .agg(
             F.min("first_at").alias("started_at"),
