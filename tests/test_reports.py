@@ -160,9 +160,10 @@ def test_instalments_may_come_late_and_twice(spark, awkward_tables, tmp_path):
     tables = read_tables(spark, awkward_tables, "bookings", "services")
     report = StatusReport(OutputFolder(spark, str(tmp_path)), **tables)
     report.recount()
-    old, new = in_seq_order(read_table(spark, awkward_tables, "booking_patches"), 2)
-    for patches in (new, old, old):
-        report.apply(patches)
+    patches = read_table(spark, awkward_tables, "booking_patches")
+    old, new = in_seq_order(patches, 2)
+    for instalment in (new, old, old):
+        report.apply(patches.where(instalment))
     sql = f"""
         SELECT idProveedor, estado, total_after
         FROM ({equivalent_sql(jobs.incremental_report_refresh)}) WHERE total_after > 0

@@ -11,7 +11,7 @@ from tourmart.session import map_concurrently
 from tourmart.sources import scratch
 from tourmart.sources.database import embedded_database
 from tourmart.sources.files import ClusterPath
-from tourmart.sources.instalments import in_any_order, in_seq_order
+from tourmart.sources.instalments import in_any_order, in_seq_order, land
 from tourmart.sources.outputs import OutputFolder, source_file
 from tourmart.sources.tables import read_table
 
@@ -83,13 +83,22 @@ def test_a_scope_removes_only_its_own_scratch_data(spark, tmp_path):
 
 def test_instalments_hold_every_row_once(spark, awkward_tables):
     log = read_table(spark, awkward_tables, "service_patches")
-    ordered = [[row.seq for row in part.collect()] for part in in_seq_order(log, 4)]
-    scattered = [row.seq for part in in_any_order(log, "seq") for row in part.collect()]
+    ordered = [[row.seq for row in log.where(part).collect()] for part in in_seq_order(log, 4)]
+    scattered = [row.seq for part in in_any_order() for row in log.where(part).collect()]
     every_seq = sorted(row.seq for row in log.collect())
     assert [seq for part in ordered for seq in sorted(part)] == sorted(scattered) == every_seq
     assert all(ordered)
 
 
+def test_landing_resumes_where_it_stopped(spark, awkward_tables, tmp_path):
+    log, folder = read_table(spark, awkward_tables, "service_patches"), f"{tmp_path}/landing"
+    instalments = in_any_order()
+    next(land(log, instalments, folder))
+    assert_same_rows(spark.read.parquet(f"{folder}/*"), log.where(instalments[0]))
+    assert list(land(log, instalments, folder)) == [0, 1, 2]
+    assert_same_rows(spark.read.parquet(f"{folder}/*"), log)
+
+
 @pytest.mark.parametrize("name", ["services", "interests"])
 def test_rows_survive_a_database(spark, awkward_tables, name):
     table = read_table(spark, awkward_tables, name)

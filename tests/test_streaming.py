@@ -28,6 +28,22 @@ class StopsAfterPublishing(OutputFolder):
         raise InterruptedError
 
 
+@pytest.fixture
+def stream(spark, tmp_path):
+    return Stream.under(spark, str(tmp_path))
+
+
+def deliver(stream, rows):
+    rows.write.parquet(stream.source, mode="append")
+
+
+def run_batches(stream, batches, start):
+    for rows in batches:
+        deliver(stream, rows)
+        start(stream).awaitTermination()
+    return stream.output
+
+
 def crash_after_publishing(stream, start):
     crashing = replace(stream, output=StopsAfterPublishing(stream.output.spark, stream.output.path))
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -59,11 +75,10 @@ def test_a_crash_before_publishing_loses_and_doubles_nothing(spark, small_tables
     assert (len(attempts), len(OutputFolder(spark, str(tmp_path)).paths("rejects"))) == (4, 3)
 
 
-def test_a_batch_replayed_after_publishing_is_skipped(spark, tmp_path):
-    stream = Stream.under(spark, str(tmp_path))
+def test_a_batch_replayed_after_publishing_is_skipped(spark, stream, tmp_path):
     start = partial(start_consumer, initial={}, routes=[routes.TOURISTS, routes.SERVICES])
     sent = frame(spark, "messages", deliveries((routes.TOURISTS.queue, '{"idTurista":1}')))
-    stream.land(sent, 0)
+    deliver(stream, sent)
     crash_after_publishing(stream, start)
     start(stream).awaitTermination()
     assert (stream.output.version, stream.output.read("tourists").count()) == (1, 1)
@@ -74,8 +89,7 @@ def test_a_batch_replayed_after_publishing_is_skipped(spark, tmp_path):
     assert len(stream.output.paths("services")) == 1
 
 
-def test_a_batch_rewrites_only_the_files_that_it_reaches(spark, either_size, tmp_path):
-    stream = Stream.under(spark, str(tmp_path))
+def test_a_batch_rewrites_only_the_files_that_it_reaches(spark, either_size, stream):
     for n in range(4):
         booking = frame(spark, "bookings", [(n, 10 + n, 20 + n, "pendiente")])
         stream.output.publish(append={"bookings": booking})
@@ -83,29 +97,30 @@ def test_a_batch_rewrites_only_the_files_that_it_reaches(spark, either_size, tmp
 
     bodies = ['{"id":1,"_idServicio":13}', '{"_idServicio":13,"estado":"cancelada"}', '{"id":9}']
     sent = frame(spark, "messages", deliveries(*((routes.BOOKINGS.queue, b) for b in bodies)))
-    output = stream.replay([sent], partial(start_consumer, initial={}, routes=[routes.BOOKINGS]))
+    start = partial(start_consumer, initial={}, routes=[routes.BOOKINGS])
+    output = run_batches(stream, [sent], start)
     assert output.paths("bookings")[:-1] == [first, third]
     kept = [(0, 10, 20, "pendiente"), (2, 12, 22, "pendiente")]
     written = [(1, 13, 21, "cancelada"), (3, 13, 23, "cancelada"), (9, None, None, None)]
     assert_same_rows(output.read("bookings"), kept + written)
 
 
-def test_state_survives_a_replay_and_newest_first_delivery(spark, awkward_tables, tmp_path):
-    stream = Stream.under(spark, str(tmp_path))
+def test_state_survives_a_replay_and_newest_first_delivery(spark, awkward_tables, stream):
     stored = read_table(spark, awkward_tables, "services")
     start = partial(services.start_service_upsert, services=stored)
-    old, new = in_seq_order(read_table(spark, awkward_tables, "service_patches"), 2)
-    stream.land(new, 0)
+    patches = read_table(spark, awkward_tables, "service_patches")
+    old, new = map(patches.where, in_seq_order(patches, 2))
+    deliver(stream, new)
     crash_after_publishing(stream, start)
-    merged = stream.replay([new, old, new], start).read("services")
+    merged = run_batches(stream, [new, old, new], start).read("services")
     assert_same_rows(merged, sql_result(jobs.stream_service_upsert, awkward_tables))
 
 
-def test_the_provider_feed_drops_copies_across_batches(spark, awkward_tables, tmp_path):
+def test_the_provider_feed_drops_copies_across_batches(spark, awkward_tables, stream):
     patches = read_table(spark, awkward_tables, "booking_patches")
     stored = read_table(spark, awkward_tables, "services")
     start = partial(bookings.start_provider_feed, services=stored)
-    feed = Stream.under(spark, str(tmp_path)).replay([patches, patches], start).read("feed")
+    feed = run_batches(stream, [patches, patches], start).read("feed")
     assert_same_rows(feed, sql_result(jobs.stream_bookings_with_service, awkward_tables))
 
 
@@ -127,17 +142,17 @@ def test_queue_health(spark, sample_tables):
     assert_same_rows(jobs.stream_queue_health(spark, sample_tables), rows)
 
 
-def test_only_first_messages_pass_the_resend_filter(spark, tmp_path):
+def test_only_first_messages_pass_the_resend_filter(spark, stream):
     midnight, queue = NOON + timedelta(hours=12), routes.TOURISTS.queue
     arrivals = [NOON, NOON, midnight - timedelta.resolution, midnight]
     sent = [(seq, queue, b"a", at, None) for seq, at in enumerate(arrivals)]
     sent.append((4, queue, b"b", NOON, None))
     batches = [frame(spark, "messages", rows) for rows in (sent[:2], sent[2:])]
-    output = Stream.under(spark, str(tmp_path)).replay(batches, queues.start_resend_filter)
+    output = run_batches(stream, batches, queues.start_resend_filter)
     assert_same_rows(output.read("first_messages"), [sent[0], sent[3], sent[4]])
 
 
-def test_outcomes_follow_the_clock_and_late_requests(spark, tmp_path):
+def test_outcomes_follow_the_clock_and_late_requests(spark, stream):
     def patch(seq, booking, state, hours):
         return (seq, booking, None, None, state, NOON + timedelta(hours=hours))
 
@@ -147,24 +162,23 @@ def test_outcomes_follow_the_clock_and_late_requests(spark, tmp_path):
         [patch(5, 7, "pendiente", -2)],
     ]
     frames = [frame(spark, "booking_patches", rows) for rows in batches]
-    output = Stream.under(spark, str(tmp_path)).replay(frames, bookings.start_decisions)
+    output = run_batches(stream, frames, bookings.start_decisions)
     seen = [latest_rows(output.read("outcomes", v), ["id"]).first().outcome for v in (1, 2, 3)]
     assert seen == ["waiting", "overdue", "confirmada"]
 
 
-def test_a_late_request_joins_two_sessions(spark, tmp_path):
+def test_a_late_request_joins_two_sessions(spark, stream):
     def requests(*minutes):
         rows = [(m, NOON + timedelta(minutes=m), "/api/dashboard-proveedor", "+3") for m in minutes]
         return frame(spark, "report_requests", rows)
 
-    stream = Stream.under(spark, str(tmp_path))
-    output = stream.replay([requests(5, 65), requests(35)], visits.start_activity)
+    output = run_batches(stream, [requests(5, 65), requests(35)], visits.start_activity)
     assert visits.sessions(output.read("activity", version=1)).count() == 2
     joined = (3, NOON + timedelta(minutes=5), NOON + timedelta(minutes=65), 3, 1)
     assert_same_rows(visits.sessions(output.read("activity")), [joined])
 
 
-def test_any_streaming_frame_can_be_the_source(spark, tmp_path):
+def test_any_streaming_frame_can_be_the_source(spark, stream, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "sent.txt").write_text('{"pais":"CR"}\n')
     source = spark.readStream.text(str(tmp_path / "lines")).select(
@@ -173,19 +187,19 @@ def test_any_streaming_frame_can_be_the_source(spark, tmp_path):
         F.col("value").cast("binary").alias("body"),
         *(F.lit(NOON).alias(name) for name in ("received_at", "sent_at")),
     )
-    stream = replace(Stream.under(spark, str(tmp_path)), source=source)
+    stream = replace(stream, source=source)
     start_consumer(stream, {}, [routes.INTERESTS]).awaitTermination()
     assert_same_rows(stream.output.read("interests"), [("CR", None)])
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
-    stream = replace(Stream.under(spark, str(tmp_path)), interval="100 milliseconds")
+def test_a_stream_with_an_interval_keeps_running(spark, stream):
+    stream = replace(stream, interval="100 milliseconds")
     sent = frame(spark, "messages", deliveries(("any", "{}")))
-    stream.land(sent, 0)
+    deliver(stream, sent)
     query = queues.start_archive(stream)
     try:
         query.processAllAvailable()
-        stream.land(sent, 1)
+        deliver(stream, sent)
         query.processAllAvailable()
     finally:
         query.stop()

@@ -5,7 +5,7 @@ import pytest
 
 from tests import one_by_one
 from tests.support import assert_same_rows, frame
-from tourmart.operators.upsert import cyclic, ranked, upsert, upsert_mixed_keys
+from tourmart.operators.upsert import cyclic, ranked, stretches, upsert, upsert_mixed_keys
 
 COLUMNS = ["a", "b", "c", "note", "size"]
 TABLE = "a bigint, b bigint, c bigint, note string, size int"
@@ -76,6 +76,14 @@ def test_declared_key(spark, either_size):
     check(spark, rows, changes, lambda table, log: upsert(table, log, "b"))
 
 
+def test_stretches_are_found_across_ranges(spark):
+    keys = "a" * 200 + "b" + "a" * 3 + "c" * 150 + "ab" * 20
+    log = frame(spark, "seq bigint, key_name string", [*enumerate(keys)] * 2)
+    starts = [(0, "a"), (200, "b"), (201, "a"), (204, "c"), (354, "a"), (355, "b")]
+    assert stretches.first_starts(log, 6) == starts
+    assert stretches.first_starts(log.where("seq < 354"), 6) == starts[:4]
+
+
 def test_a_few_stretches_take_a_pass_each(spark, either_size, only):
     only(None)
     check(spark, *random_worlds(2, CYCLIC_THREE, 300, 20, stretches="abcab"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tourmart.catalog import Job, all_jobs
+from tourmart.functions.provider_ids import require_provider_id
 from tourmart.schemas import TABLES
 from tourmart.session import build_session
 from tourmart.sources.database import Database
@@ -35,6 +36,7 @@ _OPTION_TYPES = {
     "instalments": {"type": int},
     "new_columns": {"nargs": "+"},
     "page_entries": {"type": int},
+    "provider_id": {"type": require_provider_id},
 }
 
 

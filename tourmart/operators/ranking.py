@@ -38,7 +38,7 @@ def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     Rows are cut into sorted ranges of even size, numbered within their range, and shifted by
     the group's rows in earlier ranges. No task therefore sorts a whole group.
     """
-    if has_small_input(rows):
+    if keys and has_small_input(rows):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("place", place.cast("bigint"))
 

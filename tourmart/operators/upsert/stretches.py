@@ -1,24 +1,38 @@
 """Merging a log that falls into a few stretches, each with one key column, stretch by stretch."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tourmart.functions.stamps import last_supplied, stamped
-from tourmart.operators.sizing import has_small_input
-from tourmart.operators.timeline import Timeline, before
+from tourmart.functions.stamps import last_supplied
+from tourmart.operators.sizing import has_small_input, shuffle_partitions
 from tourmart.operators.upsert.reach import split_by_reach
 from tourmart.operators.upsert.single_key import Upserted, missing_keys, partial_update
 from tourmart.sources.scratch import materialize
 
 
 def first_starts(keyed: DataFrame, count: int) -> list[Row]:
-    """``seq`` and ``key_name`` at the start of the first ``count`` stretches."""
-    previous = {"previous": before(F.max, stamped("key_name"))}
-    followed = Timeline.of(keyed).scan(keyed.select("seq", "key_name"), [], previous)
-    starts = followed.where(~F.col("key_name").eqNullSafe(F.col("previous.value")))
-    return starts.select("seq", "key_name").distinct().orderBy("seq").take(count)
+    """``seq`` and ``key_name`` at the start of the first ``count`` stretches.
+
+    The log is searched in sorted ranges. Each range reports its own first row as a start too, so
+    that many more are fetched, and dropped if they only continue a stretch.
+    """
+    ranges = shuffle_partitions(keyed.sparkSession)
+    previous = F.lag("key_name").over(Window.partitionBy("range").orderBy("seq"))
+    reported = (
+        # With the second sort key, even many copies of one change are spread over the ranges.
+        keyed.select("seq", "key_name", F.spark_partition_id().alias("origin"))
+        .repartitionByRange(ranges, "seq", "origin")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("continues", F.col("key_name").eqNullSafe(previous))
+        .where(~F.col("continues"))
+        .select("seq", "key_name")
+        .orderBy("seq")
+        .take(count + ranges)
+    )
+    return [next(rows) for _, rows in groupby(reported, key=lambda row: row.key_name)][:count]
 
 
 def merge(table: DataFrame, keyed: DataFrame, starts: Sequence[Row]) -> Upserted:

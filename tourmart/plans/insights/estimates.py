@@ -1,6 +1,6 @@
 """Answers from mergeable sketches, for questions whose exact answer needs a large shuffle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
@@ -36,14 +36,11 @@ def frequent_interests(searches: DataFrame, one_in: int = 200) -> DataFrame:
     """
     strings = searches.select("intereses").dropna()
     candidates = strings.freqItems(["intereses"], 0.5 / one_in).first()[0]
-    # All other strings share the null group, so the window sees a fixed number of rows.
-    candidate = F.when(F.col("intereses").isin(candidates), F.col("intereses")).alias("intereses")
     return (
-        strings.groupBy(candidate)
+        strings.where(F.col("intereses").isin(candidates))
+        .groupBy("intereses")
         .agg(F.count("*").alias("estimate"))
-        .withColumn("searches", F.sum("estimate").over(Window.partitionBy()))
-        .where(F.col("intereses").isNotNull() & (F.col("estimate") * one_in >= F.col("searches")))
-        .drop("searches")
+        .where(F.col("estimate") * one_in >= strings.count())
     )
 
 

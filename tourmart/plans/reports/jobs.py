@@ -251,8 +251,9 @@ def incremental_report_refresh(
     report = StatusReport(OutputFolder(spark, output_dir), **tables)
     report.recount()
     before = report.read().withColumnRenamed("total", "total_before")
-    for patches in in_seq_order(read_table(spark, tables_dir, "booking_patches"), instalments):
-        report.apply(patches)
+    patches = read_table(spark, tables_dir, "booking_patches")
+    for instalment in in_seq_order(patches, instalments):
+        report.apply(patches.where(instalment))
     totals = ["total_before", "total_after"]
     return (
         union_all([before, report.read().withColumnRenamed("total", "total_after")])

@@ -37,8 +37,13 @@ class ClusterPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self._path.toString())
+        draft.move_to(self)
+
+    def move_to(self, target: "ClusterPath") -> None:
+        """Rename this file or folder. Fails rather than replace anything."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
 
 
 class OwnFolder(ClusterPath):

@@ -1,6 +1,7 @@
 """Entry points that run a stream over a whole archived log and return its final result.
 
-The log lands in three instalments, and the stream is stopped and resumed between them. To run a
+The log lands in three instalments, and the stream is stopped and resumed between them. An output
+folder belongs to one log: running a job on it again only finishes an interrupted replay. To run a
 stream on live input, call its ``start_`` function with a ``Stream`` instead.
 """
 
@@ -22,8 +23,9 @@ def message_stream(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the raw feed of all queues, each delivery exactly once, and list what arrived."""
-    messages = in_any_order(read_table(spark, tables_dir, "messages"), "seq")
-    output = Stream.under(spark, output_dir).replay(messages, queues.start_archive)
+    messages = read_table(spark, tables_dir, "messages")
+    stream = Stream.under(spark, output_dir)
+    output = stream.replay(messages, in_any_order(), queues.start_archive)
     body_bytes = F.length("body").cast("bigint").alias("body_bytes")
     return output.read("messages").select("seq", "queue", body_bytes)
 
@@ -32,9 +34,10 @@ def streaming_ingest(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Consume the messages into the six tables, and return the rows of all of them."""
-    messages = in_seq_order(read_table(spark, tables_dir, "messages"))
+    messages = read_table(spark, tables_dir, "messages")
+    stream = Stream.under(spark, output_dir)
     start = partial(start_consumer, initial=read_tables(spark, tables_dir))
-    output = Stream.under(spark, output_dir).replay(messages, start)
+    output = stream.replay(messages, in_seq_order(messages), start)
     return as_one_table({name: output.read(name) for name in TABLES})
 
 
@@ -43,7 +46,7 @@ def streaming_ingest_restart(
 ) -> DataFrame:
     """Crash the consumer in the middle of a batch, restart it, and account for every message."""
     stream, initial = Stream.under(spark, output_dir), read_tables(spark, tables_dir)
-    recovery.run_drill(stream, in_seq_order(read_table(spark, tables_dir, "messages")), initial)
+    recovery.run_drill(stream, read_table(spark, tables_dir, "messages"), initial)
     return recovery.reconcile(initial, stream.output)
 
 
@@ -51,35 +54,39 @@ def stream_service_upsert(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep services current from patches that arrive out of order and with repeats."""
-    patches = in_any_order(read_table(spark, tables_dir, "service_patches"), "seq")
+    patches = read_table(spark, tables_dir, "service_patches")
+    stream = Stream.under(spark, output_dir)
     start = partial(services.start_service_upsert, **read_tables(spark, tables_dir, "services"))
-    return Stream.under(spark, output_dir).replay(patches, start).read("services")
+    return stream.replay(patches, in_any_order(), start).read("services")
 
 
 def stream_provider_dashboard(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep providers' service counts live while services are added, switched and moved."""
-    patches = in_seq_order(read_table(spark, tables_dir, "service_patches"))
+    patches = read_table(spark, tables_dir, "service_patches")
+    stream = Stream.under(spark, output_dir)
     start = partial(services.start_provider_dashboard, **read_tables(spark, tables_dir, "services"))
-    return Stream.under(spark, output_dir).replay(patches, start).read("dashboard")
+    return stream.replay(patches, in_seq_order(patches), start).read("dashboard")
 
 
 def stream_top_requested(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ten most searched interest strings live as search messages arrive."""
-    messages = in_any_order(read_table(spark, tables_dir, "messages"), "seq")
+    messages = read_table(spark, tables_dir, "messages")
+    stream = Stream.under(spark, output_dir)
     start = partial(queues.start_top_requested, **read_tables(spark, tables_dir, "searches"))
-    return Stream.under(spark, output_dir).replay(messages, start).read("ranking")
+    return stream.replay(messages, in_any_order(), start).read("ranking")
 
 
 def stream_queue_health(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch each queue hour by hour: traffic, rejects and delayed deliveries."""
-    messages = in_any_order(read_table(spark, tables_dir, "messages"), "seq")
-    output = Stream.under(spark, output_dir).replay(messages, queues.start_queue_health)
+    messages = read_table(spark, tables_dir, "messages")
+    stream = Stream.under(spark, output_dir)
+    output = stream.replay(messages, in_any_order(), queues.start_queue_health)
     return latest_rows(output.read("hours"), ["queue", "hour_start"])
 
 
@@ -87,8 +94,9 @@ def stream_drop_resends(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hold back tourist profiles that are resent on the same day, before they become rows."""
-    messages = in_seq_order(read_table(spark, tables_dir, "messages"))
-    output = Stream.under(spark, output_dir).replay(messages, queues.start_resend_filter)
+    messages = read_table(spark, tables_dir, "messages")
+    stream = Stream.under(spark, output_dir)
+    output = stream.replay(messages, in_seq_order(messages), queues.start_resend_filter)
     return queues.resend_counts(output.read("sightings"))
 
 
@@ -96,17 +104,19 @@ def stream_bookings_with_service(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Attach provider and service name to booking patches, as a live feed for providers."""
-    patches = in_any_order(read_table(spark, tables_dir, "booking_patches"), "seq")
+    patches = read_table(spark, tables_dir, "booking_patches")
+    stream = Stream.under(spark, output_dir)
     start = partial(bookings.start_provider_feed, **read_tables(spark, tables_dir, "services"))
-    return Stream.under(spark, output_dir).replay(patches, start).read("feed")
+    return stream.replay(patches, in_any_order(), start).read("feed")
 
 
 def stream_booking_decisions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match booking requests with their decisions, and flag those left waiting over 48 hours."""
-    patches = in_any_order(read_table(spark, tables_dir, "booking_patches"), "seq")
-    output = Stream.under(spark, output_dir).replay(patches, bookings.start_decisions)
+    patches = read_table(spark, tables_dir, "booking_patches")
+    stream = Stream.under(spark, output_dir)
+    output = stream.replay(patches, in_any_order(), bookings.start_decisions)
     return latest_rows(output.read("outcomes"), ["id"])
 
 
@@ -114,6 +124,7 @@ def stream_dashboard_sessions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each provider's report requests into visits, split by pauses of over 30 minutes."""
-    requests = in_any_order(read_table(spark, tables_dir, "report_requests"), "request_id")
-    output = Stream.under(spark, output_dir).replay(requests, visits.start_activity)
+    requests = read_table(spark, tables_dir, "report_requests")
+    stream = Stream.under(spark, output_dir)
+    output = stream.replay(requests, in_any_order("request_id"), visits.start_activity)
     return visits.sessions(output.read("activity"))

@@ -1,6 +1,6 @@
 """A drill that shows, on a real deployment's storage, that the consumer survives a crash."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tourmart.operators.messages import destination
 from tourmart.operators.reshape import stack, union_all
+from tourmart.sources.instalments import in_seq_order, land
 from tourmart.sources.outputs import OutputFolder
 from tourmart.streaming.consumer import start_consumer
 from tourmart.streaming.stream import Stream
@@ -24,15 +25,12 @@ class _StopsBeforeRecording(OutputFolder):
         raise InterruptedError(_PLANNED_STOP)
 
 
-def run_drill(
-    stream: Stream, instalments: Sequence[DataFrame], initial: Mapping[str, DataFrame]
-) -> None:
-    """Consume the instalments with a crash in the middle one, then restart with no input."""
+def run_drill(stream: Stream, messages: DataFrame, initial: Mapping[str, DataFrame]) -> None:
+    """Consume a log with a crash in its second instalment, then restart with no input."""
     output = stream.output
     crashing = replace(stream, output=_StopsBeforeRecording(output.spark, output.path))
-    for number, messages in enumerate(instalments):
-        stream.land(messages, number)
-        if number == len(instalments) // 2:
+    for number in land(messages, in_seq_order(messages), stream.source):
+        if number == 1:
             _expect_no_new_version(crashing, initial)
         start_consumer(stream, initial).awaitTermination()
     _expect_no_new_version(stream, initial)

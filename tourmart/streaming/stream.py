@@ -1,16 +1,15 @@
 """What all streams share: their three locations, exactly-once output, and replaying an archive."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tourmart.operators.sizing import use_all_cores
 from tourmart.operators.upsert.reach import rows_in_reach
 from tourmart.schemas import FEEDS
-from tourmart.sources.files import ClusterPath
+from tourmart.sources.instalments import land
 from tourmart.sources.outputs import OutputFolder, source_file
 from tourmart.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -104,20 +103,16 @@ class Stream:
         return updates.withColumn("_version", F.lit(self.output.version))
 
     def replay(
-        self, instalments: Iterable[DataFrame], start: Callable[["Stream"], StreamingQuery]
+        self,
+        log: DataFrame,
+        instalments: Sequence[Column],
+        start: Callable[["Stream"], StreamingQuery],
     ) -> OutputFolder:
-        """Land each instalment in turn, and resume the stream until it has caught up."""
-        for number, rows in enumerate(instalments):
-            self.land(rows, number)
+        """Land each instalment of a log in turn, and resume the stream until it has caught up."""
+        for _ in land(log, instalments, self.source):
             start(self).awaitTermination()
         return self.output
 
-    def land(self, rows: DataFrame, number: int) -> None:
-        """Write an instalment to the source folder, once. A half-written one is an error."""
-        folder = f"{self.source}/instalment-{number:05d}"
-        if not ClusterPath(self.output.spark, f"{folder}/_SUCCESS").exists():
-            use_all_cores(rows).write.parquet(folder)
-
 
 def latest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current row of each key in a table of ``Stream.versioned`` updates."""
