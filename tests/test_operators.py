@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings
-from tourmart.operators.bipartite import shared_members, walk_scores
+from tourmart.operators import overlaps
+from tourmart.operators.bipartite import Adjacency, walk_scores
 from tourmart.operators.components import connected_components
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import with_place
@@ -121,11 +123,40 @@ def links(spark):
     return frame(spark, "item bigint, member bigint", pairs)
 
 
-@pytest.mark.parametrize("at_least", [1, 3])
-def test_shared_members_with_busy_ones_set_aside(links, either_size, at_least):
-    pairs = links.toDF("a", "member").join(links.toDF("b", "member"), "member").where("a < b")
-    plain = pairs.groupBy("a", "b").count().where(F.col("count") >= at_least)
-    assert_same_rows(shared_members(links, at_least, block_size=5), plain)
+def plain_overlaps(links):
+    sized = links.withColumn("size", F.count("*").over(Window.partitionBy("item")))
+    pairs = sized.toDF("a", "member", "size_a").join(sized.toDF("b", "member", "size_b"), "member")
+    return pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+
+
+@pytest.mark.parametrize("block_size", [5, 1000])
+def test_counts_across_blocks_equal_a_self_join(links, either_size, block_size):
+    plain = plain_overlaps(links).where("a < b").select("a", "b", "shared")
+    assert_same_rows(Adjacency.of(links, "member", block_size).shared_counts(), plain)
+
+
+@pytest.fixture(params=[(20, 63), (3, 63), (5, 3), (5, 2)], ids=["four", "many", "three", "two"])
+def giant_block_size(request, monkeypatch):
+    """A block size, and a limit on giants, that make so many of the members giants."""
+    block_size, giants = request.param
+    monkeypatch.setattr(overlaps, "MAX_GIANTS", giants)
+    return block_size
+
+
+def test_top_partners_with_giants(links, either_size, giant_block_size):
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
+    partners = plain_overlaps(links).where("a != b AND shared >= 3")
+    plain = partners.select("a", "b", "shared", place.alias("place")).where("place <= 4")
+    assert_same_rows(overlaps.top_partners(links, 3, 4, giant_block_size), plain)
+
+
+def test_similar_pairs_with_giants(links, giant_block_size):
+    plain = (
+        plain_overlaps(links)
+        .where("a < b AND least(size_a, size_b) >= 5 AND 13 * shared >= 3 * (size_a + size_b)")
+        .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared)")
+    )
+    assert_same_rows(overlaps.similar_pairs(links, Fraction(3, 10), 5, giant_block_size), plain)
 
 
 def test_walk_scores_do_not_depend_on_the_blocks(links):

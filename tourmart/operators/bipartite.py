@@ -4,51 +4,84 @@ Neighbours are held in blocks of bounded size, so an item or a member with a thi
 spread over many rows and tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.ranking import top_per_group
+from tourmart.operators.ranking import largest_first
 from tourmart.operators.reshape import explode_range
 from tourmart.operators.sizing import has_small_input, shuffle_partitions
 from tourmart.sources.scratch import materialize
 
 BLOCK_SIZE = 512
 
+_OPPOSITE = {"item": "member", "member": "item"}
+
 
 def degrees(links: DataFrame, side: str) -> DataFrame:
     """The number of links, ``degree``, of each item or each member."""
     return links.groupBy(side).agg(F.count("*").alias("degree"))
 
 
-def shared_members(links: DataFrame, at_least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """All pairs of items ``a`` < ``b`` with ``at_least`` members in common, counted in ``shared``.
+@dataclass(frozen=True)
+class Adjacency:
+    """The links as seen from one ``side``. Its ``busy`` nodes have more than fit one block."""
 
-    The cost lies in *busy* members, who have more items than fit a block. Each item therefore
-    sets aside its ``at_least - 1`` busiest, and pairs are formed through the other members only.
-    No result is lost: the least busy common member of a qualifying pair is set aside by neither
-    item. The members set aside are then looked up for just the pairs that were found.
-    """
-    busy = materialize(degrees(links, "member").where(F.col("degree") > block_size), "busy")
-    if busy.isEmpty():
-        counts = _pairs_within(_blocks(links, "member", None, block_size)).groupBy("a", "b").count()
-        return counts.toDF("a", "b", "shared").where(F.col("shared") >= at_least)
-
-    busy_links = materialize(lookup_join(links, busy, "member"), "busy-links")
-    aside = materialize(
-        top_per_group(busy_links, ["item"], [F.desc("degree"), F.asc("member")], at_least - 1)
-        .groupBy("item")
-        .agg(F.collect_list("member").alias("aside")),
-        "set-aside",
-    )
-    kept = lookup_join(links, aside, "item", "left").where(
-        ~F.array_contains(F.coalesce("aside", F.array()), F.col("member"))
-    )
-    blocks = materialize(_blocks(kept, "member", busy, block_size), "blocks")
-    pairs = _pairs_within(blocks).unionByName(_pairs_across(blocks, block_size))
-    counts = materialize(pairs.groupBy("a", "b").agg(F.count("*").alias("shared")), "pairs")
-    return _add_set_aside(counts, aside, busy_links, at_least)
+    links: DataFrame
+    side: str
+    block_size: int
+    busy: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame, side: str, block_size: int = BLOCK_SIZE) -> "Adjacency":
+        busy = degrees(links, side).where(F.col("degree") > block_size)
+        return cls(links, side, block_size, materialize(busy, "busy"))
+
+    def busiest(self, count: int) -> list:
+        """Up to ``count`` of the busy nodes, those with the most links."""
+        ranking = self.busy.orderBy(*largest_first("degree", self.side))
+        return [row[self.side] for row in ranking.take(count)]
+
+    def block_count(self) -> Column:
+        """The number of blocks of a node with a ``degree``, which may be null if it is not busy."""
+        return F.coalesce(F.ceil(F.col("degree") / self.block_size), F.lit(1))
+
+    def blocks(self) -> DataFrame:
+        """The sorted ``neighbours`` in each ``block`` of each node."""
+        neighbour = _OPPOSITE[self.side]
+        return (
+            lookup_join(self.links, self.busy, self.side, "left")
+            .withColumn("block", F.pmod(F.xxhash64(neighbour), self.block_count()))
+            .transform(_in_parallel, self.side, "block")
+            .groupBy(self.side, "block", "degree")
+            .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
+        )
+
+    def shared_counts(self) -> DataFrame:
+        """Neighbours ``a`` < ``b`` of a common node, with the number of nodes ``shared``.
+
+        The unit of work is one block, or one pair of a busy node's blocks.
+        """
+        if self.busy.isEmpty():
+            pairs = _pairs_within(self.blocks())
+        else:
+            blocks = materialize(self.blocks(), "blocks")
+            pairs = _pairs_within(blocks).unionByName(self._pairs_across(blocks))
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+    def _pairs_across(self, blocks: DataFrame) -> DataFrame:
+        later = blocks.select(self.side, "block", "neighbours").toDF(self.side, "later", "others")
+        return (
+            explode_range(blocks, "later", F.col("block") + 1, self.block_count() - 1)
+            .transform(_in_parallel, self.side, "later")
+            .join(later, [self.side, "later"])
+            .select(F.explode("neighbours").alias("one"), "others")
+            .select("one", F.explode("others").alias("other"))
+            .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        )
 
 
 def walk_scores(
@@ -60,22 +93,17 @@ def walk_scores(
     """
     items = materialize(degrees(links, "item"), "items")
     even_share = 1.0 / max(items.count(), 1)
-    sides = {"item": items, "member": materialize(degrees(links, "member"), "members")}
-    neighbours = {
-        side: _blocks(links, side, counts.where(F.col("degree") > block_size), block_size)
-        .drop("degree")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-        for side, counts in sides.items()
-    }
+    sides = {side: Adjacency.of(links, side, block_size) for side in _OPPOSITE}
+    blocks = {side: sides[side].blocks().persist(StorageLevel.MEMORY_AND_DISK) for side in sides}
 
     def hand_over(scores: DataFrame, side: str) -> DataFrame:
-        block = F.explode(F.sequence(F.lit(0), _block_count(block_size) - 1)).alias("block")
+        block = F.explode(F.sequence(F.lit(0), sides[side].block_count() - 1)).alias("block")
         shares = scores.select(side, block, (F.col("score") / F.col("degree")).alias("share"))
         return (
-            neighbours[side]
+            blocks[side]
             .join(shares.hint("shuffle_hash"), [side, "block"])
-            .select(F.explode("neighbours").alias(_opposite(side)), "share")
-            .groupBy(_opposite(side))
+            .select(F.explode("neighbours").alias(_OPPOSITE[side]), "share")
+            .groupBy(_OPPOSITE[side])
             .agg(F.count("*").alias("degree"), F.sum("share").alias("score"))
         )
 
@@ -86,19 +114,11 @@ def walk_scores(
             returned = hand_over(hand_over(scores, "item"), "member")
             scores = materialize(returned.withColumn("score", damped), "scores")
     finally:
-        for cached in neighbours.values():
+        for cached in blocks.values():
             cached.unpersist()
     return scores
 
 
-def _opposite(side: str) -> str:
-    return "item" if side == "member" else "member"
-
-
-def _block_count(block_size: int) -> Column:
-    return F.coalesce(F.ceil(F.col("degree") / block_size), F.lit(1))
-
-
 def _in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, for which Spark would plan too few tasks."""
     spark = rows.sparkSession
@@ -106,55 +126,7 @@ def _in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores if has_small_input(rows) else shuffle_partitions(spark), *keys)
 
 
-def _blocks(links: DataFrame, side: str, busy: DataFrame | None, block_size: int) -> DataFrame:
-    """Sorted ``neighbours`` per node and ``block``. Only the ``busy`` nodes have several blocks."""
-    if busy is None:
-        sized = links.withColumn("degree", F.lit(None).cast("bigint"))
-    else:
-        sized = lookup_join(links, busy, side, "left")
-    block = F.pmod(F.xxhash64(_opposite(side)), _block_count(block_size))
-    return (
-        _in_parallel(sized.withColumn("block", block), side, "block")
-        .groupBy(side, "block", "degree")
-        .agg(F.sort_array(F.collect_list(_opposite(side))).alias("neighbours"))
-    )
-
-
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     later = F.slice("neighbours", F.col("position") + 2, F.size("neighbours"))
     firsts = blocks.select("neighbours", F.posexplode("neighbours").alias("position", "a"))
     return firsts.select("a", F.explode(later).alias("b"))
-
-
-def _pairs_across(blocks: DataFrame, block_size: int) -> DataFrame:
-    visits = explode_range(blocks, "later", F.col("block") + 1, _block_count(block_size) - 1)
-    later = blocks.select("member", "block", "neighbours").toDF("member", "later", "others")
-    return (
-        _in_parallel(visits, "member", "later")
-        .join(later, ["member", "later"])
-        .select(F.explode("neighbours").alias("one"), "others")
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    )
-
-
-def _add_set_aside(
-    counts: DataFrame, aside: DataFrame, busy_links: DataFrame, at_least: int
-) -> DataFrame:
-    flagged = counts
-    for end in "ab":
-        own = aside.toDF(end, f"aside_{end}")
-        flagged = lookup_join(flagged, own, end, "left", skewed_like=counts)
-    unseen = F.array_union(*(F.coalesce(f"aside_{end}", F.array()) for end in "ab"))
-    possible = materialize(flagged.where(F.col("shared") + F.size(unseen) >= at_least), "possible")
-    asked = common = possible.select("a", "b", F.explode(unseen).alias("member"))
-    for end in "ab":
-        linked = busy_links.select(F.col("item").alias(end), "member")
-        common = lookup_join(common, linked, [end, "member"], "left_semi", skewed_like=asked)
-    return (
-        possible.select("a", "b", "shared")
-        .unionByName(common.select("a", "b", F.lit(1).alias("shared")))
-        .groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= at_least)
-    )

@@ -1,14 +1,12 @@
 """Services compared by their guests: the distinct tourists who booked them, in any state."""
 
 from fractions import Fraction
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.bipartite import degrees, shared_members, walk_scores
-from tourmart.operators.joins import lookup_join
-from tourmart.operators.ranking import largest_first, top_per_group
+from tourmart.operators.bipartite import walk_scores
+from tourmart.operators.overlaps import similar_pairs, top_partners
 from tourmart.sources.scratch import materialize
 
 MIN_OVERLAP = Fraction(3, 10)
@@ -20,44 +18,21 @@ def guest_links(bookings: DataFrame) -> DataFrame:
     return materialize(ends.dropna().distinct(), "guest-links")
 
 
-def partners(links: DataFrame, min_shared: int) -> DataFrame:
-    """Each service with every other that has at least ``min_shared`` of its guests."""
-    directions = (
-        F.struct(F.col(own).alias("serviceid"), F.col(other).alias("other_serviceid"))
-        for own, other in ("ab", "ba")
-    )
-    pairs = shared_members(links, min_shared)
-    return pairs.select(F.inline(F.array(*directions)), F.col("shared").alias("shared_guests"))
-
-
 def booked_together(bookings: DataFrame, places: int = 5, min_shared: int = 3) -> DataFrame:
     """For each service, the others that most of its guests also booked."""
-    order = largest_first("shared_guests", "other_serviceid")
-    top = top_per_group(partners(guest_links(bookings), min_shared), ["serviceid"], order, places)
-    return top.select("serviceid", "place", "other_serviceid", "shared_guests")
+    return (
+        top_partners(guest_links(bookings), min_shared, places)
+        .select("a", "place", "b", "shared")
+        .toDF("serviceid", "place", "other_serviceid", "shared_guests")
+    )
 
 
 def similar_audiences(
     bookings: DataFrame, min_overlap: Fraction = MIN_OVERLAP, min_guests: int = 5
 ) -> DataFrame:
     """All pairs of services whose guests reach a Jaccard ``overlap``. The search is exact."""
-    links = guest_links(bookings)
-    sizes = materialize(degrees(links, "item").where(F.col("degree") >= min_guests), "audiences")
-    eligible = materialize(lookup_join(links, sizes, "item", "left_semi"), "guest-links")
-    # shared / (size_a + size_b - shared) reaches the overlap when shared reaches this share of
-    # size_a + size_b.
-    needed = min_overlap / (1 + min_overlap)
-    pairs = shared_members(eligible, max(1, ceil(needed * 2 * min_guests)))
-    for end in "ab":
-        own = sizes.toDF(end, f"size_{end}")
-        pairs = lookup_join(pairs, own, end, skewed_like=links.withColumnRenamed("item", end))
-    shared, both_sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
-    return pairs.where(shared * needed.denominator >= both_sizes * needed.numerator).select(
-        F.col("a").alias("service_a"),
-        F.col("b").alias("service_b"),
-        shared.alias("shared_guests"),
-        (shared / (both_sizes - shared)).alias("overlap"),
-    )
+    pairs = similar_pairs(guest_links(bookings), min_overlap, min_guests)
+    return pairs.toDF("service_a", "service_b", "shared_guests", "overlap")
 
 
 def walk_rank(bookings: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

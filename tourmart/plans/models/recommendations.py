@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tourmart.operators.bipartite import degrees
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.overlaps import top_partners
 from tourmart.operators.ranking import largest_first, top_per_group, with_place
 from tourmart.operators.reshape import explode_range, union_all
 from tourmart.operators.sizing import use_all_cores
-from tourmart.plans.insights.audiences import guest_links, partners
+from tourmart.plans.insights.audiences import guest_links
 from tourmart.schemas import ACTIVE
 from tourmart.sources.scratch import materialize
 
@@ -56,21 +57,14 @@ def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDA
 
 
 def _by_neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
-    active = audiences.where("is_active").select(F.col("item").alias("other_serviceid"))
-    offered = lookup_join(
-        partners(links, MIN_SHARED_GUESTS),
-        active,
-        "other_serviceid",
-        "left_semi",
-        skewed_like=links.withColumnRenamed("item", "other_serviceid"),
-    )
-    order = largest_first("shared_guests", "other_serviceid")
+    active = audiences.where("is_active").select(F.col("item").alias("b"))
     # Whole millionths add up to the same score in any order, which floating point would not.
-    share = F.floor(1e6 * F.col("shared_guests") / (F.col("degree") + PRIOR_GUESTS))
+    share = F.floor(1e6 * F.col("shared") / (F.col("degree") + PRIOR_GUESTS))
+    partners = top_partners(links, MIN_SHARED_GUESTS, NEIGHBOURS).withColumnRenamed("a", "item")
     nearest = materialize(
-        top_per_group(offered.withColumnRenamed("serviceid", "item"), ["item"], order, NEIGHBOURS)
+        lookup_join(partners, active, "b", "left_semi", links.withColumnRenamed("item", "b"))
         .join(audiences, "item")
-        .select("item", F.col("other_serviceid").alias("serviceid"), share.alias("score")),
+        .select("item", F.col("b").alias("serviceid"), share.alias("score")),
         "neighbours",
     )
     return lookup_join(use_all_cores(links), nearest, "item").drop("item")
