@@ -4,7 +4,8 @@ from functools import partial
 import pytest
 
 from tests import one_by_one
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
+from tourmart.operators.sizing import ROWS_PER_TASK_SETTING
 from tourmart.operators.upsert import cyclic, ranked, stretches, upsert, upsert_mixed_keys
 
 COLUMNS = ["a", "b", "c", "note", "size"]
@@ -106,6 +107,31 @@ def test_keys_that_rewrite_one_another_in_a_large_log(spark, as_if_large, only):
     check(spark, *random_worlds(5, CYCLIC_THREE, 100, 4))
 
 
+def test_merging_an_opening_part_first_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(cyclic, "_MAX_REWRITES_PER_CHANGE", 0)
+    with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
+        check(spark, *random_worlds(9, CYCLIC_THREE, 300, 10))
+
+
+def test_a_crowded_key_is_not_traced_row_by_row(spark, monkeypatch):
+    rng, size = random.Random(8), 2000
+    rows = [{"a": 0, "b": n, "size": n} for n in range(size)]
+    changes = []
+    for n in range(size):
+        changes.append({"seq": 2 * n, "key_name": "a", "a": 0, "b": rng.randrange(10 * size)})
+        changes.append({"seq": 2 * n + 1, "key_name": "b", "a": n % 7, "b": n, "note": str(n)})
+
+    same_rows, stays = cyclic._same_rows, []
+
+    def counting(old, new):
+        stays.append(new.count())
+        return same_rows(old, new)
+
+    monkeypatch.setattr(cyclic, "_same_rows", counting)
+    check(spark, rows, changes)
+    assert max(stays) < size * size / 10
+
+
 def test_key_columns_of_different_types(spark):
     rows, changes = random_worlds(6, RANKED_THREE, 100, 15)
     for record in {id(record): record for record in rows + changes}.values():

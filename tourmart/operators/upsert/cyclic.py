@@ -10,21 +10,48 @@ for the next. It does not depend on how often the key column switches. The work
 number of times that a key of a track is rewritten.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import explode_range
+from tourmart.operators.sizing import rows_per_task
 from tourmart.operators.timeline import END, after, up_to
+from tourmart.operators.upsert.reach import split_by_reach
 from tourmart.operators.upsert.single_key import Upserted
 from tourmart.operators.upsert.stays import KEY, KeyedLog
 from tourmart.sources.scratch import materialize
 
+# Tracing is too costly beyond this many rewrites per change, and then this share goes first.
+_MAX_REWRITES_PER_CHANGE = 20
+_OPENING_SHARE = 1 / 16
+
 
 def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
     """Merge any keyed log into rows that have a ``track``."""
+    cut = _opening_part(rows, log)
+    if cut is None:
+        return _refine(rows, log)
+    first = _merge_part(rows.drop("track"), log.part(F.col("seq") <= cut), merge)
+    merged = materialize(first.table, "merged-rows")
+    second = _merge_part(merged, log.part(F.col("seq") > cut), _refine)
+    return Upserted(second.table, first.inserts.unionByName(second.inserts))
+
+
+def _merge_part(
+    table: DataFrame, log: KeyedLog, trace: Callable[[DataFrame, KeyedLog], Upserted]
+) -> Upserted:
+    reachable, untouched = split_by_reach(table, log.changes, log.keys)
+    traced = trace(log.with_tracks(reachable), log)
+    return Upserted(untouched.unionByName(traced.table), traced.inserts)
+
+
+def _refine(rows: DataFrame, log: KeyedLog) -> Upserted:
     stored = rows.select("track").distinct()
-    moves = materialize(_numbered_moves(log), "moves")
+    number = {"number": up_to(F.sum, F.lit(1))}
+    moves = materialize(log.timeline.scan(_moves(log), KEY, number), "moves")
     inserted = stored.limit(0)
     stays = materialize(_births(stored, log).withColumn("until", F.lit(END)), "stays")
     while True:
@@ -42,6 +69,24 @@ def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
     )
 
 
+def _opening_part(rows: DataFrame, log: KeyedLog) -> int | None:
+    """The last ``seq`` of a part of the log to merge on its own first; none if there is no need.
+
+    A key that many different tracks hold and many changes move would cost their product. Its
+    first few moves give those rows the same keys, after which they are traced as one.
+    """
+    tracks = _births(rows.select("track").distinct(), log).groupBy(*KEY).count()
+    moves = _moves(log).groupBy(*KEY).agg(F.count("*").alias("moves"))
+    product = F.col("count").cast("double") * F.col("moves")
+    rewrites = tracks.join(moves, KEY).where("moves > 1").agg(F.sum(product)).first()[0] or 0
+    if rewrites <= rows_per_task(rows.sparkSession):
+        return None
+    changes, cut, last = log.changes.agg(
+        F.count("*"), F.percentile_approx("seq", _OPENING_SHARE), F.max("seq")
+    ).first()
+    return cut if rewrites > _MAX_REWRITES_PER_CHANGE * changes and cut < last else None
+
+
 def _keys_in(values: Column, log: KeyedLog) -> Column:
     """The non-null key columns of a struct, as an array of ``key_name`` and ``key_value``."""
     keys = F.array(*(F.struct(*log.as_key(key, values[key])) for key in log.keys))
@@ -53,13 +98,12 @@ def _births(tracks: DataFrame, log: KeyedLog) -> DataFrame:
     return tracks.select("track", F.inline(_keys_in(track, log)), track["born"].alias("since"))
 
 
-def _numbered_moves(log: KeyedLog) -> DataFrame:
-    """The changes that rewrite other key columns, numbered from 1 under each key."""
+def _moves(log: KeyedLog) -> DataFrame:
+    """The changes that rewrite other key columns."""
     supplied = _keys_in(F.struct(*log.keys), log)
     rewrites = F.filter(supplied, lambda key: key["key_name"] != F.col("key_name"))
     moves = log.changes.select(*KEY, "seq", rewrites.alias("rewrites"))
-    number = {"number": up_to(F.sum, F.lit(1))}
-    return log.timeline.scan(moves.where(F.size("rewrites") > 0), KEY, number)
+    return moves.where(F.size("rewrites") > 0)
 
 
 def _rewrites(stays: DataFrame, moves: DataFrame, log: KeyedLog) -> DataFrame:

@@ -9,7 +9,7 @@ during its stays, and a change that falls into no stay inserts a row.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,9 @@ class KeyedLog:
         columns = [name for name in keyed.columns if name not in ("seq", "key_name")]
         return cls(changes, keys, columns, Timeline.of(changes))
 
+    def part(self, condition: Column) -> "KeyedLog":
+        return replace(self, changes=self.changes.where(condition))
+
     def keyed_on(self, key: str) -> DataFrame:
         return self.changes.where(F.col("key_name") == key)
 

@@ -177,19 +177,28 @@ def reports_for(
     Raises ``ValueError`` unless the argument is a provider id. An unknown one gets zeros.
     """
     provider_id = require_provider_id(argument)
-    is_own = F.col("idProveedor") == provider_id
-    # Stored, the provider's services have a known size, and can filter bookings during the scan.
-    services = materialize(tables["services"].where(is_own), "own-services")
-    own = {
-        "providers": tables["providers"].where(is_own),
-        "services": services,
-        "bookings": lookup_join(tables["bookings"], owners(services), "_idServicio", "left_semi"),
-        "tourists": tables["tourists"],
-    }
+    own = _own_rows(tables, provider_id)
     # A constant would be folded into the joins' conditions, which would then be no equi-joins.
     id_column = (F.col("id") + provider_id).alias("idProveedor")
-    asked = services.sparkSession.range(1, numPartitions=1).select(id_column)
+    asked = own["services"].sparkSession.range(1, numPartitions=1).select(id_column)
     reports = all_reports(own, collation, asked)
     for name, columns in RANKINGS.items():
         reports[name] = reports[name].orderBy(*largest_first(*columns))
     return {name: report.drop("idProveedor") for name, report in reports.items()}
+
+
+def _own_rows(tables: Mapping[str, DataFrame], provider_id: int) -> dict[str, DataFrame]:
+    """A provider's part of each table. Once stored, each part can filter the next table's scan."""
+    is_own = F.col("idProveedor") == provider_id
+    services = materialize(tables["services"].where(is_own), "own-services")
+    bookings = materialize(
+        lookup_join(tables["bookings"], owners(services), "_idServicio", "left_semi"),
+        "own-bookings",
+    )
+    guests = bookings.select(F.col("_idTurista").alias("idTurista")).distinct()
+    return {
+        "providers": tables["providers"].where(is_own),
+        "services": services,
+        "bookings": bookings,
+        "tourists": lookup_join(tables["tourists"], guests, "idTurista", "left_semi"),
+    }
