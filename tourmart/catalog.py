@@ -22,7 +22,7 @@ _JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the ``jobs`` modules that take a session and a folder of tables."""
+    """The public functions of the ``jobs`` modules that take a session and their input."""
     return {
         name: member
         for module in _JOB_MODULES
@@ -30,11 +30,12 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(member)
         and member.__module__ == module
         and not name.startswith("_")
-        and "tables_dir" in inspect.signature(member).parameters
+        and "spark" in inspect.signature(member).parameters
     }
 
 
 def equivalent_sql(job: Job) -> str | None:
     """The job's result as DuckDB SQL over views named as the tables are, if it is given."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{job.__name__}.sql" if package else None
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None

@@ -4,9 +4,10 @@ Nothing is held only on an executor, so losing one never loses more than its run
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,26 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     ``spark`` if that is given.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, name)
+    return _store(rows, scratch_path(spark, name), spark)
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and remove the other scratch data that it wrote.
+
+    Its first argument must be a session or a DataFrame.
+    """
+
+    @wraps(compute)
+    def scoped(*arguments, **options) -> DataFrame:
+        first = [*arguments, *options.values()][0]
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = scratch_path(spark, compute.__name__.strip("_"))
+        with scratch_scope(spark):
+            return _store(compute(*arguments, **options), path, spark)
+
+    return scoped
+
+
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
