@@ -22,11 +22,14 @@ _SORT_KEY = ["url_key", "micros", "tie", "archive", "offset"]
 _ROWS_PER_READ = 256
 _ROWS_PER_BATCH = 8192
 # Scheme and user, "www" prefix, host, port, path and query.
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
-    """A URL in sort-friendly form: ``https://www.Example.org/a/?y=2&x=1`` is ``org,example)/a?x=1&y=2``.
+    """A URL in sort-friendly form: ``http://www.Example.org/a/?y&x`` is ``org,example)/a?x&y``.
 
     Case, the scheme, the user, a leading ``www``, default ports, a final slash, the order of the
     arguments and the fragment make no difference. Null counts as the empty URL.
@@ -64,14 +67,18 @@ def index_captures(captures: DataFrame) -> DataFrame:
     runs = materialize(runs, "capture-runs")
 
     ranges = max(spark.sparkContext.defaultParallelism, runs.count() // rows_per_task(spark) + 1)
-    schema = StructType([runs.schema["capture"], runs.schema["url_key"], StructField("rank", LongType())])
+    schema = StructType(
+        [runs.schema["capture"], runs.schema["url_key"], StructField("rank", LongType())]
+    )
     merged = runs.repartitionByRange(ranges, *_SORT_KEY).mapInArrow(_merge_range, schema)
     merged = materialize(merged.withColumn("range", F.spark_partition_id()), "capture-index")
 
     ahead = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     offsets = merged.groupBy("range").count().select("range", ahead.alias("ahead"))
     position = (F.col("ahead") + F.col("rank")).alias("position")
-    return merged.join(materialize(offsets, "offsets"), "range").select("capture.*", "url_key", position)
+    return merged.join(materialize(offsets, "offsets"), "range").select(
+        "capture.*", "url_key", position
+    )
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

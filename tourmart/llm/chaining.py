@@ -21,7 +21,9 @@ _STEPS = sorted(
 )
 
 
-def join_overlapping(starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray) -> list[Match]:
+def join_overlapping(
+    starts: np.ndarray, source_starts: np.ndarray, lengths: np.ndarray
+) -> list[Match]:
     """Unite the matches that overlap or touch on the same diagonal."""
     diagonals = starts.astype(np.int64) - source_starts
     order = np.lexsort((starts, diagonals))
@@ -30,7 +32,8 @@ def join_overlapping(starts: np.ndarray, source_starts: np.ndarray, lengths: np.
     highs = np.maximum.accumulate(lows + lengths[order])
     firsts = np.flatnonzero(np.r_[True, lows[1:] > highs[:-1]])
     joined = highs[np.r_[firsts[1:], len(lows)] - 1] - lows[firsts]
-    return sorted(zip(*(part.tolist() for part in (starts[order][firsts], source_starts[order][firsts], joined))))
+    kept = order[firsts]
+    return sorted(zip(starts[kept].tolist(), source_starts[kept].tolist(), joined.tolist()))
 
 
 class _BestBefore:
@@ -67,7 +70,8 @@ def chain(matches: Sequence[Match]) -> Iterator[list[Match]]:
         while ending and matches[ending[-1]][0] + matches[ending[-1]][2] <= start:
             ended = ending.pop()
             at, source_at, words = matches[ended]
-            tree.put(source_at + words, (scores[ended] + GAP_COST * (at + source_at + 2 * words), ended))
+            refund = GAP_COST * (at + source_at + 2 * words)
+            tree.put(source_at + words, (scores[ended] + refund, ended))
         best, before = tree.up_to(source_start)
         gain = best - GAP_COST * (start + source_start)
         scores.append(length + max(gain, 0))
@@ -85,7 +89,11 @@ def chain(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(
-    words: list[int], source: list[int], matches: Sequence[Match], min_words: int, min_identity: float
+    words: list[int],
+    source: list[int],
+    matches: Sequence[Match],
+    min_words: int,
+    min_identity: float,
 ) -> list[Passage]:
     """The passages of at least ``min_words`` words of the text that the chains lead to.
 
@@ -123,16 +131,14 @@ def _complete(words: list[int], source: list[int], links: list[Match]) -> Iterat
 def _extend(
     words: list[int], source: list[int], origin: tuple[int, int], room: tuple[int, int], way: int
 ) -> Iterator[Match]:
-    """Greedily align up to ``room`` words from ``origin`` in one direction; offsets count from it."""
+    """Greedily align up to ``room`` words from ``origin``, one way. Offsets count from there."""
     (at, to), done, source_done = origin, 0, 0
     while True:
         for skip, source_skip in _STEPS:
             offset, source_offset, length = done + skip, source_done + source_skip, 0
             most = min(room[0] - offset, room[1] - source_offset)
-            while (
-                length < most
-                and words[at + way * (offset + length)] == source[to + way * (source_offset + length)]
-            ):
+            here, there = at + way * offset, to + way * source_offset
+            while length < most and words[here + way * length] == source[there + way * length]:
                 length += 1
             if length >= (_RESUME_WORDS if skip or source_skip else 1):
                 yield offset, source_offset, length
@@ -148,7 +154,8 @@ def _cut(matches: Iterator[Match], min_identity: float) -> Iterator[Passage]:
     for at, to, length in matches:
         start, end, source_start, source_end, matched = passage
         longer = max(at - start, to - source_start) + length
-        if max(at - end, to - source_end) <= _MAX_STEP and matched + length >= min_identity * longer:
+        is_close = max(at - end, to - source_end) <= _MAX_STEP
+        if is_close and matched + length >= min_identity * longer:
             passage = start, at + length, source_start, to + length, matched + length
         else:
             yield passage

@@ -26,6 +26,7 @@ BROADCAST_TEXT_BYTES = 8 << 20
 
 # A table of flags for the hashes' leading bits spares most windows the binary search.
 _FLAGS_PER_WINDOW = 16
+_FINDINGS = f"struct<n_words:bigint,spans:{WORD_SPANS},item_ids:array<string>>"
 
 
 def find_contamination(
@@ -48,15 +49,14 @@ def find_contamination(
     """
     name = unused_name(docs, "found")
     found = F.col(name)
-    return _scan(docs, benchmark, name, window, broadcast_bytes).withColumns(
-        {
-            "n_words": found["n_words"],
-            "n_hit": words_in(found["spans"]),
-            "hit_spans": found["spans"],
-            "item_ids": found["item_ids"],
-            "contaminated": _is_contaminated(found, percent),
-        }
-    ).drop(name)
+    findings = {
+        "n_words": found["n_words"],
+        "n_hit": words_in(found["spans"]),
+        "hit_spans": found["spans"],
+        "item_ids": found["item_ids"],
+        "contaminated": _is_contaminated(found, percent),
+    }
+    return _scan(docs, benchmark, name, window, broadcast_bytes).withColumns(findings).drop(name)
 
 
 def decontaminate(
@@ -128,9 +128,6 @@ def _window_set(items: pa.Table, window: int) -> dict:
     }
 
 
-_FINDINGS = f"struct<n_words:bigint,spans:{WORD_SPANS},item_ids:array<string>>"
-
-
 def _add_hits(earlier: Column, broadcast: Broadcast) -> Column:
     def scan(texts: pa.Array, findings: pa.Array) -> list:
         words = Words(texts, AT_PUNCTUATION_FOLDED)

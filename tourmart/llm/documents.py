@@ -64,7 +64,9 @@ def split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = use_all_cores(docs.select("doc_id", whole_text().alias("text")))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = materialize(texts.select("doc_id", digest), "digests")
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n")
+    )
     groups = materialize(groups.where(F.col("n") > 1).drop("n"), "copied-texts")
     copies = lookup_join(digests, groups, "digest").where(F.col("doc_id") != F.col("first_id"))
     copies = materialize(copies.select("doc_id", "first_id"), "copies")

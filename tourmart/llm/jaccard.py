@@ -27,7 +27,7 @@ from tourmart.llm.documents import key_list, one_row_per_id, split_copies
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, growing_windows, scramble
 from tourmart.operators.components import connected_components
 from tourmart.operators.joins import lookup_join
-from tourmart.sources.scratch import materialize
+from tourmart.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -73,7 +73,9 @@ class JaccardJoin:
         Texts go by their lowest id. A group of near copies has links in the square of its size.
         """
         own_group = F.col("doc_id").alias("group")
-        return self._compare(self._prefixes.select("*", F.col("shingle").alias("bucket"), own_group))
+        return self._compare(
+            self._prefixes.select("*", F.col("shingle").alias("bucket"), own_group)
+        )
 
     def classes(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the lowest id its links lead to.
@@ -90,7 +92,9 @@ class JaccardJoin:
         roots = connected_components(self._compare(stars).select("low_id", "high_id"))
 
         rooted = self._prefixes.join(roots, F.col("doc_id") == F.col("node"), "left")
-        rest = rooted.withColumns({"bucket": F.col("shingle"), "group": F.coalesce("root", "doc_id")})
+        rest = rooted.withColumns(
+            {"bucket": F.col("shingle"), "group": F.coalesce("root", "doc_id")}
+        )
         roots = connected_components(roots.union(self._compare(rest).select("low_id", "high_id")))
 
         firsts = (
@@ -99,8 +103,10 @@ class JaccardJoin:
             .select("doc_id", F.col("size").cast("bigint"), F.coalesce("root", "doc_id"))
         )
         firsts = materialize(firsts.toDF("doc_id", "n_shingles", "component_id"), "classes")
-        copies = lookup_join(self.copies, firsts.withColumnRenamed("doc_id", "first_id"), "first_id")
-        component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        copies = lookup_join(
+            self.copies, firsts.withColumnRenamed("doc_id", "first_id"), "first_id"
+        )
+        component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id")
         return firsts.union(copies.select("doc_id", "n_shingles", component))
 
     def _compare(self, members: DataFrame) -> DataFrame:
@@ -143,11 +149,22 @@ class JaccardJoin:
             batched(_overlaps, "int", "low", "high").alias("overlap"),
         )
         similarity = (overlap / (sizes - overlap)).alias("similarity")
-        return measured.where(self._suffices(overlap, sizes)).select("low_id", "high_id", similarity)
+        return measured.where(self._suffices(overlap, sizes)).select(
+            "low_id", "high_id", similarity
+        )
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets with this overlap and this sum of sizes link."""
-        return (100 + self._percent) * overlap.cast("bigint") >= self._percent * sizes.cast("bigint")
+        overlap, sizes = overlap.cast("bigint"), sizes.cast("bigint")
+        return 100 * overlap >= self._percent * (sizes - overlap)
+
+
+@keeps_only_result
+def similarity_classes(
+    docs: DataFrame, percent: int = SIMILAR_PERCENT, width: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The ``classes`` of a ``JaccardJoin``, whose prepared sets are removed afterwards."""
+    return JaccardJoin(docs, percent, width).classes()
 
 
 def drop_near_duplicates(
@@ -157,8 +174,7 @@ def drop_near_duplicates(
 
     Rows without an id are in no class, and stay.
     """
-    classes = JaccardJoin(docs, percent, width).classes()
-    surplus = materialize(classes.where("doc_id != component_id").select("doc_id"), "surplus")
+    surplus = similarity_classes(docs, percent, width).where("doc_id != component_id")
     kept = one_row_per_id(docs).join(key_list(surplus, "doc_id"), "doc_id", "left_anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tourmart.llm.capture_index import index_captures
 from tourmart.llm.columns import word_count
 from tourmart.llm.decontamination import find_contamination
-from tourmart.llm.jaccard import JaccardJoin
+from tourmart.llm.jaccard import similarity_classes
 from tourmart.llm.language import fit_languages, identify_languages
 from tourmart.llm.line_templates import drop_recurring_lines
 from tourmart.llm.mixing import mix_sources, source_targets
@@ -30,14 +30,14 @@ def archive_pages(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Archive all pages as WARC files, read those back, and list the captures in index order."""
     path = output_dir or scratch_path(spark, "archives")
     write_warc(read_corpus_table(spark, tables_dir, "pages"), path)
-    return index_captures(read_warc(spark, path, payloads=False)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"
-    )
+    index = index_captures(read_warc(spark, path, payloads=False))
+    record = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return index.select(*record, "url_key", "position")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each document its number of shingles, and the lowest id among its near duplicates."""
-    return JaccardJoin(read_corpus_table(spark, tables_dir, "documents")).classes()
+    return similarity_classes(read_corpus_table(spark, tables_dir, "documents"))
 
 
 def strip_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         sized.join(taken, "row", "left")
         .join(by_source, F.col("source").eqNullSafe(F.col("own")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
+        .fillna(0, ["taken"])
     )
 
 

@@ -43,7 +43,9 @@ def _rules(value: Column, kind: Column, schema: Mapping) -> Iterator[Column]:
     if "pattern" in schema:
         yield (kind != "string") | text.rlike(schema["pattern"])
     if "items" in schema:
-        yield (kind != "array") | F.forall(as_array(value), lambda item: conforms(item, schema["items"]))
+        yield (kind != "array") | F.forall(
+            as_array(value), lambda item: conforms(item, schema["items"])
+        )
 
     measures = {"number": number, "string": F.length(text), "array": F.size(as_array(value))}
     for limited, keywords in _LIMITS.items():
@@ -52,7 +54,9 @@ def _rules(value: Column, kind: Column, schema: Mapping) -> Iterator[Column]:
                 yield (kind != limited) | holds(measures[limited], schema[keyword])
 
     if schema.keys() & {"properties", "required", "additionalProperties"}:
-        yield (kind != "object") | let(as_object(value), lambda fields: _fields_conform(fields, schema))
+        yield (kind != "object") | let(
+            as_object(value), lambda fields: _fields_conform(fields, schema)
+        )
 
 
 def _fields_conform(fields: Column, schema: Mapping) -> Column:

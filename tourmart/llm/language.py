@@ -161,7 +161,9 @@ def _best_language(fitted: LanguageModels) -> Column:
         if not models:
             return [(UNDETERMINED, 0.0, None, False)] * len(texts)
         grams = Grams.of(texts, fitted.order, fitted.in_word.value)
-        bits = np.array([grams.mean_per_text(surprisal(m, grams.distinct)) for m in models.values()])
+        bits = np.array(
+            [grams.mean_per_text(surprisal(m, grams.distinct)) for m in models.values()]
+        )
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         # Neighbouring characters are far from independent, so evidence grows as the length's root.
         odds = np.exp2((least - bits) * np.sqrt(grams.lengths))

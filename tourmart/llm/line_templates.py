@@ -19,7 +19,7 @@ from tourmart.llm.documents import attach, key_list, row_keys
 from tourmart.llm.words import AT_SPACES, GOLDEN, Words, scramble
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.sizing import use_all_cores
-from tourmart.sources.scratch import materialize
+from tourmart.sources.scratch import keeps_only_result, materialize
 
 MIN_DOCUMENTS = 10
 DEPTH = 2
@@ -28,6 +28,7 @@ SIMILARITY = 0.7
 _VARIABLE = np.uint64(0)
 
 
+@keeps_only_result
 def recurring_lines(
     docs: DataFrame,
     min_documents: int = MIN_DOCUMENTS,
@@ -114,7 +115,7 @@ def _generalise(shapes: DataFrame, min_documents: int, similarity: float) -> Dat
 
 
 def _parse(depth: int, with_tokens: bool = False) -> Column:
-    """A text's lines that have tokens, with hashes of their ``leaf`` and of all tokens, ``shape``."""
+    """A text's lines that are not blank, with hashes of their ``leaf`` and masked ``shape``."""
 
     def parse(texts: pa.Array) -> pa.Array:
         split = pc.split_pattern(texts, "\n")

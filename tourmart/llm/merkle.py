@@ -114,7 +114,9 @@ def locate_edits(
 
 def _comparison(own: Node, other: Node) -> tuple[str, float, list[Edit]]:
     edits = list(locate_edits([own], [other]))
-    changed = sum(end - start + other_end - other_start for start, end, other_start, other_end in edits)
+    changed = sum(
+        end - start + other_end - other_start for start, end, other_start, other_end in edits
+    )
     return other[0].hex(), 1 - changed / max(own[1] + other[1], 1), edits
 
 
@@ -136,7 +138,9 @@ def _matches(own: Sequence[Node], other: Sequence[Node]) -> list[tuple[int, int]
     places = defaultdict(list)
     for place in reversed(range(len(other))):
         places[other[place][0]].append(place)
-    pairs = [(place, places[node[0]].pop()) for place, node in enumerate(own) if places.get(node[0])]
+    pairs = [
+        (place, places[node[0]].pop()) for place, node in enumerate(own) if places.get(node[0])
+    ]
 
     ends, chains = [], [None]
     for pair in pairs:

@@ -73,9 +73,10 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat or leave out rows to meet ``source_targets``; add ``epoch``, ``shard``, ``position``.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``. The documents of a source are all taken equally
-    often, give or take once, and miss its target by less than one document. Shards have at most
-    ``shard_blocks`` blocks of about ``block_documents`` rows; ``position`` counts from 1 in each.
+    ``docs`` has ``doc_id``, ``source`` and ``size``. The documents of a source are all taken
+    equally often, give or take once, and miss its target by less than one document. Shards have at
+    most ``shard_blocks`` blocks of about ``block_documents`` rows; ``position`` counts from 1 in
+    each.
 
     Documents are never cut. Null ids and sources are values like any other. Rows that agree in
     source, id and size are taken or left together.
@@ -144,7 +145,8 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
     for level in ("stretch", "block"):
         inside = sizes.join(F.broadcast(found), keys)
         keys = [*keys, level]
-        before = F.sum("size").over(Window.partitionBy("source_number").orderBy(level)) - F.col("size")
+        so_far = F.sum("size").over(Window.partitionBy("source_number").orderBy(level))
+        before = so_far - F.col("size")
         found = (
             inside.groupBy(*keys, "rest")
             .agg(F.sum("size").alias("size"))
@@ -164,7 +166,9 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
         return F.when(fits, packed).otherwise(state)
 
     block = ["source_number", "block", "rest"]
-    members = sizes.join(F.broadcast(found), keys).groupBy(*block, "key").agg(F.sum("size").alias("size"))
+    members = sizes.join(F.broadcast(found), keys).groupBy(*block, "key").agg(
+        F.sum("size").alias("size")
+    )
     largest_first = F.sort_array(F.collect_list(F.struct("size", "key")), asc=False)
     nothing = F.struct("rest", F.array().cast("array<bigint>").alias("chosen"))
     return members.groupBy(*block).agg(largest_first.alias("members")).select(
@@ -183,5 +187,11 @@ def _draws(plans: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     return (
         slots.withColumn("draw", F.pmod(shifted, F.col("quota")).cast("bigint"))
         .withColumns({"epoch": F.expr("int(draw div blocks)"), "block": F.expr("draw % blocks")})
-        .select("source_number", "block", "epoch", "shard", F.when(is_last, F.col("chosen")).alias("only"))
+        .select(
+            "source_number",
+            "block",
+            "epoch",
+            "shard",
+            F.when(is_last, F.col("chosen")).alias("only"),
+        )
     )

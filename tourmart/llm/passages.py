@@ -15,6 +15,7 @@ source. Words are compared by hashes.
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tourmart.llm.documents import attach, key_list, one_row_per_id, row_keys, s
 from tourmart.llm.spans import WORD_SPANS, merge_ranges, replace_spans, words_in
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, scramble, window_hashes
 from tourmart.operators.joins import lookup_join
-from tourmart.sources.scratch import materialize
+from tourmart.sources.scratch import keeps_only_result, materialize
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
@@ -33,9 +34,9 @@ MIN_IDENTITY = 0.8
 _SEED_WORDS = 8
 _MAX_SEED_SPACING = 12
 _SEEDS = "array<struct<seed:bigint,at:int>>"
-_PASSAGES = (
-    "array<struct<first_word:int,end_word:int,source_first_word:int,source_end_word:int,matched:int>>"
-)
+_PASSAGES = """
+    array<struct<first_word:int,end_word:int,source_first_word:int,source_end_word:int,matched:int>>
+"""
 
 
 def repeated_passages(
@@ -64,7 +65,9 @@ def drop_repeated_passages(
     """
     unique = one_row_per_id(docs.select("doc_id", "text"))
     found = F.collect_list(F.struct("first_word", "end_word", "source_id")).alias("note")
-    found = materialize(_passages(unique, min_words, min_identity).groupBy("doc_id").agg(found), "found")
+    found = materialize(
+        _passages(unique, min_words, min_identity).groupBy("doc_id").agg(found), "found"
+    )
     notes = materialize(unique.select("doc_id", *row_keys()).join(found, "doc_id"), "cuts")
 
     name = unused_name(docs, "repeats")
@@ -84,6 +87,7 @@ def drop_repeated_passages(
     )
 
 
+@keeps_only_result
 def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     if min_words < 2 * _SEED_WORDS:
         raise ValueError(f"min_words must be at least {2 * _SEED_WORDS}")
@@ -103,13 +107,19 @@ def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame
     matched = materialize(_matches_per_pair(materialize(seeds, "seeds")), "matches")
     sources = suspects.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
     sources = sources.join(key_list(matched, "source_id"), "source_id", "left_semi")
-    own = suspects.select("doc_id", "words").join(key_list(matched, "doc_id"), "doc_id", "left_semi")
+    own = suspects.select("doc_id", "words").join(
+        key_list(matched, "doc_id"), "doc_id", "left_semi"
+    )
     pairs = lookup_join(matched.join(own, "doc_id"), sources, "source_id", skewed_like=matched)
     aligned = pairs.select("doc_id", "source_id", F.inline(_aligned(min_words, min_identity)))
 
     originals = texts.join(key_list(copies, "first_id", "doc_id"), "doc_id", "left_semi")
-    originals = originals.select(F.col("doc_id").alias("first_id"), word_count().cast("int").alias("n"))
-    whole = lookup_join(copies, materialize(originals, "copied").where(F.col("n") >= min_words), "first_id")
+    originals = originals.select(
+        F.col("doc_id").alias("first_id"), word_count().cast("int").alias("n")
+    )
+    whole = lookup_join(
+        copies, materialize(originals, "copied").where(F.col("n") >= min_words), "first_id"
+    )
     return aligned.union(whole.select("doc_id", "first_id", F.lit(0), "n", F.lit(0), "n", "n"))
 
 
@@ -141,7 +151,10 @@ def _matches_per_pair(seeds: DataFrame) -> DataFrame:
         lookup_join(seeds, firsts, "seed")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("at", "source_at", "length")).alias("matches"), extent.alias("extent"))
+        .agg(
+            F.collect_list(F.struct("at", "source_at", "length")).alias("matches"),
+            extent.alias("extent"),
+        )
         .where(F.col("extent") >= 2 * _SEED_WORDS)
         .drop("extent")
     )
@@ -155,7 +168,7 @@ def _winnowed(spacing: int) -> Column:
         kmers = np.append(window_hashes(words.hashes, _SEED_WORDS), np.zeros(spacing, np.int64))
         runs = np.flatnonzero(words.remaining >= _SEED_WORDS + spacing - 1)
         is_seed = np.zeros(len(kmers), bool)
-        is_seed[runs + np.lib.stride_tricks.sliding_window_view(kmers, spacing)[runs].argmin(axis=1)] = True
+        is_seed[runs + sliding_window_view(kmers, spacing)[runs].argmin(axis=1)] = True
         chosen = np.flatnonzero(is_seed)
         seeds = records(seed=kmers[chosen], at=words.positions[chosen])
         return lists_by_owner(seeds, words.owners[chosen], len(texts))

@@ -11,7 +11,7 @@ Values leave their task only as hashes, and every step over the graph is a join
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.llm.batches import batched
@@ -74,7 +74,9 @@ def find_personal_data(
         .agg(spans.cast(_SPANS).alias("note"))
     )
     marked = attach(docs, materialize(notes, "spans"), "spans")
-    return PersonalData(marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))), patterns)
+    return PersonalData(
+        marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))), patterns
+    )
 
 
 def redact(marked: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def redact(marked: DataFrame) -> DataFrame:
         whole_text(F.when(has_spans, F.col("text"))),
         "spans",
     )
-    return marked.withColumn("text", F.when(has_spans, rewritten).otherwise(F.col("text"))).drop("spans")
+    text = F.when(has_spans, rewritten).otherwise(F.col("text"))
+    return marked.withColumn("text", text).drop("spans")
 
 
 def _mentions(texts: pa.Array) -> list[list[tuple]]:
@@ -127,9 +130,12 @@ def _bootstrap(edges: DataFrame, min_confidence: float, min_support: int, turns:
 
     patterns, known = confident(edges.withColumn("trust", F.lit(None).cast("double"))), 0
     for _ in range(turns - 1):
-        if known == (known := patterns.count()):
+        earlier, known = known, patterns.count()
+        if known == earlier:
             break
         filled = lookup_join(edges.where(~F.col("is_seed")), patterns, "pattern")
-        values = materialize(filled.groupBy("value").agg(F.max("confidence").alias("trust")), "trust")
+        values = materialize(
+            filled.groupBy("value").agg(F.max("confidence").alias("trust")), "trust"
+        )
         patterns = confident(lookup_join(edges, values, "value", "left"))
     return patterns

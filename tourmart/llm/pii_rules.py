@@ -32,7 +32,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     and no part of it is tried again. Spans of different kinds may overlap.
     """
     spans = [("email", *span) for span in _emails(text)]
-    for kind, pattern, holds in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    numeric = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    for kind, pattern, holds in numeric:
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if holds(match[0])]
     return sorted(spans, key=lambda span: span[1])
 
@@ -57,7 +58,11 @@ def patterns_around(text: str, start: int, end: int) -> list[str]:
     after = _context(text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0])
     sides = [(before[-1:], []), (before[-2:], []), (before[-1:], after[:1]), ([], after[:2])]
     return sorted(
-        {" ".join([*left, "_", *right]) for left, right in sides if any(map(str.isalpha, left + right))}
+        {
+            " ".join([*left, "_", *right])
+            for left, right in sides
+            if any(map(str.isalpha, left + right))
+        }
     )
 
 

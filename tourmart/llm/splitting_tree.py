@@ -1,5 +1,7 @@
 """Dealing exact quotas to shards by a tree of multivariate hypergeometric draws, in Spark SQL."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +81,13 @@ def _left_quotas(seed: int) -> Column:
 
     total = F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, run: n + run["quota"])
     half = F.call_function("div", total.cast("decimal(19)") * _left_shards(), F.col("shards"))
-    urn = F.struct(
-        total.alias("population"), half.alias("draws"), F.array().cast("array<bigint>").alias("taken")
-    )
+    nothing = F.array().cast("array<bigint>")
+    urn = F.struct(total.alias("population"), half.alias("draws"), nothing.alias("taken"))
     return F.aggregate("runs", urn, draw)["taken"]
 
 
 def _children() -> Column:
-    def child(shard: Column, shards: Column, part) -> Column:
+    def child(shard: Column, shards: Column, part: Callable[[Column, Column], Column]) -> Column:
         runs = F.filter(F.zip_with("runs", "left", part), lambda run: run["quota"] > 0)
         return F.struct(shard.alias("shard"), shards.alias("shards"), runs.alias("runs"))
 

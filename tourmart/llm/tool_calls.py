@@ -32,11 +32,12 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     as ``TOOL_CALLS``, and ``tool_call_id``, by which a message of role ``tool`` answers a call of
     its conversation. ``tools`` gives the JSON Schema of each tool's arguments.
 
-    The result has ``conv_id``, ``position`` (from 1), ``turn``, ``role``, ``json`` and ``problems``.
-    The JSON has sorted keys, no spaces and no null fields outside the arguments. Arguments are
-    embedded as values, or as a string if they are no JSON. No message is dropped for a problem:
+    The result has ``conv_id``, ``position`` (from 1), ``turn``, ``role``, ``json`` and
+    ``problems``. The JSON has sorted keys, no spaces and no null fields outside the arguments.
+    Arguments are embedded as values, or as a string if they are no JSON. No message is dropped for
+    a problem:
 
-    - ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments``: a call does not fit ``tools``.
+    - ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments``: a call fits no tool.
     - ``cyclic_calls``: calls of one message need each other. They go last, in the order given.
     - ``unresolved_reference``: a call needs one that neither this nor an earlier message makes.
     - ``reused_call_id``: several calls have one id. Results go with the first.
@@ -82,7 +83,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         .where(F.col("origin").isNull() | (F.col("origin.slot") > F.col("slot")))
         .select("slot", F.lit("unresolved_reference"))
     )
-    linking = of_calls.union(of_references).groupBy("slot").agg(F.collect_set("problem").alias("linking"))
+    linking = of_calls.union(of_references).groupBy("slot").agg(
+        F.collect_set("problem").alias("linking")
+    )
 
     placed_answers = with_call(answers).withColumn(
         "problems", F.concat("problems", _problems(orphan_result=F.col("origin").isNull()))
@@ -102,9 +105,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         )
     )
     order = [F.col("anchor"), F.col("step"), F.col("slot")]
-    return with_place(materialize(linked, "linked"), ["conversation"], order).select(
-        "conversation.conv_id", F.col("place").alias("position"), "slot.turn", "role", "json", "problems"
-    )
+    placed = with_place(materialize(linked, "linked"), ["conversation"], order)
+    position = F.col("place").alias("position")
+    return placed.select("conversation.conv_id", position, "slot.turn", "role", "json", "problems")
 
 
 def transcripts(linked: DataFrame, part_messages: int = 512) -> DataFrame:
@@ -145,13 +148,17 @@ def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     def written(call: Column) -> Column:
         arguments = F.coalesce(call["value"], call["text"].cast("variant"))
-        return F.struct(arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name"))
+        return F.struct(
+            arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
+        )
 
     def fault(call: Column) -> Column:
         found = F.when(~F.coalesce(call["name"].isin(list(tools)), F.lit(False)), "unknown_tool")
         found = found.when(call["value"].isNull(), "malformed_arguments")
         for name, schema in tools.items():
-            found = found.when((call["name"] == name) & ~conforms(call["value"], schema), "invalid_arguments")
+            found = found.when(
+                (call["name"] == name) & ~conforms(call["value"], schema), "invalid_arguments"
+            )
         return found
 
     digest = F.unhex(F.md5(F.to_json(F.struct(*rows.columns))))

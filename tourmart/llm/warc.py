@@ -57,7 +57,8 @@ def write_warc(
     Of the records with equal payloads of at least ``revisit_bytes``, the one with the largest id is
     a response and the others revisit it. Null ids rank lowest, and rows that tie for the largest id
     are all responses. A null html is an empty payload, a null url ``about:blank``, and a missing
-    time the start of 1970. Readers hold one file in memory, so choose ``records_per_file`` for that.
+    time the start of 1970. Readers hold one file in memory, so choose ``records_per_file`` for
+    that.
     """
     seconds = F.lit(None) if captured_at is None else F.unix_seconds(captured_at)
     capture = F.struct(
@@ -70,7 +71,9 @@ def write_warc(
 
     keys = row_keys("capture.page_id", "payload")
     large = captures.where(F.octet_length("payload") >= revisit_bytes)
-    digests = materialize(large.select(*keys, "capture", F.sha1("payload").alias("sha1")), "payloads")
+    digests = materialize(
+        large.select(*keys, "capture", F.sha1("payload").alias("sha1")), "payloads"
+    )
     latest = digests.groupBy("sha1", "text_key").agg(
         F.max("capture").alias("note"), F.count("*").alias("n")
     )
