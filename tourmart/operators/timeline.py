@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourmart.functions.search import count_at_or_below, integer_array
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.sizing import has_small_input, rows_per_task
 from tourmart.sources.scratch import materialize
@@ -21,6 +22,9 @@ Aggregate = Callable[[Column | str], Column]
 # Positions before and after every real one. They leave room for the +1 and -1 of a range frame.
 START, END = -(2**63 - 2), 2**63 - 2
 
+# Beyond this many slices, the stretches between quantiles are cut evenly.
+_MAX_QUANTILES = 2_000
+
 # How to combine two partial results of each supported aggregate, either of which may be null.
 _COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
@@ -63,34 +67,49 @@ def after(aggregate: Aggregate, value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """A log's ``seq`` axis, cut every ``slice_width`` positions; uncut if one task can take it."""
+    """A log's ``seq`` axis, cut at ``cuts`` and into ``pieces`` between each two of them.
+
+    It has no cuts if one task can take the log.
+    """
 
-    slice_width: int | None
+    cuts: Sequence[int] | None
+    pieces: int = 1
 
     @classmethod
     def of(cls, log: DataFrame) -> "Timeline":
         """Measure a log and cut it so that neither the slices nor their number grow large.
 
-        The density is taken between the quartiles, which a stray ``seq`` cannot distort.
+        The cuts are quantiles, so a burst gets as many slices as its rows need.
         """
         if has_small_input(log):
             return cls(None)
-        middle_half = F.percentile_approx("seq", [0.25, 0.75], 100)
-        rows, quartiles = log.agg(F.count("*"), middle_half).first()
-        slice_rows = max(rows_per_task(log.sparkSession), math.isqrt(rows))
-        if rows <= slice_rows:
+        rows = log.count()
+        slices = math.ceil(rows / max(rows_per_task(log.sparkSession), math.isqrt(rows)))
+        if slices <= 1:
             return cls(None)
-        return cls(max(1, min(END, 2 * (quartiles[1] - quartiles[0]) * slice_rows // rows)))
+        steps = min(slices, _MAX_QUANTILES)
+        shares = F.from_json(F.lit(str([n / steps for n in range(steps + 1)])), "array<double>")
+        cuts = log.agg(F.percentile_approx("seq", shares)).first()[0]
+        return cls(sorted(set(cuts)), math.ceil(slices / steps))
+
+    def slice_of(self, position: Column) -> Column:
+        """The number of a position's slice, which never falls as positions rise."""
+        passed = count_at_or_below(self.cuts, position)
+        if self.pieces == 1:
+            return passed
+        low, high = (F.get(integer_array(self.cuts), passed - n).cast("double") for n in (1, 0))
+        piece = F.floor(self.pieces * F.try_divide(position - low, high - low))
+        return passed * self.pieces + F.coalesce(piece, F.lit(0))
 
     def scan(
         self, rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Running], at: str = "seq"
     ) -> DataFrame:
         """Add each of ``totals`` as a column, computed among the rows of the same non-null key."""
-        if self.slice_width is None:
+        if self.cuts is None:
             return rows.withColumns({name: total.over(keys, at) for name, total in totals.items()})
 
         rows = materialize(rows, "scan-input")
-        sliced = rows.withColumn("_slice", F.expr(f"`{at}` div {self.slice_width}"))
+        sliced = rows.withColumn("_slice", self.slice_of(F.col(at)))
         cell = [*keys, "_slice"]
         other_slices = (
             sliced.groupBy(*cell)
@@ -134,7 +153,7 @@ class Timeline:
             both = asking.withColumn("_asks", F.lit(True)).unionByName(values, True)
             return self.scan(both, keys, renamed, at).where("_asks").drop("_asks")
 
-        if self.slice_width is None:
+        if self.cuts is None:
             return answer(probes)
         # Slicing cannot part probes that share a position, so each position asks only once.
         probes = materialize(probes, "probes")
