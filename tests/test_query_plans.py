@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import settings
 from tourmart.catalog import all_jobs
@@ -40,9 +41,33 @@ def test_rankings_need_no_global_sort(plan_of, name):
     assert "TakeOrderedAndProject" in plan_of(name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each frame that gets written, in order."""
+    writer, plans = DataFrame.write.fget, []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    return plans
+
+
 @pytest.mark.parametrize("name", ["top_services_per_country", "services_booked_together"])
-def test_group_limits_apply_before_the_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+def test_group_limits_apply_before_the_shuffle(plan_of, written_plans, name):
+    plans = [plan_of(name), *written_plans[-1:]]
+    assert re.search(r"WindowGroupLimit .* Partial", "".join(plans))
+
+
+def test_a_mixed_key_merge_shuffles_whole_rows_twice_and_writes_them_once(
+    spark, small_tables, written_plans
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        all_jobs()["mixed_key_upsert"](spark, small_tables)
+    whole_rows = "struct<id:bigint,_idServicio:bigint,_idTurista:bigint,estado:string>"
+    (plan,) = [plan for plan in written_plans if whole_rows in plan]
+    assert plan.count(whole_rows) == 1 and plan.partition(whole_rows)[0].count("Exchange") == 2
 
 
 @pytest.mark.parametrize("name", ["bookings_with_service", "provider_bookings_by_gender"])

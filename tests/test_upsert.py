@@ -68,6 +68,8 @@ def only(monkeypatch):
     def keep(method):
         for other in {ranked, cyclic} - {method}:
             monkeypatch.delattr(other, "merge")
+        if method is ranked:
+            monkeypatch.setattr(cyclic, "fits_one_task", lambda *_: False)
 
     return keep
 
@@ -107,32 +109,65 @@ def test_keys_that_rewrite_one_another_in_a_large_log(spark, as_if_large, only):
     check(spark, *random_worlds(5, CYCLIC_THREE, 100, 4))
 
 
-def test_merging_an_opening_part_first_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(cyclic, "_MAX_REWRITES_PER_CHANGE", 0)
+@pytest.fixture
+def replays(monkeypatch):
+    """For each pass that replays changes, the number of entries that its fullest task gets."""
+    replay, fullest = cyclic._replay, []
+
+    def counting(rows, entries, task, log):
+        fullest.append(entries.groupBy(task.alias("task")).count().agg({"count": "max"}).first()[0])
+        return replay(rows, entries, task, log)
+
+    monkeypatch.setattr(cyclic, "_replay", counting)
+    return fullest
+
+
+def chain(length, first=1000):
+    """Two senders, each of which finds the one row by the value that the other has just set."""
+    return [
+        {"seq": 3 * n, "key_name": "ab"[n % 2], "a": first + (n + 1) // 2, "b": first + n // 2 + 1}
+        for n in range(length)
+    ]
+
+
+def test_a_long_chain_is_replayed_in_one_pass(spark, either_size, replays):
+    check(spark, [{"a": 1000}], chain(2000))
+    assert replays == [2001]
+
+
+def test_a_component_too_large_for_a_task_is_cut_in_time(spark, monkeypatch, replays):
+    monkeypatch.setattr(cyclic, "_LEAST_TASK_ENTRIES", 2)
+    rows, changes = random_worlds(9, CYCLIC_THREE, 30, 10)
+    changes = sorted(changes + chain(150), key=lambda change: change["seq"])
     with settings(spark, {ROWS_PER_TASK_SETTING: 100}):
-        check(spark, *random_worlds(9, CYCLIC_THREE, 300, 10))
+        check(spark, [*rows, {"a": 1000}], changes)
+    assert len(replays) <= 4 and max(replays) <= 100
+
+
+def test_a_crowded_key_is_not_traced_row_by_row(spark):
+    rng, size = random.Random(8), 40_000
+    rows = frame(spark, TABLE, [{"a": 0, "b": n, "size": n} for n in range(size)])
+    changes, value = [], -1
+    for n in range(size):
+        value = rng.randrange(size)
+        changes += [(2 * n, "a", 0, value), (2 * n + 1, "b", 0, value, None, str(n))]
+    merged = MIXED_KEYS(rows, frame(spark, f"seq bigint, key_name string, {TABLE}", changes))
+    assert_same_rows(merged.table, [(0, value, None, str(size - 1), n) for n in range(size)])
 
 
-def test_a_crowded_key_is_not_traced_row_by_row(spark, monkeypatch):
+def test_a_crowded_key_that_rows_leave_and_join(spark):
     rng, size = random.Random(8), 2000
     rows = [{"a": 0, "b": n, "size": n} for n in range(size)]
     changes = []
     for n in range(size):
         changes.append({"seq": 2 * n, "key_name": "a", "a": 0, "b": rng.randrange(10 * size)})
         changes.append({"seq": 2 * n + 1, "key_name": "b", "a": n % 7, "b": n, "note": str(n)})
-
-    same_rows, stays = cyclic._same_rows, []
-
-    def counting(old, new):
-        stays.append(new.count())
-        return same_rows(old, new)
-
-    monkeypatch.setattr(cyclic, "_same_rows", counting)
     check(spark, rows, changes)
-    assert max(stays) < size * size / 10
 
 
-def test_key_columns_of_different_types(spark):
+@pytest.mark.parametrize("method", [ranked, cyclic], ids=["ranked", "replayed"])
+def test_key_columns_of_different_types(spark, only, method):
+    only(method)
     rows, changes = random_worlds(6, RANKED_THREE, 100, 15)
     for record in {id(record): record for record in rows + changes}.values():
         if "b" in record:

@@ -1,8 +1,8 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators import sizing
@@ -12,6 +12,8 @@ from tourmart.sources.scratch import materialize
 # less than 1/_MAX_HOT_KEYS of the rows and is joined like any other.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
+# So many wanted keys are listed in a scan's filter; of more, it gets only the range.
+_MAX_LISTED_KEYS = 200
 
 
 def lookup_join(
@@ -55,6 +57,21 @@ def lookup_join(
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is in a stored, usually much smaller one."""
+    near = table.where(scan_filter(wanted, key))
+    return lookup_join(near, wanted.select(key).distinct(), key, "left_semi").select(*table.columns)
+
+
+def scan_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition that all wanted keys meet, and by which file statistics or indexes skip rows."""
+    keys = wanted.select(key).dropna()
+    listed = keys.take(_MAX_LISTED_KEYS + 1)
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return F.col(key).isin([row[0] for row in set(listed)])
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys, null included, that need several tasks, and how many. The sample only picks salts."""
     task_rows = sizing.rows_per_task(rows.sparkSession)

@@ -1,148 +1,124 @@
-"""Merging a log in which key columns rewrite one another, by refining a guess at the stays.
+"""Merging a log in which key columns rewrite one another, by replaying its independent pieces.
 
-The first guess is that every row keeps its keys. Each pass works out which changes would reach a
-track or insert a row under the guess, and takes the resulting stays as the next guess. A change
-depends only on earlier ones, so each pass puts at least the earliest mistake right, and a guess
-that reproduces itself is the one-by-one result.
+Key values are connected if one track or one change has them both. Changes in different components
+cannot affect each other, so each component is replayed in ``seq`` order by one task, in one pass,
+however long its chains of changes are. Finding the components takes logarithmically many passes.
 
-The number of passes is the length of the longest chain in which one change makes a row reachable
-for the next. It does not depend on how often the key column switches. The work of a pass is the
-number of times that a key of a track is rewritten.
+A component that is too large for a task is cut in time. Each part names fewer values, and so falls
+into smaller components; the parts are merged one after another.
 """
 
-from collections.abc import Callable
+import math
+from itertools import pairwise
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourmart.operators.components import connected_components
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.reshape import explode_range
+from tourmart.operators.reshape import union_all
 from tourmart.operators.sizing import rows_per_task
-from tourmart.operators.timeline import END, after, up_to
+from tourmart.operators.upsert import replay
 from tourmart.operators.upsert.reach import split_by_reach
 from tourmart.operators.upsert.single_key import Upserted
-from tourmart.operators.upsert.stays import KEY, KeyedLog
+from tourmart.operators.upsert.stays import KeyedLog
 from tourmart.sources.scratch import materialize
 
-# Tracing is too costly beyond this many rewrites per change, and then this share goes first.
-_MAX_REWRITES_PER_CHANGE = 20
-_OPENING_SHARE = 1 / 16
+# Replaying so many entries takes less time than starting another pass.
+_LEAST_TASK_ENTRIES = 10_000
+# Rows that a part cannot reach are still rewritten after it, so long cuts are made in stages.
+_MAX_PARTS = 8
 
+# Tasks carry the replay's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(replay)
 
-def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
-    """Merge any keyed log into rows that have a ``track``."""
-    cut = _opening_part(rows, log)
-    if cut is None:
-        return _refine(rows, log)
-    first = _merge_part(rows.drop("track"), log.part(F.col("seq") <= cut), merge)
-    merged = materialize(first.table, "merged-rows")
-    second = _merge_part(merged, log.part(F.col("seq") > cut), _refine)
-    return Upserted(second.table, first.inserts.unionByName(second.inserts))
-
-
-def _merge_part(
-    table: DataFrame, log: KeyedLog, trace: Callable[[DataFrame, KeyedLog], Upserted]
-) -> Upserted:
-    reachable, untouched = split_by_reach(table, log.changes, log.keys)
-    traced = trace(log.with_tracks(reachable), log)
-    return Upserted(untouched.unionByName(traced.table), traced.inserts)
-
-
-def _refine(rows: DataFrame, log: KeyedLog) -> Upserted:
-    stored = rows.select("track").distinct()
-    number = {"number": up_to(F.sum, F.lit(1))}
-    moves = materialize(log.timeline.scan(_moves(log), KEY, number), "moves")
-    inserted = stored.limit(0)
-    stays = materialize(_births(stored, log).withColumn("until", F.lit(END)), "stays")
-    while True:
-        inserted = materialize(_revise_inserts(inserted, stays, log), "inserts")
-        tracks = stored.unionByName(inserted)
-        living = lookup_join(stays, tracks, "track", "left_semi")
-        arrivals = _births(tracks, log).unionByName(_rewrites(living, moves, log))
-        guess, stays = stays, materialize(_stays(arrivals, log), "stays")
-        if _same_rows(guess, stays):
-            break
-    stamps = log.supplied_during(stays, log.changes, "track")
-    return Upserted(
-        log.apply(rows.unionByName(inserted, allowMissingColumns=True), [stamps], "track"),
-        inserted.select(F.col("track.born").alias("seq")),
-    )
-
-
-def _opening_part(rows: DataFrame, log: KeyedLog) -> int | None:
-    """The last ``seq`` of a part of the log to merge on its own first; none if there is no need.
-
-    A key that many different tracks hold and many changes move would cost their product. Its
-    first few moves give those rows the same keys, after which they are traced as one.
-    """
-    tracks = _births(rows.select("track").distinct(), log).groupBy(*KEY).count()
-    moves = _moves(log).groupBy(*KEY).agg(F.count("*").alias("moves"))
-    product = F.col("count").cast("double") * F.col("moves")
-    rewrites = tracks.join(moves, KEY).where("moves > 1").agg(F.sum(product)).first()[0] or 0
-    if rewrites <= rows_per_task(rows.sparkSession):
-        return None
-    changes, cut, last = log.changes.agg(
-        F.count("*"), F.percentile_approx("seq", _OPENING_SHARE), F.max("seq")
-    ).first()
-    return cut if rewrites > _MAX_REWRITES_PER_CHANGE * changes and cut < last else None
-
-
-def _keys_in(values: Column, log: KeyedLog) -> Column:
-    """The non-null key columns of a struct, as an array of ``key_name`` and ``key_value``."""
-    keys = F.array(*(F.struct(*log.as_key(key, values[key])) for key in log.keys))
-    return F.filter(keys, lambda key: key["key_value"].isNotNull())
-
-
-def _births(tracks: DataFrame, log: KeyedLog) -> DataFrame:
-    track = F.col("track")
-    return tracks.select("track", F.inline(_keys_in(track, log)), track["born"].alias("since"))
 
+def fits_one_task(rows: DataFrame, log: KeyedLog) -> bool:
+    """Whether there are so few rows and changes that looking for components would not pay."""
+    return rows.count() + log.changes.count() <= rows_per_task(rows.sparkSession)
 
-def _moves(log: KeyedLog) -> DataFrame:
-    """The changes that rewrite other key columns."""
-    supplied = _keys_in(F.struct(*log.keys), log)
-    rewrites = F.filter(supplied, lambda key: key["key_name"] != F.col("key_name"))
-    moves = log.changes.select(*KEY, "seq", rewrites.alias("rewrites"))
-    return moves.where(F.size("rewrites") > 0)
 
-
-def _rewrites(stays: DataFrame, moves: DataFrame, log: KeyedLog) -> DataFrame:
-    """The key values that moves give to tracks during their stays.
-
-    A stay looks up the range of move numbers that it covers, so it meets no other moves.
-    """
-    for name, at in (("missed", "since"), ("reached", "until")):
-        stays = log.timeline.as_of(stays, moves, KEY, {name: up_to(F.max, "number")}, at)
-    first = F.coalesce("missed", F.lit(0)) + 1
-    hits = explode_range(stays, "number", first, F.col("reached"))
-    return lookup_join(hits, moves, [*KEY, "number"]).select(
-        "track", F.inline("rewrites"), F.col("seq").alias("since")
+def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
+    """Merge any keyed log into stored rows that have a ``track``."""
+    spark = rows.sparkSession
+    entries = union_all([rows.select("track").distinct(), log.changes.drop("key_value")])
+    if fits_one_task(rows, log):
+        return _replay(rows, entries, F.lit(0), log)
+
+    entries = materialize(_with_components(entries, log), "entries")
+    limit = max(rows_per_task(spark), _LEAST_TASK_ENTRIES)
+    sizes = entries.groupBy("component").count()
+    oversize = materialize(sizes.where(F.col("count") > limit), "large-components")
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * entries.count() // limit)
+    task = F.pmod(F.xxhash64("component"), tasks)
+    if (largest := oversize.agg(F.max("count")).first()[0]) is None:
+        return _replay(rows, entries, task, log)
+
+    small, large = _split(entries, oversize, "component")
+    large_tracks = materialize(large.select("track").dropna(), "large-tracks")
+    small_rows, large_rows = _split(rows, large_tracks, "track")
+    changes = large.where(F.col("seq").isNotNull()).select("seq", "key_name", *log.columns)
+    parts = min(math.ceil(largest / limit) + 1, _MAX_PARTS)
+    results = (
+        _replay(small_rows, small, task, log),
+        _merge_in_parts(large_rows.drop("track"), KeyedLog.of(changes, log.keys), parts),
     )
+    return Upserted(*map(union_all, zip(*results)))
 
 
-def _stays(arrivals: DataFrame, log: KeyedLog) -> DataFrame:
-    """Each value stays until the next one arrives in the same column of the same track."""
-    until = {"until": after(F.min, "since")}
-    closed = log.timeline.scan(arrivals, ["track", "key_name"], until, at="since")
-    return closed.withColumn("until", F.coalesce("until", F.lit(END)))
-
+def _split(rows: DataFrame, listed: DataFrame, key: str) -> list[DataFrame]:
+    """The rows whose key is not listed, and those whose key is."""
+    return [lookup_join(rows, listed, key, how) for how in ("left_anti", "left_semi")]
 
-def _revise_inserts(inserted: DataFrame, stays: DataFrame, log: KeyedLog) -> DataFrame:
-    """Keep the inserts that still find no row, and add the first new one under each key.
 
-    Later changes with that key wait a pass, since they will most likely find the new row.
-    """
-    unmatched = log.outside_stays(log.changes.select(*KEY, "seq", log.inserted_track()), stays)
-    known = inserted.select(F.col("track.born").alias("seq"), F.col("track.born").alias("known"))
-    return (
-        unmatched.join(known, "seq", "left")
-        .groupBy(*KEY, "known")
-        .agg(F.min("track").alias("track"))
-        .select("track")
+def _merge_in_parts(table: DataFrame, log: KeyedLog, parts: int) -> Upserted:
+    shares = [part / parts for part in range(1, parts)]
+    first, cuts, last = log.changes.agg(
+        F.min("seq"), F.percentile_approx("seq", shares), F.max("seq")
+    ).first()
+    inserts = []
+    for before, end in pairwise(sorted({first - 1, *cuts, last})):
+        part = log.part(F.col("seq").between(before + 1, end))
+        reachable, untouched = split_by_reach(table, part.changes, part.keys)
+        merged = merge(part.with_tracks(reachable), part)
+        table = materialize(untouched.unionByName(merged.table), "merged-rows")
+        inserts.append(merged.inserts)
+    return Upserted(table, materialize(union_all(inserts), "inserts"))
+
+
+def _with_components(entries: DataFrame, log: KeyedLog) -> DataFrame:
+    """Label tracks and changes. Values go by their hash, whose collisions only join components."""
+
+    def node(key: str) -> Column:
+        value = F.coalesce(F.col("track")[key], key)
+        return F.when(value.isNotNull(), F.xxhash64(*log.as_key(key, value)))
+
+    nodes = F.array_compact(F.array(*map(node, log.keys)))
+    own = F.coalesce(*(F.when(F.col("key_name") == key, node(key)) for key in log.keys), nodes[0])
+    named = log.changes.select(F.xxhash64("key_name", "key_value").alias("other")).distinct()
+    links = entries.select(own.alias("own"), F.explode(nodes).alias("other"))
+    roots = connected_components(lookup_join(links, named, "other", "left_semi"))
+    rooted = lookup_join(entries.withColumn("node", own), roots, "node", "left")
+    return rooted.select(*entries.columns, F.coalesce("root", "node").alias("component"))
+
+
+def _replay(rows: DataFrame, entries: DataFrame, task: Column, log: KeyedLog) -> Upserted:
+    keys, columns, run = list(log.keys), list(log.columns), replay.replay
+
+    def replay_task(own: pa.Table) -> pa.Table:
+        return run(own, keys, columns)
+
+    schema = entries.select("track", "seq", *columns).schema.toNullable()
+    replayed = entries.withColumn("_task", task).groupBy("_task").applyInArrow(replay_task, schema)
+    replayed = materialize(replayed, "replayed")
+    inserted = replayed.where(F.col("seq").isNotNull())
+    supplied = replayed.where(F.col("seq").isNull()).select(
+        "track", F.struct(*columns).alias("_new")
     )
-
-
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames without repeated rows are equal."""
-    copies = left.unionByName(right).groupBy(*left.columns).count()
-    return copies.where(F.col("count") != 2).isEmpty()
+    updated = lookup_join(rows, supplied, "track").withColumns(
+        {name: F.coalesce(F.col("_new")[name], name) for name in columns}
+    )
+    merged = union_all([updated, inserted]).select(*rows.drop("track").columns)
+    return Upserted(merged, inserted.select("seq"))

@@ -6,28 +6,29 @@ would be wrong. The log's shape decides which of three exact methods is the chea
 - The key column switches a few times: one single-key pass per stretch, in ``stretches``.
 - It switches often, and the key columns can be ranked so that a change only ever rewrites keys
   below its own: a fixed number of passes, in ``ranked``.
-- Key columns rewrite one another: passes are repeated until nothing moves, in ``cyclic``.
+- Key columns rewrite one another, or one task can take all that is entangled: the changes are
+  replayed in order, component by component, in ``cyclic``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
 from tourmart.operators.upsert import cyclic, ranked, stretches
-from tourmart.operators.upsert.reach import split_by_entanglement, split_by_reach
+from tourmart.operators.upsert.reach import rows_in_reach
 from tourmart.operators.upsert.single_key import (
     Upserted,
     keyless,
-    missing_keys,
     net_changes,
     once_each,
-    partial_update,
+    stored_counts,
     upsert,
 )
-from tourmart.operators.upsert.stays import KeyedLog
+from tourmart.operators.upsert.stays import ORIGIN, KeyedLog
 from tourmart.sources.scratch import materialize
 
 # Up to this many stretches, a pass for each is cheaper than tracing rows through the log.
@@ -55,40 +56,87 @@ def _merge_keyed(table: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> Ups
     if len(keys) == 1:
         return upsert(table, keyed, keys[0])
 
-    starts = stretches.first_starts(keyed, MAX_STRETCHES + 1)
-    if len(starts) <= 1:
-        return upsert(table, keyed, starts[0].key_name if starts else keys[0])
-    if len(starts) <= MAX_STRETCHES:
-        return stretches.merge(table, keyed, starts)
-
     shape = F.struct("key_name", *(F.col(key).isNotNull().alias(key) for key in keys))
     shapes, main = keyed.agg(F.collect_set(shape), F.mode("key_name")).first()
     in_use = [key for key in keys if any(shape.key_name == key for shape in shapes)]
-    ranking = _rank(in_use, shapes)
-    if ranking and len(ranking) <= ranked.MAX_KEYS:
-        return _merge_by_tracing(table, keyed, ranking, main, ranked.merge)
-    return _merge_by_tracing(table, keyed, in_use, main, cyclic.merge)
+    if len(in_use) <= 1:
+        return upsert(table, keyed, main or keys[0])
+
+    starts = stretches.first_starts(keyed, MAX_STRETCHES + 1)
+    if len(starts) <= MAX_STRETCHES:
+        return stretches.merge(table, keyed, starts)
+    ranking = _rank(in_use, shapes) if len(in_use) <= ranked.MAX_KEYS else None
+    return _merge_by_tracing(table, keyed, ranking or in_use, main, is_ranked=bool(ranking))
 
 
 def _merge_by_tracing(
-    table: DataFrame,
-    keyed: DataFrame,
-    keys: Sequence[str],
-    main: str,
-    trace: Callable[[DataFrame, KeyedLog], Upserted],
+    table: DataFrame, keyed: DataFrame, keys: Sequence[str], main: str, is_ranked: bool
 ) -> Upserted:
-    """Trace only the entangled changes and the rows they reach. The rest is a plain upsert."""
-    entangled, independent = split_by_entanglement(table, keyed, keys, main)
-    log = KeyedLog.of(once_each(entangled), keys)
-    reachable, remaining = split_by_reach(table, log.changes, keys)
-    traced = trace(log.with_tracks(reachable), log)
-
-    net = materialize(net_changes(independent, main, table.columns), "net-changes")
-    updated = partial_update(remaining, net, main, skewed_like=table)
-    added = missing_keys(table, net, main).withColumnRenamed("first_seq", "seq")
+    """Work out on the key columns alone what each row takes, and then join the rows to that.
+
+    A row is *near* if it holds a named value of another key than ``main``. A value of ``main`` is
+    *entangled* if a near row has it, or a change has it beside such a value. Changes on all other
+    values of ``main`` are folded as if it were the only key; only the rest is traced.
+    """
+    others = [key for key in keys if key != main]
+    on_main = keyed.where(F.col("key_name") == main)
+    near = rows_in_reach(table.select(*keys), keyed, others).groupBy(*keys, "named").count()
+    near = materialize(near, "near-keys")
+    beside = rows_in_reach(keyed.select(*keys), keyed, others)
+    entangled = materialize(near.select(main).union(beside.select(main)).distinct(), "entangled")
+
+    net = net_changes(on_main, main, table.columns)
+    net = net.join(stored_counts(table, on_main, main), main, "left")
+    net = materialize(net.join(entangled.withColumn("entangled", F.lit(True)), main, "left"), "net")
+    independent = net.where(F.col("entangled").isNull())
+    added = independent.where(F.col("stored_rows").isNull()).withColumnRenamed("first_seq", "seq")
+
+    changes = keyed.where(F.col("key_name") != main).unionByName(
+        lookup_join(on_main, entangled, main, "left_semi")
+    )
+    log = KeyedLog.of(once_each(changes), keys)
+    rows = log.with_tracks(_stand_ins(table, near, net.where("entangled"), keys, main))
+    trace = ranked.merge if is_ranked and not cyclic.fits_one_task(rows, log) else cyclic.merge
+    traced, inserts = trace(rows, log)
+    traced = materialize(traced, "traced-rows")
+
+    origin, values = F.col(ORIGIN), F.struct(*table.columns)
+    by_keys = traced.where(origin["is_near"]).select(origin["keys"], values).toDF("_keys", "_near")
+    by_main = independent.select(main, values.alias("_far")).union(
+        traced.where(~origin["is_near"]).select(origin["keys"][main], values)
+    )
+    stored = table.withColumn("_keys", F.struct(*keys))
+    joined = lookup_join(stored, by_keys, "_keys", "left")
+    joined = lookup_join(joined, by_main, main, "left", skewed_like=table)
+    new = F.coalesce("_near", "_far")
+    updated = joined.withColumns({name: F.coalesce(new[name], name) for name in table.columns})
+    parts = updated, traced.where(origin.isNull()), added
     return Upserted(
-        union_all([traced.table, updated, added.drop("seq")]),
-        traced.inserts.unionByName(added.select("seq")),
+        union_all(part.select(*table.columns) for part in parts),
+        inserts.unionByName(added.select("seq")),
+    )
+
+
+def _stand_ins(
+    table: DataFrame, near: DataFrame, entangled: DataFrame, keys: Sequence[str], main: str
+) -> DataFrame:
+    """Rows with nothing but ``named`` values, to be traced in place of the stored rows.
+
+    There is one for the keys of each near row, and one for the other holders of each ``entangled``
+    value on which changes are keyed. After tracing, each also holds what was supplied to it.
+    """
+    near_rows = near.groupBy(main).agg(F.sum("count").alias("near_rows"))
+    far = entangled.join(near_rows, main, "left").where(
+        F.col("stored_rows") > F.coalesce("near_rows", F.lit(0))
+    )
+    marked = lookup_join(near, entangled.select(main, "entangled"), main, "left")
+    is_near = F.col("named").isNotNull().alias("is_near")
+    named = {key: F.col("named")[key] for key in keys}
+    named[main] = F.when(F.col("entangled"), F.col(main))
+    return union_all([marked, far.select(main, "entangled")]).select(
+        F.struct(is_near, F.struct(*keys).alias("keys")).alias(ORIGIN),
+        F.struct(*(value.alias(key) for key, value in named.items())).alias("named"),
+        *(named.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in table.schema),
     )
 
 

@@ -1,17 +1,18 @@
-"""Setting aside the rows and changes that need no careful ordering, which are usually most.
+"""Setting aside the rows that need no careful ordering, which are usually most.
 
 A key value is *named* if some change is keyed on it. Only a row with a named value is within the
 log's reach, since the first change to match a row must do so on one of its stored values.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions.stamps import supplies_any
-from tourmart.operators.joins import lookup_join
-from tourmart.operators.reshape import union_all
+from tourmart.operators.joins import lookup_join, scan_filter
 from tourmart.operators.sizing import fits_broadcast
 from tourmart.sources.scratch import materialize
 
@@ -32,23 +33,11 @@ def split_by_reach(
     return flagged.where(_any_named(keys)), flagged.where(~_any_named(keys)).drop("named")
 
 
-def split_by_entanglement(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], main: str
-) -> tuple[DataFrame, DataFrame]:
-    """The changes that may interact with changes on another key column, and the independent ones.
-
-    A value of the key ``main`` is entangled if a row or a change has it beside a named value of
-    another key. Changes on all other values of ``main`` can be merged as if it were the only key.
-    """
-    everything = union_all([table.select(*keys), changes.select(*keys)])
-    near = rows_in_reach(everything, changes, [key for key in keys if key != main])
-    entangled = materialize(near.select(main).distinct(), "entangled-keys")
-    on_main = changes.where(F.col("key_name") == main)
-    on_others = changes.where(F.col("key_name") != main)
-    return (
-        on_others.unionByName(lookup_join(on_main, entangled, main, "left_semi")),
-        lookup_join(on_main, entangled, main, "left_anti"),
-    )
+def fetch_reachable(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the rows in reach of stored changes, reading as little of the table as it allows."""
+    filters = (scan_filter(changes.where(F.col("key_name") == key), key) for key in keys)
+    near = table.where(reduce(operator.or_, filters))
+    return materialize(rows_in_reach(near, changes, keys).drop("named"), "reachable-rows")
 
 
 def _with_named(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ from tourmart.operators.timeline import START, Timeline, before, up_to
 from tourmart.sources.scratch import materialize
 
 KEY = ["key_name", "key_value"]
+# Traced rows keep this column: the stored keys that they stand for, or null if they are inserted.
+ORIGIN = "_origin"
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,7 @@ class KeyedLog:
     def with_tracks(self, reachable: DataFrame) -> DataFrame:
         """Store rows with their ``track``, which omits key values that no change names."""
         track = self.track(F.lit(START), {key: F.col("named")[key] for key in self.keys})
-        return materialize(reachable.select(*self.columns, track), "reachable-rows")
-
-    def inserted_track(self) -> Column:
-        """The ``track`` of the row that a change inserts."""
-        return self.track(F.col("seq"), {key: F.col(key) for key in self.keys})
+        return materialize(reachable.select("*", track).drop("named"), "reachable-rows")
 
     def outside_stays(self, changes: DataFrame, stays: DataFrame) -> DataFrame:
         """Those of ``changes`` whose key no track holds when they arrive."""
@@ -99,4 +97,4 @@ class KeyedLog:
             stamp = F.array_max(F.array(*(F.col(f"{track}_latest")[name] for track in tracks)))
             return F.coalesce(stamp["value"], name).alias(name)
 
-        return joined.select(*map(final, self.columns))
+        return joined.select(*map(final, self.columns), ORIGIN)
