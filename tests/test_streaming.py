@@ -15,7 +15,7 @@ from tourmart import routes
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.tables import read_table
-from tourmart.streaming import bookings, jobs, queues, services, visits
+from tourmart.streaming import bookings, compaction, jobs, queues, services, visits
 from tourmart.streaming.consumer import start_consumer
 from tourmart.streaming.stream import Stream, latest_rows
 
@@ -89,20 +89,40 @@ def test_a_batch_replayed_after_publishing_is_skipped(spark, stream, tmp_path):
     assert len(stream.output.paths("services")) == 1
 
 
-def test_a_batch_rewrites_only_the_files_that_it_reaches(spark, either_size, stream):
-    for n in range(4):
-        booking = frame(spark, "bookings", [(n, 10 + n, 20 + n, "pendiente")])
-        stream.output.publish(append={"bookings": booking})
-    first, _, third, _ = stream.output.paths("bookings")
+def test_a_batch_writes_in_proportion_to_its_changes(spark, either_size, stream):
+    stored = [(n, n % 5000, n, "pendiente") for n in range(10_000)]
+    stream.output.publish({"bookings": frame(spark, "bookings", stored)})
+    base = stream.output.paths("bookings")
 
-    bodies = ['{"id":1,"_idServicio":13}', '{"_idServicio":13,"estado":"cancelada"}', '{"id":9}']
+    bodies = [f'{{"id":{n},"estado":"confirmada"}}' for n in range(0, 10_000, 100)]
+    bodies += ['{"id":1,"_idServicio":13}', '{"_idServicio":13,"estado":"cancelada"}', '{"id":-9}']
     sent = frame(spark, "messages", deliveries(*((routes.BOOKINGS.queue, b) for b in bodies)))
     start = partial(start_consumer, initial={}, routes=[routes.BOOKINGS])
     output = run_batches(stream, [sent], start)
-    assert output.paths("bookings")[:-1] == [first, third]
-    kept = [(0, 10, 20, "pendiente"), (2, 12, 22, "pendiente")]
-    written = [(1, 13, 21, "cancelada"), (3, 13, 23, "cancelada"), (9, None, None, None)]
-    assert_same_rows(output.read("bookings"), kept + written)
+
+    *kept, added = output.paths("bookings")
+    written = [added], output.paths("bookings", retracted=True)
+    assert kept == base and [
+        output.read_paths("bookings", p).count() for p in written
+    ] == [104, 103]
+    changed = {n: (*stored[n][:3], "confirmada") for n in range(0, 10_000, 100)}
+    changed |= {n: (n, 13, n, "cancelada") for n in (1, 13, 5013)} | {-9: (-9, None, None, None)}
+    assert_same_rows(output.read("bookings"), list((dict(enumerate(stored)) | changed).values()))
+
+
+def test_compaction_bounds_the_folders_and_spares_a_large_base(spark, stream, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+    output = stream.output.publish({"large": spark.range(100_000), "small": spark.range(8)})
+    base = output.paths("large")
+    for n in range(6):
+        old, new = (dict.fromkeys(["large", "small"], spark.range(k, k + 1, 1, 1)) for k in (n, -1))
+        output.publish(append=new, retract=old)
+        for name in old:
+            compaction.compact(output, name, "id")
+            assert max(len(output.paths(name, retracted)) for retracted in (False, True)) <= 4
+    assert output.paths("large")[:1] == base and not output.paths("small", retracted=True)
+    assert_same_rows(output.read("small"), [(-1,)] * 6 + [(6,), (7,)])
+    assert_same_rows(output.read("large").where("id < 8"), output.read("small"))
 
 
 def test_state_survives_a_replay_and_newest_first_delivery(spark, awkward_tables, stream):

@@ -16,6 +16,10 @@ class ClusterPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """Sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -7,32 +7,29 @@ the table that it is replacing, and earlier versions stay readable::
     output/_manifests/00000002.json
     output/services/00000001-5f1c09aa/part-*.parquet
     output/services/00000002-b07e3d41/part-*.parquet
+    output/services/00000002-b07e3d41-retracted/part-*.parquet
 
-One job writes to a folder at a time.
+A table is the rows of its folders less those of its retracted ones. One job writes to a folder at
+a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from posixpath import dirname
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tourmart.operators.joins import with_keys
 from tourmart.session import map_concurrently
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.scratch import scratch_path
 
 # Dashboards tell a null from a missing field, so JSON is written with explicit nulls.
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
-_SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}")
-
-
-def source_file() -> Column:
-    """The file from which a row of a published table was read, relative to the output folder."""
-    return F.substring_index("_metadata.file_path", "/", -3)
+_SUBFOLDER = re.compile(r"(?P<version>\d{8})-[0-9a-f]{8}(-retracted)?")
 
 
 class OutputFolder:
@@ -41,12 +38,24 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = (path or scratch_path(spark, "output")).rstrip("/")
+        self._known_version = 0
+        self._last_read = 0, json.dumps({"batch": None, "tables": {}})
 
     @property
     def version(self) -> int:
-        """How many times something was published here."""
-        names = self._children("_manifests")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """How many times something was published here.
+
+        Versions have no gaps, so a few probes from the last one seen find it without a listing.
+        """
+        version, step, growing = self._known_version, 1, True
+        while step:
+            if self._manifest_file(version + step).exists():
+                version += step
+            else:
+                growing = False
+            step = step * 2 if growing else step // 2
+        self._known_version = version
+        return version
 
     @property
     def last_batch(self) -> str | None:
@@ -56,92 +65,121 @@ class OutputFolder:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest()["tables"]
 
-    def read(
-        self, name: str, version: int | None = None, files: Sequence[str] | None = None
-    ) -> DataFrame:
-        """A table as it is now or was at ``version``, or just some of its ``source_file``s."""
-        table = self._manifest(version)["tables"].get(name)
-        if table is None:
-            raise FileNotFoundError(f"No table {name!r} in {self.path}")
-        return self.spark.read.load(
-            [f"{self.path}/{path}" for path in (table["paths"] if files is None else files)],
-            format=table["format"],
-            schema=StructType([StructField.fromJson(c) for c in table["columns"].values()]),
-            **_FORMAT_OPTIONS.get(table["format"], {}),
-        )
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table as it is now, or was at ``version``."""
+        table = self._table(name, version)
+        rows = self._load(table, self._resolve(table["paths"]))
+        if not table.get("retracted"):
+            return rows
+        # Only the rows that equal a retracted one need to be shuffled and counted.
+        retracted = self._load(table, self._resolve(table["retracted"]))
+        marks = retracted.select(F.struct("*").alias("_retracted"))
+        is_marked = F.struct(*rows.columns) == F.col("_retracted")
+        left = rows.join(marks, is_marked, "left_semi").exceptAll(retracted)
+        return rows.join(marks, is_marked, "left_anti").union(left)
+
+    def read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """All rows in some of a table's ``paths``."""
+        return self._load(self._table(name), paths)
+
+    def unseen(self, name: str, log: DataFrame) -> DataFrame:
+        """Each row of a stored log once, unless table ``name`` has its ``seq`` already."""
+        if name not in self:
+            return log.distinct()
+        seen = with_keys(self.read(name).select("seq"), log, "seq")
+        return log.distinct().join(seen, "seq", "left_anti")
 
     def publish(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         *,
+        retract: Mapping[str, DataFrame] | None = None,
         retire: Collection[str] = (),
+        sort_keys: Mapping[str, str] | None = None,
         file_format: str = "parquet",
         partition_by: str | None = None,
         batch: str | None = None,
     ) -> "OutputFolder":
-        """Replace some tables and add rows to others, as one new version.
+        """Replace some tables, and add rows to or ``retract`` rows from others, as one new version.
 
-        Added rows may bring new columns or lack old ones, which then read as null. They take the
-        place of the files in ``retire``. ``batch`` is recorded with the version, so that a stream
-        can tell a replayed batch.
+        Added rows may bring new columns or lack old ones, which then read as null. The ``paths`` in
+        ``retire`` cease to belong to their tables. Each file of a table in ``sort_keys`` is sorted
+        by that column, so that lookups skip most of it. ``batch`` is recorded with the version, so
+        that a stream can tell a replayed batch.
         """
-        append = dict(append or {})
+        append, retract, sort_keys = dict(append or {}), retract or {}, sort_keys or {}
         frames = dict(replace or {}) | append
         version = self.version + 1
         manifest = self._manifest(version - 1)
-        subfolder = f"{version:08d}-{uuid4().hex[:8]}"
-
-        def write(name: str) -> None:
-            writer = frames[name].write.options(**_FORMAT_OPTIONS.get(file_format, {}))
-            writer.save(f"{self.path}/{name}/{subfolder}", file_format, partitionBy=partition_by)
-
-        map_concurrently(self.spark, write, frames)
-        tables = manifest["tables"]
+        tables, subfolder = manifest["tables"], f"{version:08d}-{uuid4().hex[:8]}"
+        for name in frames.keys() - tables.keys():
+            if ClusterPath(self.spark, f"{self.path}/{name}.parquet").exists():
+                raise ValueError(f"{self.path} holds {name}.parquet; choose another output folder")
+
+        def write(task: tuple[str, DataFrame, str]) -> None:
+            name, rows, folder = task
+            rows = rows.sortWithinPartitions(sort_keys[name]) if name in sort_keys else rows
+            writer = rows.write.options(**_FORMAT_OPTIONS.get(file_format, {}))
+            writer.save(f"{self.path}/{name}/{folder}", file_format, partitionBy=partition_by)
+
+        tasks = [(*entry, subfolder) for entry in frames.items()]
+        tasks += [(*entry, f"{subfolder}-retracted") for entry in retract.items()]
+        map_concurrently(self.spark, write, tasks)
         for name, frame in frames.items():
-            columns = {column.name: column.jsonValue() for column in frame.schema}
-            paths = [f"{name}/{subfolder}"]
-            if name in append and name in tables:
-                columns = tables[name]["columns"] | columns
-                paths = [*self._without(tables[name]["paths"], set(retire)), *paths]
-            tables[name] = {"format": file_format, "columns": columns, "paths": paths}
+            if name not in append or name not in tables:
+                tables[name] = {"format": file_format, "columns": {}, "paths": []}
+            tables[name]["columns"] |= {column.name: column.jsonValue() for column in frame.schema}
+            tables[name]["paths"].append(f"{name}/{subfolder}")
+        for name in retract:
+            tables[name].setdefault("retracted", []).append(f"{name}/{subfolder}-retracted")
+        for table in tables.values():
+            for kind in table.keys() & {"paths", "retracted"}:
+                table[kind] = [path for path in table[kind] if f"{self.path}/{path}" not in retire]
         self._record(version, {"batch": batch or manifest["batch"], "tables": tables})
         return self
 
-    def paths(self, name: str) -> list[str]:
-        """The folders and files that now make up a table, for readers other than Spark."""
-        return [f"{self.path}/{path}" for path in self._manifest()["tables"][name]["paths"]]
+    def paths(self, name: str, retracted: bool = False) -> list[str]:
+        """The folders with a table's rows, or with those ``retracted`` from it, oldest first."""
+        return self._resolve(self._table(name).get("retracted" if retracted else "paths", []))
 
     def unused_paths(self) -> list[str]:
         """What replaced versions and failed runs left behind, for a retention policy to remove."""
         version, unused = self.version, []
         for name, table in self._manifest(version)["tables"].items():
-            found = filter(None, map(_SUBFOLDER.fullmatch, self._children(name)))
-            finished = [f"{name}/{match[0]}" for match in found if int(match["version"]) <= version]
-            unused += self._without(finished, set(table["paths"]))
-        return [f"{self.path}/{path}" for path in unused]
-
-    def _without(self, paths: Sequence[str], excluded: set[str]) -> Iterator[str]:
-        """Leave out some paths. A folder that loses a file gives way to its other files."""
-        broken_up = set(map(dirname, excluded))
-        for path in paths:
-            if path in broken_up:
-                yield from self._without([f"{path}/{n}" for n in self._children(path)], excluded)
-            elif path not in excluded:
-                yield path
-
-    def _children(self, folder: str) -> list[str]:
-        names = ClusterPath(self.spark, f"{self.path}/{folder}").children()
-        return [name for name in names if not name.startswith(("_", "."))]
+            children = ClusterPath(self.spark, f"{self.path}/{name}").children()
+            found = filter(None, map(_SUBFOLDER.fullmatch, children))
+            finished = {f"{name}/{match[0]}" for match in found if int(match["version"]) <= version}
+            unused += sorted(finished.difference(table["paths"], table.get("retracted", [])))
+        return self._resolve(unused)
+
+    def _resolve(self, paths: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{path}" for path in paths]
+
+    def _table(self, name: str, version: int | None = None) -> dict:
+        table = self._manifest(version)["tables"].get(name)
+        if table is None:
+            raise FileNotFoundError(f"No table {name!r} in {self.path}")
+        return table
+
+    def _load(self, table: dict, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.load(
+            list(paths),
+            format=table["format"],
+            schema=StructType([StructField.fromJson(c) for c in table["columns"].values()]),
+            **_FORMAT_OPTIONS.get(table["format"], {}),
+        )
 
     def _manifest_file(self, version: int) -> ClusterPath:
         return ClusterPath(self.spark, f"{self.path}/_manifests/{version:08d}.json")
 
     def _manifest(self, version: int | None = None) -> dict:
         version = self.version if version is None else version
-        if version == 0:
-            return {"batch": None, "tables": {}}
-        return json.loads(self._manifest_file(version).read_text())
+        known, text = self._last_read
+        if known != version:
+            text = self._manifest_file(version).read_text()
+            self._last_read = version, text
+        return json.loads(text)
 
     def _record(self, version: int, manifest: dict) -> None:
         self._manifest_file(version).create_text(json.dumps(manifest))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tourmart.functions.text import normalized
 from tourmart.functions.times import shifted
-from tourmart.operators.joins import lookup_join
+from tourmart.operators.joins import lookup_join, with_keys
 from tourmart.schemas import CANCELLED, CONFIRMED, PENDING
 from tourmart.sources.scratch import materialize
 from tourmart.streaming.stream import Stream, Writes
@@ -19,48 +19,58 @@ DECISION_DEADLINE = timedelta(hours=48)
 def start_provider_feed(stream: Stream, services: DataFrame) -> StreamingQuery:
     """Append each patch that names a service to ``feed``, with that service's owner and name."""
     offers = services.select(F.col("serviceid").alias("_idServicio"), "idProveedor", "serviceName")
+    offers = materialize(offers.distinct(), "offers")
     patches = stream.read("booking_patches").where(F.col("_idServicio").isNotNull()).drop("sent_at")
 
-    def on_batch(new: DataFrame) -> Writes:
-        enriched = lookup_join(new, offers.distinct(), "_idServicio", "left")
-        return Writes(append={"feed": enriched.select(*new.columns, "idProveedor", "serviceName")})
+    def on_batch(batch: DataFrame) -> Writes:
+        new = stream.output.unseen("feed", batch)
+        enriched = lookup_join(new, offers, "_idServicio", "left", skewed_like=batch)
+        feed = enriched.select(*batch.columns, "idProveedor", "serviceName")
+        return Writes(append={"feed": feed}, sort_keys={"feed": "seq"})
 
-    return stream.start(patches.dropDuplicates(["seq"]), on_batch, stateful=True)
+    return stream.start(patches, on_batch)
 
 
 def start_decisions(stream: Stream, deadline: timedelta = DECISION_DEADLINE) -> StreamingQuery:
     """Track whether each booking request was decided in time, as updates to ``outcomes``.
 
     A late request can make any earlier decision the one that counts, so no fixed-size state per
-    booking would do. Requests and decisions go to a table, ``events``, and each batch looks
-    again at only the bookings that it names or whose deadline it carries the ``clock`` past.
+    booking would do. Requests and decisions go to ``events``, sorted by booking, and requests also
+    to ``deadlines``, sorted by time. Each batch looks up only the bookings that it names or whose
+    deadline it carries the ``clock`` past.
     """
     patches = stream.read("booking_patches").dropna(subset=["id", "sent_at"])
 
     def on_batch(batch: DataFrame) -> Writes:
         states = batch.select("id", "sent_at", "seq", normalized("estado").alias("state"))
         arrived = states.where(F.col("state").isin(PENDING, CONFIRMED, CANCELLED))
-        earlier = stream.published("events", arrived.limit(0))
+        due_at = F.unix_micros(shifted("sent_at", deadline)).alias("micros")
+        deadlines = arrived.where(F.col("state") == PENDING).select("id", due_at)
 
         times = batch.select(F.unix_micros("sent_at").alias("micros"))
         last_clock = stream.published("clock", times.limit(0))
         clock = times.unionByName(last_clock).agg(F.max("micros").alias("micros"))
-        then, now = _instant(last_clock), _instant(clock)
-
-        is_due = F.col("sent_at").between(shifted(then, -deadline), shifted(now, -deadline))
-        due = earlier.where((F.col("state") == PENDING) & is_due)
-        ids = materialize(arrived.unionByName(due).select("id").distinct(), "booking-ids")
-        events = lookup_join(earlier, ids, "id", "left_semi").unionByName(arrived)
-        outcomes = _outcomes(materialize(events, "booking-events"), now, deadline)
-        return Writes({"clock": clock}, {"events": arrived, "outcomes": stream.versioned(outcomes)})
+        then, now = _reading(last_clock), _reading(clock)
+
+        due = stream.published("deadlines", deadlines.limit(0))
+        due = due.where(F.col("micros").between(then, now))
+        ids = materialize(arrived.select("id").union(due.select("id")).distinct(), "booking-ids")
+        earlier = with_keys(stream.published("events", arrived.limit(0)), ids, "id")
+        events = materialize(earlier.unionByName(arrived), "booking-events")
+        outcomes = stream.versioned(_outcomes(events, F.timestamp_micros(now), deadline))
+        return Writes(
+            replace={"clock": clock},
+            append={"events": arrived, "deadlines": deadlines, "outcomes": outcomes},
+            sort_keys={"events": "id", "deadlines": "micros"},
+        )
 
     return stream.start(patches, on_batch)
 
 
-def _instant(clock: DataFrame) -> Column:
-    """The time on a clock of at most one row, as a constant."""
-    reading = clock.first()
-    return F.timestamp_micros(F.lit(reading.micros if reading else None).cast("bigint"))
+def _reading(clock: DataFrame) -> Column:
+    """The microseconds on a clock of at most one row, as a constant."""
+    row = clock.first()
+    return F.lit(row.micros if row else None).cast("bigint")
 
 
 def _outcomes(events: DataFrame, now: Column, deadline: timedelta) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tourmart.operators.upsert.reach import fetch_reachable
 from tourmart.plans.ingest.merge import ingest_onto
 from tourmart.routes import ROUTES, Route
 from tourmart.streaming.stream import Stream, Writes
@@ -17,12 +18,14 @@ def start_consumer(
     """Keep the routes' tables current, starting from the ``initial`` ones.
 
     Each batch publishes its tables, its ``rejects`` and its ``audit`` counts as one version. It
-    rewrites only the files that hold a row it can match, so none for a table without a key.
-    Within a batch ``seq`` decides the order, and between batches the later one wins.
+    retracts the rows that it can match and appends what becomes of them, so it writes in proportion
+    to its changes. Within a batch ``seq`` decides the order, and between batches the later one
+    wins.
     """
+    sort_keys = {route.table: route.key_columns[0] for route in routes if route.key_columns}
 
     def on_batch(messages: DataFrame) -> Writes:
-        rewritten_files: list[str] = []
+        reached: dict[str, DataFrame] = {}
         idle_tables: set[str] = set()
 
         def rows_for(route: Route, changes: DataFrame) -> DataFrame | None:
@@ -30,15 +33,15 @@ def start_consumer(
                 return initial.get(route.table)
             if changes.isEmpty():
                 idle_tables.add(route.table)
-                return None
-            files = stream.files_in_reach(route.table, changes, route.key_columns)
-            rewritten_files.extend(files)
-            return stream.output.read(route.table, files=files) if files else None
+            elif route.key_columns:
+                table = stream.output.read(route.table)
+                reached[route.table] = fetch_reachable(table, changes, route.key_columns)
+            return reached.get(route.table)
 
         result = ingest_onto(messages, rows_for, routes)
         audit = result.audit.withColumn("batch", F.lit(stream.output.version))
         added = {name: rows for name, rows in result.tables.items() if name not in idle_tables}
         added |= {"rejects": result.rejects, "audit": audit}
-        return Writes(append=added, retire=rewritten_files)
+        return Writes(append=added, retract=reached, sort_keys=sort_keys)
 
     return stream.start(stream.read("messages"), on_batch)

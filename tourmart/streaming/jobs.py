@@ -10,6 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourmart import routes
+from tourmart.operators.messages import on_queues
 from tourmart.plans.ingest.combined import as_one_table
 from tourmart.schemas import TABLES
 from tourmart.sources.instalments import in_any_order, in_seq_order
@@ -74,7 +76,7 @@ def stream_top_requested(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ten most searched interest strings live as search messages arrive."""
-    messages = read_table(spark, tables_dir, "messages")
+    messages = on_queues(read_table(spark, tables_dir, "messages"), routes.SEARCHES.queue)
     stream = Stream.under(spark, output_dir)
     start = partial(queues.start_top_requested, **read_tables(spark, tables_dir, "searches"))
     return stream.replay(messages, in_any_order(), start).read("ranking")
@@ -94,7 +96,7 @@ def stream_drop_resends(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hold back tourist profiles that are resent on the same day, before they become rows."""
-    messages = read_table(spark, tables_dir, "messages")
+    messages = on_queues(read_table(spark, tables_dir, "messages"), routes.TOURISTS.queue)
     stream = Stream.under(spark, output_dir)
     output = stream.replay(messages, in_seq_order(messages), queues.start_resend_filter)
     return queues.resend_counts(output.read("sightings"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tourmart.operators.joins import with_keys
 from tourmart.operators.reshape import union_all
 from tourmart.operators.upsert import net_changes, upsert
 from tourmart.plans.reports.provider import service_states
@@ -11,15 +12,13 @@ from tourmart.schemas import SERVICE_VALUES
 from tourmart.sources.scratch import materialize
 from tourmart.streaming.stream import Stream, Writes
 
+_SORT_KEYS = {"services": "serviceid", "keyless_patches": "seq", "dashboard": "idProveedor"}
+
 
 def start_service_upsert(stream: Stream, services: DataFrame) -> StreamingQuery:
     """Publish ``services``, with all patches so far merged in, after each batch."""
-
-    def on_batch(changes: DataFrame) -> Writes:
-        files, old = _affected(stream, services, changes)
-        return Writes(append={"services": upsert(old, changes, "serviceid").table}, retire=files)
-
-    return stream.start(_net_patches(stream, services), on_batch, stateful=True)
+    patches = _net_patches(stream, services)
+    return stream.start(patches, lambda batch: _merge(stream, services, batch), stateful=True)
 
 
 def start_provider_dashboard(stream: Stream, services: DataFrame) -> StreamingQuery:
@@ -27,12 +26,16 @@ def start_provider_dashboard(stream: Stream, services: DataFrame) -> StreamingQu
     ownership = services.select("serviceid", "idProveedor", "estado")
 
     def on_batch(changes: DataFrame) -> Writes:
-        files, old = _affected(stream, ownership, changes)
-        new = materialize(upsert(old, changes, "serviceid").table, "ownership")
-        dashboard = service_states(new)
+        writes = _merge(stream, ownership, changes)
+        counts = service_states(writes.append["services"])
         if "dashboard" in stream.output:
-            dashboard = _adjusted(stream.output.read("dashboard"), service_states(old), dashboard)
-        return Writes(replace={"dashboard": dashboard}, append={"services": new}, retire=files)
+            before = service_states(writes.retract["services"])
+            touched = materialize(union_all([counts, before]), "touched-providers")
+            shown = with_keys(stream.output.read("dashboard"), touched, "idProveedor")
+            writes.retract["dashboard"] = materialize(shown, "shown-counts")
+            counts = _adjusted(writes.retract["dashboard"], before, counts)
+        writes.append["dashboard"] = counts
+        return writes
 
     return stream.start(_net_patches(stream, ownership), on_batch, stateful=True)
 
@@ -41,23 +44,26 @@ def _net_patches(stream: Stream, services: DataFrame) -> DataFrame:
     """For each service that a batch names, the net effect of all its patches since the start.
 
     The state is one value and one ``seq`` per service and column, so a late patch loses to a
-    newer one from an earlier batch. Patches without a service come through once each.
+    newer one from an earlier batch. Patches without a service come through as they are.
     """
     values = [name for name in SERVICE_VALUES if name in services.columns]
     patches = stream.read("service_patches").select("seq", "serviceid", *values)
     keyed = net_changes(patches, "serviceid", values).withColumnRenamed("first_seq", "seq")
-    return union_all([keyed, patches.where(F.col("serviceid").isNull()).dropDuplicates(["seq"])])
-
-
-def _affected(
-    stream: Stream, initial: DataFrame, changes: DataFrame
-) -> tuple[list[str], DataFrame]:
-    """The published files that the changes touch and their rows; at first, all initial rows."""
-    if "services" not in stream.output:
-        return [], initial
-    keyed = changes.withColumn("key_name", F.lit("serviceid"))
-    files = stream.files_in_reach("services", keyed, ["serviceid"])
-    return files, stream.output.read("services", files=files)
+    return union_all([keyed, patches.where(F.col("serviceid").isNull())])
+
+
+def _merge(stream: Stream, initial: DataFrame, batch: DataFrame) -> Writes:
+    """Replace the published rows that a batch names; at first, write all initial rows."""
+    keyed = batch.where(F.col("serviceid").isNotNull())
+    keyless = batch.where(F.col("serviceid").isNull())
+    keyless = materialize(stream.output.unseen("keyless_patches", keyless), "keyless-patches")
+    retract = {}
+    if "services" in stream.output:
+        named = with_keys(stream.output.read("services"), keyed, "serviceid")
+        retract["services"] = materialize(named, "named-services")
+    merged = upsert(retract.get("services", initial), keyed.unionByName(keyless), "serviceid").table
+    append = {"services": materialize(merged, "services"), "keyless_patches": keyless.select("seq")}
+    return Writes(append=append, retract=retract, sort_keys=_SORT_KEYS)
 
 
 def _adjusted(dashboard: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """What all streams share: their three locations, exactly-once output, and replaying an archive."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tourmart.operators.upsert.reach import rows_in_reach
 from tourmart.schemas import FEEDS
 from tourmart.sources.instalments import land
-from tourmart.sources.outputs import OutputFolder, source_file
+from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.scratch import materialize, scratch_path, scratch_scope
+from tourmart.streaming.compaction import compact
 
 # Spark sets this while a batch runs. The id lasts as long as the checkpoint does.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -19,11 +19,12 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 @dataclass(frozen=True)
 class Writes:
-    """The tables that one batch replaces, the rows that it adds, and the files they supersede."""
+    """What one batch hands to ``OutputFolder.publish``."""
 
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
-    retire: Sequence[str] = ()
+    replace: dict[str, DataFrame] = field(default_factory=dict)
+    append: dict[str, DataFrame] = field(default_factory=dict)
+    retract: dict[str, DataFrame] = field(default_factory=dict)
+    sort_keys: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -60,16 +61,6 @@ class Stream:
         """A table as the last batch left it, or ``initial`` if none has written it yet."""
         return self.output.read(name) if name in self.output else initial
 
-    def files_in_reach(self, name: str, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-        """The files of a published table with a row that a change can match on its ``key_name``.
-
-        Only the key columns are read to find them.
-        """
-        if not keys:
-            return []
-        rows = self.output.read(name).select(*keys, source_file().alias("file"))
-        return rows_in_reach(rows, changes, keys).agg(F.collect_set("file")).first()[0]
-
     def start(
         self, rows: DataFrame, on_batch: Callable[[DataFrame], Writes], stateful: bool = False
     ) -> StreamingQuery:
@@ -87,7 +78,10 @@ class Stream:
                     # State is saved as the batch is read: read it whole and once, even in a replay.
                     batch = materialize(batch, "batch", spark)
                 if label != self.output.last_batch:
-                    self.output.publish(**vars(on_batch(batch)), batch=label)
+                    writes = on_batch(batch)
+                    self.output.publish(**vars(writes), batch=label)
+                    for name in writes.append:
+                        compact(self.output, name, writes.sort_keys.get(name))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
