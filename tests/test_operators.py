@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings
-from tourmart.operators import overlaps
+from tourmart.operators import overlaps, similar_sets
 from tourmart.operators.bipartite import Adjacency, walk_scores
 from tourmart.operators.components import connected_components
 from tourmart.operators.joins import lookup_join
@@ -50,13 +50,20 @@ def test_a_sliced_scan_equals_one_window(skewed, as_if_large):
     frames = product((up_to, before, onward, after), (F.max, F.min, F.sum))
     totals = {f"total_{n}": side(aggregate, value) for n, (side, aggregate) in enumerate(frames)}
     sliced = Timeline.of(rows)
-    assert sliced.slice_width < 20
+    assert len(sliced.cuts) > 20
     whole = Timeline(None).scan(rows, ["key"], totals)
     assert_same_rows(sliced.scan(rows, ["key"], totals).select(whole.columns), whole)
 
 
-@pytest.mark.parametrize("slice_width", [None, 2])
-def test_as_of_lookups(spark, slice_width):
+def test_a_burst_is_cut_as_finely_as_the_rest(spark, as_if_large):
+    seq = F.when(F.col("id") < 3000, F.col("id")).otherwise(F.col("id") * 10**9)
+    log = spark.range(10_000).select(seq.alias("seq"))
+    slices = log.groupBy(Timeline.of(log).slice_of(F.col("seq"))).count()
+    assert slices.agg(F.max("count")).first()[0] < 200
+
+
+@pytest.mark.parametrize("timeline", [Timeline(None), Timeline([2, 4, 6, 8]), Timeline([0, 9], 4)])
+def test_as_of_lookups(spark, timeline):
     events = frame(spark, "key int, seq bigint", [(1, 3), (1, 8), (2, 5)])
     answers = [
         (1, START, None, 3),
@@ -68,7 +75,7 @@ def test_as_of_lookups(spark, slice_width):
     ]
     probes = frame(spark, "key int, at bigint", answers)
     totals = {"last": up_to(F.max, "seq"), "next": after(F.min, "seq")}
-    assert_same_rows(Timeline(slice_width).as_of(probes, events, ["key"], totals, "at"), answers)
+    assert_same_rows(timeline.as_of(probes, events, ["key"], totals, "at"), answers)
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "global"])
@@ -143,20 +150,61 @@ def giant_block_size(request, monkeypatch):
     return block_size
 
 
-def test_top_partners_with_giants(links, either_size, giant_block_size):
+def plain_top_partners(links):
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
     partners = plain_overlaps(links).where("a != b AND shared >= 3")
-    plain = partners.select("a", "b", "shared", place.alias("place")).where("place <= 4")
+    return partners.select("a", "b", "shared", place.alias("place")).where("place <= 4")
+
+
+def test_top_partners_with_giants(links, either_size, giant_block_size):
+    plain = plain_top_partners(links)
     assert_same_rows(overlaps.top_partners(links, 3, 4, giant_block_size), plain)
 
 
-def test_similar_pairs_with_giants(links, giant_block_size):
-    plain = (
+def plain_similar_pairs(links):
+    return (
         plain_overlaps(links)
         .where("a < b AND least(size_a, size_b) >= 5 AND 13 * shared >= 3 * (size_a + size_b)")
         .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared)")
     )
-    assert_same_rows(overlaps.similar_pairs(links, Fraction(3, 10), 5, giant_block_size), plain)
+
+
+@pytest.mark.parametrize("block_size", [3, 20, 1000], ids=["many", "four", "none"])
+def test_similar_pairs_with_busy_members(links, block_size):
+    found = similar_sets.similar_pairs(links, Fraction(3, 10), 5, block_size)
+    assert_same_rows(found, plain_similar_pairs(links))
+
+
+@pytest.fixture(scope="module")
+def heavy_links(spark):
+    """A hundred members each have a random fifth of 400 items, and twenty items have a twin."""
+    rng = random.Random(4)
+    pairs = [pair for pair in product(range(380), range(100)) if rng.random() < 0.2]
+    pairs += {(item, rng.randrange(100, 900)) for item in range(380) for _ in range(4)}
+    pairs += [(item + 380, member) for item, member in pairs if item < 20 and rng.random() < 0.6]
+    return frame(spark, "item bigint, member bigint", pairs)
+
+
+def test_the_similarity_search_does_not_pair_the_items_of_heavy_members(heavy_links, monkeypatch):
+    add, formed = similar_sets._add_busy_members, []
+    monkeypatch.setattr(
+        similar_sets, "_add_busy_members", lambda *rows: formed.append(
+            rows[0].count()
+        ) or add(*rows)
+    )
+    found = similar_sets.similar_pairs(heavy_links, Fraction(3, 10), 5, block_size=30)
+    assert_same_rows(found, plain_similar_pairs(heavy_links))
+    assert 15 <= found.count() == formed[0] < 400
+
+
+def test_top_partners_with_more_heavy_members_than_giants(heavy_links):
+    assert_same_rows(overlaps.top_partners(heavy_links, 3, 4, 30), plain_top_partners(heavy_links))
+
+
+def test_pairs_within_blocks_grow_only_with_the_links(spark):
+    links = spark.range(30_000).selectExpr("id div 3 AS item", "id % 3 AS member")
+    pairs = Adjacency.of(links, "member", 10).shared_counts(across_blocks=False)
+    assert 100_000 < pairs.agg(F.sum("shared")).first()[0] < 200_000
 
 
 def test_walk_scores_do_not_depend_on_the_blocks(links):

@@ -55,17 +55,18 @@ class Adjacency:
         return (
             lookup_join(self.links, self.busy, self.side, "left")
             .withColumn("block", F.pmod(F.xxhash64(neighbour), self.block_count()))
-            .transform(_in_parallel, self.side, "block")
+            .transform(in_parallel, self.side, "block")
             .groupBy(self.side, "block", "degree")
             .agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
         )
 
-    def shared_counts(self) -> DataFrame:
+    def shared_counts(self, across_blocks: bool = True) -> DataFrame:
         """Neighbours ``a`` < ``b`` of a common node, with the number of nodes ``shared``.
 
-        The unit of work is one block, or one pair of a busy node's blocks.
+        The unit of work is one block, or one pair of a busy node's blocks. Without
+        ``across_blocks``, each block counts as a node of its own, and the work is linear.
         """
-        if self.busy.isEmpty():
+        if not across_blocks or self.busy.isEmpty():
             pairs = _pairs_within(self.blocks())
         else:
             blocks = materialize(self.blocks(), "blocks")
@@ -76,7 +77,7 @@ class Adjacency:
         later = blocks.select(self.side, "block", "neighbours").toDF(self.side, "later", "others")
         return (
             explode_range(blocks, "later", F.col("block") + 1, self.block_count() - 1)
-            .transform(_in_parallel, self.side, "later")
+            .transform(in_parallel, self.side, "later")
             .join(later, [self.side, "later"])
             .select(F.explode("neighbours").alias("one"), "others")
             .select("one", F.explode("others").alias("other"))
@@ -119,7 +120,7 @@ def walk_scores(
     return scores
 
 
-def _in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
+def in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, for which Spark would plan too few tasks."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -9,13 +9,10 @@ as a bit mask instead:
   alone are found between masks, and only those that belong in the result become pairs of items.
 """
 
-from fractions import Fraction
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.bipartite import BLOCK_SIZE, Adjacency, degrees
+from tourmart.operators.bipartite import BLOCK_SIZE, Adjacency
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first, top_per_group
 from tourmart.sources.scratch import materialize
@@ -32,7 +29,7 @@ def top_partners(
     """
     order = largest_first("shared", "b")
     pairs, masks = _pairs_and_masks(links, at_least, block_size)
-    candidates = _both_ways(pairs)
+    candidates = both_ways(pairs)
     if masks is not None:
         kinds = masks.select("item", F.struct("mask").alias("kind"))
         # One more than needed, since an item may find itself among its kind's best partners.
@@ -44,45 +41,6 @@ def top_partners(
     return top_per_group(candidates, ["a"], order, places)
 
 
-def similar_pairs(
-    links: DataFrame, min_overlap: Fraction, min_members: int, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """All items ``a`` < ``b`` of ``min_members`` each whose Jaccard ``overlap`` is high enough."""
-    sizes = materialize(degrees(links, "item").where(F.col("degree") >= min_members), "sizes")
-    eligible = materialize(lookup_join(links, sizes, "item", "left_semi"), "links")
-    # The overlap is reached when the members shared are this part of both sizes added up.
-    part = min_overlap / (1 + min_overlap)
-    at_least = max(1, ceil(part * 2 * min_members))
-    shared = F.col("shared")
-
-    def qualifies(both_sizes: Column) -> Column:
-        return shared * part.denominator >= both_sizes * part.numerator
-
-    pairs, masks = _pairs_and_masks(eligible, at_least, block_size)
-    if masks is not None:
-        giants, size = F.bit_count("mask"), F.col("degree")
-        kinds = (
-            masks.join(sizes, "item")
-            .where(giants * min_overlap.denominator >= size * min_overlap.numerator)
-            .select("item", F.struct("mask", "degree").alias("kind"))
-        )
-        kind_sizes = F.col("kind.degree") + F.col("other.degree")
-        by_giants = (
-            _kind_pairs(kinds, at_least)
-            .where(qualifies(kind_sizes))
-            .join(kinds.toDF("a", "kind"), "kind")
-            .join(kinds.toDF("b", "other"), "other")
-        )
-        pairs = _highest(pairs, by_giants.where(F.col("a") < F.col("b")))
-
-    for end in "ab":
-        own = sizes.toDF(end, f"size_{end}")
-        pairs = lookup_join(pairs, own, end, skewed_like=links.withColumnRenamed("item", end))
-    both_sizes = F.col("size_a") + F.col("size_b")
-    overlap = (shared / (both_sizes - shared)).alias("overlap")
-    return pairs.where(qualifies(both_sizes)).select("a", "b", "shared", overlap)
-
-
 def _pairs_and_masks(
     links: DataFrame, at_least: int, block_size: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -112,17 +70,25 @@ def _pairs_and_masks(
 
 
 def _kind_pairs(kinds: DataFrame, at_least: int) -> DataFrame:
-    """Each ``kind``, a struct with a mask, with itself and each ``other`` sharing enough giants."""
+    """Each ``kind``, a struct with a mask, with itself and each ``other`` sharing enough giants.
+
+    Such kinds also share a giant that is not among either's ``at_least - 1`` busiest, so those
+    form no pairs and are only counted.
+    """
     distinct, mask = kinds.select("kind").distinct(), F.col("kind.mask")
     bits = F.filter(F.lit(list(range(MAX_GIANTS))), lambda bit: F.getbit(mask, bit) == 1)
-    links = materialize(distinct.select("kind", F.explode(bits)).toDF("item", "member"), "kinds")
-    pairs = Adjacency.of(links, "member").shared_counts().where(F.col("shared") >= at_least)
+    rarer = F.explode(F.slice(bits, at_least, MAX_GIANTS))
+    links = materialize(distinct.select("kind", rarer).toDF("item", "member"), "kinds")
+    shared = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).cast("bigint")
+    pairs = Adjacency.of(links, "member").shared_counts().withColumn("shared", shared)
+    pairs = pairs.where(F.col("shared") >= at_least)
     with_itself = distinct.select("kind", "kind", F.bit_count(mask))
-    every_pair = _both_ways(pairs).union(with_itself).toDF("kind", "other", "shared")
+    every_pair = both_ways(pairs).union(with_itself).toDF("kind", "other", "shared")
     return materialize(every_pair, "kind-pairs")
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair ``a``, ``b`` and its reverse, with what they have ``shared``."""
     ends = (F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba"))
     return pairs.select(F.inline(F.array(*ends)), "shared")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.bipartite import walk_scores
-from tourmart.operators.overlaps import similar_pairs, top_partners
+from tourmart.operators.overlaps import top_partners
+from tourmart.operators.similar_sets import similar_pairs
 from tourmart.sources.scratch import materialize
 
 MIN_OVERLAP = Fraction(3, 10)

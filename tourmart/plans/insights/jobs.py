@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourmart.plans.ingest import preferences
 from tourmart.plans.insights import audiences, bookings, estimates, interests
+from tourmart.sources.scratch import keeps_only_result
 from tourmart.sources.tables import read_table, read_tables
 
 
@@ -12,6 +13,7 @@ def interest_item_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interests.item_demand(**read_tables(spark, tables_dir, "searches", "interests"))
 
 
+@keeps_only_result
 def interest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the interests that are searched together, as rules from one or two to another."""
     return interests.association_rules(read_table(spark, tables_dir, "searches"))
@@ -33,11 +35,13 @@ def idle_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings.idle_services(**read_tables(spark, tables_dir, "services", "bookings"))
 
 
+@keeps_only_result
 def provider_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare providers by bookings, cancellations and returning guests."""
     return bookings.scorecard(**read_tables(spark, tables_dir, "services", "bookings"))
 
 
+@keeps_only_result
 def preference_supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare, for each preference, the tourists who want it with the services that offer it."""
     messages = read_table(spark, tables_dir, "messages")
@@ -48,16 +52,19 @@ def preference_supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def services_booked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List for each service the five others that most of its guests, three at least, booked."""
     return audiences.booked_together(read_table(spark, tables_dir, "bookings"))
 
 
+@keeps_only_result
 def similar_service_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find services that largely share their guests: close competitors, or a bundle to offer."""
     return audiences.similar_audiences(read_table(spark, tables_dir, "bookings"))
 
 
+@keeps_only_result
 def service_walk_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score services by how central they are among tourists, rather than by booking counts."""
     return audiences.walk_rank(read_table(spark, tables_dir, "bookings"))

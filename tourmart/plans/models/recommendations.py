@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.bipartite import degrees
+from tourmart.operators.bipartite import Adjacency, degrees
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.overlaps import top_partners
+from tourmart.operators.overlaps import both_ways
 from tourmart.operators.ranking import largest_first, top_per_group, with_place
 from tourmart.operators.reshape import explode_range, union_all
 from tourmart.operators.sizing import use_all_cores
@@ -19,6 +19,9 @@ NEIGHBOURS = 10
 MIN_SHARED_GUESTS = 3
 # Added to a service's guests, so that shares among very few guests count for less.
 PRIOR_GUESTS = 10
+# A long history is dealt into baskets of about this many services, and only services in one basket
+# count as booked together. Every booking is used, and training takes linear time.
+BASKET_SERVICES = 64
 
 
 def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDATIONS) -> DataFrame:
@@ -60,7 +63,10 @@ def _by_neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
     active = audiences.where("is_active").select(F.col("item").alias("b"))
     # Whole millionths add up to the same score in any order, which floating point would not.
     share = F.floor(1e6 * F.col("shared") / (F.col("degree") + PRIOR_GUESTS))
-    partners = top_partners(links, MIN_SHARED_GUESTS, NEIGHBOURS).withColumnRenamed("a", "item")
+    together = Adjacency.of(links, "member", BASKET_SERVICES).shared_counts(across_blocks=False)
+    together = both_ways(together.where(F.col("shared") >= MIN_SHARED_GUESTS))
+    partners = top_per_group(together, ["a"], largest_first("shared", "b"), NEIGHBOURS)
+    partners = partners.withColumnRenamed("a", "item")
     nearest = materialize(
         lookup_join(partners, active, "b", "left_semi", links.withColumnRenamed("item", "b"))
         .join(audiences, "item")
