@@ -5,10 +5,13 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same_rows, load, rows_of, run_sql, write_tables
 from tourmart.plans.models import jobs
+from tourmart.plans.models.segments import encode
 
 LABELS = """
     SELECT id, max(lower(trim(estado)) = 'cancelada')::INTEGER
@@ -131,3 +134,9 @@ def test_segments_explain_the_spread_of_interests(spark, medium_tables):
         segments[segment].append((items(text), total))
     overall = spread([point for points in segments.values() for point in points])
     assert sum(map(spread, segments.values())) <= 0.87 * overall
+
+
+def test_every_item_counts_however_many_there_are(spark):
+    strings = spark.range(300_000).selectExpr("array(concat('item ', id)) AS items")
+    points = encode(strings).select(Summarizer.numNonZeros(F.col("features")))
+    assert sum(points.first()[0].toArray()) == 300_000

@@ -6,10 +6,11 @@ from tourmart.plans.models import cancellation, recommendations, segments
 from tourmart.plans.models.cancellation import CancellationModel
 from tourmart.plans.models.holdout import is_held_out
 from tourmart.sources.outputs import OutputFolder
-from tourmart.sources.scratch import materialize, scratch_scope
+from tourmart.sources.scratch import keeps_only_result, materialize, scratch_scope
 from tourmart.sources.tables import read_table, read_tables
 
 
+@keeps_only_result
 def cancellation_model(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -34,6 +35,7 @@ def service_recommendations(
     return output.read("recommendations")
 
 
+@keeps_only_result
 def interest_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up the many different interest strings as eight segments of similar searches."""
     return segments.segment(read_table(spark, tables_dir, "searches"))

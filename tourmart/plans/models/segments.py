@@ -1,7 +1,7 @@
 """Segments of searches with similar interests, by k-means over their sets of items."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +12,15 @@ from tourmart.sources.scratch import materialize
 SEGMENTS = 8
 # k-means only finds a local optimum, so it is started several times and the best result kept.
 STARTS = 4
+# Items are free text, so they are hashed to coordinates rather than listed. Every item counts,
+# however many there are; rare ones may share a coordinate.
+DIMENSIONS = 1 << 15
+
+
+def encode(strings: DataFrame) -> DataFrame:
+    """Replace each row's ``items`` by ``features``: a sparse vector with 1 for each of them."""
+    encoder = HashingTF(inputCol="items", outputCol="features", numFeatures=DIMENSIONS, binary=True)
+    return encoder.transform(strings).drop("items")
 
 
 def segment(searches: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -19,11 +28,9 @@ def segment(searches: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     Each string is one point, weighted by its searches.
     """
-    strings = materialize(baskets(searches), "baskets")
-    if strings.isEmpty():
-        return strings.select("intereses", "total", F.lit(0).alias("segment"))
-    encoder = CountVectorizer(inputCol="items", outputCol="features", binary=True)
-    points = encoder.fit(strings).transform(strings)
+    points = materialize(encode(baskets(searches)), "points")
+    if points.isEmpty():
+        return points.select("intereses", "total", F.lit(0).alias("segment"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="total", predictionCol="segment", seed=seed).fit(points)
