@@ -130,4 +130,5 @@ def tables(seed=0):
         "service_patches": patches(routes.SERVICES, 120),
         "booking_patches": patches(routes.BOOKINGS, 250),
         "report_requests": [request(number) for number in range(300)],
+        "interleaved_messages": [message(150 * number) for number in range(400)],
     }

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, load, rows_of, run_sql, sql_result, write_tables
+from tests.support import assert_same_rows, frame, load, rows_of, run_sql, settings, write_tables
 from tourmart.catalog import equivalent_sql
 from tourmart.functions.provider_ids import require_provider_id
 from tourmart.plans.reports import jobs, marketplace, provider
+from tourmart.plans.reports.one_provider import OneProvider
 from tourmart.plans.reports.refresh import StatusReport
 from tourmart.plans.reports.requests import REPORT_BY_ROUTE
+from tourmart.sources import scratch
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.tables import read_table, read_tables
@@ -51,6 +53,17 @@ def published_json(spark, output_dir, name):
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
+def published_documents(spark, output_dir):
+    """The documents by provider, parsed from the files as one text."""
+    (files,) = OutputFolder(spark, str(output_dir)).paths("documents")
+    text = b"".join(part.read_bytes() for part in sorted(Path(files).glob("part-*"))).decode()
+    documents, end = {}, -1
+    while end + 1 < len(text):
+        document, end = json.JSONDecoder().raw_decode(text, end + 1)
+        documents[document["idProveedor"]] = document
+    return documents
+
+
 def test_rankings_come_in_order_with_null_last(spark, folder):
     searched = [("yoga,spa", 2), ("spa,yoga", 1), (None, 1)]
     assert rows_of(jobs.top_requested_services(spark, folder)) == searched
@@ -58,7 +71,7 @@ def test_rankings_come_in_order_with_null_last(spark, folder):
 
 
 def test_one_providers_reports(spark, folder):
-    reports = provider.reports_for(read_tables(spark, folder), " 1 ")
+    reports = OneProvider(read_tables(spark, folder), " 1 ").all_reports()
     expected = {
         "provider_dashboard": [("Sol", 4, 2, 1)],
         "provider_service_count": [(4,)],
@@ -88,7 +101,7 @@ def test_one_providers_reports(spark, folder):
     ids=["null name", "unregistered", "unknown"],
 )
 def test_every_provider_id_gets_an_answer(spark, folder, provider_id, dashboard, booked):
-    reports = provider.reports_for(read_tables(spark, folder), provider_id)
+    reports = OneProvider(read_tables(spark, folder), provider_id).all_reports()
     assert rows_of(reports["provider_dashboard"]) == [dashboard]
     assert rows_of(reports["provider_booking_count"]) == [(booked,)]
 
@@ -119,10 +132,28 @@ def test_a_collation_merges_spellings(spark, folder):
     reports = marketplace.all_reports(read_tables(spark, folder), "UNICODE_CI_AI")
     assert rows_of(reports["tourists_by_nationality"]) == [("PERU", 4)]
     assert rows_of(reports["top_active_providers"]) == [("Sol", 3), ("Luna", 1)]
-    own = provider.reports_for(read_tables(spark, folder), 1, "UNICODE_CI_AI")
+    own = OneProvider(read_tables(spark, folder), 1, "UNICODE_CI_AI").all_reports()
     assert rows_of(own["provider_bookings_by_nationality"]) == [("PERU", 6)]
 
 
+def test_single_reports_take_a_collation(spark, folder):
+    route, folded = "/api/proveedor/reservas-por-nacionalidad", marketplace.FOLDED
+    assert rows_of(jobs.answer_request(spark, folder, route, "1", folded)) == [("PERU", 6)]
+    assert rows_of(jobs.tourists_by_nationality(spark, folder, folded)) == [("PERU", 4)]
+    by_provider = jobs.provider_bookings_by_nationality(spark, folder, folded)
+    assert_same_rows(by_provider, [(1, "PERU", 6), (2, "Perú", 1)])
+
+
+def test_a_service_count_is_one_filtered_scan(spark, tmp_path, monkeypatch, capsys):
+    frame(spark, "services", MARKETPLACE["services"]).write.parquet(f"{tmp_path}/services.parquet")
+    monkeypatch.delattr(scratch, "_store")
+    count = jobs.answer_request(spark, str(tmp_path), "/api/proveedor/total-servicios", "+1")
+    count.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "EqualTo(idProveedor,1)" in plan
+    assert rows_of(count) == [(4,)]
+
+
 def test_exports_have_explicit_nulls_and_replace_earlier_ones(spark, folder, tmp_path):
     for _ in range(2):
         jobs.export_reports_json(spark, folder, str(tmp_path))
@@ -135,25 +166,35 @@ def test_exports_have_explicit_nulls_and_replace_earlier_ones(spark, folder, tmp
 
 def test_a_providers_document(spark, folder, tmp_path):
     jobs.export_provider_documents(spark, folder, str(tmp_path))
-    documents = {d["idProveedor"]: d for d in published_json(spark, tmp_path, "documents")}
+    documents = published_documents(spark, tmp_path)
+    address = {"idProveedor": 1, "report": "provider_bookings_by_marital_status"}
     assert documents[1]["provider_bookings_by_marital_status"] == [
-        {"estadoCivil": "casado", "total": 4},
-        {"estadoCivil": "soltero", "total": 1},
-        {"estadoCivil": None, "total": 1},
+        address | {"place": 1, "estadoCivil": "casado", "total": 4},
+        address | {"place": 2, "estadoCivil": "soltero", "total": 1},
+        address | {"place": 3, "estadoCivil": None, "total": 1},
     ]
     assert documents[2]["provider_dashboard"]["nombre_empresa"] is None
     assert documents[3]["provider_service_list"] == []
     assert documents[3]["provider_booking_count"] == {"total_reservas": 0}
-    assert published_json(spark, tmp_path, "pages") == []
 
 
-def test_long_lists_continue_on_pages(spark, awkward_tables, as_if_large, tmp_path):
-    contents = jobs.export_provider_documents(spark, awkward_tables, str(tmp_path), page_entries=3)
-    assert_same_rows(contents, sql_result(jobs.export_provider_documents, awkward_tables))
-    documents, pages = (published_json(spark, tmp_path, name) for name in ("documents", "pages"))
-    assert sum(document["further_pages"] for document in documents) == len(pages) > 0
-    for page in documents + pages:
-        assert sum(len(value) for value in page.values() if isinstance(value, list)) <= 3
+def test_no_list_is_cut_short_however_large_the_provider(spark, tmp_path):
+    numbers = range(110_000)
+    folder = write_tables(
+        tmp_path / "tables",
+        services=[(n, n, 3, f"name {n:06d}", 1) for n in numbers],
+        bookings=[(n, n, 1, "pendiente") for n in [*numbers, 7]],
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        contents = jobs.export_provider_documents(spark, folder, str(tmp_path))
+    assert rows_of(contents) == [
+        (3, "Sin nombre", 110_000, 110_001, 110_000, 1, 0, 0, 0, "name 000007")
+    ]
+    (document,) = published_documents(spark, tmp_path).values()
+    assert [entry["id"] for entry in document["provider_service_list"]] == list(numbers)
+    ranking = [int(entry["serviceName"][5:]) for entry in document["provider_bookings_by_service"]]
+    assert ranking == [7, *numbers[:7], *numbers[8:]]
+    assert len(list(tmp_path.glob("documents/*/part-*"))) > 1
 
 
 def test_instalments_may_come_late_and_twice(spark, awkward_tables, tmp_path):

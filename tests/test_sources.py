@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, settings, write_tables
+from tourmart.catalog import all_jobs
+from tourmart.plans.reports.jobs import ingest_then_report
 from tourmart.schemas import TABLES
 from tourmart.session import map_concurrently
 from tourmart.sources import scratch
 from tourmart.sources.database import embedded_database
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.instalments import in_any_order, in_seq_order, land
-from tourmart.sources.outputs import OutputFolder, source_file
+from tourmart.sources.outputs import OutputFolder
 from tourmart.sources.tables import read_table
 
 
@@ -51,14 +53,37 @@ def test_unused_paths_are_listed_but_kept(spark, tmp_path):
     assert output.read("a", version=1).count() == 1
 
 
-def test_added_rows_can_supersede_single_files(spark, tmp_path):
-    output = OutputFolder(spark, f"{tmp_path}/año 1").publish({"a": spark.range(0, 6, 1, 3)})
-    files = [output.read("a").where("id = 0").select(source_file()).first()[0]]
-    moved = output.read("a", files=files).withColumn("id", F.col("id") + 10)
-    output.publish(append={"a": moved}, retire=files)
-    assert_same_rows(output.read("a"), [(2,), (3,), (4,), (5,), (10,), (11,)])
-    assert output.unused_paths() == [f"{output.path}/{files[0]}"]
-    assert output.read("a", files=[]).isEmpty()
+def test_a_retraction_takes_away_one_copy_of_a_row(spark, tmp_path):
+    def rows(*values):
+        return frame(spark, "n int, note string", [(n, None) for n in values])
+
+    output = OutputFolder(spark, f"{tmp_path}/año 1").publish({"a": rows(1, 1, 2, None)})
+    output.publish(append={"a": rows(2, 3)}, retract={"a": rows(1, 2, None)})
+    assert_same_rows(output.read("a"), rows(1, 2, 3))
+    assert output.unused_paths() == []
+    superseded = output.paths("a") + output.paths("a", retracted=True)
+    assert output.publish({"a": output.read("a")}).unused_paths() == superseded
+
+
+def test_the_version_is_found_without_listing_all_of_them(spark, tmp_path, monkeypatch):
+    OutputFolder(spark, str(tmp_path)).publish({"a": spark.range(1)})
+    manifest = (tmp_path / "_manifests" / "00000001.json").read_text()
+    for version in range(2, 10_001):
+        (tmp_path / "_manifests" / f"{version:08d}.json").write_text(manifest)
+    exists, probes = ClusterPath.exists, []
+    monkeypatch.delattr(ClusterPath, "children")
+    monkeypatch.setattr(ClusterPath, "exists", lambda path: probes.append(path) or exists(path))
+    output = OutputFolder(spark, str(tmp_path))
+    assert output.version == 10_000 and len(probes) < 30
+    probes.clear()
+    assert output.publish(append={"a": spark.range(1)}).read("a").count() == 2 and len(probes) < 6
+
+
+def test_a_table_is_not_published_beside_a_file_that_would_hide_it(spark, tmp_path):
+    folder = write_tables(tmp_path, services=[(1, 1, 3, "Yoga", 1)])
+    with pytest.raises(ValueError, match="another output folder"):
+        ingest_then_report(spark, folder, folder)
+    assert OutputFolder(spark, folder).version == 0
 
 
 def test_a_file_is_never_created_twice(spark, tmp_path):
@@ -81,6 +106,17 @@ def test_a_scope_removes_only_its_own_scratch_data(spark, tmp_path):
     assert lasting.count() == 3
 
 
+@pytest.mark.parametrize(
+    "name", ["replay_rejects", "service_walk_rank", "provider_identity_groups"]
+)
+def test_a_job_leaves_only_its_result_in_scratch_space(spark, awkward_tables, tmp_path, name):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {"spark.checkpoint.dir": tmp_path}):
+            result = all_jobs()[name](spark, awkward_tables)
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1
+    assert result.count() > 0
+
+
 def test_instalments_hold_every_row_once(spark, awkward_tables):
     log = read_table(spark, awkward_tables, "service_patches")
     ordered = [[row.seq for row in log.where(part).collect()] for part in in_seq_order(log, 4)]
@@ -116,11 +152,21 @@ def test_rows_doubled_by_a_retried_task_are_written_anew(spark, monkeypatch):
 
     def twice_at_first(writer, url, name, mode, options):
         write(writer, url, name, mode, options)
-        if not writes:
-            write(writer, url, name, "append", options)
-        writes.append(name)
+        if mode == "overwrite":
+            if not writes:
+                write(writer, url, name, "append", options)
+            writes.append(name)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", twice_at_first)
     with embedded_database(spark) as database:
         database.publish("numbers", spark.range(5))
         assert (len(writes), database.count(spark, "numbers")) == (2, 5)
+
+
+def test_a_failed_publication_leaves_the_live_table_and_its_index(spark):
+    with embedded_database(spark) as database:
+        database.publish("numbers", spark.range(5))
+        database.transact(spark, 'CREATE UNIQUE INDEX once ON numbers ("id")')
+        with pytest.raises(Exception, match="duplicate key"):
+            database.publish("numbers", spark.range(9).union(spark.range(1)))
+        assert database.count(spark, "numbers") == 5

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tourmart.catalog import Job, all_jobs
-from tourmart.functions.provider_ids import require_provider_id
 from tourmart.schemas import TABLES
 from tourmart.session import build_session
 from tourmart.sources.database import Database
@@ -32,11 +31,10 @@ _STREAMS = {
 
 # How to read the job parameters that are not plain text.
 _OPTION_TYPES = {
+    "apply_suggestions": {"action": "store_true"},
     "database": {"type": Database, "metavar": "JDBC_URL"},
     "instalments": {"type": int},
     "new_columns": {"nargs": "+"},
-    "page_entries": {"type": int},
-    "provider_id": {"type": require_provider_id},
 }
 
 

@@ -6,11 +6,12 @@ a variant sorts its fields and a message's key depends on their order.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
 
 _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = rf'(?s)\A[{_WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{_WHITE_SPACE}]*+\z'
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PLAIN_DECIMALS = "0." + "#" * 340  # Enough places for the smallest double.
 
 
@@ -87,7 +88,8 @@ def coerce(scalar: Column, data_type: DataType) -> Column:
     """A scalar as a column of ``data_type`` stores it; null if it does not fit.
 
     Integer columns take numbers, whose fraction is cut off, booleans and strings of digits.
-    Text columns take any scalar. Other types follow Spark's casts.
+    Text columns take any scalar, dates only ``YYYY-MM-DD``, and columns with fractions only
+    numbers, which are rounded half away from zero. Other types follow Spark's casts.
     """
     if isinstance(data_type, StringType):
         return as_text(scalar)
@@ -95,6 +97,10 @@ def coerce(scalar: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         is_digits = scalar.try_cast("string").rlike(_INTEGER_TEXT)
         return F.when(~_has_type(scalar, "STRING") | is_digits, converted)
+    if isinstance(data_type, DateType):
+        return F.when(scalar.try_cast("string").rlike(_DATE_TEXT), converted)
+    if isinstance(data_type, FractionalType):
+        return F.when(~_has_type(scalar, "STRING") & ~_has_type(scalar, "BOOLEAN"), converted)
     return converted
 
 

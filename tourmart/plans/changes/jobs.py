@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
 from tourmart.operators.upsert import first_supplied_key, upsert, upsert_mixed_keys
 from tourmart.operators.upsert.single_key import keyless
@@ -15,10 +16,20 @@ from tourmart.sources.tables import read_table, read_tables
 def ordered_upsert(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish services with their patches merged in; per column the last value supplied wins."""
+    """Publish services with their patches merged in; per column the last value supplied wins.
+
+    The ``seq`` of each patch without a service id is published too, so that a run on the result
+    does not append those patches again.
+    """
     services, patches = read_tables(spark, tables_dir, "services", "service_patches").values()
+    source, applied = OutputFolder(spark, tables_dir), keyless(patches, "serviceid").select("seq")
+    if "keyless_patches" in source:
+        earlier = source.read("keyless_patches")
+        patches, applied = lookup_join(patches, earlier, "seq", "left_anti"), applied.union(earlier)
     merged = upsert(services, patches, "serviceid").table
-    return OutputFolder(spark, output_dir).publish({"services": merged}).read("services")
+    output = OutputFolder(spark, output_dir)
+    output.publish({"services": merged, "keyless_patches": applied.distinct()})
+    return output.read("services")
 
 
 def mixed_key_upsert(

@@ -8,16 +8,20 @@ from pyspark.sql.types import StringType
 
 from tourmart import routes
 from tourmart.operators.messages import clean, decode, destination, on_queues
-from tourmart.operators.reshape import union_all
 from tourmart.plans.ingest import inspection, preferences, quarantine
-from tourmart.plans.ingest.combined import as_one_table
+from tourmart.plans.ingest.combined import as_one_table, differences
+from tourmart.plans.ingest.into_database import apply_messages
 from tourmart.plans.ingest.merge import ingest, ingest_and_publish
 from tourmart.routes import ROUTES, Route
 from tourmart.schemas import TABLES
+from tourmart.sources.database import Database
+from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
-from tourmart.sources.scratch import scratch_scope
+from tourmart.sources.scratch import keeps_only_result, scratch_scope
 from tourmart.sources.tables import read_table, read_tables
 
+_KEYED_TABLES = {route.table: route for route in ROUTES if route.key_columns}
+
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
@@ -27,7 +31,7 @@ def _ingest_route(
     spark: SparkSession, tables_dir: str, output_dir: str | None, route: Route
 ) -> DataFrame:
     messages = on_queues(_messages(spark, tables_dir), route.queue)
-    stored = read_tables(spark, tables_dir, route.table)
+    stored = read_tables(spark, tables_dir, route.table, all_columns=True)
     output = ingest_and_publish(OutputFolder(spark, output_dir), messages, stored, [route])
     return output.read(route.table)
 
@@ -89,10 +93,38 @@ def ingest_interests(
     return _ingest_route(spark, tables_dir, output_dir, routes.INTERESTS)
 
 
+def interleaved_key_ingest(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the feed in which two senders rewrite each other's keys; return the three tables."""
+    messages = read_table(spark, tables_dir, "interleaved_messages")
+    stored = read_tables(spark, tables_dir, *_KEYED_TABLES, all_columns=True)
+    output = OutputFolder(spark, output_dir)
+    ingest_and_publish(output, messages, stored, list(_KEYED_TABLES.values()))
+    return as_one_table({name: output.read(name) for name in stored})
+
+
+def ingest_into_database(
+    spark: SparkSession,
+    tables_dir: str,
+    database: Database,
+    output_dir: str | None = None,
+    instalments: int = 1,
+) -> DataFrame:
+    """Apply the messages to a database's live tables, and count the quarantined ones by reason.
+
+    Each instalment is one transaction. Messages that the database has already seen are skipped.
+    """
+    messages, output = _messages(spark, tables_dir), OutputFolder(spark, output_dir)
+    for instalment in in_seq_order(messages, instalments):
+        apply_messages(database, messages.where(instalment), output)
+    return output.read("rejects").groupBy("queue", "reason").agg(F.count("*").alias("total"))
+
+
 def ingest_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count per queue the messages that insert, update, change nothing, append or are rejected."""
     output = OutputFolder(spark, output_dir)
-    stored = read_tables(spark, tables_dir, *(route.table for route in ROUTES if route.key_columns))
+    stored = read_tables(spark, tables_dir, *_KEYED_TABLES, all_columns=True)
     with scratch_scope(spark):
         output.publish({"audit": ingest(_messages(spark, tables_dir), stored).audit})
     return output.read("audit")
@@ -107,6 +139,7 @@ def rejected_messages(
     return output.read("rejects").select("seq", "queue", "reason", body_bytes)
 
 
+@keeps_only_result
 def replay_rejects(
     spark: SparkSession,
     tables_dir: str,
@@ -141,14 +174,8 @@ def snapshot_changes(
 ) -> DataFrame:
     """Ingest the service messages and list the rows whose number of copies changed."""
     output = OutputFolder(spark, output_dir)
-    old = read_table(spark, tables_dir, "services")
-    new = ingest_services(spark, tables_dir, output.path)
-    changes = (
-        union_all([old.withColumn("old", F.lit(True)), new.withColumn("new", F.lit(True))])
-        .groupBy(*new.columns)
-        .agg(F.count("old").alias("copies_before"), F.count("new").alias("copies_after"))
-        .where(F.col("copies_before") != F.col("copies_after"))
-    )
+    old = read_table(spark, tables_dir, "services", all_columns=True)
+    changes = differences(old, ingest_services(spark, tables_dir, output.path))
     return output.publish({"service_changes": changes}).read("service_changes")
 
 

@@ -28,7 +28,11 @@ class Ingested:
 def ingest(
     messages: DataFrame, stored: Mapping[str, DataFrame], routes: Sequence[Route] = ROUTES
 ) -> Ingested:
-    """Apply messages in ``seq`` order to ``stored``, in which an absent table counts as empty."""
+    """Apply messages in ``seq`` order to ``stored``, in which an absent table counts as empty.
+
+    Messages may supply every column that their stored table has, declared or not.
+    """
+    routes = [r.fitted_to(stored[r.table].schema) if r.table in stored else r for r in routes]
     return ingest_onto(messages, lambda route, _: stored.get(route.table), routes)
 
 

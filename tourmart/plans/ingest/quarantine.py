@@ -21,12 +21,14 @@ def replay(output: OutputFolder, routes: Sequence[Route]) -> DataFrame:
     """Validate the published ``rejects`` again under new routes, and return the result.
 
     Those that now fit leave the quarantine and are added to ``recovered_<table>`` as typed
-    changes, ready for the upsert. The rest stay, with their new reason.
+    changes, ready for the upsert, unless they are there already. The rest stay, with their new
+    reason.
     """
     rejects = output.read("rejects").withColumnRenamed("reason", "old_reason")
     checked = materialize(validate(rejects, routes), "replayed")
+    recovered = {f"recovered_{route.table}": to_changes(checked, route) for route in routes}
     output.publish(
         replace={"rejects": to_rejects(checked)},
-        append={f"recovered_{route.table}": to_changes(checked, route) for route in routes},
+        append={name: output.unseen(name, changes) for name, changes in recovered.items()},
     )
     return checked

@@ -1,24 +1,32 @@
 """One ready-made JSON document per provider, so that a dashboard needs no query when it opens.
 
 A document has a field per report: an object for the three reports that have one row, a list for
-the others. A document is one row, so its size has to be bounded: entries beyond the first
-``page_entries`` continue, in order, on numbered pages, whose number is in ``further_pages``.
+the others. It is written as lines of text, one per list entry, so no row and no task ever holds a
+whole list::
+
+    {"idProveedor":3,"provider_dashboard":{...},...,"provider_service_list":[
+     {"idProveedor":3,"report":"provider_service_list","place":1,"id":7,...}
+    ,{"idProveedor":3,"report":"provider_service_list","place":2,"id":9,...}
+    ],"provider_bookings_by_service":[
+    ...
+    ]}
+
+The files, read one after another in the order of their names, are the documents in the order of
+their ids. A document can continue in the next file. Each entry says where it belongs, so the files
+can also be read in parallel.
 """
 
 from collections.abc import Mapping
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.ranking import largest_first, with_place
-from tourmart.operators.reshape import stack, union_all
+from tourmart.operators.reshape import stack
 from tourmart.plans.reports.provider import RANKINGS
 from tourmart.sources.scratch import materialize
 
-PAGE_ENTRIES = 100_000
-
 _ONE_ROW_REPORTS = ("provider_dashboard", "provider_service_count", "provider_booking_count")
 
 # The name under which the contents of a document give the length of each list.
@@ -31,62 +39,71 @@ _LISTS = {
     "provider_bookings_by_marital_status": "marital_statuses",
 }
 
+_SUMMARY_FIELDS = """
+    idProveedor bigint, report string, place bigint, serviceName string,
+    provider_dashboard struct<nombre_empresa:string>,
+    provider_booking_count struct<total_reservas:bigint>
+"""
 
-class ProviderDocuments(NamedTuple):
-    documents: DataFrame
-    pages: DataFrame
 
+def assemble(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The sorted lines of all documents, in one column, from the nine provider reports."""
+    lines = materialize(_frames(reports).unionByName(_entries(reports)), "document-lines")
+    return lines.orderBy("idProveedor", "list", "place").select("value")
 
-def assemble(
-    reports: Mapping[str, DataFrame], page_entries: int = PAGE_ENTRIES
-) -> ProviderDocuments:
-    """Nest the nine provider reports into documents and their continuation pages."""
-    pages = materialize(_pages(reports, page_entries), "document-pages")
-    last_page = pages.groupBy("idProveedor").agg(F.max("page").alias("further_pages"))
-    parts = [reports[n].select("idProveedor", _entry(reports, n)) for n in _ONE_ROW_REPORTS]
-    parts += [pages.where(F.col("page") == 0), last_page]
-    documents = reduce(lambda left, right: left.join(right, "idProveedor", "left"), parts).select(
-        "idProveedor",
-        *_ONE_ROW_REPORTS,
-        *(F.coalesce(name, F.array()).alias(name) for name in _LISTS),
-        F.coalesce("further_pages", F.lit(0)).alias("further_pages"),
+
+def contents(lines: DataFrame) -> DataFrame:
+    """Per document: name, booking count, the length of each list and the top service."""
+    line = F.col("value")
+    as_object = F.when(line.startswith("{"), F.concat(line, F.lit("]}"))).otherwise(
+        F.substr(line, F.lit(2))
+    )
+    parsed = lines.where(~line.startswith("]")).select(
+        F.inline(F.array(F.from_json(as_object, _SUMMARY_FIELDS, {"mode": "FAILFAST"})))
     )
-    return ProviderDocuments(documents, pages.where(F.col("page") > 0))
-
-
-def contents(documents: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per document: name, booking count, the full length of each list and the top service."""
-    top_entry = F.get("provider_bookings_by_service", 0)
-    page_with_top = F.when(top_entry.isNotNull(), F.coalesce("page", F.lit(0)))
-    listed, *lengths = (F.sum(F.size(name)).alias(length) for name, length in _LISTS.items())
-    return (
-        union_all([documents, pages])
-        .groupBy("idProveedor")
-        .agg(
-            F.max("provider_dashboard.nombre_empresa").alias("nombre_empresa"),
-            listed,
-            F.max("provider_booking_count.total_reservas").alias("total_reservas"),
-            *lengths,
-            F.min_by(top_entry["serviceName"], page_with_top).alias("top_service"),
-        )
+    listed, *lengths = (F.count_if(F.col("report") == name).alias(n) for name, n in _LISTS.items())
+    is_top = (F.col("report") == "provider_bookings_by_service") & (F.col("place") == 1)
+    return parsed.groupBy("idProveedor").agg(
+        F.max("provider_dashboard.nombre_empresa").alias("nombre_empresa"),
+        listed,
+        F.max("provider_booking_count.total_reservas").alias("total_reservas"),
+        *lengths,
+        F.max(F.when(is_top, F.col("serviceName"))).alias("top_service"),
     )
 
 
-def _entry(reports: Mapping[str, DataFrame], name: str) -> Column:
+def _row(reports: Mapping[str, DataFrame], name: str) -> Column:
     return F.struct(*reports[name].drop("idProveedor").columns).alias(name)
 
 
-def _pages(reports: Mapping[str, DataFrame], page_entries: int) -> DataFrame:
-    def entries(name: str) -> DataFrame:
+def _json(*fields: str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _frames(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines that open each list of each document, and the one that closes the last."""
+    parts = (reports[name].select("idProveedor", _row(reports, name)) for name in _ONE_ROW_REPORTS)
+    heads = reduce(lambda left, right: left.join(right, "idProveedor", "left"), parts)
+    first, *others = _LISTS
+    opening = F.regexp_replace(_json(*heads.columns), r"\}\z", f',"{first}":[')
+    lines = F.array(opening, *(F.lit(f'],"{name}":[') for name in others), F.lit("]}"))
+    place = F.lit(0).cast("bigint").alias("place")
+    return heads.select("idProveedor", place, F.posexplode(lines).alias("list", "value"))
+
+
+def _entries(reports: Mapping[str, DataFrame]) -> DataFrame:
+    def rows(name: str) -> DataFrame:
         ranking = zip(RANKINGS.get(name, ()), ("count", "label"))
         order = (F.col(column).alias(role) for column, role in ranking)
-        return reports[name].select("idProveedor", _entry(reports, name), *order)
+        return reports[name].select("idProveedor", _row(reports, name), *order)
 
-    def in_order(name: str) -> Column:
-        placed = F.collect_list(F.when(F.col("report") == name, F.struct("place", name)))
-        return F.sort_array(placed)[name].alias(name)
-
-    order = [F.col("report"), *largest_first("count", "label"), *map(F.col, _LISTS)]
-    placed = with_place(stack({n: entries(n) for n in _LISTS}, "report"), ["idProveedor"], order)
-    page = F.floor((F.col("place") - 1) / page_entries).alias("page")
-    return placed.groupBy("idProveedor", page).agg(*map(in_order, _LISTS))
+    order = [*largest_first("count", "label"), *map(F.col, _LISTS)]
+    entries = stack({name: rows(name) for name in _LISTS}, "report")
+    address = "idProveedor", "report", "place"
+    entry = F.coalesce(*(F.when(F.col("report") == n, _json(*address, f"{n}.*")) for n in _LISTS))
+    return with_place(entries, address[:2], order).select(
+        "idProveedor",
+        "place",
+        (F.array_position(F.lit(list(_LISTS)), F.col("report")) - 1).alias("list"),
+        F.concat(F.when(F.col("place") == 1, " ").otherwise(","), entry).alias("value"),
+    )

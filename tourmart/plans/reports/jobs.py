@@ -1,4 +1,7 @@
-"""Entry points for the reports. Provider reports cover every provider unless they say otherwise."""
+"""Entry points for the reports. Provider reports cover every provider unless they say otherwise.
+
+Those that group by text take a ``collation``, as ``marketplace`` describes.
+"""
 
 from collections.abc import Mapping
 from contextlib import nullcontext
@@ -9,18 +12,24 @@ from pyspark.sql import functions as F
 from tourmart.functions.provider_ids import is_provider_id, require_provider_id
 from tourmart.operators.messages import on_queues
 from tourmart.operators.ranking import largest_first
-from tourmart.operators.reshape import stack, union_all
+from tourmart.operators.reshape import union_all
 from tourmart.plans.ingest.merge import ingest_and_publish
 from tourmart.plans.quality.profile import profile_columns
 from tourmart.plans.reports import documents, marketplace, provider, requests
+from tourmart.plans.reports.figures import ONE_LABEL, publish_reports, with_one_label
+from tourmart.plans.reports.marketplace import merge_spellings
+from tourmart.plans.reports.mart import BookingMart
+from tourmart.plans.reports.one_provider import OneProvider
 from tourmart.plans.reports.refresh import StatusReport
 from tourmart.routes import ROUTES
-from tourmart.schemas import TABLES
+from tourmart.session import map_concurrently
 from tourmart.sources.database import Database, embedded_database
 from tourmart.sources.instalments import in_seq_order
 from tourmart.sources.outputs import OutputFolder
-from tourmart.sources.scratch import materialize, scratch_scope
-from tourmart.sources.tables import read_table, read_tables
+from tourmart.sources.scratch import keeps_only_result, materialize, scratch_scope
+from tourmart.sources.tables import TablesOnDemand, read_table, read_tables
+
+LARGEST = "largest"
 
 _PROVIDER_TABLES = ("providers", "services", "bookings", "tourists")
 
@@ -30,19 +39,25 @@ def admin_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketplace.admin_dashboard(read_table(spark, tables_dir, "services"))
 
 
-def preferences_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def preferences_by_profile(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count searches by gender, marital status and interests."""
-    return marketplace.preferences_by_profile(read_table(spark, tables_dir, "searches"))
+    return marketplace.preferences_by_profile(read_table(spark, tables_dir, "searches"), collation)
 
 
-def interests_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def interests_by_country(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count declared interests by country."""
-    return marketplace.interests_by_country(read_table(spark, tables_dir, "interests"))
+    return marketplace.interests_by_country(read_table(spark, tables_dir, "interests"), collation)
 
 
-def providers_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+def providers_by_company(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count registrations per company name."""
-    return marketplace.providers_by_company(read_table(spark, tables_dir, "providers"))
+    return marketplace.providers_by_company(read_table(spark, tables_dir, "providers"), collation)
 
 
 def tourist_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,31 +65,38 @@ def tourist_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketplace.tourist_count(read_table(spark, tables_dir, "tourists"))
 
 
-def tourists_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tourists_by_gender(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count tourist profiles per gender."""
-    return marketplace.tourists_by_gender(read_table(spark, tables_dir, "tourists"))
+    return marketplace.tourists_by_gender(read_table(spark, tables_dir, "tourists"), collation)
 
 
-def tourists_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tourists_by_nationality(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count tourist profiles per country, as the name and value pairs that a chart takes."""
-    return marketplace.tourists_by_nationality(read_table(spark, tables_dir, "tourists"))
+    return marketplace.tourists_by_nationality(read_table(spark, tables_dir, "tourists"), collation)
 
 
-def top_requested_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_requested_services(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Rank the ten lists of interests that are searched most."""
-    return marketplace.top_requested_services(read_table(spark, tables_dir, "searches"))
+    return marketplace.top_requested_services(read_table(spark, tables_dir, "searches"), collation)
 
 
-def top_active_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_active_providers(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Rank the five company names with the most active services."""
     tables = read_tables(spark, tables_dir, "providers", "services")
-    return marketplace.top_active_providers(**tables)
+    return marketplace.top_active_providers(**tables, collation=collation)
 
 
 def bookings_with_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every booking with the name of its service, or null if the service is unknown."""
-    tables = read_tables(spark, tables_dir, "bookings", "services")
-    return marketplace.bookings_with_service(**tables)
+    """List every booking, with all its stored columns and the name of its service, if known."""
+    return marketplace.report(_on_demand(spark, tables_dir), "bookings_with_service")
 
 
 def provider_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +106,34 @@ def provider_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_request(
-    spark: SparkSession, tables_dir: str, route: str, provider_id: int | str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    route: str,
+    provider_id: int | str | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Give the report that a dashboard asks for by its path, such as ``/api/turistas``."""
-    return requests.answer(read_tables(spark, tables_dir), route, provider_id)
+    return requests.answer(_on_demand(spark, tables_dir), route, provider_id, collation)
+
+
+def answer_from_database(
+    spark: SparkSession,
+    database: Database,
+    route: str,
+    provider_id: int | str | None = None,
+    collation: str | None = None,
+) -> DataFrame:
+    """Like ``answer_request``, from a database, which does the filtering by provider."""
+    return requests.answer(database.tables(spark), route, provider_id, collation)
+
+
+@keeps_only_result
+def answer_report_request(
+    spark: SparkSession, tables_dir: str, collation: str | None = marketplace.FOLDED
+) -> DataFrame:
+    """Answer the latest valid and the latest refused logged request of each provider route."""
+    log = read_table(spark, tables_dir, "report_requests")
+    return requests.answer_latest(log, _on_demand(spark, tables_dir), collation)
 
 
 def answer_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,30 +171,41 @@ def provider_booking_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provider.with_total(ids, _bookings_by(spark, tables_dir), "total_reservas")
 
 
-def provider_bookings_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_bookings_by_service(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Rank each provider's service names by their bookings."""
-    ranking = provider.ranked(_bookings_by(spark, tables_dir, "serviceName"), "serviceName")
-    return ranking.withColumnRenamed("total", "total_reservas")
+    counts = merge_spellings(_bookings_by(spark, tables_dir, "serviceName"), collation)
+    return provider.ranked(counts, "serviceName").withColumnRenamed("total", "total_reservas")
 
 
-def provider_bookings_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_bookings_by_status(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count each provider's bookings per booking state."""
-    return _bookings_by(spark, tables_dir, "estado")
+    return merge_spellings(_bookings_by(spark, tables_dir, "estado"), collation)
 
 
-def provider_bookings_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_bookings_by_gender(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count each provider's bookings per tourist gender."""
-    return _guests_by(spark, tables_dir, "genero")
+    return merge_spellings(_guests_by(spark, tables_dir, "genero"), collation)
 
 
-def provider_bookings_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_bookings_by_nationality(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Count each provider's bookings per tourist country."""
-    return _guests_by(spark, tables_dir, "pais")
+    return merge_spellings(_guests_by(spark, tables_dir, "pais"), collation)
 
 
-def provider_bookings_by_marital_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provider_bookings_by_marital_status(
+    spark: SparkSession, tables_dir: str, collation: str | None = None
+) -> DataFrame:
     """Rank the marital statuses of each provider's guests by their bookings."""
-    return provider.ranked(_guests_by(spark, tables_dir, "estadoCivil"), "estadoCivil")
+    counts = merge_spellings(_guests_by(spark, tables_dir, "estadoCivil"), collation)
+    return provider.ranked(counts, "estadoCivil")
 
 
 def json_export(
@@ -158,7 +215,7 @@ def json_export(
     report: str = "bookings_with_service",
 ) -> DataFrame:
     """Publish one marketplace report as JSON, and return it as read back from the files."""
-    rows = marketplace.all_reports(read_tables(spark, tables_dir))[report]
+    rows = marketplace.report(_on_demand(spark, tables_dir), report)
     return OutputFolder(spark, output_dir).publish({report: rows}, file_format="json").read(report)
 
 
@@ -169,13 +226,8 @@ def export_reports_json(
     collation: str | None = None,
 ) -> DataFrame:
     """Publish the ten marketplace reports as JSON, and list the figures in the published files."""
-    reports = marketplace.all_reports(read_tables(spark, tables_dir), collation)
-    output = OutputFolder(spark, output_dir).publish(reports, file_format="json")
-    published = {name: output.read(name) for name in reports}
-    listing = "bookings_with_service"
-    published[listing] = published[listing].agg(F.count("*").alias("rows"))
-    labels = ["label_1", "label_2", "label_3"]
-    return _figures(published).select("report", *labels, "measure", "amount")
+    reports = marketplace.all_reports(_on_demand(spark, tables_dir), collation)
+    return publish_reports(OutputFolder(spark, output_dir), reports).drop("service_row")
 
 
 def export_provider_reports(
@@ -186,45 +238,68 @@ def export_provider_reports(
     collation: str | None = None,
 ) -> DataFrame:
     """Publish one provider's nine reports as JSON, and list the figures in the published files."""
-    provider_id = require_provider_id(provider_id)
+    own = OneProvider(_on_demand(spark, tables_dir), provider_id, collation)
     output = OutputFolder(spark, output_dir)
     with scratch_scope(spark):
-        tables = read_tables(spark, tables_dir, *_PROVIDER_TABLES)
-        reports = provider.reports_for(tables, provider_id, collation)
-        output.publish(reports, file_format="json")
-    return _figures({name: output.read(name) for name in reports}).select(
-        "report",
-        F.col("id").alias("service_row"),
-        F.col("label_1").alias("label"),
-        "measure",
-        "amount",
-    )
+        return with_one_label(publish_reports(output, own.all_reports()))
 
 
 def single_provider_reports(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run ``export_provider_reports`` for the provider with the most services."""
-    sizes = read_table(spark, tables_dir, "services").where(is_provider_id()).groupBy("idProveedor")
-    largest = sizes.count().orderBy(*largest_first("count", "idProveedor")).first()
+    largest = _largest_provider(read_table(spark, tables_dir, "services"))
     if largest is None:
-        columns = "report string, service_row bigint, label string, measure string, amount bigint"
-        return spark.createDataFrame([], columns)
-    return export_provider_reports(spark, tables_dir, largest.idProveedor, output_dir)
+        return spark.createDataFrame([], ONE_LABEL)
+    return export_provider_reports(spark, tables_dir, largest, output_dir)
+
+
+def report_from_database(
+    spark: SparkSession,
+    database: Database,
+    provider_id: int | str | None = LARGEST,
+    output_dir: str | None = None,
+    collation: str | None = None,
+) -> DataFrame:
+    """Publish all 19 reports from a database as JSON, and list the figures in the published files.
+
+    Each table is read once and nothing is written there. Spark compares the texts, so the
+    database's own collation plays no part. The provider is by default that with the most services.
+    """
+    if provider_id != LARGEST:
+        provider_id = require_provider_id(provider_id)
+    output, live = OutputFolder(spark, output_dir), database.tables(spark)
+    with scratch_scope(spark):
+        copies = map_concurrently(spark, lambda name: materialize(live[name], name), live)
+        tables = dict(zip(live, copies))
+        reports = marketplace.all_reports(tables, collation)
+        chosen = _largest_provider(tables["services"]) if provider_id == LARGEST else provider_id
+        if chosen is not None:
+            reports |= OneProvider(tables, chosen, collation).all_reports()
+        return publish_reports(output, reports)
 
 
 def export_provider_documents(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    page_entries: int = documents.PAGE_ENTRIES,
+    collation: str | None = None,
 ) -> DataFrame:
     """Publish one JSON document per provider with all its reports, and sum up each document."""
     output = OutputFolder(spark, output_dir)
     with scratch_scope(spark):
-        reports = provider.all_reports(read_tables(spark, tables_dir, *_PROVIDER_TABLES))
-        output.publish(documents.assemble(reports, page_entries)._asdict(), file_format="json")
-    return documents.contents(output.read("documents"), output.read("pages"))
+        reports = provider.all_reports(read_tables(spark, tables_dir, *_PROVIDER_TABLES), collation)
+        output.publish({"documents": documents.assemble(reports)}, file_format="text")
+    return documents.contents(output.read("documents"))
+
+
+def publish_booking_mart(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the bookings with dimensions of one row per id, and give each with their values."""
+    mart = BookingMart.of(_on_demand(spark, tables_dir))
+    output = OutputFolder(spark, output_dir).publish(mart._asdict())
+    return BookingMart(*map(output.read, BookingMart._fields)).flattened()
 
 
 def ingest_then_report(
@@ -233,7 +308,7 @@ def ingest_then_report(
     """Ingest the messages, then publish every provider's headline numbers from the new tables."""
     routes = [route for route in ROUTES if route.table in _PROVIDER_TABLES]
     messages = on_queues(read_table(spark, tables_dir, "messages"), *(r.queue for r in routes))
-    stored = read_tables(spark, tables_dir, *_PROVIDER_TABLES)
+    stored = read_tables(spark, tables_dir, *_PROVIDER_TABLES, all_columns=True)
     output = ingest_and_publish(OutputFolder(spark, output_dir), messages, stored, routes)
     headlines = (
         provider_dashboard(spark, output.path)
@@ -275,8 +350,7 @@ def database_round_trip(
     with nullcontext(database) if database else embedded_database(spark) as target:
         for name in 2 * list(tables):
             target.publish(name, tables[name])
-        returned = {name: target.read(spark, name, TABLES[name]) for name in tables}
-        profile = profile_columns(returned).select(
+        profile = profile_columns(target.tables(spark)).select(
             "table_name", "column_name", "total_rows", "null_rows", "distinct_values", "text_bytes"
         )
         return materialize(profile, "database-profile")
@@ -292,14 +366,12 @@ def _guests_by(spark: SparkSession, tables_dir: str, *labels: str) -> DataFrame:
     return provider.guests_by(*tables.values(), *labels)
 
 
-def _figures(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Reports of different shapes in one frame: a row per number, labelled by the text columns."""
+def _on_demand(spark: SparkSession, tables_dir: str) -> Mapping[str, DataFrame]:
+    """The folder's tables. Only bookings have undeclared columns that a report shows."""
+    return TablesOnDemand(lambda name: read_table(spark, tables_dir, name, name == "bookings"))
 
-    def figures(report: DataFrame) -> DataFrame:
-        texts = [name for name, data_type in report.dtypes if data_type == "string"]
-        ids = [name for name in report.columns if name == "id"]
-        labels = [F.col(name).alias(f"label_{n}") for n, name in enumerate(texts, start=1)]
-        numbers = [name for name in report.columns if name not in texts + ids]
-        return report.unpivot([*ids, *labels], numbers, "measure", "amount")
 
-    return stack({name: figures(report) for name, report in reports.items()}, "report")
+def _largest_provider(services: DataFrame) -> int | None:
+    sizes = services.where(is_provider_id()).groupBy("idProveedor").count()
+    largest = sizes.orderBy(*largest_first("count", "idProveedor")).first()
+    return largest.idProveedor if largest else None

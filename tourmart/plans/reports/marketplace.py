@@ -2,18 +2,23 @@
 
 They count rows, not distinct things: repeated rows all count, null is a group of its own, and a
 list of interests is one whole string. Text is compared exactly unless a report is given a
-``collation``, such as ``UNICODE_CI_AI`` to ignore case and accents as many databases do.
+``collation``: one of Spark's, such as ``UNICODE_CI_AI``, or ``FOLDED``, which ignores letter case
+and accents and nothing else.
 """
 
+import inspect
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourmart.functions.text import folded
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first
 from tourmart.schemas import ACTIVE, INACTIVE
 
+FOLDED = "FOLDED"
 ALL_PROVIDERS = "Todos"
 TOP_SEARCHES = 10
 TOP_PROVIDERS = 5
@@ -42,7 +47,8 @@ def merge_spellings(counts: DataFrame, collation: str | None) -> DataFrame:
     if collation is None:
         return counts
     labels = dict(counts.drop("total").dtypes)
-    keys = (F.collate(name, collation) if labels[name] == "string" else name for name in labels)
+    compared = folded if collation == FOLDED else partial(F.collate, collation=collation)
+    keys = (compared(name) if labels[name] == "string" else name for name in labels)
     return (
         counts.groupBy(*keys)
         .agg(F.min(F.struct(*labels)).alias("spelling"), F.sum("total").alias("total"))
@@ -117,20 +123,32 @@ def bookings_with_service(bookings: DataFrame, services: DataFrame) -> DataFrame
     return named.select(*bookings.columns, "serviceName")
 
 
+REPORTS = {
+    build.__name__: build
+    for build in (
+        admin_dashboard,
+        preferences_by_profile,
+        interests_by_country,
+        providers_by_company,
+        tourist_count,
+        tourists_by_gender,
+        top_requested_services,
+        top_active_providers,
+        tourists_by_nationality,
+        bookings_with_service,
+    )
+}
+
+
+def report(tables: Mapping[str, DataFrame], name: str, collation: str | None = None) -> DataFrame:
+    """One of the ``REPORTS``. It is given just the tables that its parameters name."""
+    build = REPORTS[name]
+    needs = inspect.signature(build).parameters
+    return build(*(collation if need == "collation" else tables[need] for need in needs))
+
+
 def all_reports(
     tables: Mapping[str, DataFrame], collation: str | None = None
 ) -> dict[str, DataFrame]:
     """All ten reports by name, from the six stored tables."""
-    providers, services, tourists = tables["providers"], tables["services"], tables["tourists"]
-    return {
-        "admin_dashboard": admin_dashboard(services),
-        "preferences_by_profile": preferences_by_profile(tables["searches"], collation),
-        "interests_by_country": interests_by_country(tables["interests"], collation),
-        "providers_by_company": providers_by_company(providers, collation),
-        "tourist_count": tourist_count(tourists),
-        "tourists_by_gender": tourists_by_gender(tourists, collation),
-        "top_requested_services": top_requested_services(tables["searches"], collation),
-        "top_active_providers": top_active_providers(providers, services, collation),
-        "tourists_by_nationality": tourists_by_nationality(tourists, collation),
-        "bookings_with_service": bookings_with_service(tables["bookings"], services),
-    }
+    return {name: report(tables, name, collation) for name in REPORTS}

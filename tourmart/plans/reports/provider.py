@@ -7,10 +7,10 @@ multiplied. A service with a third of all bookings therefore reaches its join as
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.functions.provider_ids import is_provider_id, require_provider_id
+from tourmart.functions.provider_ids import is_provider_id
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first, with_place
 from tourmart.plans.reports.marketplace import merge_spellings, state_counts
@@ -74,12 +74,16 @@ def dashboard(
     leading = ["idProveedor"]
     if asked is not None:
         rows, leading = lookup_join(asked, rows, "idProveedor", "left"), asked.columns
-    registration = F.col("registration")
-    name = F.when(registration.isNull(), UNNAMED_PROVIDER).otherwise(registration["nombre_empresa"])
+    name = company_name(F.col("registration"))
     named = rows.withColumn("nombre_empresa", name).select(*leading, *DASHBOARD_COLUMNS)
     return named.fillna(0, DASHBOARD_COLUMNS)
 
 
+def company_name(registration: Column) -> Column:
+    """The name in a struct of a registration, even if null; a placeholder if there is none."""
+    return F.when(registration.isNull(), UNNAMED_PROVIDER).otherwise(registration["nombre_empresa"])
+
+
 def service_count(ids: DataFrame, services: DataFrame) -> DataFrame:
     """The number of services, in any state, of each provider in ``ids``."""
     counts = services.groupBy("idProveedor").agg(F.count("*").alias("total"))
@@ -136,14 +140,11 @@ def ranked(counts: DataFrame, label: str) -> DataFrame:
 
 
 def all_reports(
-    tables: Mapping[str, DataFrame], collation: str | None = None, asked: DataFrame | None = None
+    tables: Mapping[str, DataFrame], collation: str | None = None
 ) -> dict[str, DataFrame]:
-    """All nine reports by name, unranked. They share two passes over the bookings.
-
-    The three reports with one row per provider cover the ids in ``asked``, or else all known ones.
-    """
+    """All nine reports by name, unranked. They share two passes over the bookings."""
     providers, services, bookings = tables["providers"], tables["services"], tables["bookings"]
-    ids = known_ids(providers, services) if asked is None else asked
+    ids = known_ids(providers, services)
     booked = materialize(bookings_by(services, bookings, "serviceName", "estado"), "booked")
     traits = tables["tourists"].unpivot("idTurista", list(PROFILE_COLUMNS), "trait", "value")
     guests = materialize(guests_by(services, bookings, traits, "trait", "value"), "guests")
@@ -157,7 +158,7 @@ def all_reports(
         return summed(counts.withColumnRenamed("value", trait), trait)
 
     return {
-        "provider_dashboard": dashboard(providers, services, asked),
+        "provider_dashboard": dashboard(providers, services),
         "provider_service_count": service_count(ids, services),
         "provider_service_list": service_list(services),
         "provider_booking_count": with_total(ids, summed(booked), "total_reservas"),
@@ -167,38 +168,3 @@ def all_reports(
         "provider_bookings_by_nationality": by_trait("pais"),
         "provider_bookings_by_marital_status": by_trait("estadoCivil"),
     }
-
-
-def reports_for(
-    tables: Mapping[str, DataFrame], argument: int | str | None, collation: str | None = None
-) -> dict[str, DataFrame]:
-    """One provider's nine reports, exactly as its dashboard receives them.
-
-    Raises ``ValueError`` unless the argument is a provider id. An unknown one gets zeros.
-    """
-    provider_id = require_provider_id(argument)
-    own = _own_rows(tables, provider_id)
-    # A constant would be folded into the joins' conditions, which would then be no equi-joins.
-    id_column = (F.col("id") + provider_id).alias("idProveedor")
-    asked = own["services"].sparkSession.range(1, numPartitions=1).select(id_column)
-    reports = all_reports(own, collation, asked)
-    for name, columns in RANKINGS.items():
-        reports[name] = reports[name].orderBy(*largest_first(*columns))
-    return {name: report.drop("idProveedor") for name, report in reports.items()}
-
-
-def _own_rows(tables: Mapping[str, DataFrame], provider_id: int) -> dict[str, DataFrame]:
-    """A provider's part of each table. Once stored, each part can filter the next table's scan."""
-    is_own = F.col("idProveedor") == provider_id
-    services = materialize(tables["services"].where(is_own), "own-services")
-    bookings = materialize(
-        lookup_join(tables["bookings"], owners(services), "_idServicio", "left_semi"),
-        "own-bookings",
-    )
-    guests = bookings.select(F.col("_idTurista").alias("idTurista")).distinct()
-    return {
-        "providers": tables["providers"].where(is_own),
-        "services": services,
-        "bookings": bookings,
-        "tourists": lookup_join(tables["tourists"], guests, "idTurista", "left_semi"),
-    }

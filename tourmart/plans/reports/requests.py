@@ -2,12 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tourmart.functions.provider_ids import PROVIDER_ID_ERROR, integer_argument
 from tourmart.functions.times import utc_date
+from tourmart.operators.reshape import union_all
 from tourmart.plans.reports import marketplace, provider
+from tourmart.plans.reports.figures import ONE_LABEL, figures, with_one_label
+from tourmart.plans.reports.one_provider import OneProvider
+from tourmart.session import map_concurrently
+from tourmart.sources.scratch import materialize
+from tourmart.sources.tables import empty_table
 
 DASHBOARD_ROUTE = "/api/dashboard-proveedor"
 PROVIDER_ROUTES = "/api/proveedor/"
@@ -38,14 +45,46 @@ REPORT_BY_ROUTE = {
 
 
 def answer(
-    tables: Mapping[str, DataFrame], route: str, provider_id: int | str | None = None
+    tables: Mapping[str, DataFrame],
+    route: str,
+    argument: int | str | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
-    """The report behind a route. Raises ``ValueError`` if it is unknown or lacks a provider id."""
+    """The report behind a route, for the provider id as it was sent, and no other report.
+
+    Raises ``ValueError``, before touching a table, if the route is unknown or lacks a provider id.
+    """
     if route not in REPORT_BY_ROUTE:
         raise ValueError(f"Unknown route {route!r}")
-    if route == DASHBOARD_ROUTE or route.startswith(PROVIDER_ROUTES):
-        return provider.reports_for(tables, provider_id)[REPORT_BY_ROUTE[route]]
-    return marketplace.all_reports(tables)[REPORT_BY_ROUTE[route]]
+    name = REPORT_BY_ROUTE[route]
+    if name in marketplace.REPORTS:
+        return marketplace.report(tables, name, collation)
+    return OneProvider(tables, argument, collation).report(name)
+
+
+def answer_latest(
+    requests: DataFrame, tables: Mapping[str, DataFrame], collation: str | None = None
+) -> DataFrame:
+    """Answer the latest valid and the latest refused request of each provider route.
+
+    A valid one gives the figures of its report, and a refused one a row with the ``error``.
+    """
+    checked = guard(requests.where(F.col("route").isin(*REPORT_BY_ROUTE)))
+    latest = checked.groupBy("route", "status").agg(
+        F.max("request_id").alias("request_id"), F.max_by("idProveedor", "request_id").alias("sent")
+    )
+    latest = materialize(latest, "latest-requests")
+
+    def respond(request: Row) -> DataFrame:
+        report = answer(tables, request.route, request.sent, collation)
+        listed = with_one_label(figures({REPORT_BY_ROUTE[request.route]: report}))
+        return listed.withColumns({"request_id": F.lit(request.request_id), "status": F.lit(OK)})
+
+    spark, is_ok = requests.sparkSession, F.col("status") == OK
+    answers = map_concurrently(spark, respond, latest.where(is_ok).collect())
+    error = F.lit(PROVIDER_ID_ERROR).alias("error")
+    refusals = latest.where(~is_ok).select("request_id", "status", error)
+    return union_all([refusals, empty_table(spark, StructType.fromDDL(ONE_LABEL)), *answers])
 
 
 def guard(requests: DataFrame) -> DataFrame:

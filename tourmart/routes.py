@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tourmart.functions.documents import hoist_field, join_lists, rename_field
-from tourmart.schemas import TABLES
+from tourmart.schemas import TABLES, widened
 
 Cleaner = Callable[[Column], Column]
 
@@ -48,7 +48,11 @@ class Route:
     def with_columns(self, **columns: DataType) -> "Route":
         """The same route into a table that has these nullable columns as well."""
         added = [StructField(name, data_type) for name, data_type in columns.items()]
-        return replace(self, schema=StructType([*self.schema.fields, *added]))
+        return self.fitted_to(StructType(added))
+
+    def fitted_to(self, stored: StructType) -> "Route":
+        """The same route, accepting fields for all the columns of a stored table as well."""
+        return replace(self, schema=widened(self.schema, stored))
 
 
 hoist_user_id = partial(hoist_field, parent="usuarios", child="id", target="usuarios_id")

@@ -23,6 +23,13 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def widened(declared: StructType, stored: StructType) -> StructType:
+    """The declared columns, followed by those that only the stored table has."""
+    known = {name.lower() for name in declared.names}
+    others = (StructField(c.name, c.dataType) for c in stored if c.name.lower() not in known)
+    return StructType([*declared, *others])
+
+
 # No constraints hold in these: any column may be null, and ids and whole rows may repeat.
 TABLES = {
     "providers": _schema(id=_ID, idProveedor=_ID, nombre_empresa=_TEXT, usuarios_id=_ID),
@@ -33,9 +40,12 @@ TABLES = {
     "bookings": _schema(id=_ID, _idServicio=_ID, _idTurista=_ID, estado=_TEXT),
 }
 
+_MESSAGES = _schema(seq=_ID, queue=_TEXT, body=BinaryType(), received_at=_TIME, sent_at=_TIME)
+
 # ``seq`` is the order of arrival. It is unique in messages; patches that share one are copies.
 FEEDS = {
-    "messages": _schema(seq=_ID, queue=_TEXT, body=BinaryType(), received_at=_TIME, sent_at=_TIME),
+    "messages": _MESSAGES,
+    "interleaved_messages": _MESSAGES,
     "service_patches": _schema(
         seq=_ID, serviceid=_ID, idProveedor=_ID, serviceName=_TEXT, estado=_INT, sent_at=_TIME
     ),
@@ -45,7 +55,13 @@ FEEDS = {
     "report_requests": _schema(request_id=_ID, requested_at=_TIME, route=_TEXT, idProveedor=_TEXT),
 }
 
-SCHEMAS = TABLES | FEEDS
+# Forms that guests fill in by hand, and the staff's list of what the words in them mean.
+DESK_TABLES = {
+    "guest_forms": _schema(form_id=_ID, genero=_TEXT, pais=_TEXT, estadoCivil=_TEXT, estado=_TEXT),
+    "category_aliases": _schema(alias_id=_ID, category=_TEXT, label=_TEXT, alias=_TEXT),
+}
+
+SCHEMAS = TABLES | FEEDS | DESK_TABLES
 
 # Values of services.estado. Others occur and mean neither.
 ACTIVE, INACTIVE = 1, 0

@@ -1,27 +1,55 @@
-"""Reading input tables with their declared schemas, which are never inferred."""
+"""Reading input tables with their declared schemas."""
+
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tourmart.schemas import SCHEMAS, TABLES
+from tourmart.schemas import SCHEMAS, TABLES, widened
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.outputs import OutputFolder
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` in a folder, or else the table that an ingest job published there."""
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, all_columns: bool = False
+) -> DataFrame:
+    """Read ``NAME.parquet`` in a folder, or else the table that a job published there.
+
+    A folder never has both. With ``all_columns``, the file's other columns follow the declared
+    ones.
+    """
     path = f"{tables_dir}/{name}.parquet"
-    if ClusterPath(spark, path).exists():
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return OutputFolder(spark, str(tables_dir)).read(name)
+    if not ClusterPath(spark, path).exists():
+        return OutputFolder(spark, str(tables_dir)).read(name)
+    stored = spark.read.parquet(path).schema if all_columns else StructType()
+    return spark.read.schema(widened(SCHEMAS[name], stored)).parquet(path)
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, tables_dir: str, *names: str, all_columns: bool = False
+) -> dict[str, DataFrame]:
     """Read the named tables, or all six stored tables, into a dictionary by name."""
-    return {name: read_table(spark, tables_dir, name) for name in names or TABLES}
+    return {name: read_table(spark, tables_dir, name, all_columns) for name in names or TABLES}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows. Unlike one made from an empty list, it is known to be small."""
     return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+
+
+class TablesOnDemand(Mapping[str, DataFrame]):
+    """The six stored tables, each opened only when it is first asked for."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open = cache(open_table)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._open(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
