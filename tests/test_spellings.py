@@ -1,38 +1,56 @@
 from tests.support import assert_same_rows, frame, load, write_tables
-from tourmart.plans.quality.jobs import harmonize_categories, harmonize_tables
+from tourmart.plans.quality.jobs import (
+    harmonize_categories,
+    harmonize_guest_forms,
+    harmonize_tables,
+)
 from tourmart.plans.quality.spellings import CATEGORY_COLUMNS, relabel
 from tourmart.plans.reports.jobs import tourists_by_gender
 
-COMMON_COUNTRIES = ["México", "Costa Rica", "Colombia", "Colonia", "Irán", "Corea, República de"]
+# Besides real countries, these lists hold made-up ones, which no vocabulary knows.
+KNOWN_COUNTRIES = ["México", "Costa Rica", "Nigeria", "Zambia"]
+OTHER_COUNTRIES = ["Costa Brumá", "Valdoria", "Valdesia", "Orla, República de"]
 RARE_COUNTRIES = {
-    " MEXICO": ("México", "spelling"),
-    "México": ("México", "spelling"),
-    "costa-rica": ("Costa Rica", "spelling"),
-    "corea, republica de": ("Corea, República de", "spelling"),
-    "C.R.": ("Costa Rica", "abbreviation"),
-    "Méx.": ("México", "abbreviation"),
-    "Mejico": ("México", "typo"),
-    "mexico,Costa Rica,Mexco": ("Costa Rica,México", "typo"),
-    "Col": ("Col", "spelling"),
-    "Iraq": ("Iraq", "spelling"),
+    " MEXICO": ("México", "vocabulary"),
+    "Me\u0301xico": ("México", "vocabulary"),
+    "costa-rica": ("Costa Rica", "vocabulary"),
+    "C.R.": ("Costa Rica", "vocabulary"),
+    "Méx.": ("México", "vocabulary"),
+    "Níger": ("Níger", "vocabulary"),
+    "Gambia": ("Gambia", "vocabulary"),
+    "Spain": ("España", "vocabulary"),
+    "UK": ("Reino Unido", "vocabulary"),
+    **dict.fromkeys(
+        ["EEUU", "EE. UU.", "USA", "US", "Estados Unidos"], ("Estados Unidos", "vocabulary")
+    ),
+    "orla, republica de": ("Orla, República de", "spelling"),
+    "C.B.": ("C.B.", "abbreviation", "Costa Brumá"),
+    "Mejico": ("Mejico", "typo", "México"),
+    "Valdonia": ("Valdonia", "typo", "Valdoria"),
+    "mexico,CR,Mexco": ("Costa Rica,Mexco,México", "typo", "Costa Rica,México"),
+    "Vald": ("Vald", "spelling"),
     " ": (None, "blank"),
 }
 
 
 def labels(spark, folder):
+    """Label and rule, and the suggestion if there is one."""
     rows = harmonize_categories(spark, folder).collect()
-    return {(row.category, row.spelling): (row.label, row.rule) for row in rows}
+    return {row[:2]: (row.label, row.rule, *filter(None, [row.suggestion])) for row in rows}
 
 
 def test_each_rule(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        interests=[(country,) for country in COMMON_COUNTRIES * 50 + list(RARE_COUNTRIES)],
+        interests=[
+            (country,) for country in [*(KNOWN_COUNTRIES + OTHER_COUNTRIES) * 50, *RARE_COUNTRIES]
+        ],
         searches=[("f ", "Casada"), ("Mujer", "div."), ("MASCULINO", "union  libre")],
         bookings=[{"estado": "Anulada"}, {"estado": "confirmda"}, {"estado": "en disputa"}],
     )
     assert labels(spark, folder) == {
-        **{("pais", country): (country, "spelling") for country in COMMON_COUNTRIES},
+        **{("pais", country): (country, "vocabulary") for country in KNOWN_COUNTRIES},
+        **{("pais", country): (country, "spelling") for country in OTHER_COUNTRIES},
         **{("pais", spelling): label for spelling, label in RARE_COUNTRIES.items()},
         ("genero", "f "): ("Femenino", "vocabulary"),
         ("genero", "Mujer"): ("Femenino", "vocabulary"),
@@ -46,16 +64,38 @@ def test_each_rule(spark, tmp_path):
     }
 
 
+def test_the_staffs_aliases_overrule_the_defaults(spark, tmp_path):
+    entries = [
+        ("Valdoria", "VA"), ("Valdoria", "Valdonia"), ("valdoria", "Vd."), ("Valdonia", None)
+    ]
+    entries += [("Norlandía", "NO"), ("Nueva Orla", "NO"), (None, "Valdori")]
+    aliases = [(1, "pais", *entry) for entry in entries] + [(2, "genero", "femenino", "dama")]
+    forms = [
+        (1, "female", "va"),
+        (2, "Dama", "Valdonia"),
+        (3, "-", "NO"),
+        (4, None, "vd"),
+        (5, "m", "Valdori"),
+    ]
+    folder = write_tables(tmp_path, guest_forms=forms, category_aliases=aliases)
+    expected = [
+        ("femenino", "Valdoria"), ("femenino", "Valdonia"), (None, "NO"), (None, "Valdoria")
+    ]
+    for apply_suggestions, last in ((False, "Valdori"), (True, "Valdoria")):
+        result = harmonize_guest_forms(spark, folder, apply_suggestions=apply_suggestions)
+        assert_same_rows(result.select("genero", "pais"), [*expected, ("Masculino", last)])
+
+
 def test_labels_replace_the_spellings_in_a_table(spark, tmp_path):
     stored = [(1, "f", "Perú"), (2, "", "Perú"), (3, None, "PERU ")]
     known = harmonize_categories(spark, write_tables(tmp_path, tourists=stored))
     tourists = frame(spark, "tourists", [*stored, (4, "f", "Chile")]).drop("estadoCivil")
     rows = [(1, "Femenino", "Perú"), (2, None, "Perú"), (3, None, "Perú"), (4, "Femenino", "Chile")]
-    assert_same_rows(relabel(tourists, known, "genero", "pais"), rows)
+    assert_same_rows(relabel(tourists, known, ["genero", "pais"]), rows)
 
 
 def test_reports_run_on_the_harmonized_tables(spark, awkward_tables, tmp_path):
-    known = harmonize_categories(spark, awkward_tables).dropna()
+    known = harmonize_categories(spark, awkward_tables).dropna(subset=["label"])
     counts = harmonize_tables(spark, awkward_tables, str(tmp_path))
     assert_same_rows(counts, known.groupBy("category", "label").sum("total"))
     genders = dict(tourists_by_gender(spark, str(tmp_path)).collect())

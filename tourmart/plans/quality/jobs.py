@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tourmart.plans.quality import duplicates, references, spellings
 from tourmart.plans.quality.profile import profile_columns
+from tourmart.sources.files import ClusterPath
 from tourmart.sources.outputs import OutputFolder
+from tourmart.sources.scratch import keeps_only_result, scratch_scope
 from tourmart.sources.tables import read_table, read_tables
 
 
@@ -44,11 +46,13 @@ def dedupe_tourists(
     return OutputFolder(spark, output_dir).publish(parts).read("tourists")
 
 
+@keeps_only_result
 def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find company names that are one typing error apart, and so split the reports by name."""
     return duplicates.similar_names(read_table(spark, tables_dir, "providers"))
 
 
+@keeps_only_result
 def provider_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the provider ids of one business, by following shared login accounts."""
     return duplicates.identity_groups(read_table(spark, tables_dir, "providers"))
@@ -60,23 +64,64 @@ def tourists_by_nationality_folded(spark: SparkSession, tables_dir: str) -> Data
 
 
 def harmonize_categories(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    aliases_path: str | None = None,
 ) -> DataFrame:
-    """Publish a label for each spelling of gender, country, marital status and booking state."""
-    labels = spellings.category_labels(read_tables(spark, tables_dir, *spellings.CATEGORY_COLUMNS))
-    return OutputFolder(spark, output_dir).publish({"labels": labels}).read("labels")
+    """Publish a label for each spelling of gender, country, marital status and booking state.
+
+    ``aliases_path`` names a Parquet table of ``category``, ``label`` and ``alias``. By default it
+    is the folder's ``category_aliases``, if there is one. Guesses are published as suggestions.
+    """
+    tables = read_tables(spark, tables_dir, *spellings.CATEGORY_COLUMNS)
+    counts = spellings.spelling_counts(tables, spellings.CATEGORY_COLUMNS)
+    return _publish_labels(OutputFolder(spark, output_dir), counts, tables_dir, aliases_path)
 
 
 def harmonize_tables(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    aliases_path: str | None = None,
+    apply_suggestions: bool = False,
 ) -> DataFrame:
     """Publish the six tables with one label per category, and count the rows with each label.
 
     Any report can then be run on the output folder.
     """
-    output, tables = OutputFolder(spark, output_dir), read_tables(spark, tables_dir)
-    labels = harmonize_categories(spark, tables_dir, output.path)
+    output = OutputFolder(spark, output_dir)
+    tables = read_tables(spark, tables_dir, all_columns=True)
+    labels = harmonize_categories(spark, tables_dir, output.path, aliases_path)
     for name, categories in spellings.CATEGORY_COLUMNS.items():
-        tables[name] = spellings.relabel(tables[name], labels, *categories)
+        tables[name] = spellings.relabel(tables[name], labels, categories, apply_suggestions)
     output.publish(tables)
-    return spellings.spelling_counts({name: output.read(name) for name in tables})
+    published = {name: output.read(name) for name in tables}
+    return spellings.spelling_counts(published, spellings.CATEGORY_COLUMNS)
+
+
+def harmonize_guest_forms(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    aliases_path: str | None = None,
+    apply_suggestions: bool = False,
+) -> DataFrame:
+    """Publish the forms that guests fill in by hand with the labels that the dashboards use."""
+    output, forms = OutputFolder(spark, output_dir), read_table(spark, tables_dir, "guest_forms")
+    categories = forms.drop("form_id").columns
+    counts = spellings.spelling_counts({"forms": forms}, {"forms": categories})
+    labels = _publish_labels(output, counts, tables_dir, aliases_path)
+    labelled = spellings.relabel(forms, labels, categories, apply_suggestions)
+    return output.publish({"guest_forms": labelled}).read("guest_forms")
+
+
+def _publish_labels(
+    output: OutputFolder, counts: DataFrame, tables_dir: str, aliases_path: str | None
+) -> DataFrame:
+    spark, path = output.spark, aliases_path or f"{tables_dir}/category_aliases.parquet"
+    has_aliases = aliases_path or ClusterPath(spark, path).exists()
+    aliases = spark.read.parquet(path) if has_aliases else None
+    with scratch_scope(spark):
+        output.publish({"labels": spellings.category_labels(counts, aliases)})
+    return output.read("labels")

@@ -1,15 +1,15 @@
 """One label for the many ways in which senders spell a category."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.functions.text import folded
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
 from tourmart.operators.typos import one_edit_pairs
-from tourmart.schemas import CANCELLED, COMPLETED, CONFIRMED, PENDING
+from tourmart.plans.quality.vocabulary import CLOSED_CATEGORIES, WORD, known_words, word_of
 from tourmart.sources.scratch import materialize
 
 CATEGORY_COLUMNS = {
@@ -19,29 +19,6 @@ CATEGORY_COLUMNS = {
     "bookings": ["estado"],
 }
 
-# The labels of the closed categories, each with its synonyms and abbreviations.
-VOCABULARY = {
-    "genero": {
-        "Femenino": ["f", "fem", "femenina", "mujer", "female", "woman"],
-        "Masculino": ["m", "masc", "hombre", "varón", "male", "man"],
-        "Otro": ["x", "otra", "no binario", "non-binary", "other"],
-    },
-    "estadoCivil": {
-        "soltero": ["soltera", "soltero/a", "single"],
-        "casado": ["casada", "casado/a", "married"],
-        "unión libre": ["unión de hecho", "pareja de hecho", "conviviente"],
-        "separado": ["separada", "separado/a", "separated"],
-        "divorciado": ["divorciada", "divorciado/a", "divorced"],
-        "viudo": ["viuda", "viudo/a", "widowed", "widow", "widower"],
-    },
-    "estado": {
-        PENDING: ["en espera", "pending"],
-        CONFIRMED: ["confirmado", "aceptada", "confirmed"],
-        COMPLETED: ["completado", "finalizada", "completed"],
-        CANCELLED: ["cancelado", "anulada", "cancelled", "canceled"],
-    },
-}
-
 # A word is taken for a slip or a short form only of a word this many times as common.
 DOMINANCE = 20
 # Shorter words differ by one letter too often to call it a slip, as Iran and Iraq do.
@@ -49,9 +26,7 @@ SHORTEST_MISTYPED = 5
 ABBREVIATION_LENGTHS = (3, 4, 5)
 
 # Ways to find a label, from the surest to the least sure.
-RULES = ["vocabulary", "spelling", "abbreviation", "typo"]
-
-_WORD = ["category", "word"]
+RULES = ["vocabulary", "spelling", "ambiguous", "abbreviation", "typo"]
 
 
 def countries_ignoring_accents(tourists: DataFrame) -> DataFrame:
@@ -69,57 +44,64 @@ def countries_ignoring_accents(tourists: DataFrame) -> DataFrame:
     )
 
 
-def spelling_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``total`` of rows, across the tables, with each non-null spelling of each category."""
+def spelling_counts(
+    tables: Mapping[str, DataFrame], categories: Mapping[str, list[str]]
+) -> DataFrame:
+    """The ``total`` of rows with each non-null spelling in the tables' columns of categories."""
     counts = union_all(
         tables[name].groupBy(*columns).count().unpivot("count", columns, "category", "spelling")
-        for name, columns in CATEGORY_COLUMNS.items()
+        for name, columns in categories.items()
     )
     return counts.dropna().groupBy("category", "spelling").agg(F.sum("count").alias("total"))
 
 
-def category_labels(
-    tables: Mapping[str, DataFrame], vocabulary: Mapping[str, Mapping[str, list[str]]] = VOCABULARY
-) -> DataFrame:
-    """The ``label`` for each stored ``spelling`` of each ``category``, and the ``rule`` behind it.
+def category_labels(counts: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """Give each of the ``spelling_counts`` a ``label``, the ``rule`` used, and a ``suggestion``.
 
-    Spellings that differ only in case, accents, spacing or punctuation are one *word*. A word in
-    the vocabulary gets its label. Another takes the label of a far commoner word that it
-    abbreviates or mistypes, if there is just one such label. The rest keep their commonest
+    Spellings that differ only in case, accents, spacing or punctuation are one *word*. One of the
+    ``known_words`` gets its label and is never guessed at; the others keep their commonest
     spelling. A list is labelled item by item, and blank text gets no label.
+
+    An unknown word may abbreviate or mistype just one known or far commoner word. In a closed
+    category, a known one's label is then taken. Any other guess could hit a rare country, so it is
+    only suggested.
     """
     # Lists are joined by bare commas. A comma followed by a space is part of a name.
-    items = materialize(
-        spelling_counts(tables)
-        .withColumn("item", F.explode(F.split("spelling", ",(?! )")))
-        .withColumn("word", _word("item")),
-        "spellings",
+    items = counts.withColumn("item", F.explode(F.split("spelling", ",(?! )")))
+    items = materialize(items.withColumn("word", word_of("item")), "spellings")
+    words = materialize(_own_labels(items, known_words(counts.sparkSession, aliases)), "words")
+    guesses = _borrowed_labels(words).select(*WORD, F.struct("*").alias("guess"))
+    guess = F.col("guess")
+    labels = words.join(guesses, WORD, "left").select(
+        *WORD,
+        F.when(guess["is_safe"], guess["label"]).otherwise(F.col("label")).alias("sure"),
+        F.coalesce(guess["label"], "label").alias("likely"),
+        F.coalesce(guess["rule"], "rule").alias("rule"),
     )
-    words = materialize(_own_labels(items, vocabulary), "words")
-    borrowed = _borrowed_labels(words).select(*_WORD, F.struct("label", "rule").alias("borrowed"))
-    chosen = F.coalesce("borrowed", F.struct("label", "rule"))
-    labels = words.join(borrowed, _WORD, "left").select(*_WORD, chosen.alias("chosen"))
-
-    label = F.array_join(F.sort_array(F.collect_set("chosen.label")), ",")
-    rule = F.col("chosen.rule")
-    least_sure = F.max_by(rule, F.array_position(F.lit(RULES), rule))
+
+    sure, likely = (F.array_join(F.sort_array(F.collect_set(n)), ",") for n in ("sure", "likely"))
+    least_sure = F.max_by("rule", F.array_position(F.lit(RULES), F.col("rule")))
     return (
-        lookup_join(items, labels, _WORD, "left")
+        lookup_join(items, labels, WORD, "left")
         .groupBy("category", "spelling")
         .agg(
-            F.nullif(label, F.lit("")).alias("label"),
+            F.nullif(sure, F.lit("")).alias("label"),
             F.coalesce(least_sure, F.lit("blank")).alias("rule"),
             F.max("total").alias("total"),
+            F.when(likely != sure, likely).alias("suggestion"),
         )
     )
 
 
-def relabel(table: DataFrame, labels: DataFrame, *categories: str) -> DataFrame:
+def relabel(
+    table: DataFrame, labels: DataFrame, categories: Sequence[str], apply_suggestions: bool = False
+) -> DataFrame:
     """Replace the spellings in some columns by their ``category_labels``. New ones stay."""
     rows = table
+    chosen = F.coalesce("suggestion", "label") if apply_suggestions else F.col("label")
     for category in categories:
         own = labels.where(F.col("category") == category).select(
-            F.col("spelling").alias(category), F.struct("label").alias("_found")
+            F.col("spelling").alias(category), F.struct(chosen.alias("label")).alias("_found")
         )
         rows = lookup_join(rows, own, category, "left", skewed_like=table)
         label = F.when(F.col("_found").isNull(), F.col(category)).otherwise(F.col("_found.label"))
@@ -127,35 +109,16 @@ def relabel(table: DataFrame, labels: DataFrame, *categories: str) -> DataFrame:
     return rows
 
 
-def _word(text: str) -> Column:
-    return F.trim(F.regexp_replace(F.translate(folded(text), ".", ""), r"(?U)[\s\p{P}]+", " "))
-
-
-def _own_labels(items: DataFrame, vocabulary: Mapping[str, Mapping[str, list[str]]]) -> DataFrame:
-    """Every word that is stored or in the vocabulary, with its own label and its ``total``."""
-    entries = F.array(
-        *(
-            F.struct(
-                F.lit(category).alias("category"),
-                F.lit(label).alias("known"),
-                F.lit([label, *synonyms]).alias("synonyms"),
-            )
-            for category, labels in vocabulary.items()
-            for label, synonyms in labels.items()
-        )
-    )
-    known = (
-        items.sparkSession.tvf.inline(entries)
-        .withColumn("synonym", F.explode("synonyms"))
-        .select("category", _word("synonym").alias("word"), "known", F.lit(0).alias("total"))
-    )
-    commonest = F.min(F.struct(-F.col("total"), F.trim("item").alias("item")))["item"]
+def _own_labels(items: DataFrame, known: DataFrame) -> DataFrame:
+    """Every word that is stored or known, with its own label and its ``total``."""
+    commonest = F.min(F.when(F.col("total") > 0, F.struct(-F.col("total"), F.trim("item"))))["col2"]
+    rule = F.when(F.count("known") > 0, "vocabulary").when(F.min("total") == 0, "ambiguous")
     return (
-        union_all([items.where(F.col("word") != ""), known])
-        .groupBy(*_WORD)
+        union_all([items.where(F.col("word") != ""), known.withColumn("total", F.lit(0))])
+        .groupBy(*WORD)
         .agg(
             F.coalesce(F.max("known"), commonest).alias("label"),
-            F.when(F.count("known") > 0, "vocabulary").otherwise("spelling").alias("rule"),
+            rule.otherwise("spelling").alias("rule"),
             F.sum("total").alias("total"),
         )
     )
@@ -174,21 +137,26 @@ def _borrowed_labels(words: DataFrame) -> DataFrame:
     both_ways = (F.struct(F.col(x).alias("meant"), F.col(y).alias("word")) for x, y in ("ab", "ba"))
     typos = close.select(F.inline(F.array(*both_ways)), F.lit("typo").alias("rule"))
 
-    unknown = words.where(F.col("rule") != "vocabulary").select(*_WORD, "total")
-    targets = words.select("category", F.col("word").alias("meant"), F.struct("*").alias("target"))
-    is_likelier = (F.col("target.rule") == "vocabulary") | (
-        F.col("target.total") >= DOMINANCE * F.col("total")
+    unknown = words.where(F.col("rule") == "spelling").select(*WORD, "total")
+    uses = words.groupBy("category", "label").agg(F.sum("total").alias("total"))
+    targets = lookup_join(words.drop("total"), uses, ["category", "label"]).select(
+        "category", F.col("word").alias("meant"), F.struct("*").alias("target")
     )
+    is_known = F.col("target.rule") == "vocabulary"
+    is_safe = is_known & F.col("category").isin(*CLOSED_CATEGORIES)
+    needed = F.when(is_known, 1).otherwise(DOMINANCE * F.col("total"))
+    is_likelier = is_safe | (F.col("target.total") >= needed)
     return (
         abbreviations.unionByName(typos)
         .join(unknown, "word")
         .join(targets, ["category", "meant"])
         .where(is_likelier)
-        .groupBy(*_WORD)
+        .groupBy(*WORD)
         .agg(
             F.min("target.label").alias("label"),
             F.max("target.label").alias("rival"),
             F.min("rule").alias("rule"),
+            F.bool_or(is_safe).alias("is_safe"),
         )
         .where(F.col("label") == F.col("rival"))
     )
