@@ -1,6 +1,8 @@
 """The jobs that read the message log, against applying the messages one by one."""
 
+import shutil
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,7 +14,7 @@ from tests.expected import as_one_table, decoded, expected, expected_audit, expe
 from tests.support import assert_same_rows, deliveries, frame, load, run_sql, write_tables
 from tourmart import routes
 from tourmart.catalog import equivalent_sql
-from tourmart.plans.changes.jobs import mixed_key_upsert
+from tourmart.plans.changes.jobs import mixed_key_upsert, ordered_upsert
 from tourmart.plans.ingest import jobs
 from tourmart.plans.ingest.merge import ingest
 from tourmart.plans.insights.jobs import preference_supply_demand
@@ -113,6 +115,38 @@ def test_replayed_rejects(spark, sample_tables, tmp_path):
     assert sorted(recovered) == sorted(old.reasons.keys() - new.reasons.keys())
 
 
+def test_a_second_replay_recovers_nothing_twice(spark, tmp_path):
+    sent = deliveries((routes.TOURISTS.queue, '{"idTurista":1,"canal":"web"}'))
+    folder, output = write_tables(tmp_path, messages=sent), OutputFolder(
+        spark, f"{tmp_path}/output"
+    )
+    for _ in range(2):
+        jobs.replay_rejects(spark, folder, output.path)
+    assert output.read("recovered_tourists").count() == 1
+
+
+def test_patches_merged_into_their_own_result_add_no_rows(spark, awkward_tables, tmp_path):
+    first = ordered_upsert(spark, awkward_tables, str(tmp_path))
+    shutil.copy(f"{awkward_tables}/service_patches.parquet", tmp_path)
+    for _ in range(2):
+        assert_same_rows(ordered_upsert(spark, str(tmp_path), str(tmp_path)), first)
+
+
+def test_numbers_keep_all_their_digits_as_text(spark, tmp_path):
+    numbers = [
+        "1e400", "-1.50E-400", "123456789" * 5, "0." + "987654321" * 5, "1" + "0" * 40 + ".0"
+    ]
+    numbers += ["12.5e1", "1.25e+001", "-0e5", "0.001e2", "100e-2"]
+    bodies = [f'{{"idTurista":{n},"pais":{number}}}' for n, number in enumerate(numbers, start=1)]
+    folder = write_tables(
+        tmp_path, messages=deliveries(*((routes.TOURISTS.queue, b) for b in bodies))
+    )
+    plain = [(n, one_by_one.text(Decimal(number))) for n, number in enumerate(numbers, start=1)]
+    fields = jobs.clean_message_fields(spark, folder).where("field_name = 'pais'")
+    assert_same_rows(fields.select("seq", "field_value"), plain)
+    assert_same_rows(jobs.ingest_tourists(spark, folder).select("idTurista", "pais"), plain)
+
+
 def test_routing_keeps_every_message_unchanged(spark, awkward_tables, tmp_path):
     jobs.route_by_queue(spark, awkward_tables, str(tmp_path))
     (folder,) = OutputFolder(spark, str(tmp_path)).paths("routed")

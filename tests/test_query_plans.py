@@ -23,7 +23,8 @@ def plan_of(spark, small_tables, capsys):
 def test_validation_parses_each_layer_once_without_python_or_a_shuffle(plan_of):
     plan = plan_of("detect_key")
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("from_json") == 1
+    # The second is only reached for a body with a number that a variant would round.
+    assert plan.count("from_json") == 2 and plan.count("THEN transform_values(from_json") == 1
     # One parse per layer, and one more that is only reached for a body that is no object.
     assert plan.count("parseJson") == MAX_PARSES + 1
 

@@ -12,6 +12,9 @@ _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = rf'(?s)\A[{_WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{_WHITE_SPACE}]*+\z'
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_LONG_NUMBER = "[0-9](?:[eE][+-]?[0-9]|[0-9.]{38})"
+_NUMBER = r"\A(-?)([0-9]++)\.?([0-9]*+)(?:[eE]([+-]?0*[0-9]{1,3}))?\z"
 _PLAIN_DECIMALS = "0." + "#" * 340  # Enough places for the smallest double.
 
 
@@ -72,9 +75,35 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def as_text(scalar: Column) -> Column:
-    """A string itself, ``true``, ``false`` or a number in plain decimals; null for JSON null."""
-    plain = F.call_function("format_number", scalar.try_cast("double"), F.lit(_PLAIN_DECIMALS))
+def long_numbers(text: Column) -> Column:
+    """By name, an object's numbers in plain decimals; null unless one may not fit a variant.
+
+    A variant rounds to a double any number that has an exponent or over 38 digits.
+    """
+    written = F.from_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'), "map<string,string>")
+    plain = F.transform_values(written, lambda _, number: _plain_decimals(number))
+    return F.when(text.rlike(_LONG_NUMBER), plain)
+
+
+def _plain_decimals(number: Column) -> Column:
+    """Move the point by the exponent. A number that would grow too long stays as it is written."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    zero = F.lit("0")
+    padded = F.concat(F.repeat(zero, 1 - point), whole, fraction, F.repeat(zero, point))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    trimmed = F.regexp_replace(pointed, r"\A0+(?=[0-9])|\.?0*\z", "")
+    signed = F.regexp_replace(F.concat(sign, trimmed), r"\A-0\z", "0")
+    return F.when(whole != "", signed).otherwise(number)
+
+
+def as_text(scalar: Column, long_number: Column) -> Column:
+    """A string itself, ``true``, ``false`` or a number in plain decimals; null for JSON null.
+
+    ``long_number`` is the value's entry in ``long_numbers``, or null.
+    """
+    rounded = F.call_function("format_number", scalar.try_cast("double"), F.lit(_PLAIN_DECIMALS))
+    plain = F.coalesce(long_number, rounded)
     return F.when(_has_type(scalar, "DOUBLE"), plain).otherwise(scalar.try_cast("string"))
 
 
@@ -84,7 +113,7 @@ def as_exact_integer(value: Column) -> Column:
     return F.when(number.isNull(), None).when(_has_type(value, "BIGINT"), number)
 
 
-def coerce(scalar: Column, data_type: DataType) -> Column:
+def coerce(scalar: Column, data_type: DataType, long_number: Column) -> Column:
     """A scalar as a column of ``data_type`` stores it; null if it does not fit.
 
     Integer columns take numbers, whose fraction is cut off, booleans and strings of digits.
@@ -92,7 +121,7 @@ def coerce(scalar: Column, data_type: DataType) -> Column:
     numbers, which are rounded half away from zero. Other types follow Spark's casts.
     """
     if isinstance(data_type, StringType):
-        return as_text(scalar)
+        return as_text(scalar, long_number)
     converted = scalar.try_cast(data_type.simpleString())
     if isinstance(data_type, IntegralType):
         is_digits = scalar.try_cast("string").rlike(_INTEGER_TEXT)

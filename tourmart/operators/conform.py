@@ -31,7 +31,7 @@ def conform(cleaned: DataFrame, routes: Sequence[Route]) -> DataFrame:
 def _projections(routes: tuple[Route, ...]) -> list[dict[str, Column]]:
     catalog = _ColumnCatalog(routes)
     names, values = F.map_keys("document"), F.map_values("document")
-    numbers, cells = F.col("_numbers"), F.col("_cells")
+    fields, numbers, cells = F.map_entries("document"), F.col("_numbers"), F.col("_cells")
     all_scalar = ~F.exists(values, json_values.is_nested)
     misfit = (
         F.when(cells.isNull(), "non_scalar")
@@ -41,7 +41,7 @@ def _projections(routes: tuple[Route, ...]) -> list[dict[str, Column]]:
     typed_rows = {route.table: catalog.typed_row(route, numbers, cells) for route in routes}
     return [
         {"_numbers": F.transform(names, catalog.number_of), "supplied": F.size(names)},
-        {"_cells": F.when(all_scalar, F.zip_with(numbers, values, catalog.cell))},
+        {"_cells": F.when(all_scalar, F.zip_with(numbers, fields, catalog.cell))},
         {"misfit": misfit, "key_name": catalog.first_key(numbers)} | typed_rows,
     ]
 
@@ -65,10 +65,11 @@ class _ColumnCatalog:
             by_queue.setdefault(route.queue, {})[column.name.lower()] = number
         return _constant(by_queue, "map<string, map<string, int>>")[F.col("queue")][F.lower(name)]
 
-    def cell(self, number: Column, scalar: Column) -> Column:
+    def cell(self, number: Column, field: Column) -> Column:
         """A struct with a field per data type. That of the column is filled if the value fits."""
         wanted = _constant(self._type_indexes, "array<int>")[number]
-        coerced = enumerate(json_values.coerce(scalar, data_type) for data_type in self._types)
+        scalar, digits = field["value"], F.col("long_numbers")[field["key"]]
+        coerced = enumerate(json_values.coerce(scalar, kind, digits) for kind in self._types)
         return F.struct(*(F.when(wanted == i, value).alias(f"as_{i}") for i, value in coerced))
 
     def is_empty(self, cell: Column) -> Column:

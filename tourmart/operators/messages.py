@@ -58,8 +58,11 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Other statuses are ``invalid_utf8``, ``invalid_json`` and ``not_object``. Top-level names that
     differ only in case make a body invalid, since they would claim the same column.
+    ``long_numbers`` has the exact digits of values that the document holds only rounded.
     """
-    if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in ("layers", "document")}
+    parsed = {name: F.col(name) for name in ("layers", "document")}
+    parsed["long_numbers"] = _long_numbers()
+    if_ok = {name: F.when(F.col("status") == "ok", value) for name, value in parsed.items()}
     return (
         unwrap(messages)
         .withColumn("document", json_values.parse_object(F.col("text")))
@@ -128,6 +131,11 @@ def _one_layer_less() -> dict[str, Column]:
     }
 
 
+@lru_cache
+def _long_numbers() -> Column:
+    return json_values.long_numbers(F.col("text"))
+
+
 @lru_cache
 def _status() -> Column:
     document = F.col("document")
