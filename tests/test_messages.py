@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType
 from tests import one_by_one
 from tests.support import assert_same_rows, deliveries, frame, write_tables
 from tourmart import routes
+from tourmart.functions.json_values import MAX_DEPTH
 from tourmart.operators.messages import decode, documents, to_changes, validate
 from tourmart.plans.ingest import jobs
 
@@ -200,6 +201,12 @@ def test_schemas_can_be_extended_with_other_types(spark):
 
 
 # Made up to trip the parser: broken surrogates in names, deep nesting and extreme numbers.
+def test_nesting_that_could_exhaust_the_stack_is_invalid(spark):
+    bodies = ['{"a":' * depth + "1" + "}" * depth for depth in (MAX_DEPTH, MAX_DEPTH + 1)]
+    sent = frame(spark, "messages", deliveries(*(("any", body) for body in bodies)))
+    assert dict(decode(sent).select("seq", "status").collect()) == {1: "ok", 2: "invalid_json"}
+
+
 HOSTILE_VALUES = [
     '{"\\ud800":1,"a":2,"id":3}',
     '[{"\\ud800":1,"\\ud801":2}]',

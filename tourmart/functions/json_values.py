@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
 
+# Spark copies variants recursively, and can run out of stack before the parser's own limit. Texts
+# long enough to nest too deeply are therefore checked inside arrays that use up the difference.
+MAX_DEPTH = 500
+_PARSER_DEPTH = 1000
+
 _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = rf'(?s)\A[{_WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{_WHITE_SPACE}]*+\z'
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
@@ -31,7 +36,9 @@ def unquote(text: Column) -> Column:
 # Spark's parsers stop after the first value and ignore what follows. So the text is parsed once
 # inside an object and once inside an array: no trailing text can continue or close them both.
 def _is_valid_field(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    spare = F.when(F.octet_length(text) > 2 * MAX_DEPTH, _PARSER_DEPTH - MAX_DEPTH - 1).otherwise(0)
+    opening, closing = (F.repeat(F.lit(bracket), spare) for bracket in "[]")
+    return F.try_parse_json(F.concat(opening, F.lit('{"":'), text, F.lit("}"), closing)).isNotNull()
 
 
 def _in_array(text: Column) -> Column:
