@@ -1,7 +1,7 @@
 """Finding the library's jobs, and the SQL that restates them."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from importlib.resources import files
 
@@ -21,11 +21,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[str] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the ``jobs`` modules that take a session and their input."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member)
         and member.__module__ == module

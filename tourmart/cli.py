@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -38,24 +38,35 @@ _OPTION_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
+    """Run one of the marketplace's jobs or streams, or else one of ``jobs``."""
+    parser = ArgumentParser(prog="tourmart")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    if jobs is None:
+        jobs, purpose = all_jobs(), "Run a stream on the files that land in a folder."
+        _add_stream_options(commands.add_parser("stream", help=purpose))
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_job_options(command, job)
+
+    arguments = parser.parse_args(argv)
     spark = spark or build_session(f"tourmart {arguments.command}")
     if arguments.command == "stream":
         _run_stream(spark, arguments)
     else:
-        _run_job(spark, all_jobs()[arguments.command], arguments)
+        _run_job(spark, jobs[arguments.command], arguments)
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tourmart")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    stream = commands.add_parser("stream", help="Run a stream on the files that land in a folder.")
+def _add_stream_options(stream: ArgumentParser) -> None:
     stream.add_argument("name", choices=["consumer", *_STREAMS])
     for location in ("--input-dir", "--output-dir", "--checkpoint-dir"):
         stream.add_argument(location, required=True)
@@ -63,18 +74,16 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; if omitted, end when caught up')
     stream.add_argument("--max-files-per-batch", type=int)
 
-    for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--result-dir", help="save the result here instead of showing its top")
-        for parameter in _parameters(job):
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                **_OPTION_TYPES.get(parameter.name, {}),
-            )
-    return parser
+
+def _add_job_options(command: ArgumentParser, job: Job) -> None:
+    command.add_argument("--result-dir", help="save the result here instead of showing its top")
+    for parameter in _parameters(job):
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+            **_OPTION_TYPES.get(parameter.name, {}),
+        )
 
 
 def _run_job(spark: SparkSession, job: Job, arguments: Namespace) -> None:
