@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, assert_clashes_survive, numbered, with_clashes
 from tests.support import frame
-from tourmart.llm.jobs import document_languages, read_corpus_table
+from tourmart.llm.documents import read_corpus_table
+from tourmart.llm.jobs import document_languages
 from tourmart.llm.kneser_ney import Grams, estimate, surprisal, word_characters
 from tourmart.llm.language import drop_unidentified, fit_languages, identify_languages
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tourmart.llm.capture_index import index_captures
 from tourmart.llm.columns import word_count
 from tourmart.llm.decontamination import find_contamination
+from tourmart.llm.documents import read_corpus_table
 from tourmart.llm.jaccard import similarity_classes
 from tourmart.llm.language import fit_languages, identify_languages
 from tourmart.llm.line_templates import drop_recurring_lines
@@ -21,11 +22,6 @@ from tourmart.sources.scratch import materialize, scratch_path
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
-def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` in a folder, with all the columns that it has."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
 def archive_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC files, read those back, and list the captures in index order."""
     path = output_dir or scratch_path(spark, "archives")
