@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tourmart.llm.columns import unused_name, word_count
 from tourmart.llm.decontamination import decontaminate
+from tourmart.llm.documents import read_corpus_table
 from tourmart.llm.jaccard import drop_near_duplicates
-from tourmart.llm.jobs import SOURCE_WEIGHTS, read_corpus_table
+from tourmart.llm.jobs import SOURCE_WEIGHTS
 from tourmart.llm.language import drop_unidentified, fit_languages
 from tourmart.llm.line_templates import drop_recurring_lines
 from tourmart.llm.mixing import mix_sources, source_targets
