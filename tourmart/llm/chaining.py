@@ -15,10 +15,6 @@ GAP_COST = 0.05
 # An alignment steps over at most so many differing words, and only to a match this long.
 _MAX_STEP = 8
 _RESUME_WORDS = 3
-_STEPS = sorted(
-    ((skip, source_skip) for skip in range(_MAX_STEP + 1) for source_skip in range(_MAX_STEP + 1)),
-    key=lambda step: (max(step), abs(step[0] - step[1])),
-)
 
 
 def join_overlapping(
@@ -30,8 +26,8 @@ def join_overlapping(
     # Each diagonal gets a stretch of one long axis, so that a single running maximum serves all.
     lows = ((diagonals << 32) + starts)[order]
     highs = np.maximum.accumulate(lows + lengths[order])
-    firsts = np.flatnonzero(np.r_[True, lows[1:] > highs[:-1]])
-    joined = highs[np.r_[firsts[1:], len(lows)] - 1] - lows[firsts]
+    firsts = np.flatnonzero(np.append(True, lows[1:] > highs[:-1]))
+    joined = highs[np.append(firsts[1:], len(lows)) - 1] - lows[firsts]
     kept = order[firsts]
     return sorted(zip(starts[kept].tolist(), source_starts[kept].tolist(), joined.tolist()))
 
@@ -89,8 +85,8 @@ def chain(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(
-    words: list[int],
-    source: list[int],
+    words: Sequence[int],
+    source: Sequence[int],
     matches: Sequence[Match],
     min_words: int,
     min_identity: float,
@@ -114,38 +110,46 @@ def align(
     return sorted(passages)
 
 
-def _complete(words: list[int], source: list[int], links: list[Match]) -> Iterator[Match]:
+def _complete(words: Sequence[int], source: Sequence[int], links: list[Match]) -> Iterator[Match]:
     """The chain's matches and those found before, between and after them, in order."""
-    low = 0, 0
-    for (at, to, length), following in zip(links, [*links[1:], (len(words), len(source), 0)]):
-        behind = _extend(words, source, (at - 1, to - 1), (at - low[0], to - low[1]), -1)
+    low = source_low = 0
+    limits = [*links[1:], (len(words), len(source), 0)]
+    for (at, to, length), (high, source_high, _) in zip(links, limits):
+        behind = _extend(words[low:at][::-1], source[source_low:to][::-1])
         found = [(at - skip - n, to - source_skip - n, n) for skip, source_skip, n in behind][::-1]
         found.append((at, to, length))
         at, to = at + length, to + length
-        ahead = _extend(words, source, (at, to), (following[0] - at, following[1] - to), 1)
+        ahead = _extend(words[at:high], source[to:source_high])
         found += [(at + skip, to + source_skip, n) for skip, source_skip, n in ahead]
         yield from found
-        low = found[-1][0] + found[-1][2], found[-1][1] + found[-1][2]
-
-
-def _extend(
-    words: list[int], source: list[int], origin: tuple[int, int], room: tuple[int, int], way: int
-) -> Iterator[Match]:
-    """Greedily align up to ``room`` words from ``origin``, one way. Offsets count from there."""
-    (at, to), done, source_done = origin, 0, 0
-    while True:
-        for skip, source_skip in _STEPS:
-            offset, source_offset, length = done + skip, source_done + source_skip, 0
-            most = min(room[0] - offset, room[1] - source_offset)
-            here, there = at + way * offset, to + way * source_offset
-            while length < most and words[here + way * length] == source[there + way * length]:
-                length += 1
-            if length >= (_RESUME_WORDS if skip or source_skip else 1):
-                yield offset, source_offset, length
-                done, source_done = offset + length, source_offset + length
-                break
-        else:
+        at, to, length = found[-1]
+        low, source_low = at + length, to + length
+
+
+def _extend(words: Sequence[int], source: Sequence[int]) -> Iterator[Match]:
+    """Align two sequences greedily from their starts, until no short step leads to a new match."""
+    at = to = 0
+    while most := min(len(words) - at, len(source) - to):
+        length = 0
+        while length < most and words[at + length] == source[to + length]:
+            length += 1
+        if length:
+            yield at, to, length
+        step = (length, length) if length else _shortest_step(words[at:], source[to:])
+        if step is None:
             return
+        at, to = at + step[0], to + step[1]
+
+
+def _shortest_step(words: Sequence[int], source: Sequence[int]) -> tuple[int, int] | None:
+    """How many words of each sequence to skip so that they agree again."""
+
+    def openings(sequence: Sequence[int]) -> list[tuple]:
+        return list(zip(*(sequence[n : n + _MAX_STEP + 1] for n in range(_RESUME_WORDS))))
+
+    own, others = openings(words), openings(source)
+    steps = [(own.index(common), others.index(common)) for common in set(own).intersection(others)]
+    return min(steps, key=lambda step: (max(step), abs(step[0] - step[1]), step), default=None)
 
 
 def _cut(matches: Iterator[Match], min_identity: float) -> Iterator[Passage]:

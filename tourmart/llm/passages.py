@@ -7,10 +7,10 @@ The method is that of genome aligners: seed, chain, align.
    documents thus gives a million matches, not their square.
 3. The matches between a document and an earlier one are chained and aligned by ``chaining``.
 
-The first occurrence of a seed may lie in a document that has only a scrap of the passage. So
-wherever seeds are shared without a break, every window of the least passage length becomes a seed
-too. No verbatim repeat can then be missed; a fuzzy one needs two intact seeds that lead to its
-source. Words are compared by hashes.
+The first occurrence of a seed may lie in a document that has only a scrap of the passage. So where
+a document's seeds all lead to earlier ones and yet no passage was found, every window of the least
+passage length becomes a seed of a second search. No verbatim repeat can then be missed; a fuzzy
+one needs two intact seeds that lead to its source. Words are compared by hashes.
 """
 
 import numpy as np
@@ -26,6 +26,7 @@ from tourmart.llm.documents import attach, key_list, one_row_per_id, row_keys, s
 from tourmart.llm.spans import WORD_SPANS, merge_ranges, replace_spans, words_in
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, scramble, window_hashes
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.reshape import union_all
 from tourmart.sources.scratch import keeps_only_result, materialize
 
 MIN_WORDS = 50
@@ -100,18 +101,19 @@ def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame
     )
     suspects = materialize(hashed.join(suspects, "doc_id"), "suspect-words")
 
-    windows = _unbroken_windows(spacing, min_words)
-    seeds = suspects.select("doc_id", F.inline("seeds"), F.lit(_SEED_WORDS).alias("length")).union(
-        suspects.select("doc_id", F.inline(windows), F.lit(min_words))
-    )
-    matched = materialize(_matches_per_pair(materialize(seeds, "seeds")), "matches")
-    sources = suspects.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
-    sources = sources.join(key_list(matched, "source_id"), "source_id", "left_semi")
-    own = suspects.select("doc_id", "words").join(
-        key_list(matched, "doc_id"), "doc_id", "left_semi"
-    )
-    pairs = lookup_join(matched.join(own, "doc_id"), sources, "source_id", skewed_like=matched)
-    aligned = pairs.select("doc_id", "source_id", F.inline(_aligned(min_words, min_identity)))
+    seeds = suspects.select("doc_id", F.inline("seeds"))
+    pairs = materialize(_matches_per_pair(seeds, seeds), "matches")
+    apart = F.array_max("matches.at") - F.array_min("matches.at") >= _SEED_WORDS
+    found = _align(pairs.where(apart), suspects, _SEED_WORDS, min_words, min_identity)
+    found = materialize(found, "passages")
+
+    unexplained = materialize(_unexplained(suspects, pairs, found, spacing, min_words), "windows")
+    nothing = F.array().cast("array<int>")
+    windows = _unbroken_windows(spacing, min_words, "seeds.at", nothing, nothing)
+    holders = suspects.select("doc_id", F.inline(windows))
+    holders = holders.join(key_list(unexplained, "seed"), "seed", "left_semi")
+    pairs = materialize(_matches_per_pair(unexplained, holders), "matches")
+    aligned = found.union(_align(pairs, suspects, min_words, min_words, min_identity))
 
     originals = texts.join(key_list(copies, "first_id", "doc_id"), "doc_id", "left_semi")
     originals = originals.select(
@@ -139,27 +141,52 @@ def _suspects(texts: DataFrame, spacing: int, reach: int) -> DataFrame:
     )
 
 
-def _matches_per_pair(seeds: DataFrame) -> DataFrame:
-    """Join seeds to their first occurrence. A pair has at most two ``matches`` per word."""
-    firsts = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id")
-    )
-    firsts = firsts.where(F.col("first.doc_id") < F.col("last_id")).select("seed", "first.*")
-    firsts = materialize(firsts.toDF("seed", "source_id", "source_at"), "first-seeds")
-    extent = F.max(F.col("at") + F.col("length")) - F.min("at")
+def _matches_per_pair(seeds: DataFrame, holders: DataFrame) -> DataFrame:
+    """Join seeds to their first occurrence among ``holders``; at most one match per word."""
+    firsts = holders.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    firsts = firsts.select("seed", "first.*").toDF("seed", "source_id", "source_at")
     return (
-        lookup_join(seeds, firsts, "seed")
+        lookup_join(seeds, materialize(firsts, "first-seeds"), "seed")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id")
-        .agg(
-            F.collect_list(F.struct("at", "source_at", "length")).alias("matches"),
-            extent.alias("extent"),
-        )
-        .where(F.col("extent") >= 2 * _SEED_WORDS)
-        .drop("extent")
+        .agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
     )
 
 
+def _align(
+    pairs: DataFrame, suspects: DataFrame, seed_words: int, min_words: int, min_identity: float
+) -> DataFrame:
+    """Bring the words of both documents to each stored pair, and find its passages."""
+
+    def align_pairs(*columns: pa.Array) -> list:
+        rows = []
+        for words, source, starts, source_starts in zip(*map(each_list, columns)):
+            matches = join_overlapping(starts, source_starts, np.full(len(starts), seed_words))
+            rows.append(align(words.data, source.data, matches, min_words, min_identity))
+        return rows
+
+    joined = pairs
+    for key, name in (("doc_id", "words"), ("source_id", "source")):
+        words = suspects.select("doc_id", "words").toDF(key, name)
+        wanted = words.join(key_list(pairs, key), key, "left_semi")
+        joined = lookup_join(joined, wanted, key, skewed_like=pairs)
+    passages = batched(align_pairs, _PASSAGES, "words", "source", "matches.at", "matches.source_at")
+    return joined.select("doc_id", "source_id", F.inline(passages))
+
+
+def _unexplained(
+    suspects: DataFrame, pairs: DataFrame, found: DataFrame, spacing: int, width: int
+) -> DataFrame:
+    """As seeds, the windows outside the passages whose seeds all lead to earlier documents."""
+    known = union_all([pairs, found]).groupBy("doc_id").agg(
+        F.flatten(F.collect_list("matches.at")).alias("borrowed"),
+        *(F.collect_list(edge).alias(edge) for edge in ("first_word", "end_word")),
+    )
+    enough = F.size("borrowed") >= (width - _SEED_WORDS + 1) // spacing
+    windows = _unbroken_windows(spacing, width, "borrowed", "first_word", "end_word")
+    return suspects.join(known.where(enough), "doc_id").select("doc_id", F.inline(windows))
+
+
 def _winnowed(spacing: int) -> Column:
     """Of every ``spacing`` consecutive k-mers of a text, the first with the lowest hash."""
 
@@ -181,34 +208,35 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds, words.hashes.astype(np.int32))
 
 
-def _unbroken_windows(spacing: int, width: int) -> Column:
-    """The windows of ``width`` words with a shared seed among every ``spacing`` k-mers."""
+def _unbroken_windows(
+    spacing: int, width: int, seeds: str, firsts: Column | str, ends: Column | str
+) -> Column:
+    """The windows of ``width`` ``words`` with one of ``seeds`` among every ``spacing`` k-mers.
+
+    Those are left out that lie wholly within the ranges from ``firsts`` to ``ends``.
+    """
     runs = width - _SEED_WORDS - spacing + 2
 
-    def windows(word_lists: pa.Array, seed_lists: pa.Array) -> pa.Array:
+    def any_within(flags: np.ndarray, count: int) -> np.ndarray:
+        seen = np.append(0, np.cumsum(flags))
+        return seen[count:] > seen[:-count]
+
+    def windows(*columns: pa.Array) -> pa.Array:
         hashes, starts = [], []
-        for words, seeds in zip(each_list(word_lists), each_list(seed_lists)):
-            seen = np.cumsum(np.bincount(seeds + 1, minlength=len(words) - _SEED_WORDS + 2))
-            breaks = np.cumsum(np.r_[False, seen[spacing:] == seen[:-spacing]])
-            starts.append(np.flatnonzero(breaks[runs:] == breaks[:-runs]))
-            wanted = scramble(words[: starts[-1].max(initial=-width) + width].astype(np.uint64))
-            hashes.append(window_hashes(wanted, width)[starts[-1]])
+        for words, own, *edges in zip(*map(each_list, columns)):
+            seeded = any_within(np.bincount(own, minlength=len(words) - _SEED_WORDS + 1), spacing)
+            opened, closed = (np.bincount(edge, minlength=len(words) + 1)[:-1] for edge in edges)
+            is_open = any_within(np.cumsum(opened - closed) == 0, width)
+            starts.append(np.flatnonzero(is_open & ~any_within(~seeded, runs)))
+            hashes.append(words.astype(np.uint64))
         owners = np.repeat(np.arange(len(starts)), list(map(len, starts)))
-        found = records(seed=np.concatenate(hashes), at=np.concatenate(starts))
-        return lists_by_owner(found, owners, len(starts))
-
-    return batched(windows, _SEEDS, "words", "seeds.at")
-
-
-def _aligned(min_words: int, min_identity: float) -> Column:
-    def align_pairs(texts: pa.Array, sources: pa.Array, *matches: pa.Array) -> list:
-        return [
-            align(words.tolist(), source.tolist(), join_overlapping(*own), min_words, min_identity)
-            for words, source, *own in zip(*map(each_list, (texts, sources, *matches)))
-        ]
+        at, offsets = np.concatenate(starts), np.cumsum([0, *map(len, hashes)])
+        rolled = window_hashes(scramble(np.concatenate(hashes)), width)
+        return lists_by_owner(
+            records(seed=rolled[offsets[owners] + at], at=at), owners, len(starts)
+        )
 
-    matches = "matches.at", "matches.source_at", "matches.length"
-    return batched(align_pairs, _PASSAGES, "words", "source", *matches)
+    return batched(windows, _SEEDS, "words", seeds, firsts, ends)
 
 
 def _spans(texts: pa.Array, repeats: pa.Array) -> list:
