@@ -187,11 +187,12 @@ def heavy_links(spark):
 
 def test_the_similarity_search_does_not_pair_the_items_of_heavy_members(heavy_links, monkeypatch):
     add, formed = similar_sets._add_busy_members, []
-    monkeypatch.setattr(
-        similar_sets, "_add_busy_members", lambda *rows: formed.append(
-            rows[0].count()
-        ) or add(*rows)
-    )
+
+    def counting(candidates, busy):
+        formed.append(candidates.count())
+        return add(candidates, busy)
+
+    monkeypatch.setattr(similar_sets, "_add_busy_members", counting)
     found = similar_sets.similar_pairs(heavy_links, Fraction(3, 10), 5, block_size=30)
     assert_same_rows(found, plain_similar_pairs(heavy_links))
     assert 15 <= found.count() == formed[0] < 400

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.operators.messages import to_changes, to_rejects, validate
-from tourmart.operators.reshape import union_all
+from tourmart.operators.reshape import stack, union_all
 from tourmart.operators.upsert import Upserted, outcome, upsert_mixed_keys
 from tourmart.routes import ROUTES, Route
 from tourmart.session import map_concurrently
@@ -63,10 +63,11 @@ def ingest_onto(
         return Upserted(appended, inserts=changes.select("seq").limit(0))
 
     merged = map_concurrently(spark, merge, routes)
+    inserts = {route.queue: result.inserts for route, result in zip(routes, merged)}
     return Ingested(
         tables={route.table: result.table for route, result in zip(routes, merged)},
         rejects=to_rejects(checked),
-        audit=_audit(checked, union_all(result.inserts for result in merged)),
+        audit=_audit(checked, stack(inserts, "queue")),
     )
 
 
@@ -90,14 +91,22 @@ def _validate_once(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
 
 def _audit(checked: DataFrame, inserts: DataFrame) -> DataFrame:
-    accepted = outcome(
+    """Count as if every key were found, and then move the inserts; the log is never shuffled."""
+    found = outcome(
         has_key=F.col("key_name").isNotNull(),
-        is_insert=F.col("is_insert"),
+        is_insert=F.lit(False),
         has_other_values=F.col("supplied") > 1,
     )
-    label = F.when(F.col("reason").isNotNull(), "reject").otherwise(accepted)
+    label = F.when(F.col("reason").isNotNull(), "reject").otherwise(found).alias("outcome")
+    labelled = checked.select("seq", "queue", label)
+    inserts = inserts.join(labelled.where(F.col("outcome") == "noop").drop("queue"), "seq", "left")
+    moves = F.create_map(
+        F.coalesce("outcome", F.lit("update")), F.lit(-1), F.lit("insert"), F.lit(1)
+    )
     return (
-        checked.join(inserts.withColumn("is_insert", F.lit(True)), "seq", "left")
-        .groupBy("queue", label.alias("outcome"))
-        .agg(F.count("*").alias("total"))
+        labelled.select("queue", "outcome", F.lit(1).alias("total"))
+        .union(inserts.select("queue", F.explode(moves)))
+        .groupBy("queue", "outcome")
+        .agg(F.sum("total").alias("total"))
+        .where(F.col("total") > 0)
     )
