@@ -71,18 +71,21 @@ def test_dense_sets_at_other_thresholds(spark, percent):
     assert_same_rows(links, brute_force(dict(enumerate(texts)), percent, width=1)[1])
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("quoted_first", [False, True])
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch, quoted_first):
     verified, verify = [], JaccardJoin._verify
-    monkeypatch.setattr(
-        JaccardJoin, "_verify", lambda join, pairs: verified.append(
-            pairs.count()
-        ) or verify(join, pairs)
-    )
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
     base = prose(1, 150)
     texts = [text(base[: n % 150], [f"edit{n}"], base[n % 150 :]) for n in range(600)]
-    classes = JaccardJoin(numbered(spark, texts)).classes()
-    assert classes.groupBy("component_id").count().collect() == [(0, 600)]
-    assert sum(verified) < 2 * len(texts)
+    first = text(prose(2, 200), base if quoted_first else [])
+    classes = JaccardJoin(numbered(spark, [first, first + " too", *texts])).classes()
+    assert_same_rows(classes.groupBy("component_id").count(), [(0, 2), (2, 600)])
+    assert sum(verified) < (6 if quoted_first else 2) * len(texts)
 
 
 def test_one_row_of_each_class_stays(spark, as_if_large):

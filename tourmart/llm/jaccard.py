@@ -27,6 +27,8 @@ from tourmart.llm.documents import key_list, one_row_per_id, split_copies
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, growing_windows, scramble
 from tourmart.operators.components import connected_components
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.ranking import top_per_group
+from tourmart.operators.reshape import union_all
 from tourmart.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 5
@@ -37,6 +39,11 @@ _BITS_PER_SHINGLE = 2
 _MAX_BITMAP_LONGS = 128
 # Step 2 counts the holders of this many times the share of its shingles that a set may miss.
 _PROBE_SURPLUS = 1.5
+# A bucket with more open pairs than this first tries a few pivots, again and again while that
+# leaves at most the given share of its unconnected sets.
+_CROWDED_PAIRS = 4096
+_PIVOTS = 4
+_MAX_SHARE_LEFT = 0.8
 
 
 class JaccardJoin:
@@ -72,31 +79,12 @@ class JaccardJoin:
 
         Texts go by their lowest id. A group of near copies has links in the square of its size.
         """
-        own_group = F.col("doc_id").alias("group")
-        return self._compare(
-            self._prefixes.select("*", F.col("shingle").alias("bucket"), own_group)
-        )
+        members = self._prefixes.withColumn("group", F.col("doc_id"))
+        return self._compare(_lay_out(members.withColumnRenamed("shingle", "bucket")))
 
     def classes(self) -> DataFrame:
-        """Each document's ``n_shingles`` and ``component_id``, the lowest id its links lead to.
-
-        Each set first meets one likely partner, which unites most of a group of near copies. The
-        full search then skips the pairs that are already connected.
-        """
-        likely = F.min_by("first_holder", "remaining").alias("bucket")
-        guests = self._prefixes.groupBy("doc_id").agg(likely).where("doc_id != bucket")
-        hosts = guests.select(F.col("bucket").alias("doc_id"), "bucket").distinct()
-        stars = guests.unionByName(hosts).withColumns(
-            {"group": F.col("doc_id") == F.col("bucket"), "remaining": F.lit(None).cast("int")}
-        )
-        roots = connected_components(self._compare(stars).select("low_id", "high_id"))
-
-        rooted = self._prefixes.join(roots, F.col("doc_id") == F.col("node"), "left")
-        rest = rooted.withColumns(
-            {"bucket": F.col("shingle"), "group": F.coalesce("root", "doc_id")}
-        )
-        roots = connected_components(roots.union(self._compare(rest).select("low_id", "high_id")))
-
+        """Each document's ``n_shingles`` and ``component_id``, the lowest id its links lead to."""
+        roots = self._roots()
         firsts = (
             self._loners.unionByName(self._sets.select("doc_id", "size"))
             .join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -109,12 +97,43 @@ class JaccardJoin:
         component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id")
         return firsts.union(copies.select("doc_id", "n_shingles", component))
 
-    def _compare(self, members: DataFrame) -> DataFrame:
-        """The links between sets that share a ``bucket`` but not their ``group``.
+    def _roots(self) -> DataFrame:
+        """Connect the linked sets without comparing a group of near copies in pairs.
 
-        ``remaining`` may bound the overlap for which a bucket is responsible.
+        Each set first meets one likely partner, and those left in crowded buckets then meet a few
+        pivots. The full search comes last, and skips the pairs that are already connected.
         """
-        members = materialize(members.select("bucket", "doc_id", "group", "remaining"), "members")
+        likely = F.min_by("first_holder", "remaining").alias("bucket")
+        guests = self._prefixes.groupBy("doc_id").agg(likely).where("doc_id != bucket")
+        hosts = guests.select(F.col("bucket").alias("doc_id"), "bucket").distinct()
+        links, roots, crowd = self._introduce(guests, hosts), None, math.inf
+        while roots is None or not links.isEmpty():
+            roots = connected_components(links if roots is None else roots.union(links))
+            rooted = self._prefixes.join(roots, F.col("doc_id") == F.col("node"), "left")
+            rooted = rooted.withColumn("group", F.coalesce("root", "doc_id"))
+            members = _lay_out(rooted.withColumnRenamed("shingle", "bucket"))
+
+            crowded = members.where(F.col("open_pairs") > _CROWDED_PAIRS)
+            guests = crowded.where("is_stray")
+            earlier, crowd = crowd, guests.count()
+            if not 0 < crowd <= _MAX_SHARE_LEFT * earlier:
+                break
+            hosts = top_per_group(
+                crowded, ["bucket"], [F.xxhash64("doc_id", F.lit(crowd))], _PIVOTS
+            )
+            guests = guests.groupBy("doc_id").agg(F.max_by("bucket", "open_pairs").alias("bucket"))
+            links = self._introduce(guests, hosts.select("doc_id", "bucket"))
+        links = self._compare(members).drop("similarity")
+        return roots if links.isEmpty() else connected_components(roots.union(links))
+
+    def _introduce(self, guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The links between the guests and the hosts of each ``bucket``."""
+        sides = guests.withColumn("group", F.lit(0)), hosts.withColumn("group", F.lit(1))
+        members = union_all(sides).withColumn("remaining", F.lit(None).cast("int"))
+        return self._compare(_lay_out(members)).drop("similarity")
+
+    def _compare(self, members: DataFrame) -> DataFrame:
+        """The links between sets that ``_lay_out`` put in one bucket but in different groups."""
         rows, columns = _tiles(members, self._sets)
         one, other = F.col("one"), F.col("other")
         sizes = one["size"] + other["size"]
@@ -132,7 +151,7 @@ class JaccardJoin:
             .where(self._suffices((sizes - differing) / 2, sizes))
             .select(F.least(*ids).alias("low_id"), F.greatest(*ids).alias("high_id"))
         )
-        return self._verify(materialize(pairs.distinct(), "candidates"))
+        return materialize(self._verify(materialize(pairs.distinct(), "candidates")), "links")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         pairs = candidates
@@ -225,20 +244,29 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lay out each bucket as a grid: all its sets across, those outside its largest group down."""
-    size = F.col("count")
+def _lay_out(members: DataFrame) -> DataFrame:
+    """Keep the buckets that hold several groups; a set outside the largest of them ``is_stray``.
+
+    ``remaining`` may bound the overlap for which a bucket is responsible.
+    """
+    members = materialize(members.select("bucket", "doc_id", "group", "remaining"), "members")
+    everyone = F.sum("count")
+    strays = everyone - F.max("count")
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil((F.sum(size) - F.max(size)) / _TILE_SIDE).alias("tile_rows"),
-        F.ceil(F.sum(size) / _TILE_SIDE).alias("tile_columns"),
+        (strays.cast("double") * everyone).alias("open_pairs"),
+        F.ceil(strays / _TILE_SIDE).alias("tile_rows"),
+        F.ceil(everyone / _TILE_SIDE).alias("tile_columns"),
     )
     buckets = materialize(buckets.where(F.col("tile_rows") > 0), "buckets")
-    signed = (
-        lookup_join(members, buckets, "bucket")
-        .join(sets.select("doc_id", "size", "signatures"), "doc_id")
-        .select("*", F.inline("signatures"))
-    )
+    mixed = lookup_join(members, buckets, "bucket")
+    return materialize(mixed.withColumn("is_stray", F.col("group") != F.col("largest")), "mixed")
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each bucket over a grid of tiles: its strays down, and all its sets across."""
+    signed = members.join(sets.select("doc_id", "size", "signatures"), "doc_id")
+    signed = signed.select("*", F.inline("signatures"))
     member = F.struct("doc_id", "group", "size", "remaining", "at_home", "bitmap")
 
     def side(chosen: DataFrame, name: str, own: str, every: str) -> DataFrame:
@@ -251,7 +279,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
 
     return (
-        side(signed.where(F.col("group") != F.col("largest")), "one", "tile_row", "tile_column"),
+        side(signed.where("is_stray"), "one", "tile_row", "tile_column"),
         side(signed, "other", "tile_column", "tile_row"),
     )
 
