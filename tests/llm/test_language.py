@@ -76,8 +76,8 @@ def test_odd_rows(spark, fitted):
     result = identify_languages(
         with_clashes(frame(spark, DOCS, [(None, t) for t in texts])), fitted
     )
-    verdicts = Counter(result.select("lang_pred", "score", "rejected").collect())
-    assert verdicts == {("und", 0.0, True): 6, ("ak", 1.0, False): 2}
+    outcomes = Counter(result.select("lang_pred", "score", "rejected").collect())
+    assert outcomes == {("und", 0.0, True): 6, ("ak", 1.0, False): 2}
     assert_clashes_survive(result)
     assert identify_languages(numbered(spark, []), fitted).isEmpty()
 
@@ -92,9 +92,8 @@ def test_ties_go_to_the_first_language_and_models_keep_to_their_bound(spark):
 
 
 def test_without_labels_nothing_is_identified_or_rejected(spark):
-    row = identify_languages(
-        numbered(spark, ["a"]), fit_languages(frame(spark, LABELLED, []))
-    ).first()
+    blank = fit_languages(frame(spark, LABELLED, []))
+    row = identify_languages(numbered(spark, ["a"]), blank).first()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0.0, False)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql.types import DataType
 import tourmart.llm
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TRANSFER_BYTES = 4 << 20
+_TRANSFER_BYTES = 2 << 20
 # Array code needs some tens of times its input as working memory.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 600 << 10
 
 # Tasks carry this package's code with them, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(tourmart.llm)
@@ -37,19 +37,20 @@ def batched(compute: Callable[..., pa.Array | list], returns: str, *inputs: Colu
         return pa.array(values, arrow_type) if isinstance(values, list) else values.cast(arrow_type)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(compute(*part)) for part in _slices(arrays)])
+        return pa.concat_arrays([convert(compute(*part)) for part in slices(arrays)])
 
     # The result is repeatable; the flag stops the optimizer from copying the call into filters.
     return F.arrow_udf(in_slices, spark_type).asNondeterministic()(*inputs)
 
 
-def _slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+def slices(arrays: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
+    """Cut equally long arrays into runs of rows that are small, or else a single row."""
     half = len(arrays[0]) // 2
     if not half or sum(array.nbytes for array in arrays) <= _SLICE_BYTES:
         yield arrays
     else:
-        yield from _slices([array[:half] for array in arrays])
-        yield from _slices([array[half:] for array in arrays])
+        yield from slices([array[:half] for array in arrays])
+        yield from slices([array[half:] for array in arrays])
 
 
 def records(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:

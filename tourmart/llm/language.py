@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.llm.batches import batched, limit_transfers, records
+from tourmart.llm.batches import batched, limit_transfers, records, slices
 from tourmart.llm.columns import uniform, unused_name, whole_text
 from tourmart.llm.kneser_ney import Grams, Model, estimate, surprisal, word_characters
 from tourmart.operators.ranking import top_per_group
@@ -114,16 +114,16 @@ def _count_grams(sample: DataFrame, order: int, in_word: Broadcast) -> DataFrame
         for batch in batches:
             groups = pa.table(batch).group_by(["lang", "withheld"]).aggregate([("text", "list")])
             for lang, withheld, texts in zip(*groups.select(["lang", "withheld", "text_list"])):
-                grams = Grams.of(texts.values, order, in_word.value)
-                rows = len(grams.distinct)
-                yield pa.record_batch(
-                    {
+                for (part,) in slices([texts.values]):
+                    grams = Grams.of(part, order, in_word.value)
+                    rows = len(grams.distinct)
+                    counted = {
                         "lang": pa.repeat(lang, rows),
                         "withheld": pa.repeat(withheld, rows),
                         "gram": pa.array([gram.tobytes() for gram in grams.distinct], pa.binary()),
                         "n": np.bincount(grams.codes, minlength=rows),
                     }
-                )
+                    yield pa.record_batch(counted)
 
     limit_transfers(sample.sparkSession)
     partial = sample.mapInArrow(count, "lang string, withheld boolean, gram binary, n bigint")
