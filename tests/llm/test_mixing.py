@@ -58,7 +58,8 @@ def test_a_skewed_mix_meets_its_targets_and_repeats_itself(spark, monkeypatch):
     assert dict(targets.select("source", "target").collect()) == pytest.approx(reshared(sizes))
 
     mix = mix_sources(docs, targets, block_documents=16, shard_blocks=30)
-    assert "Python" not in mix._jdf.queryExecution().executedPlan().toString()
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "hashpartitioning(shard" not in plan
     assert_clashes_survive(mix)
     mixed = mix.collect()
     copies = Counter(row.doc_id for row in mixed)

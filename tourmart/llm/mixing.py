@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tourmart.llm.columns import unused_name
 from tourmart.llm.splitting_tree import deal_quotas
+from tourmart.operators.sizing import shuffle_partitions
 from tourmart.sources.scratch import materialize
 
 # The sources' totals are ranked in one task and broadcast, so their number is checked.
@@ -114,7 +115,8 @@ def mix_sources(
     )
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(place, "epoch"))
     return (
-        mix.withColumns({"epoch": draw["epoch"], "shard": draw["shard"]})
+        mix.withColumns({"epoch": draw["epoch"], "shard": draw["shard"].cast("int")})
+        .repartitionById(shuffle_partitions(docs.sparkSession), "shard")
         .withColumn("position", F.row_number().over(shuffled))
         .drop(name, draw_name)
     )
