@@ -80,9 +80,8 @@ def test_contaminated_rows_go_and_the_others_lose_their_spans(spark):
 
 
 def test_empty_tables(spark):
-    assert decontaminate(
-        numbered(spark, ["a"]), frame(spark, BENCHMARK, [])
-    ).collect() == [(0, "a")]
+    kept = decontaminate(numbered(spark, ["a"]), frame(spark, BENCHMARK, []))
+    assert kept.collect() == [(0, "a")]
     assert decontaminate(numbered(spark, []), frame(spark, BENCHMARK, ITEMS)).isEmpty()
 
 

@@ -46,9 +46,8 @@ def page(n):
     """A made-up page: its text, and what should be left of it."""
     own = [f"Posted by {text(prose(n, 6))}", "", f"{n} {n + 1}", "Seen in nine" if n < 9 else "\t"]
     byline = f"Posted by {prose(-n, 1)[0]} in the  forum at 12:{n}"
-    return "\n".join(
-        [f"{n} visitors today", *own, byline, "All rights reserved.\r"]
-    ), "\n".join(own)
+    lines = [f"{n} visitors today", *own, byline, "All rights reserved.\r"]
+    return "\n".join(lines), "\n".join(own)
 
 
 def test_lines_that_differ_in_variable_fields_go_and_prose_stays(spark, either_size):
@@ -58,10 +57,8 @@ def test_lines_that_differ_in_variable_fields_go_and_prose_stays(spark, either_s
 
 def test_templates_are_listed_with_their_documents(spark):
     lines = recurring_lines(numbered(spark, [page(n)[0] for n in range(10)]))
-    templates = lines.select(
-        "line", "template", "documents", "first_id"
-    ).distinct().drop("template")
-    assert_same_rows(templates, [(0, 10, 0), (5, 10, 0), (6, 10, 0)])
+    templates = lines.select("line", "template", "documents", "first_id").distinct()
+    assert_same_rows(templates.drop("template"), [(0, 10, 0), (5, 10, 0), (6, 10, 0)])
 
 
 def test_odd_rows(spark):

@@ -34,9 +34,8 @@ def expected_records(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
         latest = max(n for n, _, other in pages if n is not None and (other or "") == (html or ""))
-        kind = (
-            "revisit", latest
-        ) if len(payload) >= 1000 and page_id != latest else ("response", None)
+        is_revisit = len(payload) >= 1000 and page_id != latest
+        kind = ("revisit", latest) if is_revisit else ("response", None)
         yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
 
