@@ -125,7 +125,7 @@ def test_schemas(spark):
     ]
     bad += [{"e": "1"}, {"l": []}, {"l": [{}]}, {"l": [{"b": 1}]}, {"N": 1}]
     values = frame(spark, "json string", [(json.dumps(value),) for value in good + bad])
-    verdicts = dict(values.select("json", conforms(F.parse_json("json"), schema)).collect())
-    assert verdicts == {json.dumps(v): False for v in bad} | {json.dumps(v): True for v in good}
+    outcomes = dict(values.select("json", conforms(F.parse_json("json"), schema)).collect())
+    assert outcomes == {json.dumps(v): False for v in bad} | {json.dumps(v): True for v in good}
     with pytest.raises(ValueError, match="oneOf"):
         conforms(F.parse_json("json"), {"oneOf": []})

@@ -47,7 +47,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Repeated rows count once. Null turns go last, and equal turns in the order of a digest. Rows
     with a null ``conv_id`` are one conversation. A null call id matches nothing.
     """
-    parsed = materialize(_parse(messages, tools), "messages")
+    written = _parse(messages, tools)
+    parsed = materialize(written.drop("json").distinct(), "messages")
     made = parsed.select("conversation", "slot", F.posexplode("calls").alias("step", "call"))
     answers = parsed.where(F.col("role") == "tool").withColumnRenamed("tool_call_id", "id")
 
@@ -100,12 +101,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
             F.coalesce("origin.step", F.lit(-1)).alias("step"),
             "slot",
             "role",
-            "json",
             F.array_sort(F.concat("problems", F.coalesce("linking", F.array()))).alias("problems"),
         )
     )
     order = [F.col("anchor"), F.col("step"), F.col("slot")]
     placed = with_place(materialize(linked, "linked"), ["conversation"], order)
+    # The texts take no part in the linking, and are shuffled only here.
+    placed = placed.join(written.select("slot", "json").dropDuplicates(["slot"]), "slot")
     position = F.col("place").alias("position")
     return placed.select("conversation.conv_id", position, "slot.turn", "role", "json", "problems")
 
@@ -183,7 +185,7 @@ def _parse(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.transform(calls, lambda call: call.dropFields("name", "text", "value")).alias("calls"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
         F.concat(faults, _problems(cyclic_calls=F.size("sorted.waiting") > 0)).alias("problems"),
-    ).distinct()
+    )
 
 
 def _sort_topologically(calls: Column) -> Column:
