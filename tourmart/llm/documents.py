@@ -23,8 +23,11 @@ def key_list(stored: DataFrame, key: str, name: str | None = None) -> DataFrame:
     It is counted, and broadcast if it is short. Otherwise the join shuffles both sides.
     """
     keys = stored.select(F.col(key).alias(name or key))
-    is_short = keys.count() <= _BROADCAST_TASKS * rows_per_task(stored.sparkSession)
-    return F.broadcast(keys) if is_short else keys
+    return F.broadcast(keys) if _is_short(stored) else keys
+
+
+def _is_short(stored: DataFrame) -> bool:
+    return stored.count() <= _BROADCAST_TASKS * rows_per_task(stored.sparkSession)
 
 
 def row_keys(id_column: str = "doc_id", text_column: str = "text") -> tuple[Column, Column]:
@@ -41,12 +44,15 @@ def attach(
 ) -> DataFrame:
     """Add column ``name``: the ``note`` that a stored table has for a row's keys, or null.
 
-    While the list of noted rows can be broadcast, only those rows are shuffled.
+    While the list of noted rows can be broadcast, only those rows are shuffled; otherwise all,
+    once.
     """
     row_key, text_key = unused_name(rows, "row_key"), unused_name(rows, "text_key")
     keyed = rows.drop(name).withColumns(dict(zip((row_key, text_key), keys or row_keys())))
-    noted = key_list(notes, "row_key", row_key)
     notes = notes.select("row_key", "text_key", "note").toDF(row_key, text_key, name)
+    if not _is_short(notes):
+        return keyed.join(notes, [row_key, text_key], "left").drop(row_key, text_key)
+    noted = F.broadcast(notes.select(row_key))
     found = keyed.join(noted, row_key, "left_semi").join(notes, [row_key, text_key], "left")
     others = keyed.join(noted, row_key, "left_anti")
     return found.unionByName(others, allowMissingColumns=True).drop(row_key, text_key)
