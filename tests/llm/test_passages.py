@@ -82,6 +82,14 @@ def test_exact_and_fuzzy_passages_are_traced_to_their_first_document(spark, eith
     assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
 
 
+def test_passages_deep_inside_long_documents_keep_their_positions(spark):
+    book, parts = prose(1, 9000), [prose(n, 60) for n in (2, 3)]
+    texts = [text(book[:3000], parts[0], book[3000:], parts[1])]
+    texts += [text(prose(4, 2000), parts[1], prose(5, 700)), text(parts[0])]
+    expected = [(1, 0, 2000, 2060, 9060, 9120, 60), (2, 0, 0, 60, 3000, 3060, 60)]
+    assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
+
+
 def test_no_verbatim_repeat_is_missed_among_shared_scraps(spark):
     rng = random.Random(0)
     scraps = [prose(n, rng.randint(1, 12)) for n in range(6)]

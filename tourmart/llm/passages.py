@@ -13,6 +13,8 @@ passage length becomes a seed of a second search. No verbatim repeat can then be
 one needs two intact seeds that lead to its source. Words are compared by hashes.
 """
 
+import operator
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -34,6 +36,9 @@ MIN_IDENTITY = 0.8
 
 _SEED_WORDS = 8
 _MAX_SEED_SPACING = 12
+# An alignment sees this many words beyond a pair's outermost seeds, so that a long document is not
+# copied whole to each of its partners.
+_FLANK_WORDS = 500
 _SEEDS = "array<struct<seed:bigint,at:int>>"
 _PASSAGES = """
     array<struct<first_word:int,end_word:int,source_first_word:int,source_end_word:int,matched:int>>
@@ -100,7 +105,12 @@ def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame
         "doc_id", batched(_word_hashes, "array<int>", "text").alias("words")
     )
     suspects = materialize(hashed.join(suspects, "doc_id"), "suspect-words")
+    found = _search(suspects, spacing, min_words, min_identity)
+    return found.union(_whole_copies(texts, copies, min_words))
+
 
+def _search(suspects: DataFrame, spacing: int, min_words: int, min_identity: float) -> DataFrame:
+    """Align from the winnowed seeds, and then from the windows that this leaves unexplained."""
     seeds = suspects.select("doc_id", F.inline("seeds"))
     pairs = materialize(_matches_per_pair(seeds, seeds), "matches")
     apart = F.array_max("matches.at") - F.array_min("matches.at") >= _SEED_WORDS
@@ -113,16 +123,18 @@ def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame
     holders = suspects.select("doc_id", F.inline(windows))
     holders = holders.join(key_list(unexplained, "seed"), "seed", "left_semi")
     pairs = materialize(_matches_per_pair(unexplained, holders), "matches")
-    aligned = found.union(_align(pairs, suspects, min_words, min_words, min_identity))
+    return found.union(_align(pairs, suspects, min_words, min_words, min_identity))
+
 
+def _whole_copies(texts: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
+    """An exact copy that is long enough is one passage, from the first document with its text."""
     originals = texts.join(key_list(copies, "first_id", "doc_id"), "doc_id", "left_semi")
-    originals = originals.select(
-        F.col("doc_id").alias("first_id"), word_count().cast("int").alias("n")
+    lengths = originals.select("doc_id", word_count().cast("int")).toDF("first_id", "n")
+    lengths = materialize(lengths, "copied").where(F.col("n") >= min_words)
+    whole = F.lit(0), F.col("n")
+    return lookup_join(copies, lengths, "first_id").select(
+        "doc_id", "first_id", *whole, *whole, "n"
     )
-    whole = lookup_join(
-        copies, materialize(originals, "copied").where(F.col("n") >= min_words), "first_id"
-    )
-    return aligned.union(whole.select("doc_id", "first_id", F.lit(0), "n", F.lit(0), "n", "n"))
 
 
 def _suspects(texts: DataFrame, spacing: int, reach: int) -> DataFrame:
@@ -158,20 +170,27 @@ def _align(
 ) -> DataFrame:
     """Bring the words of both documents to each stored pair, and find its passages."""
 
+    def align_pair(words, source, starts, source_starts, offset: int, source_offset: int) -> list:
+        lengths = np.full(len(starts), seed_words)
+        matches = join_overlapping(starts - offset, source_starts - source_offset, lengths)
+        shift = offset, offset, source_offset, source_offset, 0
+        passages = align(words.data, source.data, matches, min_words, min_identity)
+        return [tuple(map(operator.add, passage, shift)) for passage in passages]
+
     def align_pairs(*columns: pa.Array) -> list:
-        rows = []
-        for words, source, starts, source_starts in zip(*map(each_list, columns)):
-            matches = join_overlapping(starts, source_starts, np.full(len(starts), seed_words))
-            rows.append(align(words.data, source.data, matches, min_words, min_identity))
-        return rows
+        offsets = (column.to_pylist() for column in columns[4:])
+        return list(map(align_pair, *map(each_list, columns[:4]), *offsets))
 
     joined = pairs
-    for key, name in (("doc_id", "words"), ("source_id", "source")):
+    for key, name, at in (("doc_id", "words", "at"), ("source_id", "source", "source_at")):
         words = suspects.select("doc_id", "words").toDF(key, name)
         wanted = words.join(key_list(pairs, key), key, "left_semi")
-        joined = lookup_join(joined, wanted, key, skewed_like=pairs)
-    passages = batched(align_pairs, _PASSAGES, "words", "source", "matches.at", "matches.source_at")
-    return joined.select("doc_id", "source_id", F.inline(passages))
+        first = F.greatest(F.array_min(f"matches.{at}") - _FLANK_WORDS, F.lit(0))
+        end = F.array_max(f"matches.{at}") + seed_words + _FLANK_WORDS
+        around = {name: F.slice(name, first + 1, end - first), f"{name}_offset": first}
+        joined = lookup_join(joined, wanted, key, skewed_like=pairs).withColumns(around)
+    inputs = "words", "source", "matches.at", "matches.source_at", "words_offset", "source_offset"
+    return joined.select("doc_id", "source_id", F.inline(batched(align_pairs, _PASSAGES, *inputs)))
 
 
 def _unexplained(
