@@ -113,14 +113,16 @@ def test_a_batch_writes_in_proportion_to_its_changes(spark, either_size, stream)
 def test_compaction_bounds_the_folders_and_spares_a_large_base(spark, stream, monkeypatch):
     monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
     output = stream.output.publish({"large": spark.range(100_000), "small": spark.range(8)})
-    base = output.paths("large")
+    base, rewritten = output.paths("large"), set()
     for n in range(6):
         old, new = (dict.fromkeys(["large", "small"], spark.range(k, k + 1, 1, 1)) for k in (n, -1))
         output.publish(append=new, retract=old)
         for name in old:
             compaction.compact(output, name, "id")
             assert max(len(output.paths(name, retracted)) for retracted in (False, True)) <= 4
-    assert output.paths("large")[:1] == base and not output.paths("small", retracted=True)
+            if not output.paths(name, retracted=True):
+                rewritten.add(name)
+    assert output.paths("large")[:1] == base and rewritten == {"small"}
     assert_same_rows(output.read("small"), [(-1,)] * 6 + [(6,), (7,)])
     assert_same_rows(output.read("large").where("id < 8"), output.read("small"))
 
