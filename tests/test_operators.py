@@ -35,6 +35,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_keeps_columns_named_like_its_own(spark, skewed, as_if_large):
+    rows = skewed.withColumns({"_salt": F.lit("a"), "_hot_key": F.lit("b")})
+    lookup = frame(spark, "key bigint, _salts string", [(7, "c"), (8, "d")])
+    assert_same_rows(lookup_join(rows, lookup, "key"), rows.join(lookup, "key"))
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         joined = lookup_join(skewed, skewed.groupBy("key").count(), "key", "left")

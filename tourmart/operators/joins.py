@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,17 +45,19 @@ def lookup_join(
     if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
 
+    # The sides may have columns of any name.
+    hot_key, salts, salt = (f"{name}_{uuid4().hex[:8]}" for name in ("_hot_key", "_salts", "_salt"))
+    hot_keys = F.broadcast(hot_keys.toDF(hot_key, salts))
+
     def with_salts(side: DataFrame) -> DataFrame:
-        flagged = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-        return flagged.drop("_hot_key").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+        flagged = side.join(hot_keys, F.struct(*keys) == F.col(hot_key), "left")
+        return flagged.drop(hot_key).withColumn(salts, F.coalesce(salts, F.lit(1)))
 
     # Unlike a random number, the partition id is the same when a lost task is run again;
     # unlike a hash of the row, it also separates identical rows.
-    salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    copied = with_salts(lookup).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salts(rows).withColumn(salt, F.spark_partition_id() % F.col(salts))
+    copied = with_salts(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
+    return salted.drop(salts).join(copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
 def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
