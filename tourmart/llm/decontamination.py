@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tourmart.llm.batches import batched
 from tourmart.llm.columns import unused_name, whole_text
-from tourmart.llm.spans import WORD_SPANS, merge_ranges, replace_spans, words_in
+from tourmart.llm.spans import WORD_SPANS, cut_spans, merge_ranges, words_in
 from tourmart.llm.words import AT_PUNCTUATION_FOLDED, Words, growing_windows
 from tourmart.operators.sizing import use_all_cores
 from tourmart.sources.scratch import materialize
@@ -71,7 +71,7 @@ def decontaminate(
     found = F.col(name)
     scanned = _scan(docs, benchmark, name, window, broadcast_bytes)
     kept = scanned.where(~_is_contaminated(found, percent))
-    return kept.withColumn("text", replace_spans(F.col("text"), found["spans"])).drop(name)
+    return kept.withColumn("text", cut_spans(F.col("text"), found["spans"])).drop(name)
 
 
 def _is_contaminated(found: Column, percent: int) -> Column:

@@ -25,7 +25,7 @@ from tourmart.llm.batches import batched, each_list, lists_by_owner, records
 from tourmart.llm.chaining import align, join_overlapping
 from tourmart.llm.columns import unused_name, whole_text, word_count
 from tourmart.llm.documents import attach, key_list, one_row_per_id, row_keys, split_copies
-from tourmart.llm.spans import WORD_SPANS, merge_ranges, replace_spans, words_in
+from tourmart.llm.spans import WORD_SPANS, cut_spans, merge_ranges, words_in
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, scramble, window_hashes
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
@@ -81,7 +81,7 @@ def drop_repeated_passages(
     affected = whole_text(F.when(repeats.isNotNull(), F.col("text")))
     sources = F.array_sort(F.array_distinct(repeats["source_id"]))
     changes = {
-        "text": replace_spans(F.col("text"), spans),
+        "text": cut_spans(F.col("text"), spans),
         "n_words_removed": words_in(spans),
         "source_ids": F.coalesce(sources, F.array()),
     }

@@ -1,12 +1,16 @@
 """Ranges of a text, with exclusive ends: merging them and replacing what they cover."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tourmart.llm.columns import let, whole_text
+
 WORD_SPANS = "array<struct<start:int,end:int,first_word:int,end_word:int>>"
 
+_PIECE_CHARACTERS = 512
+
 
 def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The fewest ranges, in order, that cover the same positions."""
@@ -26,18 +30,25 @@ def words_in(spans: Column) -> Column:
     )
 
 
-def replace_spans(
-    text: Column, spans: Column, filler: Callable[[Column], Column] = lambda _: F.lit("")
-) -> Column:
-    """The text with each of its ordered, disjoint spans cut out or replaced by ``filler(span)``."""
+def cut_spans(text: Column, spans: Column) -> Column:
+    """The text without its ordered, disjoint spans, which count code points of ``whole_text``.
+
+    Spark finds a position in a string by walking there from the start. So the text is first cut
+    into short pieces, which keeps the time linear however many spans a long text has.
+    """
 
     def resumes(index: Column) -> Column:
         return F.coalesce(F.get(spans, index - 1)["end"], F.lit(0))
 
-    def up_to(span: Column, index: Column) -> Column:
-        kept = F.substr(text, resumes(index) + 1, span["start"] - resumes(index))
-        return F.concat(kept, filler(span))
+    def join_gaps(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((edge / _PIECE_CHARACTERS).cast("int") for edge in (start, end))
+            near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substr(near, start % _PIECE_CHARACTERS + 1, end - start)
+
+        gaps = F.transform(spans, lambda span, index: between(resumes(index), span["start"]))
+        tail = between(resumes(F.size(spans)), F.size(pieces) * _PIECE_CHARACTERS)
+        return F.concat(F.array_join(gaps, ""), tail)
 
-    tail = F.substr(text, resumes(F.size(spans)) + 1)
-    replaced = F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    pieces = F.regexp_extract_all(whole_text(text), F.lit(f"(?s).{{1,{_PIECE_CHARACTERS}}}"), 0)
+    return F.when(F.size(spans) > 0, let(pieces, join_gaps)).otherwise(text)
