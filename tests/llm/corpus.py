@@ -13,7 +13,8 @@ FOLD = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
-    "row_key text_key note found best dropped repeats place draw count row lines tree set block key"
+    "row_key text_key note found best dropped repeats place draw count row lines tree set block key "
+    "place_key _salt _salts _hot_key"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Ünï 😀 çödé\r\nx\0y", "z" * 100_000]

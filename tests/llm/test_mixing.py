@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashes_survive, with_clashes, words_of
 from tests.support import assert_same_rows, frame, load
-from tourmart.llm import mixing
+from tourmart.llm import mixing, splitting_tree
 from tourmart.llm.jobs import mixture_report
 from tourmart.llm.mixing import mix_sources, source_targets
-from tourmart.llm.splitting_tree import deal_quotas, hypergeometric
+from tourmart.llm.splitting_tree import deal_quotas, hypergeometric, permuted
 
 SIZED = "doc_id bigint, source string, size bigint"
 
@@ -37,7 +37,17 @@ def test_draws_follow_the_hypergeometric_law(spark):
     assert {k: n / 40_000 for k, n in draws.collect()} == pytest.approx(law, abs=0.008)
 
 
-def test_the_tree_deals_every_slot_once_as_a_shuffle_would(spark):
+@pytest.mark.parametrize("count", [1, 2, 1024, 1031])
+def test_numbers_are_permuted_without_a_pattern(spark, count):
+    moved = spark.range(count).select(permuted(F.col("id"), F.lit(count), F.lit(7)))
+    places = [place for (place,) in moved.collect()]
+    assert sorted(places) == list(range(count))
+    assert len({(b - a) % count for a, b in zip(places, places[1:])}) >= count // 2
+
+
+@pytest.mark.parametrize("pools", [256, 2], ids=["own-pools", "shared-pools"])
+def test_the_tree_deals_every_slot_once_as_a_shuffle_would(spark, monkeypatch, pools):
+    monkeypatch.setattr(splitting_tree, "_POOLS", pools)
     quotas = {0: 30_000, 1: 1, 4: 60_007}
     rows = deal_quotas(frame(spark, "source_number int, quota bigint", list(quotas.items())), 90, 0)
     rows = rows.collect()
@@ -72,6 +82,27 @@ def test_a_skewed_mix_meets_its_targets_and_repeats_itself(spark, monkeypatch):
     assert_same_rows(mix_sources(docs.repartition(3), targets, 0, 16, 30), mixed)
 
 
+def test_a_source_for_each_web_domain(spark):
+    rows = [(n, f"site{n}" if n % 3 else None, 1 + n % 7) for n in range(160_000)]
+    docs, sizes = frame(spark, SIZED, rows), Counter()
+    for _, source, size in rows:
+        sizes[source] += size
+    targets = source_targets(docs, [1, 2, 3])
+    assert_same_rows(targets.select("source", "target"), reshared(sizes).items())
+    taken = mix_sources(docs, targets).groupBy("source").agg(F.sum("size").alias("taken"))
+    missed = targets.join(taken, targets["source"].eqNullSafe(taken["source"]), "left")
+    assert missed.where("abs(coalesce(taken, 0) - target) > 3.5").isEmpty()
+
+
+def test_the_mix_is_the_same_if_nothing_can_be_broadcast(spark, request):
+    rows = [(n, ["hot", "hot", None, f"site{n}"][n % 4], n % 9) for n in range(200)]
+    docs = with_clashes(frame(spark, SIZED, rows))
+    expected = mix_sources(docs, source_targets(docs, [1, 2, 3]), 0, 4, 8).collect()
+    request.getfixturevalue("as_if_large")
+    mix = mix_sources(docs, source_targets(docs, [1, 2, 3]), 0, 4, 8)
+    assert_same_rows(mix, expected)
+
+
 def test_named_weights_and_odd_rows(spark):
     rows = [(None, None, 5), (None, None, 5), (1, "a", None), (1, "a", 10**12), (2, "unnamed", 7)]
     docs = frame(spark, SIZED, [*rows, (3, "blank", 0)]).withColumn("shard", F.lit("replaced"))

@@ -10,7 +10,7 @@ from tourmart.llm.documents import read_corpus_table
 from tourmart.llm.jaccard import similarity_classes
 from tourmart.llm.language import fit_languages, identify_languages
 from tourmart.llm.line_templates import drop_recurring_lines
-from tourmart.llm.mixing import mix_sources, source_targets
+from tourmart.llm.mixing import mix_sources, source_targets, with_source
 from tourmart.llm.passages import drop_repeated_passages
 from tourmart.llm.pii import DISCOVERED, find_personal_data
 from tourmart.llm.pii_rules import BASE_KINDS
@@ -87,11 +87,10 @@ def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = materialize(sized.withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = source_targets(sized, SOURCE_WEIGHTS)
     taken = mix_sources(sized, targets).groupBy("row").agg(F.sum("size").alias("taken"))
-    by_source = F.broadcast(targets.withColumnRenamed("source", "own"))
     return (
-        sized.join(taken, "row", "left")
-        .join(by_source, F.col("source").eqNullSafe(F.col("own")))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
+        with_source(sized, targets, "own")
+        .join(taken, "row", "left")
+        .select("doc_id", "size", "own.source_size", "own.target", "taken", "source")
         .fillna(0, ["taken"])
     )
 

@@ -5,7 +5,8 @@ and then the leading blocks up to its target. A tree halves the range of output
 again, and at each node splits the quotas by a multivariate hypergeometric draw. Every shard thus
 gets the blocks that a global shuffle could have dealt it, and only has to shuffle its own.
 
-Nothing depends on the partitioning or on a random generator's state, so reruns agree.
+Nothing depends on the partitioning or on a random generator's state, so reruns agree. Sources
+are rows like any others, so there may be as many as there are web domains.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,15 +16,12 @@ from pyspark.sql import functions as F
 
 from tourmart.llm.columns import unused_name
 from tourmart.llm.splitting_tree import deal_quotas
+from tourmart.operators.joins import lookup_join
+from tourmart.operators.ranking import with_place
 from tourmart.operators.sizing import shuffle_partitions
 from tourmart.sources.scratch import materialize
 
-# The sources' totals are ranked in one task and broadcast, so their number is checked.
-MAX_SOURCES = 100_000
-
 _STRETCH_BLOCKS = 4096
-# A prime above any quota, so that multiplying by it permutes the draws of a source.
-_STRIDE = 2**61 - 1
 
 
 def source_targets(
@@ -44,25 +42,24 @@ def source_targets(
     totals = docs.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum(_size()).alias("source_size")
     )
-    totals = materialize(totals, "sources")
-    if totals.count() > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
-
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weighed = totals.withColumn("source_number", number).withColumn("weight", _weight(weights))
-
-    # Sources fill up in the order of their room per weight. Supposing that all before some source
-    # are full gives a lower bound for the size per weight, and the right guess gives the highest.
-    room, weight = max_epochs * F.col("source_size"), F.col("weight")
-    filling = Window.orderBy(F.try_divide(room, weight).asc_nulls_last(), "source_number")
-    full = F.sum(room).over(filling) - room
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    budget = share * F.sum("source_size").over(Window.partitionBy())
-    level = F.max("level").over(Window.partitionBy())
-    targets = weighed.withColumn("level", F.try_divide(budget - full, open_weight)).withColumn(
-        "target", F.least(room.cast("double"), F.coalesce(level * weight, F.lit(0.0)))
+    sources = (
+        with_place(materialize(totals, "source-sizes"), [], [F.asc_nulls_last("source")])
+        .withColumn("source_number", F.col("place") - 1)
+        .withColumn("weight", _weight(weights))
     )
-    return materialize(targets.drop("level"), "targets")
+    sources, room = materialize(sources.drop("place"), "sources"), max_epochs * F.col("source_size")
+    unlimited = _size_per_weight(sources, room, share) * F.col("weight")
+    return sources.withColumn("target", F.least(room.cast("double"), unlimited))
+
+
+def with_source(docs: DataFrame, per_source: DataFrame, name: str) -> DataFrame:
+    """Add, as struct ``name``, the row that ``per_source`` has for a document's ``source``.
+
+    Null matches null. Documents of a source that has no row are left out.
+    """
+    key, source = unused_name(docs, f"{name}_key"), F.struct(F.col("source").alias("source"))
+    lookup = per_source.select(source.alias(key), F.struct("*").alias(name))
+    return lookup_join(docs.withColumn(key, source), lookup, key).drop(key)
 
 
 def mix_sources(
@@ -92,8 +89,7 @@ def mix_sources(
         epochs.alias("epochs"),
         (F.col("target") - epochs * F.col("source_size")).alias("rest"),
     )
-    by_source = F.broadcast(plans.select(F.struct("*").alias(name)))
-    placed = docs.join(by_source, F.col("source").eqNullSafe(place["source"])).withColumn(
+    placed = with_source(docs, plans, name).withColumn(
         name,
         F.struct(
             place["source_number"].alias("source_number"),
@@ -137,6 +133,23 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.get(F.lit([0.0, *values]), F.array_position(is_own, True).cast("int"))
 
 
+def _size_per_weight(sources: DataFrame, room: Column, share: float) -> float:
+    """Share out the sizes, and again without the sources that lack ``room``, until all have it."""
+    # Decimals add up to the same in any order.
+    weight, level = F.col("weight").cast("decimal(38,18)"), 0.0
+    while True:
+        is_full = room < level * F.col("weight")
+        size, filled, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, room).otherwise(0)),
+            F.sum(F.when(~is_full, weight)).cast("double"),
+        ).first()
+        raised = (share * size - filled) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
 def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
     """Per source, the ``last_block`` of its partial epoch, and the keys ``chosen`` from that.
 
@@ -145,7 +158,7 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
     sizes = sizes.withColumn("stretch", F.expr(f"block div {_STRETCH_BLOCKS}"))
     found, keys = plans.where(F.col("rest") > 0).select("source_number", "rest"), ["source_number"]
     for level in ("stretch", "block"):
-        inside = sizes.join(F.broadcast(found), keys)
+        inside = lookup_join(sizes, found, keys)
         keys = [*keys, level]
         so_far = F.sum("size").over(Window.partitionBy("source_number").orderBy(level))
         before = so_far - F.col("size")
@@ -155,6 +168,7 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
             .withColumn("rest", F.col("rest") - before)
             .where((F.col("rest") > 0) & (F.col("rest") <= F.col("size")))
             .drop("size")
+            .transform(materialize, f"last-{level}")
         )
 
     def pack(state: Column, member: Column) -> Column:
@@ -168,7 +182,7 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
         return F.when(fits, packed).otherwise(state)
 
     block = ["source_number", "block", "rest"]
-    members = sizes.join(F.broadcast(found), keys).groupBy(*block, "key").agg(
+    members = lookup_join(sizes, found, keys).groupBy(*block, "key").agg(
         F.sum("size").alias("size")
     )
     largest_first = F.sort_array(F.collect_list(F.struct("size", "key")), asc=False)
@@ -183,12 +197,10 @@ def _last_blocks(sizes: DataFrame, plans: DataFrame) -> DataFrame:
 def _draws(plans: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Give each block of each epoch a ``shard``; ``only`` lists the keys of a partly taken one."""
     slots = deal_quotas(plans.select("source_number", "quota"), shard_blocks, seed)
-    slots = slots.join(F.broadcast(plans), "source_number")
-    shifted = F.col("slot").cast("decimal(19)") * _STRIDE + F.xxhash64(F.lit(seed), "source_number")
     is_last = (F.col("epoch") == F.col("epochs")) & (F.col("block") == F.col("last_block"))
     return (
-        slots.withColumn("draw", F.pmod(shifted, F.col("quota")).cast("bigint"))
-        .withColumns({"epoch": F.expr("int(draw div blocks)"), "block": F.expr("draw % blocks")})
+        lookup_join(slots, plans, "source_number")
+        .withColumns({"epoch": F.expr("int(slot div blocks)"), "block": F.expr("slot % blocks")})
         .select(
             "source_number",
             "block",

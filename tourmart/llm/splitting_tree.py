@@ -2,11 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourmart.llm.columns import let, uniform
+from tourmart.operators.reshape import computed_once, explode_range
 
+# A node is one row, and lists at most this many pools of sources.
+_POOLS = 256
+# A place in a pool looks for its source among those that reach into the same stretch of places.
+_STRETCH = 64
+_SWAP_ROUNDS = 64
 # The nodes are spread over the cluster anew after so many levels.
 _LEVELS_PER_STAGE = 6
 # By Hoeffding's bound, a draw falls further than this many roots of its largest possible value
@@ -17,26 +23,47 @@ _REACH = 4.5
 def deal_quotas(quotas: DataFrame, shard_size: int, seed: int) -> DataFrame:
     """Deal each source's slots, numbered from 0 to its ``quota``, to shards of nearly equal size.
 
-    ``quotas`` is a short table of ``source_number`` and positive ``quota``. The result has
-    ``source_number``, ``slot`` and ``shard``. No shard gets more than ``shard_size`` slots, and the
-    numbers from each source are distributed as after shuffling all slots.
+    ``quotas`` has ``source_number`` and a positive ``quota``. The result has ``source_number``,
+    ``slot`` and ``shard``. No shard gets more than ``shard_size`` slots, and the numbers from each
+    source are distributed as after shuffling all slots.
+
+    There may be any number of sources. They take turns to join a fixed number of pools, so a few
+    have a pool each. The tree gives every shard a run of each pool's places, and a permutation of
+    those places tells whose slots they are.
     """
-    total = quotas.agg(F.sum("quota")).first()[0] or 0
-    shards = max(1, -(-total // shard_size))
-    run = F.struct("source_number", F.lit(0).cast("bigint").alias("first"), "quota")
-    nodes = quotas.agg(
-        F.lit(0).cast("bigint").alias("shard"),
-        F.lit(shards).cast("bigint").alias("shards"),
-        F.sort_array(F.collect_list(run)).alias("runs"),
+    pooled = quotas.withColumn("pool", F.col("source_number") % _POOLS)
+    runs = _split(pooled.groupBy("pool").agg(F.sum("quota").alias("places")), shard_size, seed)
+    last = F.col("first") + F.col("quota") - 1
+    place = permuted(F.col("place"), F.col("places"), F.xxhash64(F.lit(seed), "pool"))
+    dealt = (
+        runs.withColumn("place", F.explode(F.sequence("first", last)))
+        .select("pool", "shard", place.alias("place"))
+        .transform(computed_once, "place")
+        .withColumn("stretch", _stretch(F.col("place")))
     )
-    left, children = _left_quotas(seed), _children()
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", left).select(F.inline(children)).where("shards > 0")
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard")
-    slots = F.sequence("first", F.col("first") + F.col("quota") - 1)
-    runs = nodes.select("shard", F.inline("runs"))
-    return runs.select("source_number", F.explode(slots).alias("slot"), "shard")
+
+    so_far = F.sum("quota").over(Window.partitionBy("pool").orderBy("source_number"))
+    owners = pooled.withColumn("first", so_far - F.col("quota"))
+    owners = explode_range(owners, "stretch", _stretch(F.col("first")), _stretch(last))
+    return (
+        dealt.join(owners, ["pool", "stretch"])
+        .where(F.col("place").between(F.col("first"), last))
+        .select("source_number", (F.col("place") - F.col("first")).alias("slot"), "shard")
+    )
+
+
+def permuted(number: Column, count: Column, key: Column) -> Column:
+    """Where a shuffle of the integers from 0 up to ``count`` puts one of them; ``key`` is the seed.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which needs no sorting.
+    """
+
+    def swap_or_not(own: Column, step: Column) -> Column:
+        partner = F.pmod(F.xxhash64(key, step) % count - own, count)
+        return F.when(F.xxhash64(key, step, F.greatest(own, partner)) < 0, partner).otherwise(own)
+
+    steps = F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS))
+    return F.aggregate(steps, number.cast("bigint"), swap_or_not)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -61,15 +88,38 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.when(low < high, chosen).otherwise(low)
 
 
+def _stretch(place: Column) -> Column:
+    return F.call_function("div", place, F.lit(_STRETCH))
+
+
+def _split(pools: DataFrame, shard_size: int, seed: int) -> DataFrame:
+    """Give each ``shard`` a run of each pool's ``places``: ``quota`` of them from ``first`` on."""
+    total = pools.agg(F.sum("places")).first()[0] or 0
+    shards = max(1, -(-total // shard_size))
+    zero = F.lit(0).cast("bigint")
+    run = F.struct("pool", "places", zero.alias("first"), F.col("places").alias("quota"))
+    nodes = pools.agg(
+        zero.alias("shard"),
+        F.lit(shards).cast("bigint").alias("shards"),
+        F.sort_array(F.collect_list(run)).alias("runs"),
+    )
+    left, children = _left_quotas(seed), _children()
+    for level in range(1, (shards - 1).bit_length() + 1):
+        nodes = nodes.withColumn("left", left).select(F.inline(children)).where("shards > 0")
+        if level % _LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(pools.sparkSession.sparkContext.defaultParallelism, "shard")
+    return nodes.select("shard", F.inline("runs"))
+
+
 def _left_shards() -> Column:
     return F.expr("shards div 2")
 
 
 def _left_quotas(seed: int) -> Column:
-    """How much of each run goes to a node's left half, drawn one source after another."""
+    """How much of each run goes to a node's left half, drawn one pool after another."""
 
     def draw(urn: Column, run: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), "shard", "shards", run["source_number"])
+        key = F.xxhash64(F.lit(seed), "shard", "shards", run["pool"])
         return let(
             hypergeometric(urn["population"], run["quota"], urn["draws"], key),
             lambda taken: F.struct(
