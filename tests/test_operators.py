@@ -208,6 +208,24 @@ def test_top_partners_with_more_heavy_members_than_giants(heavy_links):
     assert_same_rows(overlaps.top_partners(heavy_links, 3, 4, 30), plain_top_partners(heavy_links))
 
 
+def test_heavy_members_beyond_the_giants_pair_few_of_their_items(spark, monkeypatch):
+    rng = random.Random(5)
+    pairs = {(item, member) for member in range(100) for item in rng.sample(range(8000), 60)}
+    pairs |= {(item, member) for item in range(30) for member in rng.sample(range(120), 12)}
+    links = frame(spark, "item bigint, member bigint", pairs)
+    add, formed = overlaps._add_spared, []
+
+    def counting(candidates, *rest):
+        formed.append(candidates.count())
+        return add(candidates, *rest)
+
+    monkeypatch.setattr(overlaps, "_add_spared", counting)
+    plain = plain_top_partners(links).collect()
+    assert_same_rows(overlaps.top_partners(links, 3, 4, 30), plain)
+    in_full = (100 - overlaps.MAX_GIANTS) * 60 * 59 / 2
+    assert len(plain) > 50 and formed[0] < in_full / 20
+
+
 def test_pairs_within_blocks_grow_only_with_the_links(spark):
     links = spark.range(30_000).selectExpr("id div 3 AS item", "id % 3 AS member")
     pairs = Adjacency.of(links, "member", 10).shared_counts(across_blocks=False)

@@ -7,12 +7,16 @@ as a bit mask instead:
 - Items that meet through another member add the bits that their masks share.
 - Items with the same mask are interchangeable as far as giants go. Overlaps that rest on giants
   alone are found between masks, and only those that belong in the result become pairs of items.
+
+There may be more busy members than a mask has bits. Items that share ``n`` members also share one
+that is not among either's ``n - 1`` busiest, so the links to those are *spared*: they pair nothing,
+and are only counted for the pairs that other links have formed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.bipartite import BLOCK_SIZE, Adjacency
+from tourmart.operators.bipartite import BLOCK_SIZE, Adjacency, degrees
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first, top_per_group
 from tourmart.sources.scratch import materialize
@@ -59,16 +63,55 @@ def _pairs_and_masks(
     mask = F.bit_or(bit).alias("mask")
     masks = materialize(links.where(is_giant).groupBy("item").agg(mask), "masks")
 
-    pairs = Adjacency.of(links.where(~is_giant), "member", block_size).shared_counts()
-    for end in "ab":
-        own, ends = masks.toDF(end, f"mask_{end}"), links.withColumnRenamed("item", end)
-        pairs = lookup_join(pairs, own, end, "left", skewed_like=ends)
-    common = F.coalesce(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.lit(0))
+    others, spared = links.where(~is_giant), None
+    if len(giants) == MAX_GIANTS and _busy_members_dominate(others, block_size):
+        spared = materialize(_busiest_links(adjacency, at_least - 1).where(~is_giant), "spared")
+        others = materialize(others.join(spared, ["item", "member"], "left_anti"), "pairing")
+
+    pairs = _with_ends(Adjacency.of(others, "member", block_size).shared_counts(), masks, links)
+    common = F.coalesce(F.bit_count(F.col("of_a").bitwiseAND(F.col("of_b"))), F.lit(0))
     pairs = pairs.select("a", "b", (F.col("shared") + common).alias("shared"))
+    if spared is not None:
+        pairs = _add_spared(pairs, spared, links, at_least)
     crowded = masks.where(F.bit_count("mask") >= at_least) if len(giants) >= at_least else None
     return pairs.where(F.col("shared") >= at_least), crowded
 
 
+def _with_ends(pairs: DataFrame, per_item: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the value that ``per_item`` may have for each end of a pair, as ``of_a`` and ``of_b``."""
+    for end in "ab":
+        own, ends = per_item.toDF(end, f"of_{end}"), links.withColumnRenamed("item", end)
+        pairs = lookup_join(pairs, own, end, "left", skewed_like=ends)
+    return pairs
+
+
+def _busy_members_dominate(links: DataFrame, block_size: int) -> bool:
+    """Whether they form most pairs. If not, counting spared links costs more than it saves."""
+    degree = F.col("degree").cast("double")
+    lead = F.sum(F.when(degree > block_size, 1).otherwise(-1) * degree * (degree - 1))
+    return (degrees(links, "member").agg(lead).first()[0] or 0) > 0
+
+
+def _busiest_links(adjacency: Adjacency, per_item: int) -> DataFrame:
+    busy = lookup_join(adjacency.links, adjacency.busy, "member")
+    order = largest_first("degree", "member")
+    return top_per_group(busy, ["item"], order, per_item).select("item", "member")
+
+
+def _add_spared(pairs: DataFrame, spared: DataFrame, links: DataFrame, at_least: int) -> DataFrame:
+    """Count the members that either end spared and both have, where that can reach ``at_least``."""
+    lists = materialize(spared.groupBy("item").agg(F.collect_list("member")), "spared-members")
+    either = F.array_union(*(F.coalesce(f"of_{end}", F.array()) for end in "ab"))
+    pairs = _with_ends(pairs, lists, links).select("a", "b", "shared", either.alias("spared"))
+    pairs = materialize(pairs.where(F.col("shared") + F.size("spared") >= at_least), "candidates")
+    common = pairs.select("a", "b", F.explode("spared").alias("member"))
+    for end in "ab":
+        own = links.withColumnRenamed("item", end)
+        common = lookup_join(common, own, [end, "member"], "left_semi")
+    each = pairs.drop("spared").union(common.select("a", "b", F.lit(1)))
+    return each.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
 def _kind_pairs(kinds: DataFrame, at_least: int) -> DataFrame:
     """Each ``kind``, a struct with a mask, with itself and each ``other`` sharing enough giants.
 
