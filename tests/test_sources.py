@@ -147,6 +147,15 @@ def test_rows_survive_a_database(spark, awkward_tables, name):
         assert returned.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_equal_texts_are_read_in_even_shares_by_a_row_number(spark):
+    rows = spark.range(400).selectExpr("'Perú' AS pais", "'playa' AS intereses", "id AS row_id")
+    with embedded_database(spark) as database:
+        database.publish("interests", rows)
+        returned = database.read(spark, "interests", TABLES["interests"])
+        shares = returned.select(F.spark_partition_id().alias("share")).groupBy("share").count()
+        assert_same_rows(shares, [(share, 100) for share in range(4)])
+
+
 def test_rows_doubled_by_a_retried_task_are_written_anew(spark, monkeypatch):
     write, writes = DataFrameWriter.jdbc, []
 
