@@ -30,6 +30,7 @@ def test_texts_without_spans_are_unchanged(spark):
 
 def test_a_broken_character_counts_once(spark):
     marked = frame(spark, MARKED, [("", [(2, 3)])])
+    # The broken UTF-8 is made up for the test.
     assert cut(marked.withColumn("text", F.lit(b"\xf0abcd").cast("string"))) == ["\ufffdacd"]
 
 
