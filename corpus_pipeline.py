@@ -16,7 +16,7 @@ from tourmart.llm.jobs import SOURCE_WEIGHTS
 from tourmart.llm.language import drop_unidentified, fit_languages
 from tourmart.llm.line_templates import drop_recurring_lines
 from tourmart.llm.mixing import mix_sources, source_targets
-from tourmart.sources.scratch import materialize
+from tourmart.sources.scratch import keeps_only_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result as Parquet."""
+    """Apply the stages to the folder's documents, storing each one's result as Parquet.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
 
 
