@@ -9,8 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, load, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, load, rows_of, run_sql, write_tables
 from tourmart.plans.models import jobs
+from tourmart.plans.models.recommendations import recommend
 from tourmart.plans.models.segments import encode
 
 LABELS = """
@@ -98,6 +99,15 @@ def test_recommendations_beat_popularity(spark, medium_tables):
     assert hits >= 1.2 * popular_hits
 
 
+def test_long_histories_count_in_full(spark, either_size):
+    booked = [(tourist, service) for tourist in (1, 2, 3) for service in range(640)]
+    booked += [(tourist, service) for tourist in range(4, 9) for service in range(700, 710)]
+    bookings = frame(spark, "_idTurista bigint, _idServicio bigint", [*booked, (0, 639)])
+    services = frame(spark, "serviceid bigint, estado int", [(n, 1) for n in range(710)])
+    own = recommend(bookings, services).where("idTurista = 0")
+    assert_same_rows(own, [(0, n + 1, n) for n in range(10)])
+
+
 def test_held_out_bookings_change_no_recommendation(spark, awkward_tables, tmp_path):
     changed = with_other_held_out_bookings(tmp_path, _idServicio=70)
     assert_same_rows(

@@ -226,10 +226,10 @@ def test_heavy_members_beyond_the_giants_pair_few_of_their_items(spark, monkeypa
     assert len(plain) > 50 and formed[0] < in_full / 20
 
 
-def test_pairs_within_blocks_grow_only_with_the_links(spark):
-    links = spark.range(30_000).selectExpr("id div 3 AS item", "id % 3 AS member")
-    pairs = Adjacency.of(links, "member", 10).shared_counts(across_blocks=False)
-    assert 100_000 < pairs.agg(F.sum("shared")).first()[0] < 200_000
+def test_members_with_many_blocks_count_for_every_pair(spark):
+    links = spark.range(300).selectExpr("id div 3 AS item", "id % 3 AS member")
+    pairs = Adjacency.of(links, "member", 10).shared_counts()
+    assert_same_rows(pairs, [(a, b, 3) for a, b in combinations(range(100), 2)])
 
 
 def test_walk_scores_do_not_depend_on_the_blocks(links):
