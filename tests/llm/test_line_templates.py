@@ -1,5 +1,9 @@
+import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from operator import eq
+
+import pytest
 
 from tests.llm.corpus import (
     DOCS,
@@ -23,22 +27,18 @@ def brute_force(texts, least=10):
         masked = tuple(None if re.search("[0-9]", token) else token for token in tokens)
         return masked if any(masked) else tuple(tokens)
 
-    def fields(shape):
-        return [(len(shape), shape[:2], place, token) for place, token in enumerate(shape)]
-
-    holders, support, users = defaultdict(set), Counter(), defaultdict(set)
+    leaves, recurring = defaultdict(lambda: defaultdict(set)), set()
     for content in texts:
         for shape in filter(None, map(shape_of, content.split("\n"))):
-            holders[shape].add(content)
-    for shape in holders:
-        support.update(dict.fromkeys(fields(shape), len(holders[shape])))
-    templates = {s: tuple(f for f in fields(s) if support[f] >= least) for s in holders}
-    for shape, template in templates.items():
-        if len(template) / len(shape) >= 0.7:
-            users[template] |= holders[shape]
+            leaves[len(shape), shape[:2]][shape].add(content)
+    for leaf in leaves.values():
+        for shape in leaf:
+            similar = [other for other in leaf if sum(map(eq, shape, other)) / len(shape) >= 0.7]
+            if len(set().union(*map(leaf.get, similar))) >= least:
+                recurring.add(shape)
     for content in texts:
         lines = content.split("\n")
-        kept = [line for line in lines if len(users[templates.get(shape_of(line))]) < least]
+        kept = [line for line in lines if shape_of(line) not in recurring]
         yield "\n".join(kept), len(lines) - len(kept)
 
 
@@ -61,6 +61,23 @@ def test_templates_are_listed_with_their_documents(spark):
     assert_same_rows(templates.drop("template"), [(0, 10, 0), (5, 10, 0), (6, 10, 0)])
 
 
+@pytest.mark.parametrize("count", [100, 10_000])
+def test_a_template_with_two_fields_goes_at_any_corpus_size(spark, count):
+    # The bylines are made up for the test.
+    pick, names, topics = random.Random(0).choice, prose(1, 50), prose(2, 50)
+    texts = [f"Posted by {pick(names)} in {pick(topics)} on our forum\n{n}" for n in range(count)]
+    expected = [(n, str(n), 1) for n in range(count)]
+    assert_same_rows(drop_recurring_lines(numbered(spark, texts)), expected)
+
+
+def test_similar_lines_count_whichever_fields_are_common(spark):
+    rng, values = random.Random(0), prose(1, 3)
+    texts = [text(["Filed", "under"], rng.choices(values, k=7)) + f"\n{n}" for n in range(200)]
+    expected = [(n, *result) for n, result in enumerate(brute_force(texts))]
+    assert {dropped for *_, dropped in expected} == {0, 1}
+    assert_same_rows(drop_recurring_lines(numbered(spark, texts)), expected)
+
+
 def test_odd_rows(spark):
     unchanged = [(1, "Menu\nfirst"), *[(n, "copied article") for n in range(20, 30)]]
     unchanged += enumerate(ODD_TEXTS, start=30)

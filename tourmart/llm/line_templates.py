@@ -2,9 +2,12 @@
 
 Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain", ICWS 2017).
 Tokens with a digit are variables; the token count and the leading tokens lead to a leaf; and within
-a leaf, the fields in which lines differ become variables too. A log parser generalises line by
-line, which depends on their order and needs a whole leaf in one place. Here a field stays constant
-if enough documents agree on it, so every step is a count that Spark can pre-aggregate.
+a leaf, lines are similar if they agree in enough fields. A log parser merges them line by line,
+which depends on their order and needs a whole leaf in one place. Here a line recurs if enough
+documents have a similar one, so more documents never make it recur less.
+
+A line's template is just enough of its fields, those most common in the leaf. Lines with one
+template are all similar, so a count per template settles most. The rest are compared in pairs.
 """
 
 import numpy as np
@@ -18,6 +21,8 @@ from tourmart.llm.columns import let, unused_name, whole_text
 from tourmart.llm.documents import attach, key_list, row_keys
 from tourmart.llm.words import AT_SPACES, GOLDEN, Words, scramble
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.ranking import top_per_group
+from tourmart.operators.reshape import union_all
 from tourmart.operators.sizing import use_all_cores
 from tourmart.sources.scratch import keeps_only_result, materialize
 
@@ -35,18 +40,20 @@ def recurring_lines(
     depth: int = DEPTH,
     similarity: float = SIMILARITY,
 ) -> DataFrame:
-    """One row for each line whose template occurs in ``min_documents`` different texts.
+    """One row for each line that occurs, itself or a similar one, in ``min_documents`` texts.
 
-    ``depth`` leading tokens choose the leaf. A line has a template only if the share ``similarity``
-    of its tokens is constant in the leaf. Lines end at line feeds and tokens at ASCII white space;
+    ``depth`` leading tokens choose the leaf. Two lines of a leaf are similar if they agree in the
+    share ``similarity`` of their tokens. Lines end at line feeds and tokens at ASCII white space;
     case counts. Blank lines have no template, and a line of nothing but numbers is taken literally.
 
     The columns are ``doc_id``, the keys of its row, ``line`` (from 0), ``template`` (a hash), and
-    the template's ``documents`` and ``first_id``, the lowest id that has it.
+    the template's ``documents`` and ``first_id``, the lowest id that has it. Where the template
+    alone has too few documents, ``first_id`` is the lowest among the similar lines counted.
     """
     texts = use_all_cores(docs.select("doc_id", "text"))
     is_common = F.col("documents") >= min_documents
     in_documents = F.count_distinct("text_key").alias("documents")
+    holding = in_documents, F.min("doc_id").alias("first_id")
 
     parsed = texts.select("doc_id", *row_keys(), _parse(depth).alias("lines"))
     lines = materialize(parsed.select("*", F.inline("lines")).drop("lines"), "lines")
@@ -56,12 +63,20 @@ def recurring_lines(
 
     tokens = texts.select(F.inline(_parse(depth, with_tokens=True))).drop("line")
     shapes = tokens.join(leaves, "leaf", "left_semi").distinct()
-    shapes = materialize(shapes.join(lines.groupBy("shape").agg(in_documents), "shape"), "shapes")
+    shapes = materialize(shapes.join(lines.groupBy("shape").agg(*holding), "shape"), "shapes")
     templates = materialize(_generalise(shapes, min_documents, similarity), "templates")
 
-    lines = materialize(lookup_join(lines, templates, "shape").drop("shape"), "template-lines")
-    recurring = lines.groupBy("template").agg(in_documents, F.min("doc_id").alias("first_id"))
-    return lookup_join(lines, materialize(recurring.where(is_common), "recurring"), "template")
+    lines = lookup_join(lines, templates.select("shape", "template"), "shape")
+    lines = materialize(lines, "template-lines")
+    counts = materialize(lines.groupBy("template").agg(*holding), "template-counts")
+    counted = lookup_join(templates.select("shape", "template"), counts, "template")
+    counted = materialize(counted, "counted-shapes")
+    rare = counted.where(~is_common).drop("first_id")
+    recurring = _with_enough_similar(rare, templates, lines, min_documents)
+    recurring = materialize(counted.where(is_common).unionByName(recurring), "recurring")
+    return lookup_join(lines.drop("template"), recurring, "shape").select(
+        "template", "doc_id", "row_key", "text_key", "line", "documents", "first_id"
+    )
 
 
 def drop_recurring_lines(
@@ -99,21 +114,67 @@ def drop_recurring_lines(
 
 
 def _generalise(shapes: DataFrame, min_documents: int, similarity: float) -> DataFrame:
-    """Map each ``shape`` that has enough constant fields to the hash of those, its ``template``."""
-    fields = shapes.select(
-        "leaf", "shape", "documents", F.size("tokens").alias("length"), F.posexplode("tokens")
-    ).select("shape", "documents", "length", F.xxhash64("leaf", "pos", "col").alias("field"))
+    """The ``template`` of each ``shape`` that shares the ``needed`` number of its fields.
+
+    ``fields`` lists the shared ones, the most common first.
+    """
+    needed = F.greatest(F.ceil(F.size("tokens") * similarity - 1e-9), F.lit(1)).cast("int")
+    own = "shape", "documents", "first_id", "needed"
+    fields = shapes.withColumn("needed", needed).select("leaf", *own, F.posexplode("tokens"))
+    fields = fields.select(*own, F.xxhash64("leaf", "pos", "col").alias("field"))
     support = fields.groupBy("field").agg(F.sum("documents").alias("support"))
-    constant = materialize(support.where(F.col("support") >= min_documents), "constant-fields")
+    shared = materialize(support.where(F.col("support") >= min(2, min_documents)), "shared-fields")
+    ranked = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)["field"]
     return (
-        lookup_join(fields, constant, "field", "left_semi")
-        .groupBy("shape", "length")
-        .agg(F.count("*").alias("constants"), F.bit_xor("field").alias("template"))
-        .where(F.col("constants") / F.col("length") >= similarity)
-        .select("shape", "template")
+        lookup_join(fields, shared, "field")
+        .groupBy(*own)
+        .agg(ranked.alias("fields"))
+        .where(F.size("fields") >= F.col("needed"))
+        .withColumn("template", F.xxhash64(F.slice("fields", 1, F.col("needed"))))
     )
 
 
+def _with_enough_similar(
+    rare: DataFrame, templates: DataFrame, lines: DataFrame, min_documents: int
+) -> DataFrame:
+    """The ``rare`` shapes whose similar lines fill ``min_documents`` texts, with a ``first_id``.
+
+    Similar shapes share a field that is not among either's ``needed - 1`` most common. The earliest
+    holders of those fields are tried first, which settles a large family without forming its pairs.
+    What that leaves open is compared with all holders.
+    """
+    rarer = F.explode(F.slice("fields", F.col("needed"), F.size("fields"))).alias("field")
+    holders = templates.select(F.col("shape").alias("other"), "first_id", rarer)
+    earliest = top_per_group(holders, ["field"], [F.asc("first_id"), F.asc("other")], min_documents)
+
+    # A shape that has enough texts of its own needs no list of them.
+    few = templates.where(F.col("documents") < min_documents).select("shape")
+    texts = lookup_join(lines, few, "shape", "left_semi").groupBy("shape")
+    others = templates.join(texts.agg(F.collect_set("text_key").alias("texts")), "shape", "left")
+    others = others.withColumnsRenamed({"shape": "other", "fields": "other_fields"})
+    others = materialize(others.drop("needed", "template"), "shape-texts")
+    reached = F.greatest(F.max("documents"), F.count_distinct("text_key")).alias("reached")
+
+    unsettled, found = templates.join(key_list(rare, "shape"), "shape", "left_semi"), []
+    for partners in (earliest, holders):
+        pairs = unsettled.select("shape", rarer).join(partners, "field").select("shape", "other")
+        enough = materialize(
+            pairs.distinct()
+            .join(others, "other")
+            .join(unsettled.select("shape", "fields", "needed"), "shape")
+            .where(F.size(F.array_intersect("fields", "other_fields")) >= F.col("needed"))
+            .select("shape", "documents", "first_id", F.explode_outer("texts").alias("text_key"))
+            .groupBy("shape")
+            .agg(reached, F.min("first_id").alias("first_id"))
+            .where(F.col("reached") >= min_documents)
+            .drop("reached"),
+            "similar-shapes",
+        )
+        found.append(enough)
+        unsettled = unsettled.join(key_list(enough, "shape"), "shape", "left_anti")
+    return rare.join(union_all(found), "shape")
+
+
 def _parse(depth: int, with_tokens: bool = False) -> Column:
     """A text's lines that are not blank, with hashes of their ``leaf`` and masked ``shape``."""
 
