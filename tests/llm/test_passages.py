@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -90,6 +90,23 @@ def test_passages_deep_inside_long_documents_keep_their_positions(spark):
     assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
 
 
+def test_near_copies_are_found_down_to_the_least_identity(spark):
+    # The edited copies are made up for the test.
+    texts, expected = [], []
+    for n, (length, every) in enumerate(product((53, 61, 101), (4, 5, 6, 8, 10, 12, 20))):
+        passage = prose(n, length)
+        texts += [text(passage), text(edited(passage, every, n))]
+        if every > 4:
+            expected.append((2 * n + 1, 2 * n, 0, length, 0, length, length - length // every))
+    assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
+
+
+def test_short_matches_between_edits_count():
+    source = list(range(50))
+    words = [-1 if n in range(1, 20, 2) else n for n in source]
+    assert align(words, source, [(30, 30, 3)], 50, 0.8) == [(0, 50, 0, 50, 40)]
+
+
 def test_no_verbatim_repeat_is_missed_among_shared_scraps(spark):
     rng = random.Random(0)
     scraps = [prose(n, rng.randint(1, 12)) for n in range(6)]

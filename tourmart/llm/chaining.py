@@ -1,10 +1,13 @@
 """Turning the exact matches between two word sequences into aligned, possibly fuzzy passages."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 
+from tourmart.llm.seeding import allowed_edits
+
 # An exact match: its start in the text, its start in the source, and its length.
 Match = tuple[int, int, int]
 # Start and end in the text, start and end in the source, and the number of matching words.
@@ -12,9 +15,11 @@ Passage = tuple[int, int, int, int, int]
 
 # What a chain loses for each word, of either sequence, between two of its matches.
 GAP_COST = 0.05
-# An alignment steps over at most so many differing words, and only to a match this long.
-_MAX_STEP = 8
+# An alignment steps over the edits that the shortest passage may have, and at least so many.
+_MIN_STEP = 8
+# A match of this length is taken to be no accident.
 _RESUME_WORDS = 3
+_COMPARED_AT_ONCE = 32
 
 
 def join_overlapping(
@@ -94,74 +99,123 @@ def align(
     """The passages of at least ``min_words`` words of the text that the chains lead to.
 
     Each chain is extended at both ends and through its gaps, and cut where the sequences part. In
-    every passage at least ``min_identity`` of the words of either side match. A match of
-    ``min_words`` always ends up inside the passages.
+    every passage at least ``min_identity`` of the words of either side match. A match that is part
+    of ``min_words`` equal words always ends up inside the passages.
     """
-    genuine = [(at, to, n) for at, to, n in matches if words[at : at + n] == source[to : to + n]]
+    step = max(_MIN_STEP, allowed_edits(min_words, min_identity))
+
+    def is_shifted(one: Match, other: Match) -> bool:
+        return abs(other[0] - one[0] - other[1] + one[1]) > step
+
+    def is_far(one: Match, other: Match) -> bool:
+        return max(other[0] - one[0], other[1] - one[1]) - one[2] > step
+
+    genuine = set()
+    for at, to, length in matches:
+        if (ahead := _equal_words(words, source, at, to)) >= length:
+            behind = _equal_words(words[:at][::-1], source[:to][::-1], 0, 0)
+            genuine.add((at - behind, to - behind, behind + ahead))
     passages, covered = [], np.zeros(len(words), bool)
-    for links in chain(genuine):
+    for links in (part for whole in chain(sorted(genuine)) for part in _split(whole, is_shifted)):
         if all(covered[at : at + length].all() for at, _, length in links):
             continue
-        for passage in _cut(_complete(words, source, links), min_identity):
-            start, end = passage[:2]
-            if end - start >= min_words and not covered[start:end].all():
-                covered[start:end] = True
-                passages.append(passage)
+        for close in _split(_complete(words, source, links, step), is_far):
+            for passage in _cut(close, min_words, min_identity):
+                start, end = passage[:2]
+                if not covered[start:end].all():
+                    covered[start:end] = True
+                    passages.append(passage)
     return sorted(passages)
 
 
-def _complete(words: Sequence[int], source: Sequence[int], links: list[Match]) -> Iterator[Match]:
+def _split(matches: Iterable[Match], apart: Callable[[Match, Match], bool]) -> list[list[Match]]:
+    parts = []
+    for match in matches:
+        if not parts or apart(parts[-1][-1], match):
+            parts.append([])
+        parts[-1].append(match)
+    return parts
+
+
+def _equal_words(words: Sequence[int], source: Sequence[int], at: int, to: int) -> int:
+    """For how many words the sequences agree from ``at`` and ``to`` on."""
+    most, n = min(len(words) - at, len(source) - to), 0
+    for end in range(_COMPARED_AT_ONCE, most + 1, _COMPARED_AT_ONCE):
+        if words[at + n : at + end] != source[to + n : to + end]:
+            break
+        n = end
+    while n < most and words[at + n] == source[to + n]:
+        n += 1
+    return n
+
+
+def _complete(
+    words: Sequence[int], source: Sequence[int], links: list[Match], step: int
+) -> Iterator[Match]:
     """The chain's matches and those found before, between and after them, in order."""
     low = source_low = 0
     limits = [*links[1:], (len(words), len(source), 0)]
     for (at, to, length), (high, source_high, _) in zip(links, limits):
-        behind = _extend(words[low:at][::-1], source[source_low:to][::-1])
+        behind = _extend(words[low:at][::-1], source[source_low:to][::-1], step)
         found = [(at - skip - n, to - source_skip - n, n) for skip, source_skip, n in behind][::-1]
         found.append((at, to, length))
         at, to = at + length, to + length
-        ahead = _extend(words[at:high], source[to:source_high])
+        ahead = _extend(words[at:high], source[to:source_high], step)
         found += [(at + skip, to + source_skip, n) for skip, source_skip, n in ahead]
         yield from found
         at, to, length = found[-1]
         low, source_low = at + length, to + length
 
 
-def _extend(words: Sequence[int], source: Sequence[int]) -> Iterator[Match]:
-    """Align two sequences greedily from their starts, until no short step leads to a new match."""
+def _extend(words: Sequence[int], source: Sequence[int], step: int) -> Iterator[Match]:
+    """Align two sequences from their starts, until ``step`` edits lead to no new match."""
     at = to = 0
-    while most := min(len(words) - at, len(source) - to):
-        length = 0
-        while length < most and words[at + length] == source[to + length]:
-            length += 1
-        if length:
-            yield at, to, length
-        step = (length, length) if length else _shortest_step(words[at:], source[to:])
-        if step is None:
-            return
-        at, to = at + step[0], to + step[1]
-
-
-def _shortest_step(words: Sequence[int], source: Sequence[int]) -> tuple[int, int] | None:
-    """How many words of each sequence to skip so that they agree again."""
-
-    def openings(sequence: Sequence[int]) -> list[tuple]:
-        return list(zip(*(sequence[n : n + _MAX_STEP + 1] for n in range(_RESUME_WORDS))))
+    while at < len(words) and to < len(source) and (path := _resume(words, source, at, to, step)):
+        yield from path
+        at, to, length = path[-1]
+        at, to = at + length, to + length
 
-    own, others = openings(words), openings(source)
-    steps = [(own.index(common), others.index(common)) for common in set(own).intersection(others)]
-    return min(steps, key=lambda step: (max(step), abs(step[0] - step[1]), step), default=None)
 
+def _resume(
+    words: Sequence[int], source: Sequence[int], at: int, to: int, step: int
+) -> tuple[Match, ...]:
+    """The matches on the way of fewest edits to one of ``_RESUME_WORDS``.
 
-def _cut(matches: Iterator[Match], min_identity: float) -> Iterator[Passage]:
-    at, to, length = next(matches)
-    passage = at, at + length, to, to + length, length
-    for at, to, length in matches:
-        start, end, source_start, source_end, matched = passage
-        longer = max(at - start, to - source_start) + length
-        is_close = max(at - end, to - source_end) <= _MAX_STEP
-        if is_close and matched + length >= min_identity * longer:
-            passage = start, at + length, source_start, to + length, matched + length
-        else:
-            yield passage
-            passage = at, at + length, to, to + length, length
-    yield passage
+    Failing that, those on the best way that has no more edits than matching words. Each diagonal
+    keeps the way that has come furthest (Ukkonen, 1985).
+    """
+    fronts, best = {to - at: (at, 0, ())}, (0, ())
+    for edits in range(step + 1):
+        following, resumed = {}, []
+        for diagonal, (start, matched, path) in fronts.items():
+            if start >= len(words) or start + diagonal >= len(source):
+                continue
+            if words[start] == source[start + diagonal]:
+                length = _equal_words(words, source, start, start + diagonal)
+                path = *path, (start, start + diagonal, length)
+                start, matched = start + length, matched + length
+                best = max(best, (matched - edits, path))
+                if length >= _RESUME_WORDS:
+                    resumed.append((matched, path))
+            for shift, end in (0, start + 1), (-1, start + 1), (1, start):
+                if (near := diagonal + shift) not in following or (end, matched) > following[near]:
+                    following[near] = end, matched, path
+        if resumed:
+            return max(resumed)[1]
+        fronts = following
+    return best[1]
+
+
+def _cut(matches: list[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
+    """The runs of matches that make a passage and lie within no longer one."""
+    totals, reached = [0, *accumulate(length for *_, length in matches)], -1
+    for first, (start, source_start, _) in enumerate(matches):
+        for last in range(len(matches) - 1, max(reached, first - 1), -1):
+            at, to, length = matches[last]
+            if at + length - start < min_words:
+                break
+            matched = totals[last + 1] - totals[first]
+            if matched / (max(at - start, to - source_start) + length) >= min_identity:
+                yield start, at + length, source_start, to + length, matched
+                reached = last
+                break

@@ -2,7 +2,7 @@
 
 The method is that of genome aligners: seed, chain, align.
 
-1. Winnowing picks the same few word k-mers from a passage wherever it stands. These are the seeds.
+1. Every word k-mer is a seed, with k so small that a near copy keeps many (``seeding``).
 2. Each shared seed is joined to its first occurrence in the corpus. A passage in a million
    documents thus gives a million matches, not their square.
 3. The matches between a document and an earlier one are chained and aligned by ``chaining``.
@@ -10,21 +10,22 @@ The method is that of genome aligners: seed, chain, align.
 The first occurrence of a seed may lie in a document that has only a scrap of the passage. So where
 a document's seeds all lead to earlier ones and yet no passage was found, every window of the least
 passage length becomes a seed of a second search. No verbatim repeat can then be missed; a fuzzy
-one needs two intact seeds that lead to its source. Words are compared by hashes.
+one needs intact seeds that lead to its source. Words are compared by hashes.
 """
 
 import operator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourmart.llm.batches import batched, each_list, lists_by_owner, records
 from tourmart.llm.chaining import align, join_overlapping
 from tourmart.llm.columns import unused_name, whole_text, word_count
 from tourmart.llm.documents import attach, key_list, one_row_per_id, row_keys, split_copies
+from tourmart.llm.seeding import MAX_SEED_WORDS, Seeding, dense_seeds, seeding_for
 from tourmart.llm.spans import WORD_SPANS, cut_spans, merge_ranges, words_in
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, scramble, window_hashes
 from tourmart.operators.joins import lookup_join
@@ -34,12 +35,12 @@ from tourmart.sources.scratch import keeps_only_result, materialize
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
-_SEED_WORDS = 8
-_MAX_SEED_SPACING = 12
+# Shorter hashes shuffle faster. A collision only adds a match, which the alignment rejects.
+_SEED_BITS = 40
 # An alignment sees this many words beyond a pair's outermost seeds, so that a long document is not
 # copied whole to each of its partners.
 _FLANK_WORDS = 500
-_SEEDS = "array<struct<seed:bigint,at:int>>"
+_SEEDS = "array<struct<at:int,seed:bigint>>"
 _PASSAGES = """
     array<struct<first_word:int,end_word:int,source_first_word:int,source_end_word:int,matched:int>>
 """
@@ -95,31 +96,31 @@ def drop_repeated_passages(
 
 @keeps_only_result
 def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    if min_words < 2 * _SEED_WORDS:
-        raise ValueError(f"min_words must be at least {2 * _SEED_WORDS}")
-    # Any window of min_words then holds two seeds that do not overlap.
-    spacing = min(_MAX_SEED_SPACING, min_words // 2 - _SEED_WORDS + 1)
+    if min_words < 2 * MAX_SEED_WORDS:
+        raise ValueError(f"min_words must be at least {2 * MAX_SEED_WORDS}")
+    if not 0 < min_identity <= 1:
+        raise ValueError("min_identity must be above 0 and at most 1")
+    seeding = seeding_for(min_words, min_identity)
     texts, copies = split_copies(docs)
-    suspects = materialize(_suspects(texts, spacing, 2 * min_words), "suspects")
+    suspects = _suspects(texts, seeding)
     hashed = texts.join(key_list(suspects, "doc_id"), "doc_id", "left_semi").select(
         "doc_id", batched(_word_hashes, "array<int>", "text").alias("words")
     )
     suspects = materialize(hashed.join(suspects, "doc_id"), "suspect-words")
-    found = _search(suspects, spacing, min_words, min_identity)
+    found = _search(suspects, seeding.words, min_words, min_identity)
     return found.union(_whole_copies(texts, copies, min_words))
 
 
-def _search(suspects: DataFrame, spacing: int, min_words: int, min_identity: float) -> DataFrame:
+def _search(suspects: DataFrame, k: int, min_words: int, min_identity: float) -> DataFrame:
     """Align from the winnowed seeds, and then from the windows that this leaves unexplained."""
     seeds = suspects.select("doc_id", F.inline("seeds"))
     pairs = materialize(_matches_per_pair(seeds, seeds), "matches")
-    apart = F.array_max("matches.at") - F.array_min("matches.at") >= _SEED_WORDS
-    found = _align(pairs.where(apart), suspects, _SEED_WORDS, min_words, min_identity)
+    found = _align(pairs, suspects, k, min_words, min_identity)
     found = materialize(found, "passages")
 
-    unexplained = materialize(_unexplained(suspects, pairs, found, spacing, min_words), "windows")
+    unexplained = materialize(_unexplained(suspects, pairs, found, k, min_words), "windows")
     nothing = F.array().cast("array<int>")
-    windows = _unbroken_windows(spacing, min_words, "seeds.at", nothing, nothing)
+    windows = _unbroken_windows(k, min_words, "seeds.at", nothing, nothing)
     holders = suspects.select("doc_id", F.inline(windows))
     holders = holders.join(key_list(unexplained, "seed"), "seed", "left_semi")
     pairs = materialize(_matches_per_pair(unexplained, holders), "matches")
@@ -137,19 +138,18 @@ def _whole_copies(texts: DataFrame, copies: DataFrame, min_words: int) -> DataFr
     )
 
 
-def _suspects(texts: DataFrame, spacing: int, reach: int) -> DataFrame:
-    """The shared ``seeds`` of each document that has two apart but within ``reach`` words."""
-    seeds = texts.select("doc_id", F.inline(_winnowed(spacing)))
+@keeps_only_result
+def _suspects(texts: DataFrame, seeding: Seeding) -> DataFrame:
+    """The shared ``seeds`` of each document that stand close enough together for a passage."""
+    seeds = texts.select("doc_id", F.inline(_kmers(seeding.words)))
     shared = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
     # Both sides come straight from a shuffle, so adaptive execution splits a frequent seed.
     hits = seeds.join(materialize(shared, "shared-seeds"), "seed", "left_semi")
-    ahead = Window.partitionBy("doc_id").orderBy("at").rangeBetween(_SEED_WORDS, reach)
     return (
-        hits.withColumn("ahead", F.count("*").over(ahead))
-        .groupBy("doc_id")
-        .agg(F.max("ahead").alias("ahead"), F.collect_list(F.struct("seed", "at")).alias("seeds"))
-        .where(F.col("ahead") > 0)
-        .drop("ahead")
+        hits.groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("seeds"))
+        .select("doc_id", batched(partial(dense_seeds, seeding), _SEEDS, "seeds").alias("seeds"))
+        .where(F.size("seeds") > 0)
     )
 
 
@@ -194,32 +194,29 @@ def _align(
 
 
 def _unexplained(
-    suspects: DataFrame, pairs: DataFrame, found: DataFrame, spacing: int, width: int
+    suspects: DataFrame, pairs: DataFrame, found: DataFrame, k: int, width: int
 ) -> DataFrame:
     """As seeds, the windows outside the passages whose seeds all lead to earlier documents."""
     known = union_all([pairs, found]).groupBy("doc_id").agg(
         F.flatten(F.collect_list("matches.at")).alias("borrowed"),
         *(F.collect_list(edge).alias(edge) for edge in ("first_word", "end_word")),
     )
-    enough = F.size("borrowed") >= (width - _SEED_WORDS + 1) // spacing
-    windows = _unbroken_windows(spacing, width, "borrowed", "first_word", "end_word")
+    enough = F.size("borrowed") >= width - k + 1
+    windows = _unbroken_windows(k, width, "borrowed", "first_word", "end_word")
     return suspects.join(known.where(enough), "doc_id").select("doc_id", F.inline(windows))
 
 
-def _winnowed(spacing: int) -> Column:
-    """Of every ``spacing`` consecutive k-mers of a text, the first with the lowest hash."""
+def _kmers(seed_words: int) -> Column:
+    """A hash of every run of ``seed_words`` words of a text."""
 
-    def winnow(texts: pa.Array) -> pa.Array:
+    def kmers(texts: pa.Array) -> pa.Array:
         words = Words(texts, AT_SPACES_FOLDED)
-        kmers = np.append(window_hashes(words.hashes, _SEED_WORDS), np.zeros(spacing, np.int64))
-        runs = np.flatnonzero(words.remaining >= _SEED_WORDS + spacing - 1)
-        is_seed = np.zeros(len(kmers), bool)
-        is_seed[runs + sliding_window_view(kmers, spacing)[runs].argmin(axis=1)] = True
-        chosen = np.flatnonzero(is_seed)
-        seeds = records(seed=kmers[chosen], at=words.positions[chosen])
-        return lists_by_owner(seeds, words.owners[chosen], len(texts))
+        whole = words.remaining >= seed_words
+        hashes = window_hashes(words.hashes, seed_words)[whole] & ((1 << _SEED_BITS) - 1)
+        seeds = records(at=words.positions[whole], seed=hashes)
+        return lists_by_owner(seeds, words.owners[whole], len(texts))
 
-    return batched(winnow, _SEEDS, "text")
+    return batched(kmers, _SEEDS, "text")
 
 
 def _word_hashes(texts: pa.Array) -> pa.Array:
@@ -228,13 +225,13 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _unbroken_windows(
-    spacing: int, width: int, seeds: str, firsts: Column | str, ends: Column | str
+    k: int, width: int, seeds: str, firsts: Column | str, ends: Column | str
 ) -> Column:
-    """The windows of ``width`` ``words`` with one of ``seeds`` among every ``spacing`` k-mers.
+    """The windows of ``width`` ``words`` with one of ``seeds`` at every k-mer.
 
     Those are left out that lie wholly within the ranges from ``firsts`` to ``ends``.
     """
-    runs = width - _SEED_WORDS - spacing + 2
+    runs = width - k + 1
 
     def any_within(flags: np.ndarray, count: int) -> np.ndarray:
         seen = np.append(0, np.cumsum(flags))
@@ -243,7 +240,7 @@ def _unbroken_windows(
     def windows(*columns: pa.Array) -> pa.Array:
         hashes, starts = [], []
         for words, own, *edges in zip(*map(each_list, columns)):
-            seeded = any_within(np.bincount(own, minlength=len(words) - _SEED_WORDS + 1), spacing)
+            seeded = np.bincount(own, minlength=len(words) - k + 1) > 0
             opened, closed = (np.bincount(edge, minlength=len(words) + 1)[:-1] for edge in edges)
             is_open = any_within(np.cumsum(opened - closed) == 0, width)
             starts.append(np.flatnonzero(is_open & ~any_within(~seeded, runs)))
@@ -252,7 +249,7 @@ def _unbroken_windows(
         at, offsets = np.concatenate(starts), np.cumsum([0, *map(len, hashes)])
         rolled = window_hashes(scramble(np.concatenate(hashes)), width)
         return lists_by_owner(
-            records(seed=rolled[offsets[owners] + at], at=at), owners, len(starts)
+            records(at=at, seed=rolled[offsets[owners] + at]), owners, len(starts)
         )
 
     return batched(windows, _SEEDS, "words", seeds, firsts, ends)
