@@ -107,6 +107,17 @@ def test_short_matches_between_edits_count():
     assert align(words, source, [(30, 30, 3)], 50, 0.8) == [(0, 50, 0, 50, 40)]
 
 
+@pytest.mark.parametrize("scraps", [1, 12])
+def test_a_near_copy_is_found_behind_earlier_scraps(spark, scraps):
+    # The scraps and the edited copy are made up for the test.
+    passage = prose(1, 60)
+    texts = [text([f"a{n}"], passage[:35]) for n in range(scraps)]
+    texts += [text(passage[15:], [f"b{n}"]) for n in range(scraps)]
+    texts += [text(passage), text(edited(passage, 31))]
+    expected = [(2 * scraps + 1, 2 * scraps, 0, 60, 0, 60, 59)]
+    assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
+
+
 def test_no_verbatim_repeat_is_missed_among_shared_scraps(spark):
     rng = random.Random(0)
     scraps = [prose(n, rng.randint(1, 12)) for n in range(6)]

@@ -7,10 +7,9 @@ The method is that of genome aligners: seed, chain, align.
    documents thus gives a million matches, not their square.
 3. The matches between a document and an earlier one are chained and aligned by ``chaining``.
 
-The first occurrence of a seed may lie in a document that has only a scrap of the passage. So where
-a document's seeds all lead to earlier ones and yet no passage was found, every window of the least
-passage length becomes a seed of a second search. No verbatim repeat can then be missed; a fuzzy
-one needs intact seeds that lead to its source. Words are compared by hashes.
+The first occurrence of a seed may lie in a document that has only a scrap of the passage. So seeds
+that no passage explains are joined to further holders: the earliest few, and then all, one for each
+distinct context. Words are compared by hashes.
 """
 
 import operator
@@ -18,29 +17,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourmart.llm.batches import batched, each_list, lists_by_owner, records
 from tourmart.llm.chaining import align, join_overlapping
 from tourmart.llm.columns import unused_name, whole_text, word_count
 from tourmart.llm.documents import attach, key_list, one_row_per_id, row_keys, split_copies
-from tourmart.llm.seeding import MAX_SEED_WORDS, Seeding, dense_seeds, seeding_for
+from tourmart.llm.seeding import (
+    BITMAP_PARTS,
+    MAX_SEED_WORDS,
+    Seeding,
+    dense_seeds,
+    probes,
+    seeding_for,
+    surroundings,
+)
 from tourmart.llm.spans import WORD_SPANS, cut_spans, merge_ranges, words_in
 from tourmart.llm.words import AT_SPACES_FOLDED, Words, scramble, window_hashes
+from tourmart.operators.bipartite import BLOCK_SIZE, in_parallel
 from tourmart.operators.joins import lookup_join
-from tourmart.operators.reshape import union_all
+from tourmart.operators.ranking import top_per_group
 from tourmart.sources.scratch import keeps_only_result, materialize
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
+# So many holders of a seed are tried before all, which spares a much copied passage most pairs.
+_EARLY_HOLDERS = 8
 # Shorter hashes shuffle faster. A collision only adds a match, which the alignment rejects.
 _SEED_BITS = 40
 # An alignment sees this many words beyond a pair's outermost seeds, so that a long document is not
 # copied whole to each of its partners.
 _FLANK_WORDS = 500
 _SEEDS = "array<struct<at:int,seed:bigint>>"
+_PROBES = "array<struct<at:int,seed:bigint,holders:bigint,bitmap:array<bigint>,needed:int>>"
+_HOLDERS = "array<struct<at:int,seed:bigint,holders:bigint,bitmap:array<bigint>,context:bigint>>"
 _PASSAGES = """
     array<struct<first_word:int,end_word:int,source_first_word:int,source_end_word:int,matched:int>>
 """
@@ -53,7 +65,8 @@ def repeated_passages(
 
     A row has ``doc_id`` and ``source_id``, the passage's ``first_word`` and ``end_word`` (from 0,
     the end excluded), the same for the source, and the number of words ``matched``, which is at
-    least ``min_identity`` of either side. Passages from different sources may overlap.
+    least ``min_identity`` of either side. Passages may overlap. They begin and end with matching
+    words, and take in no stray ones that lie beyond more edits than they make up for.
 
     Words end at ASCII white space, and A to Z count as lower case. Repeats within one document do
     not count. Null texts have no words. Rows without an id are left out, and rows that share one
@@ -107,24 +120,33 @@ def _passages(docs: DataFrame, min_words: int, min_identity: float) -> DataFrame
         "doc_id", batched(_word_hashes, "array<int>", "text").alias("words")
     )
     suspects = materialize(hashed.join(suspects, "doc_id"), "suspect-words")
-    found = _search(suspects, seeding.words, min_words, min_identity)
+    found = _search(suspects, seeding, min_words, min_identity)
     return found.union(_whole_copies(texts, copies, min_words))
 
 
-def _search(suspects: DataFrame, k: int, min_words: int, min_identity: float) -> DataFrame:
-    """Align from the winnowed seeds, and then from the windows that this leaves unexplained."""
-    seeds = suspects.select("doc_id", F.inline("seeds"))
-    pairs = materialize(_matches_per_pair(seeds, seeds), "matches")
-    found = _align(pairs, suspects, k, min_words, min_identity)
-    found = materialize(found, "passages")
-
-    unexplained = materialize(_unexplained(suspects, pairs, found, k, min_words), "windows")
-    nothing = F.array().cast("array<int>")
-    windows = _unbroken_windows(k, min_words, "seeds.at", nothing, nothing)
-    holders = suspects.select("doc_id", F.inline(windows))
-    holders = holders.join(key_list(unexplained, "seed"), "seed", "left_semi")
-    pairs = materialize(_matches_per_pair(unexplained, holders), "matches")
-    return found.union(_align(pairs, suspects, min_words, min_words, min_identity))
+def _search(
+    suspects: DataFrame, seeding: Seeding, min_words: int, min_identity: float
+) -> DataFrame:
+    """Align with the seeds' first holders, and then with others where that leaves seeds open."""
+
+    def passages(matches: DataFrame, at_least: int) -> DataFrame:
+        listed = F.collect_list(F.struct("at", "source_at")).alias("matches")
+        pairs = matches.groupBy("doc_id", "source_id").agg(listed)
+        pairs = materialize(pairs.where(F.size("matches") >= at_least), "matches")
+        aligned = _align(pairs, suspects, seeding.words, min_words, min_identity)
+        return materialize(aligned, "passages")
+
+    seeds = materialize(_with_first_holder(suspects.select("doc_id", F.inline("seeds"))), "seeds")
+    borrowed = seeds.where(F.col("source_id") < F.col("doc_id"))
+    found = from_firsts = passages(borrowed, seeding.needed)
+    borrowers = materialize(_seed_lists(borrowed, "seeds"), "borrowers")
+    for earliest in (_EARLY_HOLDERS, None):
+        unexplained = materialize(_unexplained(borrowers, found, seeding), "probes")
+        if unexplained.isEmpty():
+            break
+        holders = _holders(unexplained, seeds, suspects, seeding, earliest)
+        found = found.union(passages(_plausible_matches(unexplained, holders), 1))
+    return from_firsts.union(_outermost(found)).distinct()
 
 
 def _whole_copies(texts: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
@@ -153,18 +175,71 @@ def _suspects(texts: DataFrame, seeding: Seeding) -> DataFrame:
     )
 
 
-def _matches_per_pair(seeds: DataFrame, holders: DataFrame) -> DataFrame:
-    """Join seeds to their first occurrence among ``holders``; at most one match per word."""
-    firsts = holders.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    firsts = firsts.select("seed", "first.*").toDF("seed", "source_id", "source_at")
+def _with_first_holder(seeds: DataFrame) -> DataFrame:
+    """Add each seed's first occurrence, and the number of all, ``holders``."""
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    firsts = seeds.groupBy("seed").agg(first, F.count("*").alias("n"))
+    firsts = firsts.select("seed", "first.*", "n").toDF("seed", "source_id", "source_at", "holders")
+    return lookup_join(seeds, materialize(firsts, "first-seeds"), "seed")
+
+
+def _seed_lists(seeds: DataFrame, name: str) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("at", "seed", "holders")))
+    return seeds.groupBy("doc_id").agg(listed.alias(name))
+
+
+def _unexplained(borrowers: DataFrame, found: DataFrame, seeding: Seeding) -> DataFrame:
+    """The seeds outside the passages ``found`` that must be looked up to find any others."""
+    known = found.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "end_word")).alias("passages")
+    )
+    chosen = batched(partial(probes, seeding), _PROBES, "seeds", "passages")
+    return borrowers.join(known, "doc_id", "left").select("doc_id", F.inline(chosen))
+
+
+def _holders(
+    wanted: DataFrame, seeds: DataFrame, suspects: DataFrame, seeding: Seeding, earliest: int | None
+) -> DataFrame:
+    """Of all occurrences of the ``wanted`` seeds, or the ``earliest``, the first per context."""
+    order = [F.asc("doc_id"), F.asc("at")]
+    seeds = seeds.join(key_list(wanted, "seed"), "seed", "left_semi")
+    if earliest:
+        seeds = top_per_group(seeds, ["seed"], order, earliest)
+    described = batched(partial(surroundings, seeding), _HOLDERS, "chosen", "seeds", "words")
+    holders = _seed_lists(seeds, "chosen").join(suspects, "doc_id")
+    holders = holders.select("doc_id", F.inline(described))
+    holders = top_per_group(holders, ["seed", "context"], order, 1).drop("context", "place")
+    names = {"doc_id": "source_id", "at": "source_at", "bitmap": "source_bitmap"}
+    return holders.withColumnsRenamed(names)
+
+
+def _plausible_matches(wanted: DataFrame, holders: DataFrame) -> DataFrame:
+    """Join seeds to the earlier holders that may have enough of the seeds around them too.
+
+    The holders of a frequent seed are dealt into blocks, so that many tasks share its pairs.
+    """
+    blocks = F.ceil(F.col("holders") / BLOCK_SIZE)
+    wanted = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    holders = holders.withColumn("block", F.pmod(F.xxhash64("source_id", "source_at"), blocks))
+    wanted, holders = (in_parallel(side, "seed", "block") for side in (wanted, holders))
+    own, other = F.col("bitmap"), F.col("source_bitmap")
+    common = sum(F.bit_count(own[n].bitwiseAND(other[n])) for n in range(BITMAP_PARTS))
     return (
-        lookup_join(seeds, materialize(firsts, "first-seeds"), "seed")
-        .where(F.col("source_id") < F.col("doc_id"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
+        wanted.join(holders.hint("merge"), ["seed", "block"])
+        .where((F.col("source_id") < F.col("doc_id")) & (common >= F.col("needed")))
+        .select("doc_id", "at", "source_id", "source_at")
     )
 
 
+def _outermost(found: DataFrame) -> DataFrame:
+    """The passages that lie within no other; of equal ones, that with the earliest source."""
+    order = "first_word", F.desc("end_word"), "source_id", "source_first_word", "source_end_word"
+    before = Window.partitionBy("doc_id").orderBy(*order, F.desc("matched"))
+    reached = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.col("end_word") > F.coalesce(reached, F.lit(0))
+    return found.withColumn("is_new", is_new).where("is_new").drop("is_new")
+
+
 def _align(
     pairs: DataFrame, suspects: DataFrame, seed_words: int, min_words: int, min_identity: float
 ) -> DataFrame:
@@ -193,19 +268,6 @@ def _align(
     return joined.select("doc_id", "source_id", F.inline(batched(align_pairs, _PASSAGES, *inputs)))
 
 
-def _unexplained(
-    suspects: DataFrame, pairs: DataFrame, found: DataFrame, k: int, width: int
-) -> DataFrame:
-    """As seeds, the windows outside the passages whose seeds all lead to earlier documents."""
-    known = union_all([pairs, found]).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("matches.at")).alias("borrowed"),
-        *(F.collect_list(edge).alias(edge) for edge in ("first_word", "end_word")),
-    )
-    enough = F.size("borrowed") >= width - k + 1
-    windows = _unbroken_windows(k, width, "borrowed", "first_word", "end_word")
-    return suspects.join(known.where(enough), "doc_id").select("doc_id", F.inline(windows))
-
-
 def _kmers(seed_words: int) -> Column:
     """A hash of every run of ``seed_words`` words of a text."""
 
@@ -224,37 +286,6 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds, words.hashes.astype(np.int32))
 
 
-def _unbroken_windows(
-    k: int, width: int, seeds: str, firsts: Column | str, ends: Column | str
-) -> Column:
-    """The windows of ``width`` ``words`` with one of ``seeds`` at every k-mer.
-
-    Those are left out that lie wholly within the ranges from ``firsts`` to ``ends``.
-    """
-    runs = width - k + 1
-
-    def any_within(flags: np.ndarray, count: int) -> np.ndarray:
-        seen = np.append(0, np.cumsum(flags))
-        return seen[count:] > seen[:-count]
-
-    def windows(*columns: pa.Array) -> pa.Array:
-        hashes, starts = [], []
-        for words, own, *edges in zip(*map(each_list, columns)):
-            seeded = np.bincount(own, minlength=len(words) - k + 1) > 0
-            opened, closed = (np.bincount(edge, minlength=len(words) + 1)[:-1] for edge in edges)
-            is_open = any_within(np.cumsum(opened - closed) == 0, width)
-            starts.append(np.flatnonzero(is_open & ~any_within(~seeded, runs)))
-            hashes.append(words.astype(np.uint64))
-        owners = np.repeat(np.arange(len(starts)), list(map(len, starts)))
-        at, offsets = np.concatenate(starts), np.cumsum([0, *map(len, hashes)])
-        rolled = window_hashes(scramble(np.concatenate(hashes)), width)
-        return lists_by_owner(
-            records(at=at, seed=rolled[offsets[owners] + at]), owners, len(starts)
-        )
-
-    return batched(windows, _SEEDS, "words", seeds, firsts, ends)
-
-
 def _spans(texts: pa.Array, repeats: pa.Array) -> list:
     words = Words(texts, AT_SPACES_FOLDED)
     rows = []

@@ -11,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tourmart.llm.batches import lists_by_owner
+from tourmart.llm.batches import lists_by_owner, records
+from tourmart.llm.words import GOLDEN, scramble
 
 MAX_SEED_WORDS = 8
+# The seeds around a position are hashed to the bits of so many 64-bit integers.
+BITMAP_PARTS = 16
 
 
 class Seeding(NamedTuple):
@@ -48,6 +51,67 @@ def dense_seeds(seeding: Seeding, seeds: pa.ListArray) -> pa.ListArray:
     return lists_by_owner(flat.filter(kept), owners[kept], len(seeds))
 
 
+def probes(seeding: Seeding, seeds: pa.ListArray, passages: pa.ListArray) -> pa.ListArray:
+    """Seeds with few ``holders``, one at least of each near copy with a seed outside ``passages``.
+
+    Seeds are spared, the most frequent first, as long as the spared alone are too few for a window.
+    A source has ``needed`` of the bits of a probe's ``bitmap``.
+    """
+    flat, owners, places = _on_one_axis(seeds)
+    words = places[:, None] + np.arange(seeding.words)
+    opened, closed = (
+        np.searchsorted(np.sort(_on_one_axis(passages, edge)[2]), words, "right")
+        for edge in ("first_word", "end_word")
+    )
+    spared = (opened > closed).all(axis=1)
+    levels = np.log2(flat.field("holders").to_numpy()).astype(int)
+    for level in np.unique(levels[~spared])[::-1]:
+        tried = np.flatnonzero(spared | (levels == level))
+        spared[tried] |= ~_is_dense(places[tried], seeding.needed, seeding.width)
+
+    bitmaps, collisions = _bitmaps(seeds, places[~spared], seeding.width)
+    rows = _extended(flat.filter(~spared), bitmap=bitmaps, needed=seeding.needed - collisions)
+    return lists_by_owner(rows, owners[~spared], len(seeds))
+
+
+def surroundings(
+    seeding: Seeding, chosen: pa.ListArray, seeds: pa.ListArray, words: pa.ListArray
+) -> pa.ListArray:
+    """Give ``chosen`` seeds a ``bitmap`` of nearby seeds and a ``context`` hash of the words."""
+    flat, owners, places = _on_one_axis(chosen)
+    bounds, hashes = words.offsets.to_numpy(), words.values.to_numpy()
+    firsts, lasts = bounds[owners], bounds[owners + 1] - 1
+    centres, context = firsts + flat.field("at").to_numpy(), np.zeros(len(flat), np.uint64)
+    for offset in range(-seeding.source_width, seeding.source_width + seeding.words):
+        nearest = np.clip(centres + offset, firsts, lasts)
+        word = np.where(nearest == centres + offset, hashes[nearest].astype(np.uint64), GOLDEN)
+        context = scramble(context + word)
+    bitmaps, _ = _bitmaps(seeds, places, seeding.source_width)
+    rows = _extended(flat, bitmap=bitmaps, context=context.view(np.int64))
+    return lists_by_owner(rows, owners, len(chosen))
+
+
+def _bitmaps(seeds: pa.ListArray, centres: np.ndarray, width: int) -> tuple[pa.Array, np.ndarray]:
+    """The bits of the seeds within ``width`` of each centre, and how many found their bit set."""
+    flat, _, places = _on_one_axis(seeds)
+    parts, shifts = np.divmod(flat.field("seed").to_numpy() % (64 * BITMAP_PARTS), 64)
+    bits = np.int64(1) << shifts
+    firsts = np.searchsorted(places, centres - width, "right")
+    counts = np.searchsorted(places, centres + width) - firsts
+    bitmaps, collisions = np.zeros(len(centres) * BITMAP_PARTS, np.int64), np.zeros_like(counts)
+    for offset in range(counts.max(initial=0)):
+        rows = np.flatnonzero(counts > offset)
+        near = firsts[rows] + offset
+        cells = rows * BITMAP_PARTS + parts[near]
+        collisions[rows] += bitmaps[cells] & bits[near] != 0
+        bitmaps[cells] |= bits[near]
+    return pa.ListArray.from_arrays(np.arange(len(centres) + 1) * BITMAP_PARTS, bitmaps), collisions
+
+
+def _extended(rows: pa.StructArray, **fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return records(**{field.name: rows.field(field.name) for field in rows.type}, **fields)
+
+
 def _on_one_axis(lists: pa.ListArray, at: str = "at") -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The entries, their documents, and their places on an axis that keeps documents far apart."""
     flat, lengths = lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy()
