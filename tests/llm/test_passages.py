@@ -118,6 +118,14 @@ def test_a_near_copy_is_found_behind_earlier_scraps(spark, scraps):
     assert_same_rows(repeated_passages(numbered(spark, texts)), expected)
 
 
+def test_a_passage_runs_on_far_beyond_its_last_seed(spark):
+    # The edited tail is made up for the test; no three words in a row are left of it.
+    head, tail = prose(1, 1000), prose(2, 902)
+    docs = numbered(spark, [text(head, tail), text(head, edited(tail, 3))])
+    cut = drop_repeated_passages(docs).select("doc_id", "n_words_removed")
+    assert_same_rows(cut, [(0, 0), (1, 1902)])
+
+
 def test_no_verbatim_repeat_is_missed_among_shared_scraps(spark):
     rng = random.Random(0)
     scraps = [prose(n, rng.randint(1, 12)) for n in range(6)]

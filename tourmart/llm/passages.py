@@ -12,7 +12,6 @@ that no passage explains are joined to further holders: the earliest few, and th
 distinct context. Words are compared by hashes.
 """
 
-import operator
 from functools import partial
 
 import numpy as np
@@ -47,9 +46,6 @@ MIN_IDENTITY = 0.8
 _EARLY_HOLDERS = 8
 # Shorter hashes shuffle faster. A collision only adds a match, which the alignment rejects.
 _SEED_BITS = 40
-# An alignment sees this many words beyond a pair's outermost seeds, so that a long document is not
-# copied whole to each of its partners.
-_FLANK_WORDS = 500
 _SEEDS = "array<struct<at:int,seed:bigint>>"
 _PROBES = "array<struct<at:int,seed:bigint,holders:bigint,bitmap:array<bigint>,needed:int>>"
 _HOLDERS = "array<struct<at:int,seed:bigint,holders:bigint,bitmap:array<bigint>,context:bigint>>"
@@ -245,26 +241,19 @@ def _align(
 ) -> DataFrame:
     """Bring the words of both documents to each stored pair, and find its passages."""
 
-    def align_pair(words, source, starts, source_starts, offset: int, source_offset: int) -> list:
-        lengths = np.full(len(starts), seed_words)
-        matches = join_overlapping(starts - offset, source_starts - source_offset, lengths)
-        shift = offset, offset, source_offset, source_offset, 0
-        passages = align(words.data, source.data, matches, min_words, min_identity)
-        return [tuple(map(operator.add, passage, shift)) for passage in passages]
+    def align_pair(words, source, starts, source_starts) -> list:
+        matches = join_overlapping(starts, source_starts, np.full(len(starts), seed_words))
+        return align(words.data, source.data, matches, min_words, min_identity)
 
     def align_pairs(*columns: pa.Array) -> list:
-        offsets = (column.to_pylist() for column in columns[4:])
-        return list(map(align_pair, *map(each_list, columns[:4]), *offsets))
+        return list(map(align_pair, *map(each_list, columns)))
 
     joined = pairs
-    for key, name, at in (("doc_id", "words", "at"), ("source_id", "source", "source_at")):
+    for key, name in (("doc_id", "words"), ("source_id", "source")):
         words = suspects.select("doc_id", "words").toDF(key, name)
         wanted = words.join(key_list(pairs, key), key, "left_semi")
-        first = F.greatest(F.array_min(f"matches.{at}") - _FLANK_WORDS, F.lit(0))
-        end = F.array_max(f"matches.{at}") + seed_words + _FLANK_WORDS
-        around = {name: F.slice(name, first + 1, end - first), f"{name}_offset": first}
-        joined = lookup_join(joined, wanted, key, skewed_like=pairs).withColumns(around)
-    inputs = "words", "source", "matches.at", "matches.source_at", "words_offset", "source_offset"
+        joined = lookup_join(joined, wanted, key, skewed_like=pairs)
+    inputs = "words", "source", "matches.at", "matches.source_at"
     return joined.select("doc_id", "source_id", F.inline(batched(align_pairs, _PASSAGES, *inputs)))
 
 
