@@ -36,13 +36,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _attach_higher(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    joined = lookup_join(edges, _lowest_neighbours(edges, "low"), "low", "left")
+    joined = lookup_join(edges, _lowest_neighbours(edges, "low"), "low", "left", broadcast=False)
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _attach_lower(edges: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours over to its lowest one."""
-    joined = lookup_join(edges, _lowest_neighbours(edges, "high"), "high")
+    joined = lookup_join(edges, _lowest_neighbours(edges, "high"), "high", broadcast=False)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

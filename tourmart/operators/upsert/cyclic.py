@@ -9,6 +9,7 @@ into smaller components; the parts are merged one after another.
 """
 
 import math
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ _LEAST_TASK_ENTRIES = 10_000
 # Rows that a part cannot reach are still rewritten after it, so long cuts are made in stages.
 _MAX_PARTS = 8
 
+# Each part's lookups are small enough to broadcast, but those of all parts are the whole log.
+_join = partial(lookup_join, broadcast=False)
+
 # Tasks carry the replay's code with them, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(replay)
 
@@ -70,7 +74,7 @@ def merge(rows: DataFrame, log: KeyedLog) -> Upserted:
 
 def _split(rows: DataFrame, listed: DataFrame, key: str) -> list[DataFrame]:
     """The rows whose key is not listed, and those whose key is."""
-    return [lookup_join(rows, listed, key, how) for how in ("left_anti", "left_semi")]
+    return [_join(rows, listed, key, how) for how in ("left_anti", "left_semi")]
 
 
 def _merge_in_parts(table: DataFrame, log: KeyedLog, parts: int) -> Upserted:
@@ -81,7 +85,7 @@ def _merge_in_parts(table: DataFrame, log: KeyedLog, parts: int) -> Upserted:
     inserts = []
     for before, end in pairwise(sorted({first - 1, *cuts, last})):
         part = log.part(F.col("seq").between(before + 1, end))
-        reachable, untouched = split_by_reach(table, part.changes, part.keys)
+        reachable, untouched = split_by_reach(table, part.changes, part.keys, broadcast=False)
         merged = merge(part.with_tracks(reachable), part)
         table = materialize(untouched.unionByName(merged.table), "merged-rows")
         inserts.append(merged.inserts)
@@ -99,8 +103,8 @@ def _with_components(entries: DataFrame, log: KeyedLog) -> DataFrame:
     own = F.coalesce(*(F.when(F.col("key_name") == key, node(key)) for key in log.keys), nodes[0])
     named = log.changes.select(F.xxhash64("key_name", "key_value").alias("other")).distinct()
     links = entries.select(own.alias("own"), F.explode(nodes).alias("other"))
-    roots = connected_components(lookup_join(links, named, "other", "left_semi"))
-    rooted = lookup_join(entries.withColumn("node", own), roots, "node", "left")
+    roots = connected_components(_join(links, named, "other", "left_semi"))
+    rooted = _join(entries.withColumn("node", own), roots, "node", "left")
     return rooted.select(*entries.columns, F.coalesce("root", "node").alias("component"))
 
 
@@ -117,7 +121,7 @@ def _replay(rows: DataFrame, entries: DataFrame, task: Column, log: KeyedLog) ->
     supplied = replayed.where(F.col("seq").isNull()).select(
         "track", F.struct(*columns).alias("_new")
     )
-    updated = lookup_join(rows, supplied, "track").withColumns(
+    updated = _join(rows, supplied, "track").withColumns(
         {name: F.coalesce(F.col("_new")[name], name) for name in columns}
     )
     merged = union_all([updated, inserted]).select(*rows.drop("track").columns)

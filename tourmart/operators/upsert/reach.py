@@ -23,12 +23,12 @@ def rows_in_reach(table: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 
 def split_by_reach(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str]
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], broadcast: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows_in_reach``, and all the others."""
-    flagged = _with_named(table, changes, keys)
+    flagged = _with_named(table, changes, keys, broadcast)
     # Each half repeats the joins, which costs less than a write only if they need no shuffle.
-    if not all(fits_broadcast(changes.select(key)) for key in keys):
+    if not (broadcast and all(fits_broadcast(changes.select(key)) for key in keys)):
         flagged = materialize(flagged, "flagged-rows")
     return flagged.where(_any_named(keys)), flagged.where(~_any_named(keys)).drop("named")
 
@@ -40,12 +40,14 @@ def fetch_reachable(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     return materialize(rows_in_reach(near, changes, keys).drop("named"), "reachable-rows")
 
 
-def _with_named(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_named(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], broadcast: bool = True
+) -> DataFrame:
     flagged = table
     for key in keys:
         values = changes.where(F.col("key_name") == key).select(key).distinct()
         marked = values.withColumn(f"_named_{key}", F.lit(True))
-        flagged = lookup_join(flagged, marked, key, "left", skewed_like=table)
+        flagged = lookup_join(flagged, marked, key, "left", skewed_like=table, broadcast=broadcast)
     named = (F.when(F.col(f"_named_{key}"), F.col(key)).alias(key) for key in keys)
     return flagged.select(*table.columns, F.struct(*named).alias("named"))
 
