@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourmart.operators.sizing import small_tasks
 from tourmart.plans.ingest import preferences
 from tourmart.plans.insights import audiences, bookings, estimates, interests
-from tourmart.sources.scratch import keeps_only_result
+from tourmart.sources.scratch import keeps_only_result, materialize
 from tourmart.sources.tables import read_table, read_tables
 
 
@@ -38,7 +39,9 @@ def idle_services(spark: SparkSession, tables_dir: str) -> DataFrame:
 @keeps_only_result
 def provider_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare providers by bookings, cancellations and returning guests."""
-    return bookings.scorecard(**read_tables(spark, tables_dir, "services", "bookings"))
+    tables = read_tables(spark, tables_dir, "services", "bookings")
+    with small_tasks(*tables.values()):
+        return materialize(bookings.scorecard(**tables), "scorecard")
 
 
 @keeps_only_result
