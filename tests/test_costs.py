@@ -53,3 +53,8 @@ def test_tasks_stay_small_however_few_the_cores(stages_of, name):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
     }
     assert max(stage.rows_read / stage.tasks for stage in stages_of(name, values)) < BOOKINGS / 4
+
+
+def test_the_cancellation_model_shuffles_its_examples_three_times(stages_of):
+    stages = stages_of("cancellation_model")
+    assert sum(stage.rows_shuffled > 0.7 * BOOKINGS for stage in stages) == 3

@@ -4,9 +4,13 @@ There are too many services and tourists for a weight each. Every value is inste
 *lift*, the log-odds by which its bookings are cancelled more often than all bookings, and a
 logistic regression weighs these few numbers. A booking's lifts leave out its own fold, so the
 regression sees them as noisy as they are for new bookings.
+
+All features follow from a booking's service or its tourist. So they are counted and looked up per
+service and per tourist, and the bookings themselves carry only those two ids.
 """
 
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tourmart.functions.text import normalized
 from tourmart.operators.joins import lookup_join
+from tourmart.operators.reshape import union_all
 from tourmart.plans.insights.bookings import is_cancelled
 from tourmart.plans.models.holdout import FOLDS, fold
 from tourmart.schemas import PROFILE_COLUMNS
@@ -28,6 +33,8 @@ PRIOR_BOOKINGS = 20
 # The regression treats examples as alike if all their lifts fall in the same steps of this size.
 LIFT_RESOLUTION = 0.25
 
+_NO_LIFTS = [0.0] * FOLDS
+
 
 class CancellationModel(NamedTuple):
     """``lifts`` has a row per feature and value; ``weights`` is one row, with an ``intercept``."""
@@ -36,9 +43,9 @@ class CancellationModel(NamedTuple):
     weights: DataFrame
 
 
-def examples(bookings: DataFrame, services: DataFrame, tourists: DataFrame) -> DataFrame:
-    """One row per booking id that has a state: its ``label`` and its features, null if unknown."""
-    labelled = (
+def examples(bookings: DataFrame) -> DataFrame:
+    """One row per booking id that has a state: its ``label``, its service and its tourist."""
+    return (
         bookings.dropna(subset=["id", "estado"])
         .groupBy("id")
         .agg(
@@ -46,38 +53,44 @@ def examples(bookings: DataFrame, services: DataFrame, tourists: DataFrame) -> D
             *(F.min(name).alias(name) for name in ("_idServicio", "_idTurista")),
         )
     )
+
+
+def describe(services: DataFrame, tourists: DataFrame) -> dict[str, DataFrame]:
+    """For each id column of the examples, the ``traits``: the features that follow from an id."""
     owners = services.groupBy(F.col("serviceid").alias("_idServicio")).agg(
         F.min("idProveedor").alias("idProveedor")
     )
     profiles = tourists.groupBy(F.col("idTurista").alias("_idTurista")).agg(
         *(F.max(normalized(name)).alias(name) for name in PROFILE_COLUMNS)
     )
-    with_owner = lookup_join(labelled, owners, "_idServicio", "left", skewed_like=bookings)
-    return lookup_join(with_owner, profiles, "_idTurista", "left", skewed_like=bookings)
+    traits = {"_idServicio": owners, "_idTurista": profiles}
+    return {key: materialize(rows.dropna(subset=[key]), "traits") for key, rows in traits.items()}
 
 
-def train(training: DataFrame) -> CancellationModel:
+def train(training: DataFrame, traits: Mapping[str, DataFrame]) -> CancellationModel:
     """Learn from labelled examples."""
     count, cancelled = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     overall_rate = (cancelled + 0.5) / (count + 1)
-    lifts = materialize(_lifts(training, overall_rate), "lifts")
+    lifts = materialize(_lifts(training, traits, overall_rate), "lifts")
 
     intercept, coefficients = _log_odds(overall_rate), [0.0] * len(FEATURES)
     if 0 < cancelled < count:
         regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
-        fitted = regression.fit(materialize(_points(_with_lifts(training, lifts)), "points"))
+        points = _points(_with_lifts(training, traits, lifts))
+        fitted = regression.fit(materialize(points, "points"))
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
     weights = {"intercept": intercept} | dict(zip(FEATURES, coefficients))
     row = training.sparkSession.range(1, numPartitions=1)
     return CancellationModel(lifts, row.select(*(F.lit(w).alias(n) for n, w in weights.items())))
 
 
-def score(model: CancellationModel, rows: DataFrame) -> DataFrame:
-    """Replace the features of examples by the ``probability`` of cancellation."""
+def score(model: CancellationModel, rows: DataFrame, traits: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the service and tourist of examples by the ``probability`` of cancellation."""
     weights = model.weights.first()
     log_odds = sum((weights[name] * F.col(name) for name in FEATURES), F.lit(weights.intercept))
     probability = 1 / (1 + F.exp(-log_odds))
-    return _with_lifts(rows, model.lifts).withColumn("probability", probability).drop(*FEATURES)
+    lifted = _with_lifts(rows, traits, model.lifts)
+    return lifted.withColumn("probability", probability).drop(*FEATURES)
 
 
 def _log_odds(rate: float) -> float:
@@ -92,34 +105,66 @@ def _points(lifted: DataFrame) -> DataFrame:
     return points.select("label", "features", "count")
 
 
-def _lifts(training: DataFrame, overall_rate: float) -> DataFrame:
+def _lifts(training: DataFrame, traits: Mapping[str, DataFrame], overall_rate: float) -> DataFrame:
     """Per feature and hashed value, its lift as learned without each fold in turn."""
+    cells = {(n, label): f"fold_{n}_label_{label}" for n in range(FOLDS) for label in (0, 1)}
+
+    def counted(key: str) -> DataFrame:
+        counts = (
+            F.count_if((fold() == n) & (F.col("label") == label)).alias(name)
+            for (n, label), name in cells.items()
+        )
+        per_id = training.groupBy(key).agg(*counts).join(traits[key], key, "left")
+        features = traits[key].columns
+        return _hashed(per_id).unpivot(list(cells.values()), features, "feature", "value")
 
     def without(left_out: int) -> Column:
-        is_counted = F.col("fold") != left_out
-        cancelled = F.count_if(is_counted & (F.col("label") == 1)) + PRIOR_BOOKINGS * overall_rate
-        kept = F.count_if(is_counted & (F.col("label") == 0)) + PRIOR_BOOKINGS * (1 - overall_rate)
+        folds = [n for n in range(FOLDS) if n != left_out]
+        cancelled = sum(F.sum(cells[n, 1]) for n in folds) + PRIOR_BOOKINGS * overall_rate
+        kept = sum(F.sum(cells[n, 0]) for n in folds) + PRIOR_BOOKINGS * (1 - overall_rate)
         return F.log(cancelled / kept) - _log_odds(overall_rate)
 
     return (
-        _hashed(training)
-        .unpivot([fold().alias("fold"), "label"], list(FEATURES), "feature", "value")
+        union_all(map(counted, traits))
         .groupBy("feature", "value")
         .agg(F.array(*map(without, range(FOLDS))).alias("by_fold"))
     )
 
 
-def _with_lifts(rows: DataFrame, lifts: DataFrame) -> DataFrame:
-    """Replace each feature's value by its lift, which is 0 for a value not met in training."""
-    hashed = found = _hashed(rows)
-    for name in FEATURES:
-        known = lifts.where(F.col("feature") == name).select(F.col("value").alias(name), "by_fold")
-        found = lookup_join(found, known, name, "left", skewed_like=hashed)
-        lift = F.coalesce(F.col("by_fold")[fold()], F.lit(0.0))
-        found = found.withColumn(name, lift).drop("by_fold")
-    return found
+def _with_lifts(rows: DataFrame, traits: Mapping[str, DataFrame], lifts: DataFrame) -> DataFrame:
+    """Give each feature's lift in a column of its name; it is 0 for a value not met in training."""
+    # An id without traits has null for each of them.
+    of_null = dict(lifts.where(F.col("value") == F.xxhash64(F.lit(None))).drop("value").collect())
+
+    def lift(name: str, key: str) -> Column:
+        unknown = of_null[name] if name != key and name in of_null else _NO_LIFTS
+        return F.coalesce(f"{name}_by_fold", F.lit(unknown))[F.col("fold")]
+
+    found = rows.withColumn("fold", fold())
+    for key, own in traits.items():
+        found = found.withColumn(key, F.xxhash64(key))
+        found = lookup_join(found, _lifts_per_id(own, key, lifts), key, "left", _hashed(rows))
+        found = found.withColumns({name: lift(name, key) for name in own.columns})
+        found = found.drop(*(f"{name}_by_fold" for name in own.columns))
+    return found.drop("fold")
+
+
+def _lifts_per_id(traits: DataFrame, key: str, lifts: DataFrame) -> DataFrame:
+    """For each hashed id that has traits or was met in training, its lifts and its traits'."""
+
+    def known(name: str) -> DataFrame:
+        own = lifts.where(F.col("feature") == name)
+        return own.select("value", "by_fold").toDF(name, f"{name}_by_fold")
+
+    hashed = found = _hashed(traits)
+    for name in traits.drop(key).columns:
+        # Stored apart, the few values of a trait are seen to be small enough to broadcast.
+        found = lookup_join(found, materialize(known(name), "trait-lifts"), name, "left", hashed)
+        by_fold = f"{name}_by_fold"
+        found = found.withColumn(by_fold, F.coalesce(by_fold, F.lit(_NO_LIFTS))).drop(name)
+    return found.join(known(key), key, "full")
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
     """Give all features one type, in which null is a value like any other."""
-    return rows.withColumns({name: F.xxhash64(name) for name in FEATURES})
+    return rows.withColumns({name: F.xxhash64(name) for name in FEATURES if name in rows.columns})

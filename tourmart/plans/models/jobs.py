@@ -16,11 +16,12 @@ def cancellation_model(
 ) -> DataFrame:
     """Learn and publish a model of cancellations, and score the held-out bookings with it."""
     tables = read_tables(spark, tables_dir, "bookings", "services", "tourists")
-    examples = materialize(cancellation.examples(**tables), "examples")
-    model = cancellation.train(examples.where(~is_held_out()))
+    examples = materialize(cancellation.examples(tables["bookings"]), "examples")
+    traits = cancellation.describe(tables["services"], tables["tourists"])
+    model = cancellation.train(examples.where(~is_held_out()), traits)
     output = OutputFolder(spark, output_dir).publish(model._asdict())
     published = CancellationModel(*map(output.read, CancellationModel._fields))
-    return cancellation.score(published, examples.where(is_held_out()))
+    return cancellation.score(published, examples.where(is_held_out()), traits)
 
 
 def service_recommendations(
