@@ -58,3 +58,9 @@ def test_tasks_stay_small_however_few_the_cores(stages_of, name):
 def test_the_cancellation_model_shuffles_its_examples_three_times(stages_of):
     stages = stages_of("cancellation_model")
     assert sum(stage.rows_shuffled > 0.7 * BOOKINGS for stage in stages) == 3
+
+
+def test_candidates_for_recommendation_are_not_shuffled(stages_of):
+    stages = stages_of("service_recommendations", {"spark.sql.shuffle.partitions": 2})
+    pairs_per_task = SERVICES * (SERVICES - 1) // 2
+    assert all(s.rows_shuffled <= max(BOOKINGS, s.tasks * pairs_per_task) for s in stages)

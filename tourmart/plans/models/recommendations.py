@@ -1,9 +1,9 @@
 """Item-based recommendations: guests of the services you booked also booked these."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourmart.operators.bipartite import degrees
+from tourmart.operators.bipartite import BLOCK_SIZE, Adjacency, degrees, in_parallel
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.overlaps import top_partners
 from tourmart.operators.ranking import largest_first, top_per_group, with_place
@@ -39,11 +39,20 @@ def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDA
         .fillna(0, ["degree"]),
         "audiences",
     )
-    booked = links.select("member", F.col("item").alias("serviceid"), F.lit(True).alias("booked"))
-    candidates = [_by_neighbours(links, audiences), _by_popularity(links, audiences, places)]
+    nearest = _neighbours(links, audiences)
+    ranking = with_place(audiences.where("is_active"), [], largest_first("degree", "item"))
+    ranking = materialize(ranking.select("place", "item").toDF("rank", "serviceid"), "popularity")
+    busy = Adjacency.of(links, "member").busy
+    short, long = (lookup_join(links, busy, "member", how) for how in ("left_anti", "left_semi"))
+    candidates = [_for_short_histories(short, nearest, ranking, places, links)]
+    if not busy.isEmpty():
+        candidates.append(_for_long_histories(long, nearest, ranking, places))
+    return union_all(_best(own, places) for own in candidates)
+
+
+def _best(candidates: DataFrame, places: int) -> DataFrame:
     scores = (
-        union_all([*candidates, booked])
-        .groupBy(F.col("member").alias("idTurista"), "serviceid")
+        candidates.groupBy("member", "serviceid")
         .agg(
             F.sum("score").alias("score"),
             F.min("rank").alias("rank"),
@@ -52,27 +61,67 @@ def recommend(bookings: DataFrame, services: DataFrame, places: int = RECOMMENDA
         .where(F.col("booked") == 0)
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), F.asc("serviceid")]
-    top = top_per_group(scores, ["idTurista"], order, places)
-    return top.select("idTurista", "place", "serviceid")
+    top = top_per_group(scores, ["member"], order, places)
+    return top.select(F.col("member").alias("idTurista"), "place", "serviceid")
+
 
+def _candidate(service: Column, **known: Column) -> Column:
+    """A service that has a ``score`` as a neighbour, a ``rank`` in popularity, or is ``booked``."""
+    names = "score", "rank", "booked"
+    fields = (known.get(name, F.lit(None)).cast("bigint").alias(name) for name in names)
+    return F.struct(service.alias("serviceid"), *fields)
 
-def _by_neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
+
+def _for_short_histories(
+    links: DataFrame, nearest: DataFrame, ranking: DataFrame, places: int, skewed_like: DataFrame
+) -> DataFrame:
+    """Candidates that arise where a tourist's history is gathered, and need no further shuffle."""
+    lists = nearest.groupBy("item").agg(F.collect_list(F.struct("serviceid", "score")).alias("all"))
+    lists = materialize(lists.select("item", "all.serviceid", "all.score"), "neighbour-lists")
+    popular = ranking.where(F.col("rank") <= BLOCK_SIZE + places).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "serviceid")))["serviceid"].alias("popular")
+    )
+    near = F.arrays_zip(*(F.flatten(f"history.{n}").alias(n) for n in ("serviceid", "score")))
+    fillers = F.slice("popular", 1, F.size("history") + places)
+    candidates = F.concat(
+        F.transform(near, lambda other: _candidate(other["serviceid"], score=other["score"])),
+        F.transform(fillers, lambda service, index: _candidate(service, rank=index + 1)),
+        F.transform("history.item", lambda service: _candidate(service, booked=F.lit(1))),
+    )
+    return (
+        lookup_join(links, lists, "item", "left", skewed_like)
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("serviceid", "score")})
+        .transform(in_parallel, "member")
+        .groupBy("member")
+        .agg(F.collect_list(F.struct("item", "serviceid", "score")).alias("history"))
+        .crossJoin(F.broadcast(popular))
+        .select("member", F.inline(candidates))
+    )
+
+
+def _for_long_histories(
+    links: DataFrame, nearest: DataFrame, ranking: DataFrame, places: int
+) -> DataFrame:
+    """Candidates as single rows throughout, so that many tasks share one tourist's."""
+    booked = links.select("member", F.col("item").alias("serviceid"), F.lit(1).alias("booked"))
+    by_neighbours = lookup_join(use_all_cores(links), nearest, "item").drop("item")
+    return union_all([by_neighbours, _by_popularity(links, ranking, places), booked])
+
+
+def _neighbours(links: DataFrame, audiences: DataFrame) -> DataFrame:
     active = audiences.where("is_active").select(F.col("item").alias("b"))
     # Whole millionths add up to the same score in any order, which floating point would not.
     share = F.floor(1e6 * F.col("shared") / (F.col("degree") + PRIOR_GUESTS))
     partners = top_partners(links, MIN_SHARED_GUESTS, NEIGHBOURS).withColumnRenamed("a", "item")
-    nearest = materialize(
+    return materialize(
         lookup_join(partners, active, "b", "left_semi", links.withColumnRenamed("item", "b"))
         .join(audiences, "item")
         .select("item", F.col("b").alias("serviceid"), share.alias("score")),
         "neighbours",
     )
-    return lookup_join(use_all_cores(links), nearest, "item").drop("item")
 
 
-def _by_popularity(links: DataFrame, audiences: DataFrame, places: int) -> DataFrame:
+def _by_popularity(links: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
     """Enough of the most popular services to fill a list even if all bookings are among them."""
-    ranking = with_place(audiences.where("is_active"), [], largest_first("degree", "item"))
-    ranking = ranking.select(F.col("place").alias("rank"), F.col("item").alias("serviceid"))
     wanted = explode_range(degrees(links, "member"), "rank", F.lit(1), F.col("degree") + places)
     return lookup_join(wanted.drop("degree"), ranking, "rank")
