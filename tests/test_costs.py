@@ -43,6 +43,7 @@ def stages_of(spark, many_bookings):
     "name",
     [
         "provider_scorecard",
+        "mixed_key_upsert",
     ],
 )
 def test_tasks_stay_small_however_few_the_cores(stages_of, name):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.reshape import union_all
+from tourmart.operators.sizing import small_tasks
 from tourmart.operators.upsert import first_supplied_key, upsert, upsert_mixed_keys
 from tourmart.operators.upsert.single_key import keyless
 from tourmart.plans.changes import history, logs
@@ -38,7 +39,7 @@ def mixed_key_upsert(
     """Publish bookings with their patches merged in, each on the most specific id that it has."""
     bookings, patches = read_tables(spark, tables_dir, "bookings", "booking_patches").values()
     output = OutputFolder(spark, output_dir)
-    with scratch_scope(spark):
+    with scratch_scope(spark), small_tasks(bookings, patches):
         keyed = patches.withColumn("key_name", first_supplied_key(BOOKING_KEYS))
         output.publish({"bookings": upsert_mixed_keys(bookings, keyed, BOOKING_KEYS).table})
     return output.read("bookings")
