@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourmart.operators.sizing import small_tasks
 from tourmart.plans.quality import duplicates, references, spellings
 from tourmart.plans.quality.profile import profile_columns
 from tourmart.sources.files import ClusterPath
 from tourmart.sources.outputs import OutputFolder
-from tourmart.sources.scratch import keeps_only_result, scratch_scope
+from tourmart.sources.scratch import keeps_only_result, materialize, scratch_scope
 from tourmart.sources.tables import read_table, read_tables
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile every column of the six tables for gaps, repeats and dominant values."""
-    return profile_columns(read_tables(spark, tables_dir)).drop("text_bytes")
+    tables = read_tables(spark, tables_dir)
+    with small_tasks(*tables.values()):
+        return materialize(profile_columns(tables).drop("text_bytes"), "profile")
 
 
 def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
