@@ -66,3 +66,7 @@ def test_candidates_for_recommendation_are_not_shuffled(stages_of):
     stages = stages_of("service_recommendations", {"spark.sql.shuffle.partitions": 2})
     pairs_per_task = SERVICES * (SERVICES - 1) // 2
     assert all(s.rows_shuffled <= max(BOOKINGS, s.tasks * pairs_per_task) for s in stages)
+
+
+def test_the_steps_of_a_walk_shuffle_no_links(stages_of):
+    assert sum(stage.rows_shuffled for stage in stages_of("service_walk_rank")) < 3 * BOOKINGS

@@ -4,12 +4,15 @@ Neighbours are held in blocks of bounded size, so an item or a member with a thi
 spread over many rows and tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourmart.operators import walk_blocks
 from tourmart.operators.joins import lookup_join
 from tourmart.operators.ranking import largest_first
 from tourmart.operators.reshape import explode_range
@@ -17,8 +20,15 @@ from tourmart.operators.sizing import has_small_input, shuffle_partitions
 from tourmart.sources.scratch import materialize
 
 BLOCK_SIZE = 512
+WALK_BLOCK_LINKS = 2_000_000
 
 _OPPOSITE = {"item": "member", "member": "item"}
+_MESSAGES = "block bigint, peer bigint, amounts array<double>"
+# A walk is stored after so many steps, which keeps its plan short.
+_STEPS_PER_PLAN = 5
+
+# Tasks carry the walk's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(walk_blocks)
 
 
 def degrees(links: DataFrame, side: str) -> DataFrame:
@@ -85,38 +95,58 @@ class Adjacency:
 
 
 def walk_scores(
-    links: DataFrame, steps: int, damping: float, block_size: int = BLOCK_SIZE
+    links: DataFrame, steps: int, damping: float, block_size: int = WALK_BLOCK_LINKS
 ) -> DataFrame:
     """Each item's ``degree`` and ``score`` after a damped random walk from item to member to item.
 
-    The links are partitioned once per direction and cached. A step moves only scores.
+    Items and members are dealt into cached blocks of about ``block_size`` links. All links of a
+    member lie in one block, which so hands back what it gets without a shuffle. A step moves one
+    number each way for an item and a block of its members, however many links join them.
     """
-    items = materialize(degrees(links, "item"), "items")
-    even_share = 1.0 / max(items.count(), 1)
-    sides = {side: Adjacency.of(links, side, block_size) for side in _OPPOSITE}
-    blocks = {side: sides[side].blocks().persist(StorageLevel.MEMORY_AND_DISK) for side in sides}
-
-    def hand_over(scores: DataFrame, side: str) -> DataFrame:
-        block = F.explode(F.sequence(F.lit(0), sides[side].block_count() - 1)).alias("block")
-        shares = scores.select(side, block, (F.col("score") / F.col("degree")).alias("share"))
-        return (
-            blocks[side]
-            .join(shares.hint("shuffle_hash"), [side, "block"])
-            .select(F.explode("neighbours").alias(_OPPOSITE[side]), "share")
-            .groupBy(_OPPOSITE[side])
-            .agg(F.count("*").alias("degree"), F.sum("share").alias("score"))
-        )
-
-    scores = items.withColumn("score", F.lit(even_share))
-    damped = (1 - damping) * even_share + damping * F.col("score")
+    spark = links.sparkSession
+    blocks = max(links.count() // block_size + 1, spark.sparkContext.defaultParallelism)
+    tasks = min(blocks, shuffle_partitions(spark))
+
+    def dealt(side: str) -> DataFrame:
+        ends = {"block": side, "peer": _OPPOSITE[side]}
+        return links.withColumns({n: F.pmod(F.xxhash64(end), blocks) for n, end in ends.items()})
+
+    def cached(rows: DataFrame, build: Callable, **arrays: str) -> DataFrame:
+        schema = ", ".join(["block bigint", *(f"{n} array<{kind}>" for n, kind in arrays.items())])
+        built = rows.repartition(tasks, "block").groupBy("block").applyInArrow(build, schema)
+        # Stored first, so that the plan of each step does not repeat how the blocks were built.
+        built = materialize(built, "blocks").repartition(tasks, "block")
+        built.persist(StorageLevel.MEMORY_AND_DISK).count()
+        return built
+
+    def delivered(messages: DataFrame, receivers: DataFrame) -> DataFrame:
+        inbox = F.sort_array(F.collect_list(F.struct("peer", "amounts"))).alias("inbox")
+        inboxes = messages.repartition(tasks, "block").groupBy("block").agg(inbox)
+        return receivers.join(inboxes.hint("merge"), "block")
+
+    def each(rows: DataFrame, work: Callable, schema: str = _MESSAGES) -> DataFrame:
+        return rows.mapInArrow(partial(walk_blocks.each_block, work), schema)
+
+    kind = links.schema["item"].dataType.simpleString()
+    counts = dealt("item").groupBy("block", "peer", "item").count()
+    routes = {"numbers": "int", "peers": "bigint", "sizes": "bigint"}
+    items = cached(counts, walk_blocks.item_block, items=kind, degrees="bigint", **routes)
+    members = cached(dealt("member"), walk_blocks.member_block, places="int", members="int")
     try:
-        for _ in range(steps):
-            returned = hand_over(hand_over(scores, "item"), "member")
-            scores = materialize(returned.withColumn("score", damped), "scores")
+        even_share = 1.0 / (items.agg(F.sum(F.size("items"))).first()[0] or 1)
+        reached = items
+        for step in range(1, steps + 1):
+            sent = each(reached, partial(walk_blocks.to_members, even_share, damping))
+            returned = each(delivered(sent, members), walk_blocks.to_items)
+            if step % _STEPS_PER_PLAN == 0 and step < steps:
+                returned = materialize(returned, "messages")
+            reached = delivered(returned, items)
+        results = partial(walk_blocks.results, even_share, damping)
+        scores = each(reached, results, f"item {kind}, degree bigint, score double")
+        return materialize(scores, "scores")
     finally:
-        for cached in blocks.values():
-            cached.unpersist()
-    return scores
+        items.unpersist()
+        members.unpersist()
 
 
 def in_parallel(rows: DataFrame, *keys: str) -> DataFrame:
