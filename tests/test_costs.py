@@ -70,3 +70,8 @@ def test_candidates_for_recommendation_are_not_shuffled(stages_of):
 
 def test_the_steps_of_a_walk_shuffle_no_links(stages_of):
     assert sum(stage.rows_shuffled for stage in stages_of("service_walk_rank")) < 3 * BOOKINGS
+
+
+def test_guests_are_not_counted_per_service_and_trait(stages_of):
+    stages = stages_of("export_provider_documents", {"spark.sql.shuffle.partitions": 2})
+    assert sum(stage.rows_shuffled >= SERVICES * 3 * 9 for stage in stages) <= 3

@@ -2,7 +2,8 @@
 
 A booking counts once for every services row and every tourists row that it matches, so repeated
 rows multiply. Those pairs are never formed: each side is counted first, and the counts are
-multiplied. A service with a third of all bookings therefore reaches its join as a few rows.
+multiplied. A service with a third of all bookings therefore reaches its join as a few rows, or,
+where they carry whole profiles, spread over many tasks.
 """
 
 from collections.abc import Mapping
@@ -107,15 +108,33 @@ def guests_by(
     services: DataFrame, bookings: DataFrame, tourists: DataFrame, *labels: str
 ) -> DataFrame:
     """The ``total`` of bookings per provider and tourist columns. Unknown tourists drop out."""
+    profiled = _profiled_visits(bookings, tourists, *labels)
+    counts = profiled.groupBy("_idServicio", *labels).agg(F.sum("total").alias("total"))
+    return credit_owners(counts, owners(services), *labels)
+
+
+def guests_by_trait(services: DataFrame, bookings: DataFrame, tourists: DataFrame) -> DataFrame:
+    """``guests_by`` each profile column, whose name is the ``trait``, and its ``value``.
+
+    A visit travels to its service's owners as one row, and only there becomes one per trait.
+    """
+    profiled = _profiled_visits(bookings, tourists, *PROFILE_COLUMNS)
+    return (
+        lookup_join(profiled, owners(services), "_idServicio", skewed_like=bookings)
+        .unpivot(["idProveedor", "total", "listings"], list(PROFILE_COLUMNS), "trait", "value")
+        .groupBy("idProveedor", "trait", "value")
+        .agg(F.sum(F.col("total") * F.col("listings")).alias("total"))
+    )
+
+
+def _profiled_visits(bookings: DataFrame, tourists: DataFrame, *labels: str) -> DataFrame:
+    """The ``total`` of each service, tourist and distinct ``labels`` of that tourist."""
     profiles = tourists.groupBy(F.col("idTurista").alias("_idTurista"), *labels).agg(
         F.count("*").alias("profiles")
     )
-    counts = (
-        lookup_join(visits(bookings), profiles, "_idTurista", skewed_like=bookings)
-        .groupBy("_idServicio", *labels)
-        .agg(F.sum(F.col("visits") * F.col("profiles")).alias("total"))
-    )
-    return credit_owners(counts, owners(services), *labels)
+    joined = lookup_join(visits(bookings), profiles, "_idTurista", skewed_like=bookings)
+    total = F.col("visits") * F.col("profiles")
+    return joined.select("_idServicio", *labels, total.alias("total"))
 
 
 def credit_owners(counts: DataFrame, owned: DataFrame, *labels: str) -> DataFrame:
@@ -146,8 +165,7 @@ def all_reports(
     providers, services, bookings = tables["providers"], tables["services"], tables["bookings"]
     ids = known_ids(providers, services)
     booked = materialize(bookings_by(services, bookings, "serviceName", "estado"), "booked")
-    traits = tables["tourists"].unpivot("idTurista", list(PROFILE_COLUMNS), "trait", "value")
-    guests = materialize(guests_by(services, bookings, traits, "trait", "value"), "guests")
+    guests = materialize(guests_by_trait(services, bookings, tables["tourists"]), "guests")
 
     def summed(counts: DataFrame, *labels: str, name: str = "total") -> DataFrame:
         exact = counts.groupBy("idProveedor", *labels).agg(F.sum("total").alias("total"))
