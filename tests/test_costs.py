@@ -45,6 +45,7 @@ def stages_of(spark, many_bookings):
         "provider_scorecard",
         "mixed_key_upsert",
         "table_profile",
+        "booking_fanout",
     ],
 )
 def test_tasks_stay_small_however_few_the_cores(stages_of, name):

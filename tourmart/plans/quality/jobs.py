@@ -28,7 +28,8 @@ def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booking_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain why a provider's demographic reports do not add up to its booking count."""
     tables = read_tables(spark, tables_dir, "services", "bookings", "tourists")
-    return references.booking_fanout(**tables)
+    with small_tasks(*tables.values()):
+        return materialize(references.booking_fanout(**tables), "fanout")
 
 
 def provider_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
