@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tourmart.operators.upsert.reach import fetch_reachable
+from tourmart.operators.reshape import explode_range, union_all
+from tourmart.operators.upsert.reach import fetch_reachable, set_aside
 from tourmart.plans.ingest.merge import ingest_onto
 from tourmart.routes import ROUTES, Route
+from tourmart.sources.outputs import SIGN, OutputFolder, net_counts
+from tourmart.sources.scratch import materialize
 from tourmart.streaming.stream import Stream, Writes
 
 
@@ -26,22 +29,36 @@ def start_consumer(
 
     def on_batch(messages: DataFrame) -> Writes:
         reached: dict[str, DataFrame] = {}
+        untouched: dict[str, DataFrame] = {}
         idle_tables: set[str] = set()
 
         def rows_for(route: Route, changes: DataFrame) -> DataFrame | None:
             if route.table not in stream.output:
-                return initial.get(route.table)
+                rows = initial.get(route.table)
+                if rows is not None:
+                    rows, untouched[route.table] = set_aside(rows, changes, route.key_columns)
+                return rows
             if changes.isEmpty():
                 idle_tables.add(route.table)
             elif route.key_columns:
-                table = stream.output.read(route.table)
-                reached[route.table] = fetch_reachable(table, changes, route.key_columns)
+                reached[route.table] = _reachable(stream.output, route, changes)
             return reached.get(route.table)
 
         result = ingest_onto(messages, rows_for, routes)
         audit = result.audit.withColumn("batch", F.lit(stream.output.version))
         added = {name: rows for name, rows in result.tables.items() if name not in idle_tables}
+        added |= {name: union_all([added[name], rows]) for name, rows in untouched.items()}
         added |= {"rejects": result.rejects, "audit": audit}
         return Writes(append=added, retract=reached, sort_keys=sort_keys)
 
     return stream.start(stream.read("messages"), on_batch)
+
+
+def _reachable(output: OutputFolder, route: Route, changes: DataFrame) -> DataFrame:
+    """A row is retracted with the keys that it had, so only rows within reach need to be netted."""
+    near, _ = set_aside(output.read_signed(route.table), changes, route.key_columns)
+    rows = fetch_reachable(near, changes, route.key_columns)
+    if not output.paths(route.table, retracted=True):
+        return rows.drop(SIGN)
+    copies = explode_range(net_counts(rows), "_copy", F.lit(1), F.col(SIGN))
+    return materialize(copies.drop("_copy", SIGN), "current-rows")

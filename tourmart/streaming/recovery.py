@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tourmart.operators.messages import destination
 from tourmart.operators.reshape import stack, union_all
+from tourmart.operators.sizing import small_tasks
 from tourmart.sources.instalments import in_seq_order, land
-from tourmart.sources.outputs import OutputFolder
+from tourmart.sources.outputs import SIGN, OutputFolder, net_counts
+from tourmart.sources.scratch import materialize
 from tourmart.streaming.consumer import start_consumer
 from tourmart.streaming.stream import Stream
 
@@ -39,16 +41,13 @@ def run_drill(stream: Stream, messages: DataFrame, initial: Mapping[str, DataFra
 def reconcile(initial: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
     """Per table, figures from the published output that a lost or doubled message would change."""
 
-    def contents(table: DataFrame) -> DataFrame:
-        nulls = sum(F.col(name).isNull().cast("int") for name in table.columns)
-        return (
-            table.groupBy(*table.columns)
-            .count()
-            .agg(
-                F.sum("count").alias("rows_after"),
-                F.count("*").alias("distinct_rows"),
-                F.sum(nulls * F.col("count")).alias("null_cells"),
-            )
+    def contents(name: str) -> DataFrame:
+        rows = net_counts(output.read_signed(name))
+        nulls = sum(F.col(column).isNull().cast("int") for column in rows.drop(SIGN).columns)
+        return rows.agg(
+            F.sum(SIGN).alias("rows_after"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(nulls * F.col(SIGN)).alias("null_cells"),
         )
 
     table_name = destination().alias("table_name")
@@ -56,12 +55,14 @@ def reconcile(initial: Mapping[str, DataFrame], output: OutputFolder) -> DataFra
     sizes = {name: table.agg(F.count("*").alias("rows_before")) for name, table in initial.items()}
     figures = [
         stack(sizes, "table_name"),
-        stack({name: contents(output.read(name)) for name in initial}, "table_name"),
+        stack({name: contents(name) for name in initial}, "table_name"),
         accepted.select(table_name, F.col("total").alias("accepted")),
         output.read("rejects").select(table_name, F.lit(1).alias("rejected")).dropna(),
     ]
     totals = (F.sum(name).alias(name) for name in _MEASURES)
-    return union_all(figures).groupBy("table_name").agg(*totals).fillna(0)
+    result = union_all(figures).groupBy("table_name").agg(*totals).fillna(0)
+    with small_tasks(*map(output.read_signed, initial)):
+        return materialize(result, "reconciled")
 
 
 def _expect_no_new_version(stream: Stream, initial: Mapping[str, DataFrame]) -> None:
